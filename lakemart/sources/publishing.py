@@ -1,0 +1,49 @@
+"""Publishing a table partition by partition, only where it passes its checks."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakemart.operators.calendar import day_spine
+from lakemart.operators.cubes import stack_and_sum
+from lakemart.periods import DayRange
+from lakemart.sources.scratch import materialize
+from lakemart.sources.tables import BY_COUNTRY_AND_DAY, BY_DAY
+from lakemart.sources.warehouse import Warehouse
+
+
+def publish_checked(
+    candidates: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    keys: Sequence[str],
+    expected_countries: Sequence[str],
+    expected_days: DayRange,
+) -> DataFrame:
+    """Write and mark the country and day partitions that have rows and no repeated key, and return the manifest.
+
+    The manifest, also stored as ``<name>_manifest``, has a row for every offered or expected partition, with its
+    ``outcome``: ``published``, ``refused`` or ``empty``. A partition that fails blocks no other, and keeps what an
+    earlier run published. ``published_rows`` is counted in the table after writing.
+    """
+    partition = list(BY_COUNTRY_AND_DAY)
+    offered = candidates.groupBy(*partition).agg(
+        F.count("*").alias("row_count"), (F.count("*") - F.count_distinct(F.struct(*keys))).alias("duplicate_count")
+    )
+    countries = F.explode(F.lit(list(expected_countries)))
+    expected = day_spine(warehouse.spark, expected_days).withColumn("country_code", countries)
+    outcome = F.when(F.col("row_count") == 0, "empty").when(F.col("duplicate_count") > 0, "refused")
+    verdicts = materialize(
+        stack_and_sum([offered, expected], partition).withColumn("outcome", outcome.otherwise("published"))
+    )
+
+    table = warehouse.table(name, BY_COUNTRY_AND_DAY)
+    passing = candidates.join(verdicts.where(F.col("outcome") == "published"), partition, "left_semi")
+    table.mark_done(table.overwrite(passing))
+
+    held = table.read(schema=candidates.schema).groupBy(*partition).agg(F.count("*").alias("published_rows"))
+    manifest = verdicts.join(held, partition, "left").fillna({"published_rows": 0})
+    return warehouse.table(f"{name}_manifest", BY_DAY).load(manifest)

@@ -1,0 +1,5 @@
+-- The counts when no order arrives after its hour has closed.
+SELECT date_trunc('hour', make_timestamp(create_time * 1000)) AS hour_start, count(DISTINCT order_no) AS order_cnt
+FROM wallet_changes
+WHERE __deleted = 'false' AND order_no IS NOT NULL AND create_time <> 0
+GROUP BY hour_start
