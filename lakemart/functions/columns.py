@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
+    """The values of a mapping, each under its key, for ``select`` and ``agg``."""
+    return [as_column(value).alias(name) for name, value in columns.items()]
+
+
 def holds(condition: Column) -> Column:
     """The condition with null read as false, so that it can be negated safely."""
     return F.coalesce(condition, F.lit(False))

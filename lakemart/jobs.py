@@ -29,6 +29,7 @@ from lakemart.plans.dimensions.passengers import (
     snapshots_to_increments,
 )
 from lakemart.plans.dimensions.referrals import passenger_invite_chains
+from lakemart.plans.ingestion import extract_changed_rows, extract_table, land_changes, promote_table
 from lakemart.plans.loans.arrears import collections_daily, portfolio_overdue_backfill
 from lakemart.plans.loans.borrowers import borrower_contact_groups, borrowers_funded_twice, repeat_loan_violations
 from lakemart.plans.loans.default_model import first_payment_default_model
@@ -108,6 +109,12 @@ from lakemart.streaming.order_counts import stream_hourly_order_counts, stream_p
 Job = Callable[..., DataFrame]
 
 JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
+    "Ingestion": (
+        extract_table,
+        extract_changed_rows,
+        land_changes,
+        promote_table,
+    ),
     "Rides": (
         passenger_activity_monthly,
         passenger_retention_cohorts,

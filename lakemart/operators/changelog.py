@@ -35,7 +35,10 @@ def is_live() -> Column:
 def latest_per_key(
     rows: DataFrame, keys: Sequence[ColumnOrName], order: Column, columns: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """One row per key, with ``columns`` of the row that is greatest in ``order``, nulls included."""
+    """One row per key, with ``columns`` of the row that is greatest in ``order``, nulls included.
+
+    Spark sorts by the keys to do this, which is quickest when the most varied key comes first.
+    """
     packed = rows.select(*keys, order.alias("_order"), F.struct(*columns).alias("_row"))
     names = packed.columns[: len(keys)]
     return packed.groupBy(*names).agg(F.max_by("_row", "_order").alias("_row")).select(*names, "_row.*")

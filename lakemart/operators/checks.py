@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from lakemart.errors import DuplicateKeys
+from lakemart.functions.columns import named
 from lakemart.functions.numbers import total
 from lakemart.operators.calendar import day_spine, hour_spine
 from lakemart.periods import UTC, DayRange
@@ -17,8 +18,7 @@ from lakemart.sources.partitions import on_days
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column] | None = None) -> DataFrame:
     """The keys that have two or more rows, with their ``row_count`` and any further aggregates."""
-    measures = {"row_count": F.count("*"), **(measures or {})}
-    counted = rows.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *named(measures or {}))
     return counted.where(F.col("row_count") > 1)
 
 
@@ -29,6 +29,16 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
         raise DuplicateKeys(f"rows are not unique by {', '.join(keys)}, for example {example.asDict()}")
 
 
+def guard_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, but a write of them fails, and so commits nothing, if a key repeats.
+
+    Unlike ``require_unique`` this does not compute the rows twice, and after a join by the key it needs no shuffle.
+    """
+    counted = rows.withColumn("_copies", F.count("*").over(Window.partitionBy(*keys)))
+    complaint = F.concat(F.lit("a key occurs more than once: "), F.to_json(F.struct(*keys)))
+    return counted.where(F.assert_true(F.col("_copies") == 1, complaint).isNull()).drop("_copies")
+
+
 def key_uniqueness(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that tells whether ``keys`` is a primary key, and if not, whether the repeats are copies or conflict.
 

@@ -13,6 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions.columns import named
 from lakemart.functions.numbers import total
 
 GroupingSets = Sequence[Sequence[str]]
@@ -27,14 +28,17 @@ def every_subset(always: Sequence[str], optional: Sequence[str]) -> GroupingSets
     return [(*always, *chosen) for size in range(len(optional) + 1) for chosen in combinations(optional, size)]
 
 
+def _keys_of(sets: GroupingSets) -> tuple[list[str], list[str]]:
+    """All keys of the sets, and those that some set rolls up."""
+    keys = list(dict.fromkeys(key for chosen in sets for key in chosen))
+    return keys, [key for key in keys if any(key not in chosen for chosen in sets)]
+
+
 def cube(rows: DataFrame, sets: GroupingSets, measures: Mapping[str, Column]) -> DataFrame:
     """The aggregates ``measures`` for each of the grouping sets."""
-    keys = list(dict.fromkeys(key for keys in sets for key in keys))
-    rolled_up = [key for key in keys if any(key not in chosen for chosen in sets)]
-    grouped = rows.groupingSets([list(chosen) for chosen in sets], *keys) if rolled_up else rows.groupBy(*keys)
-    return grouped.agg(
-        *((F.grouping(key) == 1).alias(f"all_{key}") for key in rolled_up),
-        *(measure.alias(name) for name, measure in measures.items()),
+    keys, rolled_up = _keys_of(sets)
+    return rows.groupingSets([list(chosen) for chosen in sets], *keys).agg(
+        *((F.grouping(key) == 1).alias(f"all_{key}") for key in rolled_up), *named(measures)
     )
 
 
@@ -49,20 +53,23 @@ def distinct_cube(
 
     ``count(distinct)`` would copy every row once per grouping set and again per condition. As all conditions count
     the same entity, the rows are instead reduced to one per cell and entity, and those are counted.
+
+    The copies per set come from a generator, which unlike ``groupingSets`` keeps the partitioning of its input. If
+    the rows were last joined or grouped by the entity, only the finished cells are shuffled.
     """
     sums = sums or {}
-    keys = list(dict.fromkeys(key for keys in sets for key in keys))
-    facts = rows.select(*keys, entity, *(value.alias(name) for name, value in {**distinct, **sums}.items()))
-    per_entity = cube(
-        facts,
-        [(*chosen, entity) for chosen in sets],
-        {name: F.bool_or(name) for name in distinct} | {name: F.sum(name) for name in sums},
-    )
-    cell = [column for column in per_entity.columns if column not in (entity, *distinct, *sums)]
-    return per_entity.groupBy(*cell).agg(
-        *(F.count(F.when(F.col(name), F.col(entity))).alias(name) for name in distinct),
-        *(F.sum(name).alias(name) for name in sums),
-    )
+    keys, rolled_up = _keys_of(sets)
+    facts = rows.select(entity, *keys, *named(distinct), *named(sums))
+    if rolled_up:
+        grains = [F.struct(*(F.lit(key not in chosen).alias(f"all_{key}") for key in rolled_up)) for chosen in sets]
+        blanked = {key: F.when(~F.col(f"all_{key}"), F.col(key)) for key in rolled_up}
+        facts = facts.select("*", F.inline(F.array(*grains))).withColumns(blanked)
+
+    cell = [*keys, *(f"all_{key}" for key in rolled_up)]
+    summed = [F.sum(name).alias(name) for name in sums]
+    per_entity = facts.groupBy(entity, *cell).agg(*(F.bool_or(name).alias(name) for name in distinct), *summed)
+    counted = [F.count(F.when(F.col(name), F.col(entity))).alias(name) for name in distinct]
+    return per_entity.groupBy(*cell).agg(*counted, *summed)
 
 
 def label_totals(cells: DataFrame, keys: Sequence[str], label: int | str = ALL) -> DataFrame:

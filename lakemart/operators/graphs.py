@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakemart.operators.cubes import stack
 from lakemart.operators.joins import lookup
-from lakemart.sources.scratch import materialize_measured
+from lakemart.sources.scratch import materialize_counted, materialize_measured
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -22,10 +22,10 @@ def find_roots(links: DataFrame) -> DataFrame:
     Every open node points to an ancestor and in each pass takes over that ancestor's pointer, doubling its reach.
     Depths in a tree have no gaps, so once a pass settles no node, those still open never reach a root.
     """
-    nodes, counts = materialize_measured(links.select("node", F.col("parent").alias("ancestor")), all=F.count("*"))
+    nodes, node_count = materialize_counted(links.select("node", F.col("parent").alias("ancestor")))
     known = nodes.select(F.col("node").alias("ancestor"), F.lit(True).alias("_known"))
     is_root = F.col("_known").isNull()
-    reached = lookup(nodes, known, ["ancestor"], "node", counts["all"]).select(
+    reached = lookup(nodes, known, ["ancestor"], "node", node_count).select(
         "node",
         F.when(is_root, F.col("node")).otherwise(F.col("ancestor")).alias("ancestor"),
         F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth"),
@@ -34,13 +34,13 @@ def find_roots(links: DataFrame) -> DataFrame:
 
     settled = []
     while True:
-        reached, counts = materialize_measured(reached, settled=F.count_if("settled"), all=F.count("*"))
+        reached, counts = materialize_measured(reached, settled=F.count_if("settled"), rows=F.count("*"))
         settled.append(reached.where("settled"))
-        still_open, open_count = reached.where("NOT settled"), counts["all"] - counts["settled"]
-        if not open_count or not counts["settled"]:
+        still_open = reached.where("NOT settled")
+        if counts["settled"] in (0, counts["rows"]):
             break
         pointers = stack([*settled, still_open]).toDF("ancestor", "_ancestor", "_depth", "_settled")
-        reached = lookup(still_open, pointers, ["ancestor"], "node", open_count).select(
+        reached = lookup(still_open, pointers, ["ancestor"], "node", node_count).select(
             "node",
             F.col("_ancestor").alias("ancestor"),
             (F.col("depth") + F.col("_depth")).alias("depth"),

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.defaults import LOCAL
-from lakemart.functions.columns import ColumnOrName
+from lakemart.functions.columns import ColumnOrName, holds
 from lakemart.functions.times import DAY_MS, HOUR_MS, date_of_millis, day_text
 from lakemart.operators.changelog import last_records, only_live
+from lakemart.operators.joins import lookup
 from lakemart.operators.sequences import with_next, with_previous
 from lakemart.periods import DayRange, Zone, epoch_millis
 
@@ -44,6 +45,27 @@ def versions(records: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     return linked.select(*keys, "valid_from", F.col("next.valid_from").alias("valid_to"), *columns)
 
 
+def repair_versions(
+    history: DataFrame, log: DataFrame, touched: DataFrame, keys: Sequence[str], touched_rows: int | None = None
+) -> DataFrame:
+    """Bring a history with merged neighbours up to date for the ``touched`` keys, each from its moment ``since`` on.
+
+    Versions that ended before then stay. The one in force then is continued with the key's records from that moment,
+    so the work grows with how late the new records are, not with how long the history is.
+    """
+    columns = [column for column in history.columns if column not in (*keys, "valid_from", "valid_to")]
+    since = F.col("since")
+    marked = lookup(history, touched, keys, "valid_from", touched_rows)
+    is_final = since.isNull() | holds(F.col("valid_to") < since)
+    in_force = marked.where(~is_final & (F.col("valid_from") < since)).withColumn("is_live", F.lit(True))
+
+    recent = lookup(log, touched, keys, "__pos", touched_rows).where(F.col("__ts_ms") >= since)
+    replayed = timeline(recent, keys, columns)
+    records = replayed.unionByName(in_force.select(*replayed.columns))
+    repaired = versions(without_unchanged(records, keys, columns), keys, columns)
+    return marked.where(is_final).drop("since").unionByName(repaired)
+
+
 def valid_at(moment: datetime | None) -> Column:
     """Whether a version is the one in force at a UTC moment, or now."""
     is_current = F.col("valid_to").isNull()

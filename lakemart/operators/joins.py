@@ -7,6 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions.columns import named
+
+# A dimension of a few columns and no more rows than this is a few tens of megabytes at most.
+MAX_BROADCAST_ROWS = 500_000
+
 # A key is hot if it has more than MIN_SLICE_ROWS facts and more than one in MAX_HOT_KEYS of all facts.
 MAX_HOT_KEYS = 10_000
 MIN_SLICE_ROWS = 20_000
@@ -16,8 +21,7 @@ def attach_aggregates(
     parents: DataFrame, children: DataFrame, on: Sequence[str], measures: Mapping[str, Column]
 ) -> DataFrame:
     """Add aggregates of each parent's children, null where it has none. The children are reduced before the join."""
-    summary = children.groupBy(*on).agg(*(measure.alias(name) for name, measure in measures.items()))
-    return parents.join(summary, list(on), "left")
+    return parents.join(children.groupBy(*on).agg(*named(measures)), list(on), "left")
 
 
 def lookup(
@@ -25,24 +29,24 @@ def lookup(
     dimension: DataFrame,
     on: Sequence[str],
     spread_by: str,
-    fact_count: int | None = None,
+    dimension_rows: int | None = None,
     counted_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join facts to a dimension that is unique by ``on``, spreading the facts of hot keys over many tasks.
+    """Left-join facts to a narrow dimension that is unique by ``on``, however unevenly the facts use its keys.
 
-    A hot key, null included, is cut into slices by a hash of the column ``spread_by``, and its dimension row is
-    repeated per slice. Other keys join as usual.
+    The dimension is broadcast if ``dimension_rows``, a measured upper bound, is small. Otherwise each hot key, null
+    included, is cut into slices by a hash of the column ``spread_by``, and its dimension row is repeated per slice.
 
-    Finding the hot keys takes a pass over the facts' keys. Where the facts are themselves a join, name the plain
-    table behind them as ``counted_in``. A ``fact_count`` that is known to be small skips the pass.
+    Finding the hot keys takes a pass over the facts' keys. Where the facts are costly to compute, name the plain
+    table behind them as ``counted_in``.
     """
-    if fact_count is not None and fact_count <= MIN_SLICE_ROWS:
-        return facts.join(dimension, list(on), "left")
+    if dimension_rows is not None and dimension_rows <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(dimension), list(on), "left")
 
     counted = facts if counted_in is None else counted_in
-    all_rows = counted.agg(F.count("*")).scalar() if fact_count is None else F.lit(fact_count)
-    slices = F.ceil(F.col("count") / F.greatest(all_rows / MAX_HOT_KEYS, F.lit(MIN_SLICE_ROWS)))
-    sizes = counted.groupBy(*on).count().select(F.struct(*on).alias("_key"), slices.alias("_slices"))
+    slice_rows = F.greatest(counted.agg(F.count("*")).scalar() / MAX_HOT_KEYS, F.lit(MIN_SLICE_ROWS))
+    slices = F.ceil(F.col("count") / slice_rows).alias("_slices")
+    sizes = counted.groupBy(*on).count().select(F.struct(*on).alias("_key"), slices)
     # Fewer than MAX_HOT_KEYS keys can each hold more than that share of the rows, which bounds the broadcast.
     hot_keys = F.broadcast(sizes.where(F.col("_slices") > 1))
 

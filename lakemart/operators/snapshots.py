@@ -73,6 +73,6 @@ def snapshot_increments(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
     # One row per calendar day at most, which bounds both the window and the broadcast.
     successors = snapshots.select("dt").distinct().withColumn("_next", F.lead("dt").over(Window.orderBy("dt")))
     earlier = snapshots.join(F.broadcast(successors.dropna()), "dt").withColumn("dt", F.col("_next"))
-    pairs = pair_rows(earlier, snapshots, ["dt", *keys], columns)
+    pairs = pair_rows(earlier, snapshots, [*keys, "dt"], columns)
     changed = pairs.select("dt", *keys, change_type().alias("change_type"), F.coalesce("new", "old").alias("_row"))
     return changed.where(F.col("change_type").isNotNull()).select("dt", *keys, "change_type", "_row.*")

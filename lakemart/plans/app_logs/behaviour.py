@@ -17,6 +17,8 @@ SESSION_GAP_MS = 30 * MINUTE_MS
 # The flags of a visit, and the event that sets each.
 MILESTONES = {"opened_checkout": "checkout_open", "finished_checkout": "checkout_done"}
 
+_SCAN_LIST = "array<struct<bssid: string, ssid: string>>"
+
 
 def visits(logs: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Each device's runs of events without a pause above ``gap_ms``. An event that was sent again counts once."""
@@ -50,7 +52,7 @@ def access_points(logs: DataFrame) -> DataFrame:
         events(logs, ["device_id"])
         .where(F.col("event_name") == "wifi_scan")
         .withColumn("scan", decode_json("event_value", "struct<list: string>"))
-        .withColumn("seen", decode_json(without_trailing_comma("scan.list"), "array<struct<bssid string, ssid string>>"))
+        .withColumn("seen", decode_json(without_trailing_comma("scan.list"), _SCAN_LIST))
         .where(F.forall("seen", lambda point: point.isNotNull()))
     )
     sightings = scans.select("device_id", F.inline("seen")).where(F.col("bssid").isNotNull())

@@ -14,7 +14,9 @@ app_events AS (
            try_cast(regexp_extract(item ->> 'event_time', '^[0-9]{1,18}$') AS BIGINT) AS event_time
     FROM listed
 ),
-once AS (SELECT DISTINCT payload ->> '$.common.device_id' AS device_id, event_time, event_name, event_value FROM app_events),
+once AS (
+    SELECT DISTINCT payload ->> '$.common.device_id' AS device_id, event_time, event_name, event_value FROM app_events
+),
 gaps AS (
     SELECT *, event_time - lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time) AS pause
     FROM once

@@ -11,7 +11,7 @@ from lakemart.defaults import LOCAL, RUN_DATE, RUN_DAYS
 from lakemart.functions.columns import country_or_default, no_country
 from lakemart.functions.times import epoch_text, local_epoch, local_text
 from lakemart.operators.changelog import changes_by_day, only_live, states_by_day, states_by_hour
-from lakemart.operators.checks import require_unique
+from lakemart.operators.checks import guard_unique
 from lakemart.operators.snapshots import merge_snapshot_chain
 from lakemart.periods import DAY, UTC, DayRange, HourRange, Zone
 from lakemart.sources.partitions import on_days
@@ -106,8 +106,8 @@ def driver_dimension_daily(
 ) -> DataFrame:
     """Load the daily driver dimension, refusing to if a driver would occur twice in a day."""
     drivers = driver_dimension(read_raw(spark, source_dir, "driver_changes"), days, zone)
-    require_unique(drivers, ["dt", "driver_id"])
-    return Warehouse(spark, warehouse_dir).table("dim_driver", BY_COUNTRY_AND_DAY).load(drivers, days)
+    table = Warehouse(spark, warehouse_dir).table("dim_driver", BY_COUNTRY_AND_DAY)
+    return table.load(guard_unique(drivers, ["driver_id", "dt"]), days)
 
 
 def driver_daily_increment(

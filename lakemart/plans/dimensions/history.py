@@ -13,19 +13,12 @@ from lakemart.defaults import LOCAL, RUN_DATE, RUN_DAYS
 from lakemart.functions.numbers import total
 from lakemart.functions.times import date_of_seconds, day_text, if_set
 from lakemart.operators.changelog import LOG_POSITION
-from lakemart.operators.history import (
-    last_versions_by_day,
-    split_by_day,
-    timeline,
-    valid_at,
-    versions,
-    without_unchanged,
-)
-from lakemart.operators.joins import lookup
+from lakemart.operators.history import last_versions_by_day, repair_versions, split_by_day, timeline, valid_at, versions
 from lakemart.periods import DAY, DayRange, epoch_millis
 from lakemart.plans.dimensions.passengers import EPOCH_TIMES, KEY, STANDING
 from lakemart.sources.partitions import on_days
 from lakemart.sources.raw import read_raw
+from lakemart.sources.scratch import materialize_measured
 from lakemart.sources.versioned import key_range
 from lakemart.sources.warehouse import Warehouse
 
@@ -83,7 +76,7 @@ class DriverHistory:
     """The stored history of the tracked driver attributes, kept up to date load by load.
 
     A late record can split a version, and what follows the split depends on records that the version had absorbed.
-    So the tracked columns of all records are kept in a journal, from which a load's drivers are rebuilt.
+    So the tracked columns of all records are kept in a journal, from which the affected versions are rebuilt.
     """
 
     def __init__(self, spark: SparkSession, warehouse_dir: str | None = None) -> None:
@@ -96,16 +89,19 @@ class DriverHistory:
 
     def merge(self, load: DataFrame) -> None:
         """Merge change records of any age. A load that is merged again, also after a stop, changes nothing."""
-        key = ["driver_id"]
         records = load.select(F.col("id").alias("driver_id"), *TRACKED, *LOG_POSITION, "__deleted")
+        touched, load_size = materialize_measured(
+            records.groupBy("driver_id").agg(F.min("__ts_ms").alias("since")), keys=F.count("*"), since=F.min("since")
+        )
+        if not load_size["keys"]:
+            return
         records.write.parquet(self._journal_path, "append")
         journal = load.sparkSession.read.schema(records.schema).parquet(self._journal_path)
-
-        drivers = records.select(*key).distinct()
-        affected = lookup(journal, drivers.withColumn("affected", F.lit(True)), key, spread_by="__ts_ms")
-        changes = without_unchanged(timeline(affected.where("affected"), key, TRACKED), key, TRACKED)
-        rebuilt = versions(changes, key, TRACKED)
-        self._table.merge(drivers, lambda stored: stored.join(drivers, key, "left_anti").unionByName(rebuilt))
+        # The journal's files are in the order of the loads, so this lets the scan skip nearly all of them.
+        recent = journal.where(F.col("__ts_ms") >= load_size["since"])
+        self._table.merge(
+            touched, lambda stored: repair_versions(stored, recent, touched, ["driver_id"], load_size["keys"])
+        )
 
 
 def passenger_history_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

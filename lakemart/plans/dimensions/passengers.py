@@ -12,7 +12,7 @@ from lakemart.errors import InputNotReady
 from lakemart.functions.columns import country_or_default, no_country
 from lakemart.functions.times import epoch_text, local_epoch, local_text
 from lakemart.operators.changelog import current_state, last_records, only_live, states_by_day
-from lakemart.operators.checks import require_unique
+from lakemart.operators.checks import guard_unique
 from lakemart.operators.snapshots import merge_snapshot, snapshot_increments, upsert_snapshot
 from lakemart.periods import DAY, UTC, DayRange, HourRange, Zone
 from lakemart.sources.partitions import day_stamp, in_hours, on_day, on_days, through_hour
@@ -29,7 +29,7 @@ SNAPSHOT_COLUMNS = (*STANDING, "inviter_id", "language", *EPOCH_TIMES, "updated_
 def passenger_dimension(log: DataFrame, snapshots: DataFrame, days: DayRange, zone: Zone = LOCAL) -> DataFrame:
     """The passengers who are live as each local day closes, widened with their snapshot row of that day."""
     states = only_live(states_by_day(log, ["id"], ["language", "country_code"], days, zone))
-    extension = snapshots.where(on_days(days)).select("dt", *KEY, *STANDING, *EPOCH_TIMES).dropDuplicates([*KEY, "dt"])
+    extension = snapshots.where(on_days(days)).select("dt", *KEY, *STANDING, *EPOCH_TIMES).distinct()
     return (
         states.withColumnRenamed("id", "passenger_id")
         .join(extension, [*KEY, "dt"], "left")
@@ -94,8 +94,7 @@ def passenger_dimension_daily(
 ) -> DataFrame:
     """Load the daily passenger dimension, refusing to if a passenger would occur twice in a day."""
     log, snapshots = (read_raw(spark, source_dir, name) for name in ("passenger_changes", "passenger_snapshots"))
-    passengers = passenger_dimension(log, snapshots, days)
-    require_unique(passengers, [*KEY, "dt"])
+    passengers = guard_unique(passenger_dimension(log, snapshots, days), [*KEY, "dt"])
     return Warehouse(spark, warehouse_dir).table("dim_passenger", BY_COUNTRY_AND_DAY).load(passengers, days)
 
 

@@ -13,7 +13,7 @@ from lakemart.operators.joins import lookup
 from lakemart.operators.sequences import with_previous
 from lakemart.plans.loans.rules import VEHICLE_PAID_OUT, entry_date, is_disbursed, is_phone, is_vehicle, phone_loans
 from lakemart.sources.raw import read_raw
-from lakemart.sources.scratch import materialize_measured
+from lakemart.sources.scratch import materialize_counted
 
 WAITING_MONTHS = 3
 
@@ -47,13 +47,13 @@ def early_repeat_loans(orders: DataFrame, waiting_months: int = WAITING_MONTHS)
 
 def shared_number_links(orders: DataFrame) -> DataFrame:
     """Link every borrower ``a`` of a phone number to its lowest borrower ``b``, which connects them without pairs."""
-    listed = orders.select("borrower_id", F.explode(F.array(*PHONE_COLUMNS)).alias("number"))
+    listed = orders.select("order_id", "borrower_id", F.explode(F.array(*PHONE_COLUMNS)).alias("number"))
     digits = listed.dropna().withColumn("number", F.regexp_replace("number", "[^0-9]+", ""))
-    real = digits.where((F.length("number") >= MIN_PHONE_DIGITS) & (F.ltrim("number", F.lit("0")) != ""))
-    numbers, size = materialize_measured(real.distinct(), rows=F.count("*"))
-    anchors = numbers.groupBy("number").agg(F.min("borrower_id").alias("b"), F.count("*").alias("borrowers"))
-    linked = lookup(numbers, anchors.where(F.col("borrowers") > 1), ["number"], "borrower_id", size["rows"])
-    return linked.select(F.col("borrower_id").alias("a"), "b").where(F.col("a") != F.col("b"))
+    numbers = digits.where((F.length("number") >= MIN_PHONE_DIGITS) & (F.ltrim("number", F.lit("0")) != ""))
+    owners = numbers.groupBy("number").agg(F.min("borrower_id").alias("b"), F.max("borrower_id").alias("highest"))
+    shared, shared_count = materialize_counted(owners.where(F.col("b") < F.col("highest")).drop("highest"))
+    linked = lookup(numbers, shared, ["number"], "order_id", shared_count)
+    return linked.select(F.col("borrower_id").alias("a"), "b").dropna()
 
 
 def contact_groups(orders: DataFrame) -> DataFrame:
@@ -61,12 +61,11 @@ def contact_groups(orders: DataFrame) -> DataFrame:
     paid_out = (is_phone() & is_disbursed()) | (is_vehicle() & (F.col("order_status") == VEHICLE_PAID_OUT))
     borrowers = orders.groupBy("borrower_id").agg(total("loan_amount", where=paid_out).alias("credit"))
     groups = connected_groups(shared_number_links(orders)).withColumnRenamed("node", "borrower_id")
-    members = borrowers.join(groups, "borrower_id", "left")
-    members, size = materialize_measured(
-        members.withColumn("group_id", F.coalesce("group_id", "borrower_id")), rows=F.count("*")
+    members, member_count = materialize_counted(
+        borrowers.join(groups, "borrower_id", "left").withColumn("group_id", F.coalesce("group_id", "borrower_id"))
     )
     totals = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("credit").alias("group_credit"))
-    sized = lookup(members, totals, ["group_id"], "borrower_id", size["rows"])
+    sized = lookup(members, totals, ["group_id"], "borrower_id", member_count)
     return sized.select("borrower_id", "group_id", "group_size", "group_credit")
 
 

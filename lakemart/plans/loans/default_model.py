@@ -21,7 +21,7 @@ from lakemart.functions.numbers import or_zero, ratio, total
 from lakemart.plans.loans.risk import first_instalments
 from lakemart.plans.loans.rules import phone_loans
 from lakemart.sources.raw import read_raw
-from lakemart.sources.scratch import materialize_measured
+from lakemart.sources.scratch import materialize_counted
 from lakemart.sources.warehouse import Warehouse
 
 # A first instalment is missed if it runs more than this many days late.
@@ -56,8 +56,8 @@ def labelled_loans(orders: DataFrame, repayments: DataFrame, day: date) -> DataF
 
 def fit_default_model(loans: DataFrame) -> PipelineModel:
     """Learn from those of the loans that have a label."""
-    examples, size = materialize_measured(loans.where(F.col("label").isNotNull()), rows=F.count("*"))
-    if not size["rows"]:
+    examples, example_count = materialize_counted(loans.where(F.col("label").isNotNull()))
+    if not example_count:
         raise InputNotReady("there are no loans with a decided first instalment to learn from")
     stages = [VectorAssembler(inputCols=list(_features()), outputCol="features"), LogisticRegression(regParam=0.01)]
     return Pipeline(stages=stages).fit(examples)

@@ -6,7 +6,8 @@ WITH applications AS (
 entered AS (SELECT * FROM applications WHERE entry_date <= DATE '2020-01-07'),
 calendar AS (
     SELECT terms,
-           unnest(generate_series((SELECT min(entry_date) FROM entered), DATE '2020-01-07', INTERVAL 1 DAY))::DATE AS day
+           unnest(generate_series((SELECT min(entry_date) FROM entered), DATE '2020-01-07', INTERVAL 1 DAY))::DATE
+               AS day
     FROM (SELECT DISTINCT terms FROM entered)
 )
 SELECT day AS date_entry, calendar.terms, count(order_id) AS order_cnt, count(DISTINCT borrower_id) AS applicants,

@@ -18,7 +18,8 @@ sales AS (
     GROUP BY ALL
 )
 SELECT month_entry,
-       (row_number() OVER (PARTITION BY month_entry ORDER BY funded_amount DESC, salesperson_id))::INTEGER AS sales_rank,
+       (row_number() OVER (PARTITION BY month_entry ORDER BY funded_amount DESC, salesperson_id))::INTEGER
+           AS sales_rank,
        * EXCLUDE (month_entry)
 FROM sales
 QUALIFY sales_rank <= 20

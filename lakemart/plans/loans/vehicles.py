@@ -33,7 +33,8 @@ def _audit() -> Column:
 def vehicle_loans(orders: DataFrame, audits: DataFrame) -> DataFrame:
     """Each vehicle application with its vehicle, its guarantors' incomes and the decision of each review."""
     decisions = {name: F.max(F.when(F.col("audit_type") == code, _audit())) for name, code in REVIEWS.items()}
-    reviewed = attach_aggregates(orders.where(is_vehicle()), audits, ["order_id"], {"audits": F.count("*"), **decisions})
+    applications = orders.where(is_vehicle())
+    reviewed = attach_aggregates(applications, audits, ["order_id"], {"audits": F.count("*"), **decisions})
 
     def decision_columns(review: str) -> list[Column]:
         return [

@@ -34,7 +34,7 @@ def _named(column: str, name: str, rows: DataFrame) -> DataFrame:
 
 def arrival_audit(logs: DataFrame) -> DataFrame:
     """Per ``log_name`` and landing day, how many records came twice, late, or after a newer one of their key."""
-    key = ["log_name", "__table", "id"]
+    key = ["id", "__table", "log_name"]
     records = (
         logs.groupBy(*key, *LOG_POSITION, "dt", "hour")
         .agg(F.count("*").alias("copies"))

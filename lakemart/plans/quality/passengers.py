@@ -56,7 +56,7 @@ def count_against_source(log: DataFrame, snapshots: DataFrame, days: DayRange) -
 def parity(snapshots: DataFrame, log: DataFrame, days: DayRange) -> DataFrame:
     """For each snapshot day, how its passengers pair up with those that the log gives for that local day."""
     from_log = only_live(states_by_day(log, ["id"], COMPARED, days)).withColumnRenamed("id", "passenger_id")
-    pairs = pair_rows(snapshots, from_log, ["dt", "passenger_id"], COMPARED).withColumn("change", change_type())
+    pairs = pair_rows(snapshots, from_log, ["passenger_id", "dt"], COMPARED).withColumn("change", change_type())
     change = F.col("change")
     daily = pairs.groupBy("dt").agg(
         F.count("old").alias("old_rows"),

@@ -1,4 +1,6 @@
-WITH days AS (SELECT dt, count(*) AS row_count, list(DISTINCT passenger_id) AS ids FROM passenger_snapshots GROUP BY dt),
+WITH days AS (
+    SELECT dt, count(*) AS row_count, list(DISTINCT passenger_id) AS ids FROM passenger_snapshots GROUP BY dt
+),
 paired AS (
     SELECT today.*, previous.row_count AS previous_count, previous.ids AS previous_ids,
            if(previous.dt IS NULL, NULL, len(list_intersect(today.ids, previous.ids))) AS kept

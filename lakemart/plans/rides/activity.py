@@ -23,9 +23,7 @@ WATCHED_STAGES = {
     "pickup": ("take_time", "wait_time"),
     "trip": ("pickup_time", "arrive_time"),
 }
-PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A percentile's rank is off by at most one in this many durations.
-PERCENTILE_ACCURACY = 2000
+PERCENTILES = (50, 90, 99)
 
 
 def monthly_activity(orders: DataFrame) -> DataFrame:
@@ -72,18 +70,24 @@ def dispatch_funnel(orders: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def duration_percentiles(orders: DataFrame) -> DataFrame:
-    """Median and tail durations per city, product and stage, from mergeable summaries instead of sorted groups."""
+    """Exact median and tail durations per city, product and stage.
+
+    Durations are whole seconds and repeat heavily, so they are counted first and only the distinct ones are sorted.
+    """
+    group = ["city_id", "product_id", "stage"]
     stages = [stage_seconds(*times).alias(stage) for stage, times in WATCHED_STAGES.items()]
-    durations = without_test_orders(orders).unpivot(["city_id", "product_id"], stages, "stage", "seconds")
-    summary = (
-        durations.where(F.col("seconds") >= 0)
-        .groupBy("city_id", "product_id", "stage")
-        .agg(
-            F.count("*").alias("duration_cnt"),
-            F.percentile_approx("seconds", list(PERCENTILES.values()), PERCENTILE_ACCURACY).alias("found"),
-        )
+    durations = without_test_orders(orders).unpivot(group[:2], stages, "stage", "seconds")
+    histogram = durations.where(F.col("seconds") >= 0).groupBy(*group, "seconds").count()
+
+    in_group = Window.partitionBy(*group)
+    ranked = histogram.withColumns(
+        {"rank": F.sum("count").over(in_group.orderBy("seconds")), "duration_cnt": F.sum("count").over(in_group)}
     )
-    return summary.withColumns({name: F.col("found")[index] for index, name in enumerate(PERCENTILES)}).drop("found")
+    percentiles = [
+        F.min(F.when(F.col("rank") * 100 >= F.col("duration_cnt") * percent, F.col("seconds"))).alias(f"p{percent}")
+        for percent in PERCENTILES
+    ]
+    return ranked.groupBy(*group, "duration_cnt").agg(*percentiles)
 
 
 def passenger_activity_monthly(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

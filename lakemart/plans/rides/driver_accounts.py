@@ -39,7 +39,8 @@ def driver_rewards(driver_log: DataFrame, payments: DataFrame, days: DayRange) -
     rewards = payments.where(is_reward() & seconds_within("create_time", days, UTC))
     rewards = rewards.withColumn("dt", day_text(date_of_seconds("create_time", UTC)))
     drivers = only_live(_drivers_by_day(driver_log, ["city_id"], days))
-    return attach_aggregates(drivers, rewards, ["dt", "driver_id"], {"reward_amount": F.sum("amount")})
+    rewarded = attach_aggregates(drivers, rewards, ["driver_id", "dt"], {"reward_amount": F.sum("amount")})
+    return rewarded.select("dt", "driver_id", "city_id", "reward_amount")
 
 
 def driver_repayments(
@@ -71,7 +72,7 @@ def driver_repayments(
     accounts = attach_aggregates(
         drivers,
         received.withColumn("dt", day_text(date_of_seconds("create_time"))),
-        ["dt", "driver_id"],
+        ["driver_id", "dt"],
         {"earnings": F.sum(or_zero("amount") + or_zero("coupon_amount"))},
     ).withColumns(
         {

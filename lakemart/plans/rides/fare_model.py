@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from lakemart.defaults import LOCAL, RUN_DATE
 from lakemart.errors import InputNotReady
-from lakemart.functions.columns import flag
+from lakemart.functions.columns import named
 from lakemart.functions.numbers import floor_div, or_zero
 from lakemart.periods import DAY, epoch_seconds
 from lakemart.plans.rides.rules import is_completed
 from lakemart.sources.raw import read_raw
+from lakemart.sources.scratch import materialize_counted
 from lakemart.sources.warehouse import Warehouse
 
 CATEGORIES = ("product", "city", "hour_of_day")
@@ -49,9 +50,15 @@ def _booking_features(orders: DataFrame) -> DataFrame:
 
 
 def fit_fare_model(orders: DataFrame) -> PipelineModel:
-    """Learn from the completed orders that have a price and a distance."""
-    examples = _booking_features(orders.where(_is_usable())).withColumn("label", F.log("actual_price"))
-    if examples.isEmpty():
+    """Learn from the completed orders that have a price and a distance.
+
+    Orders alike in their categories and roughly in distance are first averaged into one weighted example. So the
+    orders are read once, and the passes of the fit run over a table that does not grow with them.
+    """
+    alike = _booking_features(orders.where(_is_usable())).groupBy(*CATEGORIES, F.floor(F.col("log_distance") * 10))
+    means = {"label": F.avg(F.log("actual_price")), "weight": F.count("*"), **{name: F.avg(name) for name in NUMBERS}}
+    examples, example_count = materialize_counted(alike.agg(*named(means)).select(*CATEGORIES, *means))
+    if not example_count:
         raise InputNotReady("there are no completed rides to learn fares from")
     indexes, vectors = ([f"{name}_{suffix}" for name in CATEGORIES] for suffix in ("index", "vector"))
     stages = [
@@ -59,7 +66,7 @@ def fit_fare_model(orders: DataFrame) -> PipelineModel:
         OneHotEncoder(inputCols=indexes, outputCols=vectors),
         VectorAssembler(inputCols=[*NUMBERS, *vectors], outputCol="features"),
         # The light penalty centres each group of factors, so an unseen city or product is priced as an average one.
-        LinearRegression(regParam=1e-4),
+        LinearRegression(weightCol="weight", regParam=1e-4),
     ]
     return Pipeline(stages=stages).fit(examples)
 

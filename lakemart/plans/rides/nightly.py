@@ -29,7 +29,7 @@ def matched_orders(orders: DataFrame, drivers: DataFrame, passengers: DataFrame)
     flagged = orders
     for key, dimension in (("driver_id", drivers), ("passenger_id", passengers)):
         known = dimension.select("dt", key, F.lit(True).alias(f"known_{key}"))
-        flagged = lookup(flagged, known, ["dt", key], spread_by="order_id", counted_in=orders)
+        flagged = lookup(flagged, known, [key, "dt"], spread_by="order_id", counted_in=orders)
     both_known = F.col("known_driver_id") & F.col("known_passenger_id")
     return flagged.select(*columns, flag(both_known).alias("matched_orders"), "dt")
 

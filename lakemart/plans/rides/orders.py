@@ -64,12 +64,15 @@ DRIVER_STATE = ("serv_mode", "serv_status", "order_rate", "is_bind")
 
 def order_detail(orders: DataFrame, snapshots: DataFrame, payments: DataFrame) -> DataFrame:
     """The orders created on their own ``dt``, in local time, with passenger, inviter and fare paid."""
-    passengers = snapshots.select("dt", "passenger_id", "register_time", "inviter_id", "city_id").distinct()
-    inviters = passengers.select("dt", "passenger_id", "city_id").toDF("dt", "inviter_id", "inviter_city_id")
-    profiles = lookup(passengers.drop("city_id"), inviters, ["dt", "inviter_id"], spread_by="passenger_id")
-
     created = orders.where(day_text(order_date()) == F.col("dt"))
-    widened = lookup(created, profiles, ["dt", "passenger_id"], spread_by="order_id")
+    passenger, inviter = ["passenger_id", "dt"], ["inviter_id", "dt"]
+    # A snapshot holds all passengers, of whom few order on any day, so it is narrowed to those first.
+    riders = snapshots.select(*passenger, "register_time", "inviter_id").dropDuplicates(passenger)
+    riders = riders.join(created.select(*passenger).distinct(), passenger)
+    inviters = snapshots.select(*passenger, "city_id").toDF(*inviter, "inviter_city_id").dropDuplicates(inviter)
+    profiles = lookup(riders, inviters, inviter, spread_by="passenger_id", counted_in=snapshots)
+
+    widened = lookup(created, profiles, passenger, spread_by="order_id")
     fares = payments.where(is_fare()).drop("kind").distinct()
     return attach_aggregates(widened, fares, ["order_id"], {"pay_amount": F.sum("amount")}).select(
         "order_id",

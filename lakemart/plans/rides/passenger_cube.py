@@ -35,8 +35,8 @@ def passenger_cube(
     A range of days is one plan, in which the order history is reduced once rather than once per day.
     """
     passengers = _passengers_of_the_day(snapshots, days)
-    registrations = passengers.where("registered").groupBy("passenger_id").agg(F.collect_set("dt").alias("new_on"))
-    # Both joins go by passenger alone and share one shuffle, in which a passenger has one row per cell at most.
+    registrations = passengers.where("registered").groupBy("passenger_id").agg(F.collect_set("day").alias("new_on"))
+    # Both joins and the cube share one shuffle by passenger, in which a passenger has one row per cell at most.
     activity = (
         _activity(orders, days, suspects)
         .join(_first_rides(orders, days), "passenger_id", "left")
@@ -44,11 +44,11 @@ def passenger_cube(
     )
 
     finished = F.col("finished_cnt") > 0
-    returning = holds(F.col("first_ride_dt") < F.col("dt"))
-    is_new = F.array_contains("new_on", F.col("dt"))
+    returning = holds(F.col("first_ride") < F.col("day"))
+    is_new = F.array_contains("new_on", F.col("day"))
     cells = distinct_cube(
         activity,
-        every_subset(["dt", "country_code"], DIMENSIONS),
+        every_subset(["day", "country_code"], DIMENSIONS),
         "passenger_id",
         distinct={
             "ord_users": F.lit(True),
@@ -66,17 +66,18 @@ def passenger_cube(
         },
     )
 
-    country_totals = passengers.groupBy("dt", "country_code").agg(
+    country_totals = passengers.groupBy("day", "country_code").agg(
         *(F.lit(ALL).alias(dimension) for dimension in DIMENSIONS),
         F.count_if("registered").alias("new_users"),
         F.count_if("logged_in").alias("act_users"),
     )
-    keys = ["dt", "country_code", *DIMENSIONS]
     return (
         label_totals(cells, DIMENSIONS)
-        .join(country_totals, keys, "left")
+        .join(country_totals, ["day", "country_code", *DIMENSIONS], "left")
         .select(
-            *keys,
+            day_text("day").alias("dt"),
+            "country_code",
+            *DIMENSIONS,
             or_zero("new_users").alias("new_users"),
             or_zero("act_users").alias("act_users"),
             "ord_users",
@@ -100,7 +101,7 @@ def _activity(orders: DataFrame, days: DayRange, suspects: DataFrame | None) ->
         placed = placed.withColumn("suspect", F.lit(False))
     else:
         placed = placed.join(suspects.select("order_id", F.lit(True).alias("suspect")), "order_id", "left")
-    return placed.groupBy(day_text(order_date()).alias("dt"), "country_code", *DIMENSIONS, "passenger_id").agg(
+    return placed.groupBy("passenger_id", order_date().alias("day"), "country_code", *DIMENSIONS).agg(
         F.count("*").alias("order_cnt"),
         F.count_if(is_completed()).alias("finished_cnt"),
         F.sum(F.when(is_completed(), F.col("price"))).alias("gmv"),
@@ -113,15 +114,15 @@ def _activity(orders: DataFrame, days: DayRange, suspects: DataFrame | None) ->
 def _first_rides(orders: DataFrame, days: DayRange) -> DataFrame:
     """The day of each passenger's first completed order before the last day, test orders included."""
     earlier = orders.where(is_completed() & (F.col("create_time") < epoch_seconds(LOCAL.start_of(days.last))))
-    return earlier.groupBy("passenger_id").agg(day_text(date_of_seconds(F.min("create_time"))).alias("first_ride_dt"))
+    return earlier.groupBy("passenger_id").agg(date_of_seconds(F.min("create_time")).alias("first_ride"))
 
 
 def _passengers_of_the_day(snapshots: DataFrame, days: DayRange) -> DataFrame:
     """The passengers who registered or last logged in on their snapshot's day. Snapshot times are already local."""
     day = F.col("dt").cast("date")
     flagged = snapshots.where(on_days(days)).select(
-        "dt",
         "passenger_id",
+        day.alias("day"),
         "country_code",
         (date_of_seconds(if_set("register_time"), UTC) == day).alias("registered"),
         (date_of_seconds(if_set("login_time"), UTC) == day).alias("logged_in"),

@@ -29,7 +29,7 @@ def with_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:
     dimension is checked and then travels inside the plan, so a country with most of the rows causes no shuffle.
     """
     countries = zones.select("country_code", "zone_name").take(MAX_COUNTRIES + 1)
-    if len(countries) > MAX_COUNTRIES or any(None in country for country in countries):
+    if len(countries) > MAX_COUNTRIES or any(None in tuple(country) for country in countries):
         raise WarehouseError(f"a zone dimension has at most {MAX_COUNTRIES} rows and no nulls")
     by_code = {code.strip(" ").lower(): F.lit([code, zone]) for code, zone in countries}
     if len(by_code) < len(countries):

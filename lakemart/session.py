@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state has a row per key, which outgrows the heap that the default store keeps it on.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression makes building a plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,6 +32,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     sizing = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
         # Listing local folders is quicker than starting a Spark job to list them.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",

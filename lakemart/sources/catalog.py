@@ -85,11 +85,11 @@ class CatalogTable(PartitionedTable):
 
     @property
     def schema(self) -> StructType:
-        return self.rows().schema
+        return self.spark.table(_table_sql(self.name)).schema
 
     def rows(self) -> DataFrame:
-        """The whole table, as any reader of the catalog sees it."""
-        return self.spark.table(_table_sql(self.name))
+        """The whole table, read through the catalog."""
+        return self._with_blank_country(self.spark.table(_table_sql(self.name)))
 
     def read(self, partitions: Sequence[str] | None = None, schema: StructType | None = None) -> DataFrame:
         return super().read(partitions, self.schema)

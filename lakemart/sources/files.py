@@ -24,8 +24,8 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def exists(self) -> bool:
-        return self._fs.isDirectory(self._hadoop_path(self.path))
+    def has_file(self, name: str) -> bool:
+        return self._fs.isFile(self._child(name))
 
     def is_at(self, path: str) -> bool:
         """Whether ``path`` is another spelling of this folder."""

@@ -21,6 +21,7 @@ def stream_raw(spark: SparkSession, source_dir: str, name: str, batch_bytes: int
     reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # By default a file is skipped for good if it is a week older than the newest one seen.
     reader = reader.option("maxFileAge", "36500d")
-    path = f"{source_dir}/{name}.parquet"
+    entry = f"{name}.parquet"
+    is_file = Folder(spark, source_dir).has_file(entry)
     # The file source takes a folder or a pattern, so a single file is named by a pattern that only it matches.
-    return reader.parquet(path if Folder(spark, path).exists() else f"{source_dir}/{{{name}}}.parquet")
+    return reader.parquet(f"{source_dir}/{{{entry}}}" if is_file else f"{source_dir}/{entry}")

@@ -29,7 +29,6 @@ Periods = DayRange | HourRange | Iterable[Period]
 
 COUNTRY = "country_code"
 BY_DAY = ("dt",)
-BY_HOUR = ("dt", "hour")
 BY_COUNTRY_AND_DAY = (COUNTRY, "dt")
 BY_COUNTRY_AND_HOUR = (COUNTRY, "dt", "hour")
 
@@ -130,9 +129,8 @@ class PartitionedTable:
         if schema is None:
             stored = self.spark.read.load(folders[-1], self.file_format).schema
             schema = StructType([*stored, *(StructField(column, StringType()) for column in self.partition_by)])
-        rows = self.spark.read.load(folders, self.file_format, schema, basePath=self.path).select(*schema.names)
-        # Loads never write a null country, so a null read from a folder name was empty text.
-        return rows.fillna({COUNTRY: ""}) if COUNTRY in self.partition_by else rows
+        rows = self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
+        return self._with_blank_country(rows.select(*schema.names))
 
     def read_done(self, periods: Periods) -> DataFrame:
         """Read periods that a job builds on, refusing any that is not done."""
@@ -188,6 +186,10 @@ class PartitionedTable:
         if missing:
             raise InputNotReady(f"{self.path} is not done for {', '.join(' '.join(period) for period in missing)}")
 
+    def _with_blank_country(self, rows: DataFrame) -> DataFrame:
+        """Loads never write a null country, so a null read from a folder name was empty text."""
+        return rows.fillna({COUNTRY: ""}) if COUNTRY in self.partition_by else rows
+
     def _period(self, values: dict[str, str]) -> Period:
         return tuple(values[column] for column in self.period_columns)
 

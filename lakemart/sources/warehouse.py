@@ -41,7 +41,7 @@ class Warehouse:
 
     def stored(self, name: str) -> DataFrame | None:
         """An unpartitioned table, or None unless it has been written completely."""
-        is_done = Folder(self.spark, self.path(name)).glob(DONE_MARK)
+        is_done = Folder(self.spark, self.path(name)).has_file(DONE_MARK)
         return self.spark.read.parquet(self.path(name)) if is_done else None
 
     def catalog_name(self, name: str) -> str:

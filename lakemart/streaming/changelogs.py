@@ -51,9 +51,9 @@ def change_feed_stream(
 def upsert_stream(
     log: DataFrame, keys: Sequence[str], columns: Sequence[str], warehouse: Warehouse, name: str
 ) -> TableStream:
-    """Merge every batch into a stored current table. The last of ``keys`` must be an integer."""
+    """Merge every batch into a stored current table. The first of ``keys`` must be an integer."""
     records = log.select(*keys, *columns, *LOG_POSITION, "__deleted")
-    table = warehouse.versioned_table(name, records.schema, key_range(keys[-1]))
+    table = warehouse.versioned_table(name, records.schema, key_range(keys[0]))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, lambda stored: _newest_records(stored.unionByName(batch), keys, columns), batch_id)
