@@ -2,21 +2,49 @@
 
 from __future__ import annotations
 
+import inspect
+import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakemart.periods import epoch_millis, epoch_seconds, hour_label
+from lakemart.session import local_session
 from lakemart.sources.schemas import RAW_SCHEMAS
 
 
+def session_for_tests(folder: Path) -> SparkSession:
+    """A local session whose zone is far from UTC and has summer time, on which no result may depend."""
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(folder),
+    }
+    spark = local_session(os.cpu_count() or 2, settings)
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def seconds(text: str) -> int:
     return epoch_seconds(datetime.fromisoformat(text))
 
@@ -46,6 +74,44 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) ->
     return spark.createDataFrame(_arrow_table(schema, rows), schema)
 
 
+class Source:
+    """A folder of raw tables that start empty and to which a test adds files."""
+
+    def __init__(self, folder: Path) -> None:
+        self.dir = str(folder)
+        for name in RAW_SCHEMAS:
+            self.add(name, [])
+
+    def add(self, name: str, rows: Iterable[Mapping] | pa.Table) -> None:
+        folder = Path(self.dir) / f"{name}.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        table = rows if isinstance(rows, pa.Table) else _arrow_table(RAW_SCHEMAS[name], rows)
+        # A running stream ignores hidden files, so it never sees one that is half written.
+        pq.write_table(table, folder / ".incoming")
+        (folder / ".incoming").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, nulls first."""
+    found = map(tuple, rows.select(*(columns or ["*"])).collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def data_files(path: str) -> dict[str, int]:
+    """The data files under a path, with the time at which each was written."""
+    return {str(file): file.stat().st_mtime_ns for file in Path(path.removeprefix("file:")).rglob("part-*")}
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def sql_of(job: Callable) -> str | None:
+    """The SQL that states a job's result, if it has any."""
+    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
+    return path.read_text(encoding="utf-8") if path.exists() else None
+
+
 def run_sql(sql: str, source_dir: str | Path) -> pa.Table:
     """Run SQL in DuckDB, with the raw tables of a folder as views."""
     with duckdb.connect() as database:
@@ -68,6 +134,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """Both have the same columns, types and rows, in any order. Fractions are compared to twelve digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     columns = [[(field.name, str(field.type)) for field in table.schema] for table in (actual, expected)]
-    assert columns[0] == columns[1], set(columns[0]) ^ set(columns[1])
+    assert columns[0] == columns[1], f"got {columns[0]}, expected {columns[1]}"
     extra, missing = _bag(actual) - _bag(expected), _bag(expected) - _bag(actual)
     assert not extra and not missing, f"extra {list(extra)[:3]}, missing {list(missing)[:3]}"
