@@ -13,3 +13,6 @@ NO_COUNTRY = "nal"
 # The business date of single-day jobs, and the two weeks that multi-day jobs cover.
 RUN_DATE = date(2020, 1, 7)
 RUN_DAYS = DayRange.ending(RUN_DATE, 14)
+
+# A backfill saves its progress after this many days, so that a stop costs no more than that.
+DAYS_PER_STEP = 31

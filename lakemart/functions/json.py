@@ -42,6 +42,14 @@ def is_json_object(text: ColumnOrName) -> Column:
     return _parse_whole(text, "struct<>").isNotNull()
 
 
+def string_member(member: ColumnOrName) -> Column:
+    """The text of a member decoded as ``variant``, or null unless it is a JSON string.
+
+    A member decoded as ``string`` cannot tell this, because Spark then hands over an object or list as its text.
+    """
+    return F.when(F.schema_of_variant(member) == "STRING", as_column(member).cast("string"))
+
+
 def without_trailing_comma(list_text: ColumnOrName) -> Column:
     """A JSON list with the comma removed that some clients leave before its closing bracket."""
     return F.regexp_replace(list_text, r",\s*\]\s*\z", "]")

@@ -17,7 +17,7 @@ from lakemart.functions.columns import ColumnOrName, holds
 from lakemart.functions.times import DAY_MS, HOUR_MS, date_of_millis, day_text
 from lakemart.operators.changelog import last_records, only_live
 from lakemart.operators.joins import lookup
-from lakemart.operators.sequences import with_next, with_previous
+from lakemart.operators.sequences import by_time_bucket, with_next, with_previous
 from lakemart.periods import DayRange, Zone, epoch_millis
 
 
@@ -35,13 +35,13 @@ def timeline(
 def without_unchanged(records: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """A timeline without the records that leave ``columns`` as they were, so that equal neighbours merge."""
     compared = [*columns, "is_live"]
-    linked = with_previous(records, keys, "valid_from", compared)
+    linked = with_previous(by_time_bucket(records, "valid_from"), keys, ["valid_from"], compared)
     return linked.where(~F.col("previous").eqNullSafe(F.struct(*compared))).drop("previous")
 
 
 def versions(records: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The history table of a timeline."""
-    linked = only_live(with_next(records, keys, "valid_from", ["valid_from"]))
+    linked = only_live(with_next(by_time_bucket(records, "valid_from"), keys, ["valid_from"], ["valid_from"]))
     return linked.select(*keys, "valid_from", F.col("next.valid_from").alias("valid_to"), *columns)
 
 

@@ -24,6 +24,14 @@ def attach_aggregates(
     return parents.join(children.groupBy(*on).agg(*named(measures)), list(on), "left")
 
 
+def within_key_range(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The children whose key lies between the parents' lowest and highest, which includes all that have a parent.
+
+    Keys are counted up, so a few days' parents span a narrow range and most children are dropped before any shuffle.
+    """
+    return children.where(F.col(key).between(parents.agg(F.min(key)).scalar(), parents.agg(F.max(key)).scalar()))
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

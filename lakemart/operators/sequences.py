@@ -1,54 +1,50 @@
 """Work on each key's rows in time order, without ever sorting a whole key in one task.
 
-A plain window over a key sends all of a busy key's rows to one task. These operators cut every key's rows into short
-time buckets that are handled apart, and then connect the buckets through one or two rows of each.
+A plain window over a key sends all of a busy key's rows to one task. These operators cut every key's rows into
+consecutive buckets that are handled apart, and then connect the buckets through one or two rows of each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.functions.columns import ColumnOrName
 from lakemart.functions.numbers import floor_div
 from lakemart.functions.times import MINUTE_MS
 
 BUCKET_MS = 10 * MINUTE_MS
 
 
-def with_next(
-    rows: DataFrame, keys: Sequence[str], time_ms: str, columns: Sequence[str], tie_break: Sequence[str] = ()
-) -> DataFrame:
+def by_time_bucket(rows: DataFrame, time_ms: str) -> DataFrame:
+    """Bucket rows that are unique by key and millisecond, so that no bucket has more than ``BUCKET_MS`` of them."""
+    return rows.withColumn("_bucket", floor_div(time_ms, BUCKET_MS))
+
+
+def by_sort_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Bucket rows by equal ranges of their sort order. This costs a shuffle, but also splits rows that tie in time."""
+    return rows.repartitionByRange(*keys, *order).withColumn("_bucket", F.spark_partition_id())
+
+
+def with_next(bucketed: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add a struct ``next`` with ``columns`` of the key's following row, null for its last."""
-    return _with_neighbour(rows, keys, time_ms, columns, tie_break, "next", F.lead)
+    return _with_neighbour(bucketed, keys, order, "next", F.lead(F.struct(*columns)))
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], time_ms: str, columns: Sequence[str], tie_break: Sequence[str] = ()
-) -> DataFrame:
+def with_previous(bucketed: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add a struct ``previous`` with ``columns`` of the key's preceding row, null for its first."""
-    return _with_neighbour(rows, keys, time_ms, columns, tie_break, "previous", F.lag)
+    return _with_neighbour(bucketed, keys, order, "previous", F.lag(F.struct(*columns)))
 
 
 def _with_neighbour(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time_ms: str,
-    columns: Sequence[str],
-    tie_break: Sequence[str],
-    name: str,
-    step: Callable[[ColumnOrName], Column],
+    bucketed: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, neighbour: Column
 ) -> DataFrame:
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(time_ms, *tie_break)
-    is_inner = F.lag(time_ms).over(inside).isNotNull() & F.lead(time_ms).over(inside).isNotNull()
-    neighbour = step(F.struct(*columns)).over(inside)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    is_inner = F.lag(F.lit(True)).over(inside) & F.lead(F.lit(True)).over(inside)
     # The first and last row of every bucket then move to the key's null bucket, where they meet each other.
-    linked = rows.withColumn("_bucket", floor_div(time_ms, BUCKET_MS)).withColumns(
-        {name: neighbour, "_bucket": F.when(is_inner, F.col("_bucket"))}
-    )
-    return linked.withColumn(name, F.coalesce(name, neighbour)).drop("_bucket")
+    linked = bucketed.withColumns({name: neighbour.over(inside), "_bucket": F.when(is_inner, F.col("_bucket"))})
+    return linked.withColumn(name, F.coalesce(name, neighbour.over(inside))).drop("_bucket")
 
 
 def as_of_join(facts: DataFrame, fact_ms: Column, states: DataFrame, state_ms: str, keys: Sequence[str]) -> DataFrame:

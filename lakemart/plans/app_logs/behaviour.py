@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.columns import flag, holds
-from lakemart.functions.json import decode_json, without_trailing_comma
+from lakemart.functions.json import decode_json, string_member, without_trailing_comma
 from lakemart.functions.times import MINUTE_MS
 from lakemart.operators.cubes import distinct_cube
 from lakemart.operators.sequences import sessions
@@ -51,8 +51,8 @@ def access_points(logs: DataFrame) -> DataFrame:
     scans = (
         events(logs, ["device_id"])
         .where(F.col("event_name") == "wifi_scan")
-        .withColumn("scan", decode_json("event_value", "struct<list: string>"))
-        .withColumn("seen", decode_json(without_trailing_comma("scan.list"), _SCAN_LIST))
+        .withColumn("scan", decode_json("event_value", "struct<list: variant>"))
+        .withColumn("seen", decode_json(without_trailing_comma(string_member("scan.list")), _SCAN_LIST))
         .where(F.forall("seen", lambda point: point.isNotNull()))
     )
     sightings = scans.select("device_id", F.inline("seen")).where(F.col("bssid").isNotNull())

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions.json import decode_json, digits_as_number
+from lakemart.functions.json import decode_json, digits_as_number, string_member
 
 WALLET_APP = "wallet"
 
@@ -46,29 +46,25 @@ def _text_struct(fields: Sequence[str]) -> str:
 
 def with_envelope(logs: DataFrame) -> DataFrame:
     """Add the struct ``envelope``, null where ``message`` is not a complete JSON object."""
-    return logs.withColumn("envelope", decode_json("message", _text_struct(["type", "msg"])))
+    return logs.withColumn("envelope", decode_json("message", "struct<type: string, msg: variant>"))
 
 
-def with_payload(
-    enveloped: DataFrame, app: str, common: Sequence[str] = COMMON_FIELDS, event: Sequence[str] = EVENT_FIELDS
-) -> DataFrame:
-    """Add the struct ``payload``, null for other apps and where ``msg`` is not a complete JSON object."""
-    schema = f"struct<common: {_text_struct(common)}, events: array<{_text_struct(event)}>>"
-    text = F.when(F.col("envelope.type") == app, F.col("envelope.msg"))
+def with_payload(enveloped: DataFrame, app: str, schema: str) -> DataFrame:
+    """Add the struct ``payload``, null for other apps and unless ``msg`` is a string with a complete JSON object."""
+    text = F.when(F.col("envelope.type") == app, string_member("envelope.msg"))
     return enveloped.withColumn("payload", decode_json(text, schema))
 
 
-def uploads(
-    logs: DataFrame, common: Sequence[str] = COMMON_FIELDS, event: Sequence[str] = EVENT_FIELDS, app: str = WALLET_APP
-) -> DataFrame:
+def uploads(logs: DataFrame, common: Sequence[str] = COMMON_FIELDS, app: str = WALLET_APP) -> DataFrame:
     """The sound messages of one app, with ``common`` and ``events`` in place of ``message``."""
-    decoded = with_payload(with_envelope(logs), app, common, event).where(F.col("payload").isNotNull())
+    schema = f"struct<common: {_text_struct(common)}, events: array<{_text_struct(EVENT_FIELDS)}>>"
+    decoded = with_payload(with_envelope(logs), app, schema).where(F.col("payload").isNotNull())
     return decoded.select(*logs.drop("message").columns, "payload.*")
 
 
 def events(logs: DataFrame, common: Sequence[str] = COMMON_FIELDS, app: str = WALLET_APP) -> DataFrame:
     """One row per event with its ``event_index`` in the upload, its time in epoch ms and the device context."""
-    listed = uploads(logs, common, app=app).select("*", F.posexplode("events").alias("event_index", "event"))
+    listed = uploads(logs, common, app).select("*", F.posexplode("events").alias("event_index", "event"))
     return listed.select(
         *logs.drop("message").columns,
         "event_index",

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.defaults import LOCAL
-from lakemart.functions.columns import ColumnOrName, as_column, holds, no_country, once
-from lakemart.functions.json import is_json_object
+from lakemart.functions.columns import ColumnOrName, holds, named, no_country, once
+from lakemart.functions.json import is_json_object, string_member
 from lakemart.functions.times import date_of_hour, day_text, landing_hour
 from lakemart.periods import DayRange
 from lakemart.plans.app_logs.decoding import (
@@ -48,7 +48,7 @@ def extract_fields(
     """
     found = uploads(logs, app=app)
     found = found if where is None else found.where(where)
-    return found.select("log_time", "dt", "hour", *(as_column(field).alias(name) for name, field in fields.items()))
+    return found.select("log_time", "dt", "hour", *named(fields))
 
 
 def device_fields() -> dict[str, ColumnOrName]:
@@ -65,13 +65,13 @@ def device_fields() -> dict[str, ColumnOrName]:
 
 def with_outcome(logs: DataFrame, app: str = WALLET_APP) -> DataFrame:
     """Add the ``outcome`` of reading each message: the outermost level at which it is of no use, or ``ok``."""
-    decoded = with_payload(with_envelope(logs), app, common=[], event=["event_value"])
+    decoded = with_payload(with_envelope(logs), app, "struct<events: array<struct<event_value: variant>>>")
     outcome = (
         F.when(F.col("envelope").isNull(), "bad_envelope")
         .when(~holds(F.col("envelope.type") == app), "other_type")
         .when(F.col("payload").isNull(), "bad_payload")
         .when(~holds(F.array_size("payload.events") > 0), "no_events")
-        .when(F.forall("payload.events.event_value", is_json_object), "ok")
+        .when(F.forall("payload.events.event_value", lambda value: is_json_object(string_member(value))), "ok")
         .otherwise("bad_event_value")
     )
     return decoded.select(*logs.columns, once(outcome).alias("outcome"))
@@ -83,7 +83,8 @@ def client_event_detail(
     """Load the client event detail table for the given local days, or for all."""
     logs = read_raw(spark, source_dir, "client_logs")
     detail = event_detail(logs.where(in_hours(LOCAL.hours_of(days))) if days else logs)
-    return Warehouse(spark, warehouse_dir).table("dwd_client_event", BY_COUNTRY_AND_DAY).load(detail, days)
+    table = Warehouse(spark, warehouse_dir).table("dwd_client_event", BY_COUNTRY_AND_DAY)
+    return table.load(detail, days, clustered=True)
 
 
 def client_log_field_extract(

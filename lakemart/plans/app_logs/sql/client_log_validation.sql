@@ -1,9 +1,12 @@
 WITH envelopes AS (SELECT dt, try_cast(message AS JSON) AS envelope FROM client_logs),
-payloads AS (SELECT *, try_cast(envelope ->> 'msg' AS JSON) AS payload FROM envelopes),
+payloads AS (
+    SELECT *, if(json_type(envelope, '$.msg') = 'VARCHAR', try_cast(envelope ->> 'msg' AS JSON), NULL) AS payload
+    FROM envelopes
+),
 counted AS (
     SELECT *, json_array_length(payload, '$.events') AS event_cnt,
-           len([text FOR text IN json_extract_string(payload, '$.events[*].event_value')
-                IF json_type(try_cast(text AS JSON)) = 'OBJECT']) AS sound_cnt
+           len([item FOR item IN json_extract(payload, '$.events[*].event_value')
+                IF json_type(item) = 'VARCHAR' AND json_type(try_cast(item ->> '$' AS JSON)) = 'OBJECT']) AS sound_cnt
     FROM payloads
 )
 SELECT dt,

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.defaults import LOCAL, RUN_DATE, RUN_DAYS
+from lakemart.defaults import DAYS_PER_STEP, LOCAL, RUN_DATE, RUN_DAYS
 from lakemart.functions.columns import country_or_default, no_country
 from lakemart.functions.times import epoch_text, local_epoch, local_text
 from lakemart.operators.changelog import changes_by_day, only_live, states_by_day, states_by_hour
@@ -30,9 +30,6 @@ EPOCH_TIMES = (
     "last_offline_time",
 )
 
-# A long catch-up of the snapshot chain saves its progress after this many days.
-CHAIN_DAYS_PER_STEP = 31
-
 
 def hourly_full_drivers(log: DataFrame, hours: HourRange, zone: Zone = LOCAL) -> DataFrame:
     """All live drivers as each hourly run sees them, with their times made local."""
@@ -63,7 +60,7 @@ def daily_driver_changes(log: DataFrame, days: DayRange | None = None, zone: Zon
 
 
 def advance_driver_chain(
-    log: DataFrame, table: PartitionedTable, days: DayRange, days_per_step: int = CHAIN_DAYS_PER_STEP
+    log: DataFrame, table: PartitionedTable, days: DayRange, days_per_step: int = DAYS_PER_STEP
 ) -> None:
     """Bring a chain of snapshots that starts empty before ``days`` up to their last day.
 

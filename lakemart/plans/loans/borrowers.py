@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.numbers import total
-from lakemart.functions.times import to_seconds
 from lakemart.operators.checks import repeated_keys
 from lakemart.operators.graphs import connected_groups
 from lakemart.operators.joins import lookup
-from lakemart.operators.sequences import with_previous
+from lakemart.operators.sequences import by_sort_range, with_previous
 from lakemart.plans.loans.rules import VEHICLE_PAID_OUT, entry_date, is_disbursed, is_phone, is_vehicle, phone_loans
 from lakemart.sources.raw import read_raw
 from lakemart.sources.scratch import materialize_counted
@@ -31,10 +30,9 @@ def funded_repeatedly(orders: DataFrame) -> DataFrame:
 
 def early_repeat_loans(orders: DataFrame, waiting_months: int = WAITING_MONTHS) -> DataFrame:
     """The phone loans entered before the waiting period after the borrower's previous loan had passed."""
-    loans = phone_loans(orders).withColumn("created_ms", to_seconds("create_time") * 1000)
-    linked = with_previous(
-        loans, ["borrower_id"], "created_ms", ["order_id", "entry_date"], tie_break=["create_time", "order_id"]
-    )
+    borrower, order = ["borrower_id"], ["create_time", "order_id"]
+    loans = by_sort_range(phone_loans(orders).select(*borrower, *order, "entry_date"), borrower, order)
+    linked = with_previous(loans, borrower, order, ["order_id", "entry_date"])
     return linked.select(
         "order_id",
         "borrower_id",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.defaults import RUN_DATE
-from lakemart.functions.columns import flag
+from lakemart.functions.columns import flag, named
 from lakemart.functions.numbers import percent_text, ratio, total
 from lakemart.functions.times import month_text
 from lakemart.operators.changelog import latest_per_key
@@ -121,7 +121,7 @@ def vintages(repayments: DataFrame, day: date) -> DataFrame:
     periods = repayments.groupBy("order_id", "current_period").agg(
         F.min("repayment_time").alias("due_date"),
         F.bool_or(is_overdue()).alias("is_overdue"),
-        *(amount.alias(name) for name, amount in amounts.items()),
+        *named(amounts),
     )
     first_due = F.min(F.when(F.col("current_period") == 1, F.col("due_date"))).over(Window.partitionBy("order_id"))
     dated = periods.withColumn("vintage_month", _vintage(first_due)).where(F.col("vintage_month").isNotNull())

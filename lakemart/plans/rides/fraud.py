@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.columns import holds
 from lakemart.functions.numbers import MONEY_TOTAL, total
-from lakemart.operators.joins import lookup
+from lakemart.operators.joins import lookup, within_key_range
 from lakemart.plans.rides.rules import (
     NO_DRIVER,
     STREET_HAIL,
@@ -68,6 +68,7 @@ def suspect_orders(
     - ``subsidy_covers_fare``: coupons and rewards reach the price, so the ride cost the two of them nothing.
     """
     rides = without_test_orders(orders).where(is_completed()).withColumn("order_date", order_date())
+    payments, events = (within_key_range(children, orders, "order_id") for children in (payments, events))
     subsidy = F.when(is_reward(), F.col("amount")).when(is_fare(), F.col("coupon_amount"))
     subsidies = payments.where(subsidy != 0).distinct().groupBy("order_id").agg(total(subsidy).alias("subsidy"))
     offered = events.where(is_event("push")).select("order_id").distinct().withColumn("offered", F.lit(True))

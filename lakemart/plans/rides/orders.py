@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.columns import country_or_default, flag
 from lakemart.functions.times import date_of_time, day_text, if_set, local_epoch
 from lakemart.operators.history import timeline
-from lakemart.operators.joins import attach_aggregates, lookup
+from lakemart.operators.joins import attach_aggregates, lookup, within_key_range
 from lakemart.operators.sequences import as_of_join
 from lakemart.periods import DayRange
 from lakemart.plans.rides.rules import (
@@ -73,7 +73,7 @@ def order_detail(orders: DataFrame, snapshots: DataFrame, payments: DataFrame) -
     profiles = lookup(riders, inviters, inviter, spread_by="passenger_id", counted_in=snapshots)
 
     widened = lookup(created, profiles, passenger, spread_by="order_id")
-    fares = payments.where(is_fare()).drop("kind").distinct()
+    fares = within_key_range(payments.where(is_fare()), created, "order_id").drop("kind").distinct()
     return attach_aggregates(widened, fares, ["order_id"], {"pay_amount": F.sum("amount")}).select(
         "order_id",
         "passenger_id",

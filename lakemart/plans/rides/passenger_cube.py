@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.defaults import LOCAL, RUN_DATE, RUN_DAYS
+from lakemart.defaults import DAYS_PER_STEP, LOCAL, RUN_DATE, RUN_DAYS
 from lakemart.functions.columns import holds
 from lakemart.functions.numbers import MONEY_TOTAL, or_zero
 from lakemart.functions.times import date_of_seconds, day_text, if_set, seconds_within
@@ -131,12 +131,25 @@ def _passengers_of_the_day(snapshots: DataFrame, days: DayRange) -> DataFrame:
 
 
 def passenger_cube_backfill(
-    spark: SparkSession, source_dir: str, days: DayRange = RUN_DAYS, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    days: DayRange = RUN_DAYS,
+    warehouse_dir: str | None = None,
+    resume: bool = False,
 ) -> DataFrame:
-    """Recompute the passenger KPI cube for a range of days, leaving all other days as they are."""
+    """Recompute the passenger KPI cube for a range of days, leaving all other days as they are.
+
+    A long range is saved a month at a time. With ``resume``, the days that a stopped run finished are skipped.
+    """
     orders, snapshots = read_raw(spark, source_dir, "ride_orders"), read_raw(spark, source_dir, "passenger_snapshots")
     table = Warehouse(spark, warehouse_dir).table("app_passenger_cube", BY_COUNTRY_AND_DAY)
-    return table.load(passenger_cube(orders, snapshots, days), days)
+    if not resume:
+        table.clear(days)
+    for pending in table.pending_days(days):
+        for step in pending.split(DAYS_PER_STEP):
+            table.write(passenger_cube(orders, snapshots, step), step)
+    stored = table.read(table.partitions(days))
+    return stored.select("dt", "country_code", *stored.drop(*BY_COUNTRY_AND_DAY).columns)
 
 
 def passenger_cube_daily(
@@ -156,5 +169,5 @@ def passenger_cube_with_fraud(
         read_raw(spark, source_dir, "ride_payments"),
         read_raw(spark, source_dir, "ride_events"),
     )
-    table = Warehouse(spark, warehouse_dir).table("app_passenger_cube", BY_COUNTRY_AND_DAY)
+    table = Warehouse(spark, warehouse_dir).table("app_passenger_cube_with_fraud", BY_COUNTRY_AND_DAY)
     return table.load(passenger_cube(orders, snapshots, days, suspects), days)

@@ -25,21 +25,23 @@ def default_zones(spark: SparkSession) -> DataFrame:
 def with_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Replace ``country_code`` by the dimension's spelling and add its ``zone_name``.
 
-    Codes match whatever their case and outer spaces. A null or unknown code takes the default country's row. The
-    dimension is checked and then travels inside the plan, so a country with most of the rows causes no shuffle.
+    Codes match whatever their case and outer spaces. A null or unknown code takes the default country's row.
     """
-    countries = zones.select("country_code", "zone_name").take(MAX_COUNTRIES + 1)
-    if len(countries) > MAX_COUNTRIES or any(None in tuple(country) for country in countries):
+    code = F.lower(F.trim("country_code")).alias("_code")
+    dimension = zones.select(code, F.col("country_code").alias("_spelling"), "zone_name")
+    countries = [tuple(country) for country in dimension.take(MAX_COUNTRIES + 1)]
+    if len(countries) > MAX_COUNTRIES or any(None in country for country in countries):
         raise WarehouseError(f"a zone dimension has at most {MAX_COUNTRIES} rows and no nulls")
-    by_code = {code.strip(" ").lower(): F.lit([code, zone]) for code, zone in countries}
+    by_code = {country[0]: country[1:] for country in countries}
     if len(by_code) < len(countries):
         raise DuplicateKeys("the zone dimension lists a country twice")
     if NO_COUNTRY not in by_code:
         raise WarehouseError(f"the zone dimension lacks the default country {NO_COUNTRY}")
 
-    table = F.create_map(*(part for code, entry in by_code.items() for part in (F.lit(code), entry)))
-    found = F.coalesce(table[F.lower(F.trim("country_code"))], by_code[NO_COUNTRY])
-    return rows.withColumns({"country_code": found[0], "zone_name": found[1]})
+    spelling, zone_name = by_code[NO_COUNTRY]
+    zoned = rows.select("*", code).join(F.broadcast(dimension), "_code", "left")
+    zoned = zoned.fillna({"_spelling": spelling, "zone_name": zone_name})
+    return zoned.withColumn("country_code", F.col("_spelling")).drop("_code", "_spelling")
 
 
 def localized_orders(increments: DataFrame, zones: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 from lakemart.errors import SchemaConflict
-from lakemart.sources.tables import PartitionedTable, Periods, partition_values
+from lakemart.sources.tables import PartitionedTable, partition_values
 
 # The types to which each type may be widened. ORC converts these when it reads files written before the change.
 _WIDER_TYPES = {
@@ -94,13 +94,9 @@ class CatalogTable(PartitionedTable):
     def read(self, partitions: Sequence[str] | None = None, schema: StructType | None = None) -> DataFrame:
         return super().read(partitions, self.schema)
 
-    def replace(self, rows: DataFrame, periods: Periods | None = None) -> tuple[list[str], list[str]]:
-        return super().replace(self._by_name(rows), periods)
-
-    def overwrite(self, rows: DataFrame) -> list[str]:
-        written = super().overwrite(self._by_name(rows))
-        self.register(written)
-        return written
+    def registered_partitions(self) -> list[str]:
+        """The partitions that readers of the catalog see."""
+        return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {_table_sql(self.name)}").collect()]
 
     def add_columns(self, columns: str) -> None:
         """Add the columns of a DDL list that the table lacks. No file is rewritten: old rows read as null."""
@@ -114,7 +110,7 @@ class CatalogTable(PartitionedTable):
         if missing:
             self.spark.sql(f"ALTER TABLE {_table_sql(self.name)} ADD COLUMNS ({_columns_sql(missing)})")
 
-    def _by_name(self, rows: DataFrame) -> DataFrame:
+    def _conform(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order and types, so that no value lands in a column by position."""
         schema = self.schema
         unmatched = {name.lower() for name in rows.columns} ^ {name.lower() for name in schema.names}
@@ -130,11 +126,7 @@ class CatalogTable(PartitionedTable):
         if partitions:
             specs = " ".join(f"PARTITION ({spec(partition)})" for partition in partitions)
             self.spark.sql(f"ALTER TABLE {_table_sql(self.name)} ADD IF NOT EXISTS {specs}")
-        self.spark.catalog.refreshTable(_table_sql(self.name))
-
-    def _write_empty(self, partition: str, schema: StructType) -> None:
-        super()._write_empty(partition, schema)
-        self.register([partition])
+            self.spark.catalog.refreshTable(_table_sql(self.name))
 
 
 def widen_column(spark: SparkSession, name: str, column: str, wider_type: str) -> CatalogTable:

@@ -24,6 +24,11 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def _matches(self, pattern: str):
+        """The statuses of the matching paths, which Hadoop returns in order."""
+        literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        return self._fs.globStatus(self._hadoop_path(f"{literal_root}/{pattern}")) or []
+
     def has_file(self, name: str) -> bool:
         return self._fs.isFile(self._child(name))
 
@@ -34,10 +39,13 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match a pattern such as ``dt=*/_SUCCESS``."""
-        literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        matches = self._fs.globStatus(self._hadoop_path(f"{literal_root}/{pattern}")) or []
         depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in self._matches(pattern))
+
+    def last(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a pattern."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def touch(self, names: Iterable[str]) -> None:
         """Create empty files."""

@@ -33,7 +33,7 @@ def promote(spark: SparkSession, source_table: str, target_table: str, location:
     """
     source = CatalogTable(spark, source_table)
     wanted = {dt for (dt,) in period_set(days)}
-    inputs = [partition for partition in source.partitions() if partition_values(partition)["dt"] in wanted]
+    inputs = [name for name in source.registered_partitions() if partition_values(name)["dt"] in wanted]
     absent = wanted - {partition_values(partition)["dt"] for partition in inputs}
     if absent:
         raise InputNotReady(f"{source_table} has no partition for {', '.join(sorted(absent))}")
@@ -44,5 +44,5 @@ def promote(spark: SparkSession, source_table: str, target_table: str, location:
     rows = source.rows().where(F.col("dt").isin(*wanted))
     has_country = COUNTRY in map(str.lower, rows.columns)
     stamped = rows.withColumn(COUNTRY, country_or_default() if has_country else no_country())
-    target.write(stamped, [(dt,) for dt in wanted], require_rows=True)
+    target.write(stamped, [(dt,) for dt in wanted], clustered=True, require_rows=True)
     return target

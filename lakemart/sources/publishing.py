@@ -41,7 +41,8 @@ def publish_checked(
     )
 
     table = warehouse.table(name, BY_COUNTRY_AND_DAY)
-    passing = candidates.join(verdicts.where(F.col("outcome") == "published"), partition, "left_semi")
+    # The verdicts have one short row per partition, however many rows the partitions hold.
+    passing = candidates.join(F.broadcast(verdicts.where(F.col("outcome") == "published")), partition, "left_semi")
     table.mark_done(table.overwrite(passing))
 
     held = table.read(schema=candidates.schema).groupBy(*partition).agg(F.count("*").alias("published_rows"))

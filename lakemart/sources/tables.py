@@ -10,6 +10,7 @@ in all countries.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import groupby
@@ -24,6 +25,8 @@ from lakemart.errors import InputNotReady
 from lakemart.periods import DayRange, HourRange
 from lakemart.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 Period = tuple[str, ...]
 Periods = DayRange | HourRange | Iterable[Period]
 
@@ -72,42 +75,52 @@ class PartitionedTable:
         self.period_columns = tuple(column for column in partition_by if column != COUNTRY)
         self.file_format = file_format
 
-    def load(self, rows: DataFrame, periods: Periods | None = None) -> DataFrame:
+    def load(self, rows: DataFrame, periods: Periods | None = None, *, clustered: bool = False) -> DataFrame:
         """``write`` the rows and read them back."""
-        return self.read(self.write(rows, periods), rows.schema)
+        return self.read(self.write(rows, periods, clustered=clustered), rows.schema)
 
-    def write(self, rows: DataFrame, periods: Periods | None = None, require_rows: bool = False) -> list[str]:
+    def write(
+        self, rows: DataFrame, periods: Periods | None = None, *, clustered: bool = False, require_rows: bool = False
+    ) -> list[str]:
         """``replace`` periods, mark them done and return the partitions that hold rows.
 
         With ``require_rows`` an empty partition is not marked, so that nothing is built on it.
         """
-        filled, emptied = self.replace(rows, periods)
+        filled, emptied = self.replace(rows, periods, clustered=clustered)
         self.mark_done(filled if require_rows else filled + emptied)
+        logger.info("%s: %d partitions loaded, %d empty", self.path, len(filled), len(emptied))
         return filled
 
-    def replace(self, rows: DataFrame, periods: Periods | None = None) -> tuple[list[str], list[str]]:
+    def replace(
+        self, rows: DataFrame, periods: Periods | None = None, *, clustered: bool = False
+    ) -> tuple[list[str], list[str]]:
         """Make ``rows`` the whole content of their periods and of ``periods``, leaving them unmarked.
 
         Returns the partitions that hold rows, and those that are empty because this run has nothing for them.
         Without the latter, a country that drops out of a rerun would keep the rows of the run before.
         """
-        periods = period_set(periods)
+        rows, periods = self._conform(rows), period_set(periods)
         self.clear(periods)
-        filled = self.overwrite(rows)
+        filled = self.overwrite(rows, clustered=clustered or len(periods) == 1)
         existing = self.partitions(periods | {self.period_of(partition) for partition in filled})
         absent = periods - {self.period_of(partition) for partition in existing}
         emptied = sorted(set(existing) - set(filled)) + [self._default_partition(period) for period in sorted(absent)]
         for partition in emptied:
             self._write_empty(partition, rows.schema)
+        self.register(emptied)
         return filled, emptied
 
-    def overwrite(self, rows: DataFrame) -> list[str]:
-        """Replace exactly the partitions for which there are rows, and return them, unmarked."""
+    def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> list[str]:
+        """Replace exactly the partitions for which there are rows, and return them, unmarked.
+
+        The rows are first rebalanced, which gives a small partition one file and spreads a large one over many
+        tasks. That shuffle is saved if they are ``clustered``: each task already holds only a few partitions.
+        """
+        rows = self._conform(rows)
         observation = Observation()
         values = F.struct(*(F.coalesce(F.col(column).cast("string"), F.lit("")) for column in self.partition_by))
         (
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows.hint("rebalance", *self.partition_by)
+            (rows if clustered else rows.hint("rebalance", *self.partition_by))
             .observe(observation, F.collect_set(values).alias("partitions"))
             .write.mode("overwrite")
             .options(partitionOverwriteMode="dynamic", compression="snappy")
@@ -116,7 +129,12 @@ class PartitionedTable:
         )
         written = {tuple(partition) for partition in observation.get["partitions"]}
         periods = {self._period(dict(zip(self.partition_by, partition))) for partition in written}
-        return [name for name in self.partitions(periods) if tuple(partition_values(name).values()) in written]
+        filled = [name for name in self.partitions(periods) if tuple(partition_values(name).values()) in written]
+        self.register(filled)
+        return filled
+
+    def register(self, partitions: Sequence[str]) -> None:
+        """Make partitions known to readers. Those of a plain folder find them by listing it."""
 
     def read(self, partitions: Sequence[str] | None = None, schema: StructType | None = None) -> DataFrame:
         """Read the given partitions, or all. Only their folders are listed."""
@@ -186,6 +204,10 @@ class PartitionedTable:
         if missing:
             raise InputNotReady(f"{self.path} is not done for {', '.join(' '.join(period) for period in missing)}")
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """The rows in the table's declared schema, of which a plain folder has none."""
+        return rows
+
     def _with_blank_country(self, rows: DataFrame) -> DataFrame:
         """Loads never write a null country, so a null read from a folder name was empty text."""
         return rows.fillna({COUNTRY: ""}) if COUNTRY in self.partition_by else rows

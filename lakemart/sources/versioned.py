@@ -64,10 +64,10 @@ class VersionedTable:
 
     def _current(self) -> tuple[int, dict[str, str]]:
         """The newest version's number, and the folder of each of its buckets."""
-        names = self._manifests.glob("*.json")
-        if not names:
+        newest = self._manifests.last("*.json")
+        if newest is None:
             return -1, {}
-        return int(names[-1].removesuffix(".json")), json.loads(self._manifests.read_text(names[-1]))
+        return int(newest.removesuffix(".json")), json.loads(self._manifests.read_text(newest))
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.folder.path}/{folder}" for folder in folders]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.times import DAY_SECONDS, date_of_seconds, day_text
 from lakemart.operators.cubes import stack
+from lakemart.operators.joins import within_key_range
 from lakemart.periods import DAY, UTC
 from lakemart.plans.rides.rules import is_fare
 from lakemart.sources.raw import stream_raw
@@ -59,6 +60,8 @@ def commission_stream(orders: DataFrame, payments: DataFrame, warehouse: Warehou
     def match(batch: DataFrame, batch_id: int) -> None:
         arrivals.append(batch, batch_id)
         nearby = arrivals.read(_with_neighbours(arrivals.days_of(batch_id)))
+        if batch_id > 0:
+            nearby = within_key_range(nearby, arrivals.read(batch_id=batch_id), "order_id")
         commissions.append(_new_matches(nearby, batch_id), batch_id)
 
     return TableStream(both.writeStream.foreachBatch(match), warehouse, name, lambda: commissions.read().drop(BATCH))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.functions.columns import named
 from lakemart.functions.numbers import floor_div
 from lakemart.functions.times import HOUR_MS, MINUTE_MS, from_seconds, hour_partition, landing_hour
 from lakemart.operators.changelog import is_live
@@ -34,10 +35,10 @@ def hourly_counts_stream(log: DataFrame, warehouse: Warehouse, name: str) -> Tab
     run_starts = (hour + 1) * HOUR_MS + RUN_DELAY_MINUTES * MINUTE_MS
     on_time = (landing_hour() - hour).between(0, 1) & (F.col("__ts_ms") < run_starts)
     notes = _placed_orders(log).select(
-        hour.alias("hour_number"),
         "order_no",
+        hour.alias("hour_number"),
         F.explode(F.when(on_time, F.lit([False, True])).otherwise(F.lit([False]))).alias("on_time"),
-        hour_partition(hour)["dt"].alias("dt"),
+        *named(hour_partition(hour)),
     )
     noted = AppendTable(warehouse, f"{name}_orders", notes.schema)
     counts = warehouse.versioned_table(name, _COUNTS_SCHEMA, key_range("hour_number"))

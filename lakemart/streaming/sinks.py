@@ -47,19 +47,22 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch. A replay overwrites an incomplete batch and leaves a complete one alone."""
-        if batch_id <= self._last_batch():
+        if self._is_complete(batch_id):
             # A stateful stream saves its state only if the batch is computed.
             rows.write.save(format="noop", mode="append")
             return
         self._table.overwrite(rows.withColumn(BATCH, F.lit(batch_id)))
-        self._table.folder.touch([f"_batches/{batch_id:012d}"])
+        self._table.folder.touch([f"_batches/{batch_id}"])
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-        """Add one row for each key that the table lacks. A key must always fall on the same ``dt``."""
+        """Add one row for each key that the table lacks.
+
+        A key must always fall on the same ``dt`` and ``hour``, so that only the batch's own hours are searched.
+        """
         unseen = rows.dropDuplicates(list(keys))
-        if self._last_batch() >= 0:
-            days = {row.dt for row in rows.select("dt").distinct().collect()}
-            unseen = unseen.join(self.read(days), list(keys), "left_anti")
+        if batch_id > 0:
+            days, hours = rows.agg(F.collect_set("dt"), F.collect_set("hour")).first()
+            unseen = unseen.join(self.read(days).where(F.col("hour").isin(hours)), list(keys), "left_anti")
         self.append(unseen, batch_id)
 
     def read(self, days: Collection[str] | None = None, batch_id: int | None = None) -> DataFrame:
@@ -70,10 +73,12 @@ class AppendTable:
         """The days on which a complete batch has rows."""
         return {partition_values(partition)["dt"] for partition in self._partitions(None, batch_id)}
 
-    def _last_batch(self) -> int:
-        return max((int(name.split("/")[1]) for name in self._table.folder.glob("_batches/[0-9]*")), default=-1)
+    def _is_complete(self, batch_id: int) -> bool:
+        return self._table.folder.has_file(f"_batches/{batch_id}")
 
     def _partitions(self, days: Collection[str] | None, batch_id: int | None) -> list[str]:
-        last = self._last_batch()
         stored = self._table.find({"dt": days, BATCH: None if batch_id is None else [str(batch_id)]})
-        return [partition for partition in stored if int(partition_values(partition)[BATCH]) <= last]
+        batches = {partition: int(partition_values(partition)[BATCH]) for partition in stored}
+        # Batches run one after the other, so only the newest can be incomplete.
+        newest = max(batches.values(), default=0)
+        return stored if self._is_complete(newest) else [name for name in stored if batches[name] < newest]

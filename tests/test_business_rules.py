@@ -12,7 +12,7 @@ from lakemart.errors import WarehouseError
 from lakemart.jobs import JOBS
 from lakemart.operators.cubes import ALL
 from lakemart.periods import DayRange
-from lakemart.plans.app_logs.extraction import extract_fields
+from lakemart.plans.app_logs.extraction import client_log_validation, extract_fields, with_outcome
 from lakemart.plans.loans.reports import month_to_date_report
 from lakemart.plans.loans.risk import delinquency
 from lakemart.plans.loans.schedules import instalment_plan
@@ -20,6 +20,7 @@ from lakemart.plans.rides.driver_accounts import Tariff, driver_repayments
 from lakemart.plans.rides.fraud import ride_fraud_suspects
 from lakemart.plans.rides.passenger_cube import passenger_cube, passenger_cube_with_fraud
 from lakemart.plans.wallet.localization import localized_orders
+from lakemart.sources.raw import read_raw
 from tests.odd_tables import OddTables
 from tests.support import assert_same_rows, change, frame, rows_of, run_sql, seconds, sql_of
 
@@ -171,3 +172,27 @@ def test_any_field_of_any_app_can_be_extracted(spark):
     fields = {"channel": "common.channel", "events": F.size("events")}
     found = extract_fields(logs, fields, where=F.col("common.locale") == "fr", app="ride")
     assert rows_of(found, *fields) == [("store", 0)]
+
+
+def test_a_message_gets_the_outermost_outcome_that_applies(spark, source):
+    def wallet(payload):
+        return json.dumps({"type": "wallet", "msg": json.dumps(payload)})
+
+    # The broken messages are made up for the test.
+    sound = {"event_value": "{}"}
+    outcomes = {
+        "[]": "bad_envelope",
+        wallet({"events": [sound]})[:-1]: "bad_envelope",
+        '{"type":"Wallet","msg":"{"}': "other_type",
+        json.dumps({"type": "wallet", "msg": {"events": [sound]}}): "bad_payload",
+        wallet([]): "bad_payload",
+        wallet({"events": sound}): "no_events",
+        wallet({"events": "many"}): "no_events",
+        wallet({"events": [sound, {"event_value": {}}]}): "bad_event_value",
+        wallet({"events": [sound, None]}): "bad_event_value",
+        wallet({"events": [sound]}): "ok",
+    }
+    source.add("client_logs", [{"message": text, "dt": "2020-01-07"} for text in outcomes])
+    judged = with_outcome(read_raw(spark, source.dir, "client_logs"))
+    assert dict(rows_of(judged, "message", "outcome")) == outcomes
+    assert_same_rows(client_log_validation(spark, source.dir), run_sql(sql_of(client_log_validation), source.dir))

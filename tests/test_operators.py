@@ -14,7 +14,15 @@ from lakemart.operators.calendar import fill_calendar
 from lakemart.operators.checks import guard_unique, key_uniqueness, missing_partitions, require_unique
 from lakemart.operators.cubes import ALL, cube, distinct_cube, every_subset, label_totals
 from lakemart.operators.graphs import connected_groups, find_roots
-from lakemart.operators.sequences import BUCKET_MS, as_of_join, sessions, with_next, with_previous
+from lakemart.operators.sequences import (
+    BUCKET_MS,
+    as_of_join,
+    by_sort_range,
+    by_time_bucket,
+    sessions,
+    with_next,
+    with_previous,
+)
 from lakemart.periods import DayRange
 from tests.support import assert_same_rows, frame, rows_of, setting
 
@@ -33,12 +41,15 @@ def either_join(request, monkeypatch):
         monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 4)
 
 
-def test_neighbours_equal_a_window_over_the_whole_key(spark):
+@pytest.mark.parametrize("buckets", ["time", "range"])
+def test_neighbours_equal_a_window_over_the_whole_key(spark, buckets):
     rows = frame(spark, "key int, at bigint", points(1, 150))
+    bucketed = by_time_bucket(rows, "at") if buckets == "time" else by_sort_range(rows, ["key"], ["at"])
     whole_key = Window.partitionBy("key").orderBy("at")
-    linked = with_previous(with_next(rows, ["key"], "at", ["at"]), ["key"], "at", ["at"])
-    expected = rows.select("*", F.lag("at").over(whole_key), F.lead("at").over(whole_key))
-    assert rows_of(linked, "key", "at", "previous.at", "next.at") == rows_of(expected)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        for link, column, plain in ((with_next, "next.at", F.lead), (with_previous, "previous.at", F.lag)):
+            linked = link(bucketed, ["key"], ["at"], ["at"])
+            assert rows_of(linked, "key", "at", column) == rows_of(rows.select("*", plain("at").over(whole_key)))
 
 
 def test_as_of_join_finds_the_latest_state_at_or_before_each_fact(spark):

@@ -33,12 +33,12 @@ def odd(source):
 
 
 def test_daily_runs_and_backfills_add_up_to_one_cube(spark, odd, warehouse):
-    passenger_cube_backfill(spark, odd.dir, DayRange.parse("2019-12-25..2020-01-06"), warehouse.root)
-    for day in (RUN_DATE - DAY, RUN_DATE):
+    for day in (RUN_DATE - DAY, RUN_DATE, RUN_DATE):
         passenger_cube_daily(spark, odd.dir, day, warehouse.root)
-    stored = warehouse.table("app_passenger_cube", BY_COUNTRY_AND_DAY).read()
-    expected = run_sql(sql_of(passenger_cube_backfill), odd.dir)
-    assert_same_rows(stored.select(*expected.column_names), expected)
+    daily_files = data_files(warehouse.root)
+    resumed = passenger_cube_backfill(spark, odd.dir, warehouse_dir=warehouse.root, resume=True)
+    assert_same_rows(resumed, run_sql(sql_of(passenger_cube_backfill), odd.dir))
+    assert daily_files.items() < data_files(warehouse.root).items()
 
 
 def test_the_chain_resumes_after_its_last_done_day_and_redoes_a_half_written_one(spark, odd, warehouse):
