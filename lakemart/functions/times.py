@@ -111,6 +111,11 @@ def date_of_millis(epoch: ColumnOrName, zone: Zone = LOCAL) -> Column:
     return F.date_from_unix_date(floor_div(as_column(epoch) + zone.offset_hours * HOUR_MS, DAY_MS))
 
 
+def hour_of_day(epoch: ColumnOrName, zone: Zone = LOCAL) -> Column:
+    """The local hour, 0 to 23, of epoch seconds."""
+    return F.pmod(floor_div(epoch, 3600) + zone.offset_hours, F.lit(24))
+
+
 def seconds_within(epoch: ColumnOrName, days: DayRange, zone: Zone = LOCAL) -> Column:
     """Whether epoch seconds fall on local days. The bounds move and the column does not, so scans can skip."""
     start, end = zone.bounds_of(days)

@@ -84,6 +84,7 @@ from lakemart.plans.rides.nightly import ride_mart_nightly_run
 from lakemart.plans.rides.orders import (
     ride_driver_state_at_order,
     ride_order_detail,
+    ride_order_dispatch,
     ride_order_lifecycle,
     ride_order_wide,
 )
@@ -133,6 +134,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         ride_mart_nightly_run,
         ride_order_detail,
         ride_order_wide,
+        ride_order_dispatch,
         ride_order_lifecycle,
         ride_driver_state_at_order,
         passenger_cube_backfill,

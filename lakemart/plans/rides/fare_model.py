@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from lakemart.defaults import LOCAL, RUN_DATE
 from lakemart.errors import InputNotReady
 from lakemart.functions.columns import named
-from lakemart.functions.numbers import floor_div, or_zero
+from lakemart.functions.numbers import or_zero
+from lakemart.functions.times import hour_of_day
 from lakemart.periods import DAY, epoch_seconds
 from lakemart.plans.rides.rules import is_completed
 from lakemart.sources.raw import read_raw
@@ -38,8 +39,7 @@ def _is_usable() -> Column:
 
 def _booking_features(orders: DataFrame) -> DataFrame:
     log_distance = or_zero(F.log(F.col("distance") / TYPICAL_METRES))
-    hour_of_day = F.pmod(floor_div(F.col("create_time") + LOCAL.offset_seconds, 3600), F.lit(24))
-    categories = zip(CATEGORIES, (F.col("product_id"), F.col("city_id"), hour_of_day))
+    categories = zip(CATEGORIES, (F.col("product_id"), F.col("city_id"), hour_of_day("create_time")))
     return orders.select(
         "order_id",
         F.when(_is_usable(), F.col("price")).alias("actual_price"),

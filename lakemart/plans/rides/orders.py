@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.columns import country_or_default, flag
-from lakemart.functions.times import date_of_time, day_text, if_set, local_epoch
+from lakemart.functions.numbers import or_zero
+from lakemart.functions.times import date_of_time, day_text, hour_of_day, if_set, local_epoch
+from lakemart.operators.cubes import distinct_cube
 from lakemart.operators.history import timeline
 from lakemart.operators.joins import attach_aggregates, lookup, within_key_range
 from lakemart.operators.sequences import as_of_join
@@ -59,6 +61,9 @@ ORDER_SUMMARY_SCHEMA = """
     country_code string COMMENT 'Country, nal if unknown',
     dt string COMMENT 'Local day of the load'"""
 
+# The local hours of the morning and evening rush.
+PEAK_HOURS = (7, 8, 17, 18)
+
 DRIVER_STATE = ("serv_mode", "serv_status", "order_rate", "is_bind")
 
 
@@ -141,6 +146,34 @@ def order_lifecycle(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_dispatch(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """How each order was dispatched, and what it cost the driver who accepted it in distance and time.
+
+    ``accept_distance`` is that driver's distance to the pickup in their last offer. ``order_service_dur`` runs from
+    acceptance to arrival or cancellation, and ``cancel_pick_dur`` is the part of it lost to a cancellation.
+    """
+    kinds = {"offered_drivers": is_event("push"), "answering_drivers": is_event("click")}
+    reach = distinct_cube(events.where(is_event("push") | is_event("click")), [("order_id",)], "driver_id", kinds)
+    last_offer = {"accept_distance": F.max(F.struct("event_time", "distance"))["distance"]}
+    offered = attach_aggregates(orders, events.where(is_event("push")), ["order_id", "driver_id"], last_offer)
+    lost = F.when(is_cancelled(), stage_seconds("take_time", "cancel_time"))
+    return offered.join(reach, "order_id", "left").select(
+        "order_id",
+        "city_id",
+        "driver_id",
+        flag(hour_of_day("create_time").isin(*PEAK_HOURS)).alias("is_peak"),
+        or_zero("offered_drivers").alias("offered_drivers"),
+        or_zero("answering_drivers").alias("answering_drivers"),
+        "accept_distance",
+        flag(if_set("wait_time").isNotNull()).alias("is_at_pickup"),
+        lost.alias("cancel_pick_dur"),
+        F.coalesce(lost, stage_seconds("take_time", "arrive_time")).alias("order_service_dur"),
+        stage_seconds("take_time", "finish_time").alias("finished_order_dur"),
+        country_or_default(),
+        "dt",
+    )
+
+
 def with_driver_state(orders: DataFrame, driver_log: DataFrame) -> DataFrame:
     """Add the state that each order's driver had at ``create_time``: ``live``, ``deleted`` or ``unknown``."""
     states = timeline(driver_log, [F.col("id").alias("driver_id")], DRIVER_STATE)
@@ -180,6 +213,16 @@ def ride_order_wide(
     return table.load(summary, days)
 
 
+def ride_order_dispatch(
+    spark: SparkSession, source_dir: str, days: DayRange | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load each order's dispatch reach, pickup distance and driver time, for the given days or for all."""
+    orders = read_raw(spark, source_dir, "ride_orders").where(on_days(days))
+    events = within_key_range(read_raw(spark, source_dir, "ride_events"), orders, "order_id")
+    table = Warehouse(spark, warehouse_dir).table("dwm_ride_dispatch", BY_COUNTRY_AND_DAY)
+    return table.load(order_dispatch(orders, events), days)
+
+
 def ride_order_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage flags, cancellation kinds and stage durations of every order."""
     return order_lifecycle(read_raw(spark, source_dir, "ride_orders"))

@@ -21,11 +21,14 @@ from lakemart.periods import epoch_millis, epoch_seconds, hour_label
 from lakemart.session import local_session
 from lakemart.sources.schemas import RAW_SCHEMAS
 
+JVM_ZONE = "Asia/Tokyo"
+
 
 def session_for_tests(folder: Path) -> SparkSession:
-    """A local session whose zone is far from UTC and has summer time, on which no result may depend."""
+    """A local session whose own zone and whose JVM's zone are both far from UTC, on which no result may depend."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"-Duser.timezone={JVM_ZONE}",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(folder),

@@ -11,8 +11,9 @@ from lakemart.defaults import LOCAL, RUN_DATE
 from lakemart.errors import WarehouseError
 from lakemart.jobs import JOBS
 from lakemart.operators.cubes import ALL
-from lakemart.periods import DayRange
+from lakemart.periods import DayRange, HourRange
 from lakemart.plans.app_logs.extraction import client_log_validation, extract_fields, with_outcome
+from lakemart.plans.dimensions.drivers import driver_dimension_daily, driver_hourly_full
 from lakemart.plans.loans.reports import month_to_date_report
 from lakemart.plans.loans.risk import delinquency
 from lakemart.plans.loans.schedules import instalment_plan
@@ -21,6 +22,7 @@ from lakemart.plans.rides.fraud import ride_fraud_suspects
 from lakemart.plans.rides.passenger_cube import passenger_cube, passenger_cube_with_fraud
 from lakemart.plans.wallet.localization import localized_orders
 from lakemart.sources.raw import read_raw
+from lakemart.sources.tables import BY_COUNTRY_AND_HOUR
 from tests.odd_tables import OddTables
 from tests.support import assert_same_rows, change, frame, rows_of, run_sql, seconds, sql_of
 
@@ -55,6 +57,16 @@ def test_the_cube_counts_a_passenger_once_per_cell(spark):
     ]
 
 
+def test_the_driver_dimension_is_the_stored_hour_that_closes_the_day(spark, source, warehouse):
+    OddTables(seed=6).write_to(source)
+    day, columns = DayRange.single(RUN_DATE), ("serv_mode", "order_rate", "is_bind")
+    driver_hourly_full(spark, source.dir, HourRange.parse("2020-01-07T21..2020-01-07T23"), warehouse.root)
+    closing = warehouse.table("dwd_driver_hourly", BY_COUNTRY_AND_HOUR).read_done(LOCAL.closing_hours(day))
+    assert rows_of(driver_dimension_daily(spark, source.dir, day), "driver_id", *columns) == rows_of(
+        closing, "id", *columns
+    )
+
+
 def test_staged_rides_are_flagged_and_fill_the_fraud_count(spark, source):
     staged = [ride(order_id, passenger=1, driver_id=9, distance=300) for order_id in (1, 2)]
     commuter = [ride(order_id, passenger=2, driver_id=8) for order_id in (3, 4)]
@@ -135,6 +147,7 @@ def test_reports_arrive_sorted(spark, data_dir, name, order):
         "online_revenue_daily",
         "ride_finance_monitor",
         "ride_order_detail",
+        "ride_order_dispatch",
         "ride_order_wide",
         "topup_reconcile_daily",
     ],

@@ -14,7 +14,7 @@ from lakemart.sources import jdbc
 from lakemart.sources.catalog import CatalogTable
 from lakemart.sources.jdbc import Database, extract_full, key_slices, time_slices
 from lakemart.sources.tables import BY_DAY
-from tests.support import assert_same_rows, frame, millis, rows_of
+from tests.support import JVM_ZONE, assert_same_rows, frame, millis, rows_of
 
 DAY = date(2020, 1, 7)
 
@@ -25,6 +25,9 @@ def database_of(spark):
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
 
     def create(rows):
+        # JDBC stores an instant as the JVM's clock shows it.
+        for name in (name for name, kind in rows.dtypes if kind == "timestamp_ntz"):
+            rows = rows.withColumn(name, F.expr(f"timestamp(string({name}) || ' {JVM_ZONE}')"))
         url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
         rows.coalesce(1).write.jdbc(f"{url};create=true", "things")
         return Database(url)
