@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.columns import named
+from lakemart.sources.scratch import materialize_counted
 
 # A dimension of a few columns and no more rows than this is a few tens of megabytes at most.
 MAX_BROADCAST_ROWS = 500_000
@@ -27,9 +28,11 @@ def attach_aggregates(
 def within_key_range(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The children whose key lies between the parents' lowest and highest, which includes all that have a parent.
 
-    Keys are counted up, so a few days' parents span a narrow range and most children are dropped before any shuffle.
+    Keys are counted up, so a few days' parents span a narrow range. It is measured at once, so that the scan of the
+    children can skip whole files by it.
     """
-    return children.where(F.col(key).between(parents.agg(F.min(key)).scalar(), parents.agg(F.max(key)).scalar()))
+    lowest, highest = parents.agg(F.min(key), F.max(key)).first()
+    return children.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
 
 
 def lookup(
@@ -45,23 +48,26 @@ def lookup(
     The dimension is broadcast if ``dimension_rows``, a measured upper bound, is small. Otherwise each hot key, null
     included, is cut into slices by a hash of the column ``spread_by``, and its dimension row is repeated per slice.
 
-    Finding the hot keys takes a pass over the facts' keys. Where the facts are costly to compute, name the plain
-    table behind them as ``counted_in``.
+    The hot keys are found at once, by a pass over the facts' keys. Where the facts are costly to compute, name the
+    plain table behind them as ``counted_in``.
     """
     if dimension_rows is not None and dimension_rows <= MAX_BROADCAST_ROWS:
         return facts.join(F.broadcast(dimension), list(on), "left")
-
-    counted = facts if counted_in is None else counted_in
-    slice_rows = F.greatest(counted.agg(F.count("*")).scalar() / MAX_HOT_KEYS, F.lit(MIN_SLICE_ROWS))
-    slices = F.ceil(F.col("count") / slice_rows).alias("_slices")
-    sizes = counted.groupBy(*on).count().select(F.struct(*on).alias("_key"), slices)
-    # Fewer than MAX_HOT_KEYS keys can each hold more than that share of the rows, which bounds the broadcast.
-    hot_keys = F.broadcast(sizes.where(F.col("_slices") > 1))
+    hot_keys, hot_key_count = materialize_counted(_hot_keys(facts if counted_in is None else counted_in, on))
+    if not hot_key_count:
+        return facts.join(dimension, list(on), "left")
 
     def with_slice(rows: DataFrame, number: Column) -> DataFrame:
-        sized = rows.withColumn("_key", F.struct(*on)).join(hot_keys, "_key", "left").fillna({"_slices": 1})
-        return sized.withColumn("_slice", number).drop("_key", "_slices")
+        sized = rows.withColumn("_key", F.struct(*on)).join(F.broadcast(hot_keys), "_key", "left")
+        return sized.fillna({"_slices": 1}).withColumn("_slice", number).drop("_key", "_slices")
 
     spread = with_slice(facts, F.pmod(F.xxhash64(spread_by), "_slices"))
     repeated = with_slice(dimension, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
     return spread.join(repeated, [*on, "_slice"], "left").drop("_slice")
+
+
+def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The hot keys and their number of slices. Fewer than ``MAX_HOT_KEYS`` can each hold more than that share."""
+    slice_rows = F.greatest(facts.agg(F.count("*")).scalar() / MAX_HOT_KEYS, F.lit(MIN_SLICE_ROWS))
+    slices = F.ceil(F.col("count") / slice_rows).alias("_slices")
+    return facts.groupBy(*on).count().select(F.struct(*on).alias("_key"), slices).where(F.col("_slices") > 1)

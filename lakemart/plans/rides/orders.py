@@ -78,7 +78,7 @@ def order_detail(orders: DataFrame, snapshots: DataFrame, payments: DataFrame) -
     profiles = lookup(riders, inviters, inviter, spread_by="passenger_id", counted_in=snapshots)
 
     widened = lookup(created, profiles, passenger, spread_by="order_id")
-    fares = within_key_range(payments.where(is_fare()), created, "order_id").drop("kind").distinct()
+    fares = payments.where(is_fare()).drop("kind").distinct()
     return attach_aggregates(widened, fares, ["order_id"], {"pay_amount": F.sum("amount")}).select(
         "order_id",
         "passenger_id",
@@ -187,15 +187,18 @@ def with_driver_state(orders: DataFrame, driver_log: DataFrame) -> DataFrame:
     )
 
 
+def read_for_orders(orders: DataFrame, source_dir: str, name: str) -> DataFrame:
+    """The rows of a raw table that may belong to the orders. They can be of any later day, so no date narrows them."""
+    return within_key_range(read_raw(orders.sparkSession, source_dir, name), orders, "order_id")
+
+
 def ride_order_detail(
     spark: SparkSession, source_dir: str, days: DayRange | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the order detail layer for the given days, or for all."""
-    detail = order_detail(
-        read_raw(spark, source_dir, "ride_orders").where(on_days(days)),
-        read_raw(spark, source_dir, "passenger_snapshots").where(on_days(days)),
-        read_raw(spark, source_dir, "ride_payments"),
-    )
+    orders = read_raw(spark, source_dir, "ride_orders").where(on_days(days))
+    snapshots = read_raw(spark, source_dir, "passenger_snapshots").where(on_days(days))
+    detail = order_detail(orders, snapshots, read_for_orders(orders, source_dir, "ride_payments"))
     return Warehouse(spark, warehouse_dir).table("dwd_ride_order", BY_COUNTRY_AND_DAY).load(detail, days)
 
 
@@ -218,7 +221,7 @@ def ride_order_dispatch(
 ) -> DataFrame:
     """Load each order's dispatch reach, pickup distance and driver time, for the given days or for all."""
     orders = read_raw(spark, source_dir, "ride_orders").where(on_days(days))
-    events = within_key_range(read_raw(spark, source_dir, "ride_events"), orders, "order_id")
+    events = read_for_orders(orders, source_dir, "ride_events")
     table = Warehouse(spark, warehouse_dir).table("dwm_ride_dispatch", BY_COUNTRY_AND_DAY)
     return table.load(order_dispatch(orders, events), days)
 
