@@ -6,11 +6,13 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import UnionType
 from typing import get_args, get_origin, get_type_hints
 
+from pyspark.errors import AnalysisException
+
 from lakemart.defaults import LOCAL
 from lakemart.errors import WarehouseError
 from lakemart.jobs import JOBS, Job
@@ -32,8 +34,17 @@ _READERS = {
     int: (int, "NUMBER"),
     date: (_day, "YYYY-MM-DD|yesterday"),
     datetime: (_moment, "YYYY-MM-DDTHH:MM:SS|now"),
-    DayRange: (DayRange.parse, "YYYY-MM-DD[..YYYY-MM-DD]"),
-    HourRange: (HourRange.parse, "YYYY-MM-DDTHH[..YYYY-MM-DDTHH]"),
+    DayRange: (DayRange.parse, "DAY|DAY..DAY"),
+    HourRange: (HourRange.parse, "HOUR|HOUR..HOUR"),
+}
+
+# What the options that many jobs share mean.
+_MEANINGS = {
+    "source_dir": "the folder of the raw tables",
+    "warehouse_dir": "the folder of the warehouse tables; without it, a trial run into a scratch folder",
+    "day": "the business date",
+    "days": "the days to run for, such as 2020-01-01..2020-01-07",
+    "hours": "the UTC hours to run for, such as 2020-01-07T00..2020-01-07T23",
 }
 
 
@@ -41,6 +52,18 @@ def _without_none(hint):
     return get_args(hint)[0] if isinstance(hint, UnionType) else hint
 
 
+def _explaining(read: Callable[[str], object]) -> Callable[[str], object]:
+    """A reader whose reason for rejecting a value reaches the user; argparse would drop it."""
+
+    def read_or_explain(text: str) -> object:
+        try:
+            return read(text)
+        except ValueError as reason:
+            raise argparse.ArgumentTypeError(str(reason)) from None
+
+    return read_or_explain
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     hints = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
@@ -51,8 +74,16 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(option, action="store_true")
         elif hint in _READERS:
             read, shape = _READERS[hint]
-            required = parameter.default is parameter.empty
-            command.add_argument(option, type=read, nargs="+" if is_list else None, required=required, help=shape)
+            shows_default = not is_list and parameter.default not in (None, parameter.empty)
+            default = f" (default: {parameter.default})" if shows_default else ""
+            command.add_argument(
+                option,
+                type=_explaining(read),
+                nargs="+" if is_list else None,
+                required=parameter.default is parameter.empty,
+                metavar=shape,
+                help=_MEANINGS.get(name, name.replace("_", " ")) + default,
+            )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -77,7 +108,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("lakemart").setLevel(logging.INFO)
     try:
         result = JOBS[name](build_session(f"lakemart {name}"), **options)
-    except WarehouseError as refusal:
+    except (WarehouseError, AnalysisException) as refusal:
         print(f"{name} refused to run: {refusal}", file=sys.stderr)
         return 1
     if output:

@@ -116,8 +116,10 @@ def hour_of_day(epoch: ColumnOrName, zone: Zone = LOCAL) -> Column:
     return F.pmod(floor_div(epoch, 3600) + zone.offset_hours, F.lit(24))
 
 
-def seconds_within(epoch: ColumnOrName, days: DayRange, zone: Zone = LOCAL) -> Column:
-    """Whether epoch seconds fall on local days. The bounds move and the column does not, so scans can skip."""
+def seconds_within(epoch: ColumnOrName, days: DayRange | None, zone: Zone = LOCAL) -> Column:
+    """Whether epoch seconds fall on the local days, if any are given. Only the bounds move, so scans can skip."""
+    if days is None:
+        return F.lit(True)
     start, end = zone.bounds_of(days)
     return (as_column(epoch) >= epoch_seconds(start)) & (as_column(epoch) < epoch_seconds(end))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from lakemart.plans.app_logs.behaviour import client_event_properties, client_sessions, client_wifi_list_extract
 from lakemart.plans.app_logs.extraction import client_event_detail, client_log_field_extract, client_log_validation
+from lakemart.plans.dimensions.compaction import changelog_compaction
 from lakemart.plans.dimensions.drivers import (
     driver_daily_increment,
     driver_dimension_daily,
@@ -142,6 +143,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         passenger_cube_with_fraud,
     ),
     "Driver and passenger tables": (
+        changelog_compaction,
         driver_hourly_full,
         driver_dimension_daily,
         driver_daily_increment,

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.times import day_text
 from lakemart.operators.changelog import only_live
+from lakemart.periods import DayRange
+from lakemart.sources.partitions import on_days
 
 
 def upsert_snapshot(previous: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,7 +66,7 @@ def change_type() -> Column:
     return F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(old != new, "update")
 
 
-def snapshot_increments(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
+def snapshot_increments(snapshots: DataFrame, keys: Sequence[str], days: DayRange | None = None) -> DataFrame:
     """The rows by which each ``dt`` differs from the nearest earlier one, with their ``change_type``.
 
     The first snapshot is all inserts, and a delete shows the values that the row last had.
@@ -73,6 +75,6 @@ def snapshot_increments(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
     # One row per calendar day at most, which bounds both the window and the broadcast.
     successors = snapshots.select("dt").distinct().withColumn("_next", F.lead("dt").over(Window.orderBy("dt")))
     earlier = snapshots.join(F.broadcast(successors.dropna()), "dt").withColumn("dt", F.col("_next"))
-    pairs = pair_rows(earlier, snapshots, [*keys, "dt"], columns)
+    pairs = pair_rows(earlier.where(on_days(days)), snapshots.where(on_days(days)), [*keys, "dt"], columns)
     changed = pairs.select("dt", *keys, change_type().alias("change_type"), F.coalesce("new", "old").alias("_row"))
     return changed.where(F.col("change_type").isNotNull()).select("dt", *keys, "change_type", "_row.*")

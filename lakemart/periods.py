@@ -63,6 +63,9 @@ class DayRange:
         first, _, last = text.partition("..")
         return cls(date.fromisoformat(first), date.fromisoformat(last or first))
 
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
 
@@ -102,6 +105,9 @@ class HourRange:
         first, _, last = text.partition("..")
         return cls(*(datetime.strptime(end, "%Y-%m-%dT%H") for end in (first, last or first)))
 
+    def __str__(self) -> str:
+        return f"{self.first:%Y-%m-%dT%H}..{self.last:%Y-%m-%dT%H}"
+
     def __len__(self) -> int:
         return (self.last - self.first) // (self.step * HOUR) + 1
 

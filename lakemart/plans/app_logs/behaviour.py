@@ -1,4 +1,7 @@
-"""What the events of the wallet app tell: visits, the properties in use, and the access points seen."""
+"""What the events of the wallet app tell: visits, the properties in use, and the access points seen.
+
+Each job reads the whole log, or only the raw ``dt`` partitions of the ``days`` that it is given.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,9 @@ from lakemart.functions.json import decode_json, string_member, without_trailing
 from lakemart.functions.times import MINUTE_MS
 from lakemart.operators.cubes import distinct_cube
 from lakemart.operators.sequences import sessions
+from lakemart.periods import DayRange
 from lakemart.plans.app_logs.decoding import EVENT_FIELDS, events
+from lakemart.sources.partitions import on_days
 from lakemart.sources.raw import read_raw
 
 SESSION_GAP_MS = 30 * MINUTE_MS
@@ -61,16 +66,16 @@ def access_points(logs: DataFrame) -> DataFrame:
     )
 
 
-def client_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+def client_sessions(spark: SparkSession, source_dir: str, days: DayRange | None = None) -> DataFrame:
     """Group app events into visits per device, across uploads, and mark those that reach a payment."""
-    return visits(read_raw(spark, source_dir, "client_logs"))
+    return visits(read_raw(spark, source_dir, "client_logs").where(on_days(days)))
 
 
-def client_event_properties(spark: SparkSession, source_dir: str) -> DataFrame:
+def client_event_properties(spark: SparkSession, source_dir: str, days: DayRange | None = None) -> DataFrame:
     """Profile the free-form properties of each kind of app event. A message that was sent again counts once."""
-    return event_properties(read_raw(spark, source_dir, "client_logs"))
+    return event_properties(read_raw(spark, source_dir, "client_logs").where(on_days(days)))
 
 
-def client_wifi_list_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+def client_wifi_list_extract(spark: SparkSession, source_dir: str, days: DayRange | None = None) -> DataFrame:
     """Count the sightings of access points, also from lists that a trailing comma makes invalid JSON."""
-    return access_points(read_raw(spark, source_dir, "client_logs"))
+    return access_points(read_raw(spark, source_dir, "client_logs").where(on_days(days)))

@@ -88,10 +88,14 @@ def client_event_detail(
 
 
 def client_log_field_extract(
-    spark: SparkSession, source_dir: str, app_version: str = "5.4.0.61", app: str = WALLET_APP
+    spark: SparkSession,
+    source_dir: str,
+    days: DayRange | None = None,
+    app_version: str = "5.4.0.61",
+    app: str = WALLET_APP,
 ) -> DataFrame:
     """List the uploads of one app version with their cleaned device fields."""
-    logs = read_raw(spark, source_dir, "client_logs")
+    logs = read_raw(spark, source_dir, "client_logs").where(on_days(days))
     return extract_fields(logs, device_fields(), F.col("common.app_version") == app_version, app)
 
 

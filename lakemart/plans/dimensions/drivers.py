@@ -14,6 +14,7 @@ from lakemart.operators.changelog import changes_by_day, only_live, states_by_da
 from lakemart.operators.checks import guard_unique
 from lakemart.operators.snapshots import merge_snapshot_chain
 from lakemart.periods import DAY, UTC, DayRange, HourRange, Zone
+from lakemart.plans.dimensions.compaction import cumulative_log
 from lakemart.sources.partitions import on_days
 from lakemart.sources.raw import read_raw
 from lakemart.sources.tables import BY_COUNTRY_AND_DAY, BY_COUNTRY_AND_HOUR, BY_DAY, PartitionedTable
@@ -90,8 +91,9 @@ def driver_hourly_full(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Load the full driver table of one hour, or of each hour of a range."""
-    drivers = hourly_full_drivers(read_raw(spark, source_dir, "driver_changes"), hours)
-    return Warehouse(spark, warehouse_dir).table("dwd_driver_hourly", BY_COUNTRY_AND_HOUR).load(drivers, hours)
+    warehouse = Warehouse(spark, warehouse_dir)
+    drivers = hourly_full_drivers(cumulative_log(warehouse, source_dir, "driver_changes", hours.first), hours)
+    return warehouse.table("dwd_driver_hourly", BY_COUNTRY_AND_HOUR).load(drivers, hours)
 
 
 def driver_dimension_daily(
@@ -102,9 +104,10 @@ def driver_dimension_daily(
     zone: Zone = LOCAL,
 ) -> DataFrame:
     """Load the daily driver dimension, refusing to if a driver would occur twice in a day."""
-    drivers = driver_dimension(read_raw(spark, source_dir, "driver_changes"), days, zone)
-    table = Warehouse(spark, warehouse_dir).table("dim_driver", BY_COUNTRY_AND_DAY)
-    return table.load(guard_unique(drivers, ["driver_id", "dt"]), days)
+    warehouse = Warehouse(spark, warehouse_dir)
+    log = cumulative_log(warehouse, source_dir, "driver_changes", zone.closing_hour(days.first))
+    drivers = guard_unique(driver_dimension(log, days, zone), ["driver_id", "dt"])
+    return warehouse.table("dim_driver", BY_COUNTRY_AND_DAY).load(drivers, days)
 
 
 def driver_daily_increment(

@@ -15,6 +15,7 @@ from lakemart.operators.changelog import current_state, last_records, only_live,
 from lakemart.operators.checks import guard_unique
 from lakemart.operators.snapshots import merge_snapshot, snapshot_increments, upsert_snapshot
 from lakemart.periods import DAY, UTC, DayRange, HourRange, Zone
+from lakemart.plans.dimensions.compaction import cumulative_log
 from lakemart.sources.partitions import day_stamp, in_hours, on_day, on_days, through_hour
 from lakemart.sources.raw import read_raw
 from lakemart.sources.tables import BY_COUNTRY_AND_DAY, BY_COUNTRY_AND_HOUR, BY_DAY
@@ -76,8 +77,8 @@ def passenger_hourly_full(
     spark: SparkSession, source_dir: str, day: date = RUN_DATE, hour: int = 1, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the full passenger table as the run of one UTC hour sees it."""
-    run = HourRange.single(day, hour)
-    log = read_raw(spark, source_dir, "passenger_changes").where(through_hour(run.last))
+    warehouse, run = Warehouse(spark, warehouse_dir), HourRange.single(day, hour)
+    log = cumulative_log(warehouse, source_dir, "passenger_changes", run.first).where(through_hour(run.last))
     passengers = current_state(log, ["id"], [*STANDING, "inviter_id", "language", "updated_at"]).withColumns(
         {
             "updated_at": local_text("updated_at"),
@@ -86,16 +87,18 @@ def passenger_hourly_full(
             "hour": F.lit(f"{hour:02d}"),
         }
     )
-    return Warehouse(spark, warehouse_dir).table("dwd_passenger_hourly", BY_COUNTRY_AND_HOUR).load(passengers, run)
+    return warehouse.table("dwd_passenger_hourly", BY_COUNTRY_AND_HOUR).load(passengers, run)
 
 
 def passenger_dimension_daily(
     spark: SparkSession, source_dir: str, days: DayRange = RUN_DAYS, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the daily passenger dimension, refusing to if a passenger would occur twice in a day."""
-    log, snapshots = (read_raw(spark, source_dir, name) for name in ("passenger_changes", "passenger_snapshots"))
+    warehouse = Warehouse(spark, warehouse_dir)
+    log = cumulative_log(warehouse, source_dir, "passenger_changes", LOCAL.closing_hour(days.first))
+    snapshots = read_raw(spark, source_dir, "passenger_snapshots")
     passengers = guard_unique(passenger_dimension(log, snapshots, days), [*KEY, "dt"])
-    return Warehouse(spark, warehouse_dir).table("dim_passenger", BY_COUNTRY_AND_DAY).load(passengers, days)
+    return warehouse.table("dim_passenger", BY_COUNTRY_AND_DAY).load(passengers, days)
 
 
 def passenger_snapshot_merge(
@@ -118,8 +121,10 @@ def passenger_snapshot_upsert(
     return table.load(upserted_passengers(snapshots, log, day), DayRange.single(day))
 
 
-def snapshots_to_increments(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def snapshots_to_increments(
+    spark: SparkSession, source_dir: str, days: DayRange | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load the passengers who appeared, changed or vanished from each daily snapshot to the next."""
-    increments = snapshot_increments(read_raw(spark, source_dir, "passenger_snapshots"), KEY)
+    increments = snapshot_increments(read_raw(spark, source_dir, "passenger_snapshots"), KEY, days)
     increments = increments.select("dt", *KEY, "change_type", "take_order", "balance", "city_id", "login_time")
-    return Warehouse(spark, warehouse_dir).table("dwd_passenger_increment", BY_DAY).load(increments)
+    return Warehouse(spark, warehouse_dir).table("dwd_passenger_increment", BY_DAY).load(increments, days)

@@ -124,7 +124,9 @@ def loan_detail_from_snapshot(spark: SparkSession, source_dir: str, warehouse_di
     orders = read_raw(spark, source_dir, "loan_orders")
     undated = orders.where(is_phone() & F.col("create_time").isNull()).count()
     logger.log(logging.WARNING if undated else logging.INFO, "%d phone orders have no creation time", undated)
-    return Warehouse(spark, warehouse_dir).table("dwd_phone_loan", BY_COUNTRY_AND_DAY).load(loan_detail(orders))
+    table = Warehouse(spark, warehouse_dir).table("dwd_phone_loan", BY_COUNTRY_AND_DAY)
+    # The run owns every stored day, so a day whose orders have all left the snapshot is emptied.
+    return table.load(loan_detail(orders), map(table.period_of, table.partitions()))
 
 
 def loan_borrower_daily(

@@ -74,9 +74,11 @@ def _snapshots_and_days(spark: SparkSession, source_dir: str, days: DayRange | N
     return snapshots, days or days_covered(snapshots) or RUN_DAYS
 
 
-def snapshot_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+def snapshot_growth(spark: SparkSession, source_dir: str, days: DayRange | None = None) -> DataFrame:
     """Show how the passenger table moved from day to day, where a sudden jump betrays a broken load."""
-    return growth(read_raw(spark, source_dir, "passenger_snapshots"), "passenger_id")
+    needed = days and DayRange(days.first - DAY, days.last)
+    snapshots = read_raw(spark, source_dir, "passenger_snapshots").where(on_days(needed))
+    return growth(snapshots, "passenger_id").where(on_days(days))
 
 
 def source_count_reconcile(spark: SparkSession, source_dir: str, days: DayRange | None = None) -> DataFrame:

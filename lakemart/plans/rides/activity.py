@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.numbers import ratio, total
-from lakemart.functions.times import if_set, month_text, week_start
+from lakemart.functions.times import if_set, month_text, seconds_within, week_start
 from lakemart.operators.cubes import cube, distinct_cube, every_subset, label_totals
 from lakemart.operators.joins import attach_aggregates
+from lakemart.periods import DayRange
+from lakemart.plans.rides.orders import read_for_orders
 from lakemart.plans.rides.rules import is_completed, is_event, is_paid, order_date, stage_seconds, without_test_orders
 from lakemart.sources.partitions import not_archived
 from lakemart.sources.raw import read_raw
@@ -90,10 +94,14 @@ def duration_percentiles(orders: DataFrame) -> DataFrame:
     return ranked.groupBy(*group, "duration_cnt").agg(*percentiles)
 
 
-def passenger_activity_monthly(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load monthly active and riding passengers per city."""
-    activity = monthly_activity(read_raw(spark, source_dir, "ride_orders"))
-    return Warehouse(spark, warehouse_dir).table("app_passenger_activity_monthly", ["order_month"]).load(activity)
+def passenger_activity_monthly(
+    spark: SparkSession, source_dir: str, day: date | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load active and riding passengers per city for the month of a day, or for all months."""
+    month = DayRange.month_of(day) if day else None
+    activity = monthly_activity(read_raw(spark, source_dir, "ride_orders").where(seconds_within("create_time", month)))
+    table = Warehouse(spark, warehouse_dir).table("app_passenger_activity_monthly", ["order_month"])
+    return table.load(activity, [(f"{day:%Y-%m}",)] if day else None)
 
 
 def passenger_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,10 +109,10 @@ def passenger_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFra
     return retention_cohorts(read_raw(spark, source_dir, "ride_orders"))
 
 
-def dispatch_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def dispatch_funnel_daily(spark: SparkSession, source_dir: str, days: DayRange | None = None) -> DataFrame:
     """Report the dispatch funnel per day and city. Archived orders have no events and are left out."""
-    orders = read_raw(spark, source_dir, "ride_orders").where(not_archived())
-    return dispatch_funnel(orders, read_raw(spark, source_dir, "ride_events"))
+    orders = read_raw(spark, source_dir, "ride_orders").where(not_archived() & seconds_within("create_time", days))
+    return dispatch_funnel(orders, read_for_orders(orders, source_dir, "ride_events"))
 
 
 def ride_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,12 +8,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakemart.defaults import RUN_DAYS
+from lakemart.defaults import LOCAL, RUN_DAYS
 from lakemart.functions.numbers import MONEY_TOTAL, or_zero
 from lakemart.functions.times import date_of_seconds, day_text, if_set, seconds_within
 from lakemart.operators.changelog import only_live, states_by_day
 from lakemart.operators.joins import attach_aggregates
 from lakemart.periods import DAY, UTC, DayRange
+from lakemart.plans.dimensions.compaction import cumulative_log
 from lakemart.plans.rides.rules import is_fare, is_reward
 from lakemart.sources.raw import read_raw
 from lakemart.sources.tables import BY_DAY
@@ -104,8 +105,10 @@ def driver_rewards_daily(
     spark: SparkSession, source_dir: str, days: DayRange = RUN_DAYS, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load each day's reward total per driver, the base of the driver subsidy figure."""
-    log, payments = read_raw(spark, source_dir, "driver_changes"), read_raw(spark, source_dir, "ride_payments")
-    table = Warehouse(spark, warehouse_dir).table("dwm_driver_rewards", BY_DAY)
+    warehouse = Warehouse(spark, warehouse_dir)
+    log = cumulative_log(warehouse, source_dir, "driver_changes", LOCAL.closing_hour(days.first))
+    payments = read_raw(spark, source_dir, "ride_payments")
+    table = warehouse.table("dwm_driver_rewards", BY_DAY)
     return table.load(driver_rewards(log, payments, days), days)
 
 
@@ -120,8 +123,10 @@ def driver_repayment_daily(
 
     The table's first day opens without arrears. After a correction, rerun from the corrected day to the latest.
     """
-    log, payments = read_raw(spark, source_dir, "driver_changes"), read_raw(spark, source_dir, "ride_payments")
-    table = Warehouse(spark, warehouse_dir).table("app_driver_repayment", BY_DAY)
+    warehouse = Warehouse(spark, warehouse_dir)
+    log = cumulative_log(warehouse, source_dir, "driver_changes", LOCAL.closing_hour(days.first))
+    payments = read_raw(spark, source_dir, "ride_payments")
+    table = warehouse.table("app_driver_repayment", BY_DAY)
     has_earlier_days = any(table.period_of(partition) < days.labels[0] for partition in table.partitions())
     day_before = table.read_done(DayRange.single(days.first - DAY)) if has_earlier_days else None
     return table.load(driver_repayments(log, payments, days, day_before, tariff), days)

@@ -75,7 +75,7 @@ def active_passengers_rolling_approx(
 ) -> DataFrame:
     """Store passenger sketches for the given days, or all, and estimate rolling active passengers from the store."""
     orders = read_raw(spark, source_dir, "ride_orders")
-    sketches = daily_sketches(orders.where(seconds_within("create_time", days)) if days else orders)
+    sketches = daily_sketches(orders.where(seconds_within("create_time", days)))
     table = Warehouse(spark, warehouse_dir).table("dwm_passenger_sketch", BY_DAY)
     table.write(sketches, days)
     needed = days and DayRange(days.first - (max(SPAN_DAYS) - 1) * DAY, days.last)

@@ -9,6 +9,7 @@ from lakemart.functions.columns import country_or_default
 from lakemart.functions.numbers import MONEY_TOTAL, or_zero, ratio, total
 from lakemart.functions.times import date_of_seconds, day_text, seconds_within
 from lakemart.operators.cubes import stack_and_sum
+from lakemart.operators.joins import within_key_range
 from lakemart.periods import DayRange
 from lakemart.plans.rides.rules import (
     FINISHED,
@@ -64,7 +65,7 @@ def finance_overview(orders: DataFrame, payments: DataFrame, days: DayRange | No
     """Turnover by the day of the order beside fares and subsidies by the day of the payment, per city."""
     orders = finance_orders(orders)
     dt = day_text(date_of_seconds("create_time")).alias("dt")
-    wanted = seconds_within("create_time", days) if days else F.lit(True)
+    wanted = seconds_within("create_time", days)
 
     turnover = orders.where(is_completed() & wanted).select(
         dt, "city_id", F.lit(1).alias("finished_cnt"), F.col("price").alias("gmv")
@@ -116,10 +117,13 @@ def online_revenue_daily(
     return Warehouse(spark, warehouse_dir).table("app_online_revenue", BY_COUNTRY_AND_DAY).load(revenue, days)
 
 
-def platform_take_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report the platform's commission, sorted by day and product."""
-    take = platform_take(read_raw(spark, source_dir, "ride_orders"), read_raw(spark, source_dir, "ride_payments"))
-    return take.orderBy("dt", "product_id")
+def platform_take_daily(spark: SparkSession, source_dir: str, days: DayRange | None = None) -> DataFrame:
+    """Report the platform's commission by day and product, for the given days or for all and the archive."""
+    orders, payments = read_raw(spark, source_dir, "ride_orders"), read_raw(spark, source_dir, "ride_payments")
+    if days is not None:
+        orders = orders.where(on_days(days))
+        payments = within_key_range(payments, orders, "order_id")
+    return platform_take(orders, payments).orderBy("dt", "product_id")
 
 
 def ride_finance_monitor(
@@ -136,7 +140,7 @@ def revenue_reaggregate(
 ) -> DataFrame:
     """Refresh the given days of the stored ride summary, or all, and report weeks and months from that summary."""
     orders = read_raw(spark, source_dir, "ride_orders")
-    summary = daily_ride_summary(orders.where(seconds_within("create_time", days)) if days else orders)
+    summary = daily_ride_summary(orders.where(seconds_within("create_time", days)))
     table = Warehouse(spark, warehouse_dir).table("dwm_ride_daily", BY_DAY)
     table.write(summary, days)
     return weekly_and_monthly(table.read(schema=summary.schema))

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.columns import holds
 from lakemart.functions.numbers import MONEY_TOTAL, total
+from lakemart.functions.times import seconds_within
 from lakemart.operators.joins import lookup
+from lakemart.periods import DayRange
+from lakemart.plans.rides.orders import read_for_orders
 from lakemart.plans.rides.rules import (
     NO_DRIVER,
     STREET_HAIL,
@@ -103,7 +106,10 @@ def suspect_orders(
     )
 
 
-def ride_fraud_suspects(spark: SparkSession, source_dir: str, rules: FraudRules = FraudRules()) -> DataFrame:
+def ride_fraud_suspects(
+    spark: SparkSession, source_dir: str, days: DayRange | None = None, rules: FraudRules = FraudRules()
+) -> DataFrame:
     """List the orders that look staged to collect rewards or coupons, each with the signs that it shows."""
-    tables = (read_raw(spark, source_dir, name) for name in ("ride_orders", "ride_payments", "ride_events"))
-    return suspect_orders(*tables, rules)
+    orders = read_raw(spark, source_dir, "ride_orders").where(seconds_within("create_time", days))
+    payments, events = (read_for_orders(orders, source_dir, name) for name in ("ride_payments", "ride_events"))
+    return suspect_orders(orders, payments, events, rules)

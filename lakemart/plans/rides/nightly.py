@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.defaults import RUN_DATE
+from lakemart.defaults import LOCAL, RUN_DATE
 from lakemart.functions.columns import flag
 from lakemart.functions.times import day_text, seconds_within
 from lakemart.operators.calendar import day_spine
@@ -13,6 +13,7 @@ from lakemart.operators.changelog import only_live, states_by_day
 from lakemart.operators.cubes import stack, stack_and_sum
 from lakemart.operators.joins import lookup
 from lakemart.periods import DayRange
+from lakemart.plans.dimensions.compaction import cumulative_log
 from lakemart.plans.rides.rules import order_date
 from lakemart.sources.raw import read_raw
 from lakemart.sources.tables import BY_DAY
@@ -45,8 +46,8 @@ class RideMart:
 
     def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> None:
         self.spark, self.source_dir = spark, source_dir
-        warehouse = Warehouse(spark, warehouse_dir)
-        self.tables = {name: warehouse.table(f"ride_mart_{name}", BY_DAY) for name in TABLES}
+        self.warehouse = Warehouse(spark, warehouse_dir)
+        self.tables = {name: self.warehouse.table(f"ride_mart_{name}", BY_DAY) for name in TABLES}
 
     def run(self, days: DayRange, through: str = TABLES[-1]) -> None:
         """Load what is not done yet, up to the table ``through``. Consecutive days are loaded in one Spark job."""
@@ -67,7 +68,7 @@ class RideMart:
             measures = [column for column in ("row_count", "matched_orders") if column in rows.columns]
             sums = stack_and_sum([rows.select("dt", *measures), day_spine(self.spark, days)], ["dt"])
             measured.append(sums.select(F.lit(name).alias("table_name"), "*"))
-        return stack(measured)
+        return stack(measured).orderBy("dt", "table_name")
 
     def _build(self, name: str, days: DayRange) -> DataFrame:
         if name == "drivers":
@@ -81,7 +82,7 @@ class RideMart:
         return order_counts(self.tables["orders"].read_done(days))
 
     def _dimension(self, log_name: str, key: str, columns: list[str], days: DayRange) -> DataFrame:
-        log = read_raw(self.spark, self.source_dir, log_name)
+        log = cumulative_log(self.warehouse, self.source_dir, log_name, LOCAL.closing_hour(days.first))
         return only_live(states_by_day(log, ["id"], columns, days)).withColumnRenamed("id", key)
 
 

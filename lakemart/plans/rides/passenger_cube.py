@@ -13,8 +13,7 @@ from lakemart.functions.numbers import MONEY_TOTAL, or_zero
 from lakemart.functions.times import date_of_seconds, day_text, if_set, seconds_within
 from lakemart.operators.cubes import ALL, distinct_cube, every_subset, label_totals
 from lakemart.periods import UTC, DayRange, epoch_seconds
-from lakemart.plans.rides.fraud import suspect_orders
-from lakemart.plans.rides.orders import read_for_orders
+from lakemart.plans.rides.fraud import ride_fraud_suspects
 from lakemart.plans.rides.rules import PAY_BALANCE, PAY_WALLET, is_completed, is_paid, order_date, without_test_orders
 from lakemart.sources.partitions import on_days
 from lakemart.sources.raw import read_raw
@@ -165,8 +164,6 @@ def passenger_cube_with_fraud(
 ) -> DataFrame:
     """Load the passenger KPI cube with its fraud count filled from the orders that look staged."""
     orders, snapshots = read_raw(spark, source_dir, "ride_orders"), read_raw(spark, source_dir, "passenger_snapshots")
-    recent = orders.where(seconds_within("create_time", days))
-    payments, events = (read_for_orders(recent, source_dir, name) for name in ("ride_payments", "ride_events"))
-    suspects = suspect_orders(recent, payments, events)
+    suspects = ride_fraud_suspects(spark, source_dir, days)
     table = Warehouse(spark, warehouse_dir).table("app_passenger_cube_with_fraud", BY_COUNTRY_AND_DAY)
     return table.load(passenger_cube(orders, snapshots, days, suspects), days)

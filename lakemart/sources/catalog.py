@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 from lakemart.errors import SchemaConflict
+from lakemart.sources.files import Folder
 from lakemart.sources.tables import PartitionedTable, partition_values
 
 # The types to which each type may be widened. ORC converts these when it reads files written before the change.
@@ -70,17 +71,23 @@ class CatalogTable(PartitionedTable):
     ) -> CatalogTable:
         """Declare an external ORC table with Snappy compression, unless it exists. Column comments are kept."""
         columns = schema if isinstance(schema, str) else _columns_sql(schema)
-        is_new = not spark.catalog.tableExists(_table_sql(name))
+        # The catalog would take a relative location as relative to the database.
+        folder = Folder(spark, location)
+        location = folder.full_path()
+        if spark.catalog.tableExists(_table_sql(name)):
+            table = cls(spark, name)
+            if table.folder.full_path() != location:
+                raise SchemaConflict(f"{name} already exists at {table.path}, not at {location}")
+            return table
+
+        folder.create()
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_table_sql(name)} ({columns}) USING ORC OPTIONS (compression 'snappy') "
+            f"CREATE TABLE {_table_sql(name)} ({columns}) USING ORC OPTIONS (compression 'snappy') "
             f"PARTITIONED BY ({', '.join(map(_quoted, partition_by))}) "
             f"COMMENT {_text_sql(comment)} LOCATION {_text_sql(location)}"
         )
         table = cls(spark, name)
-        if not table.folder.is_at(location):
-            raise SchemaConflict(f"{name} already exists at {table.path}, not at {location}")
-        if is_new:
-            table.register(table.partitions())
+        table.register(table.partitions())
         return table
 
     @property

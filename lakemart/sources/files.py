@@ -32,10 +32,12 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._fs.isFile(self._child(name))
 
-    def is_at(self, path: str) -> bool:
-        """Whether ``path`` is another spelling of this folder."""
-        own, other = self._hadoop_path(self.path), self._hadoop_path(path)
-        return self._fs.makeQualified(own).equals(other.getFileSystem(self._fs.getConf()).makeQualified(other))
+    def full_path(self) -> str:
+        """The one spelling of this folder that is absolute and names its file system."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._hadoop_path(self.path))
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match a pattern such as ``dt=*/_SUCCESS``."""

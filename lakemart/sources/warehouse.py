@@ -23,7 +23,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
+        self.root = Folder(spark, root or scratch_folder(spark, "warehouse")).full_path()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

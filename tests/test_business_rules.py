@@ -142,13 +142,18 @@ def test_reports_arrive_sorted(spark, data_dir, name, order):
     "name",
     [
         "client_event_detail",
+        "client_log_field_extract",
+        "client_log_validation",
         "driver_daily_increment",
         "migration_parity",
         "online_revenue_daily",
+        "platform_take_daily",
         "ride_finance_monitor",
         "ride_order_detail",
         "ride_order_dispatch",
         "ride_order_wide",
+        "snapshot_growth",
+        "snapshots_to_increments",
         "topup_reconcile_daily",
     ],
 )

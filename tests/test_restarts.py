@@ -11,11 +11,13 @@ from lakemart.defaults import RUN_DATE
 from lakemart.errors import DuplicateKeys, InputNotReady
 from lakemart.periods import DAY, DayRange
 from lakemart.plans.app_logs.extraction import client_log_validation
-from lakemart.plans.dimensions.drivers import advance_driver_chain, driver_snapshot_chain
+from lakemart.plans.dimensions.compaction import changelog_compaction
+from lakemart.plans.dimensions.drivers import advance_driver_chain, driver_hourly_full, driver_snapshot_chain
 from lakemart.plans.dimensions.history import DriverHistory, passenger_history_at, passenger_history_build
 from lakemart.plans.dimensions.passengers import passenger_dimension_daily, passenger_snapshot_merge
 from lakemart.plans.loans.marts import loan_detail_from_snapshot
 from lakemart.plans.loans.nightly import LoanMart, loan_mart_nightly_run
+from lakemart.plans.rides.activity import passenger_activity_monthly
 from lakemart.plans.rides.driver_accounts import driver_repayment_daily
 from lakemart.plans.rides.finance import revenue_reaggregate
 from lakemart.plans.rides.nightly import RideMart, ride_mart_nightly_run
@@ -23,7 +25,7 @@ from lakemart.plans.rides.passenger_cube import passenger_cube_backfill, passeng
 from lakemart.sources.files import Folder
 from lakemart.sources.tables import BY_COUNTRY_AND_DAY, BY_DAY
 from tests.odd_tables import OddTables
-from tests.support import assert_same_rows, change, data_files, frame, millis, rows_of, run_sql, seconds, sql_of
+from tests.support import Source, assert_same_rows, change, data_files, frame, millis, rows_of, run_sql, seconds, sql_of
 
 
 @pytest.fixture
@@ -67,6 +69,27 @@ def test_the_chain_marks_its_days_in_order_and_passes_empty_ones(spark, warehous
     assert rows_of(table.read(), "driver_id", "dt") == [(1, "2020-01-04"), (1, "2020-01-05")]
 
 
+def test_compactions_stand_in_for_the_partitions_that_they_cover(spark, odd, warehouse, tmp_path):
+    def compact(source, day):
+        changelog_compaction(spark, source.dir, day, warehouse.root, table="driver_changes")
+
+    compact(odd, date(2020, 1, 2))
+    recent = Source(tmp_path / "recent")
+    recent.add("driver_changes", run_sql("FROM driver_changes WHERE (dt, hour) > ('2020-01-02', '22')", odd.dir))
+    for day in (RUN_DATE - DAY, RUN_DATE - DAY, RUN_DATE):
+        compact(recent, day)
+    hourly = driver_hourly_full(spark, recent.dir, warehouse_dir=warehouse.root)
+    assert_same_rows(hourly, run_sql(sql_of(driver_hourly_full), odd.dir))
+
+
+def test_one_month_can_be_loaded_again_on_its_own(spark, odd, warehouse):
+    passenger_activity_monthly(spark, odd.dir, warehouse_dir=warehouse.root)
+    january = passenger_activity_monthly(spark, odd.dir, RUN_DATE, warehouse.root)
+    expected = f"FROM ({sql_of(passenger_activity_monthly)}) WHERE order_month = '2020-01'"
+    assert_same_rows(january, run_sql(expected, odd.dir))
+    assert len(warehouse.table("app_passenger_activity_monthly", ["order_month"]).done_partitions()) == 2
+
+
 def test_a_late_record_splits_a_stored_version_even_after_a_stopped_load(spark, warehouse, monkeypatch):
     history = DriverHistory(spark, warehouse.root)
     one, two, three = (f"2020-01-05 0{hour}:00" for hour in (1, 2, 3))

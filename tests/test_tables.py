@@ -1,5 +1,6 @@
 """Loads can be rerun, stop half way, and change a schema, without harming what is stored."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,6 +16,7 @@ from lakemart.sources.publishing import publish_checked
 from lakemart.sources.scratch import scratch_folder
 from lakemart.sources.tables import BY_COUNTRY_AND_DAY, BY_COUNTRY_AND_HOUR, BY_DAY
 from lakemart.sources.versioned import key_range
+from lakemart.sources.warehouse import Warehouse
 from tests.support import data_files, frame, rows_of
 
 MON, TUE, WED = "2020-01-06", "2020-01-07", "2020-01-08"
@@ -104,6 +106,13 @@ def test_a_name_is_not_reused_for_another_location(spark, amounts, tmp_path):
         CatalogTable.create(spark, amounts.name, amounts.schema, BY_DAY, str(tmp_path))
 
 
+def test_a_relative_location_is_not_taken_as_relative_to_the_database(spark, tmp_path, rows):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "my warehouse"))
+    warehouse.catalog_table("rides", rows().schema, BY_COUNTRY_AND_DAY).write(rows((1, "NG", MON)))
+    assert data_files(str(tmp_path / "my warehouse" / "rides"))
+    assert spark.table("my_warehouse.rides").count() == 1
+
+
 def test_a_new_catalog_finds_the_partitions_already_stored(spark, amounts):
     schema = amounts.schema
     spark.sql(f"DROP TABLE {amounts.name}")
