@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from lakemart.plans.ad_hoc import ad_hoc_query
 from lakemart.plans.app_logs.behaviour import client_event_properties, client_sessions, client_wifi_list_extract
 from lakemart.plans.app_logs.extraction import client_event_detail, client_log_field_extract, client_log_validation
 from lakemart.plans.dimensions.compaction import changelog_compaction
@@ -225,6 +226,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         stream_hourly_order_counts,
         stream_provisional_order_counts,
     ),
+    "Anything else": (ad_hoc_query,),
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in JOBS_BY_AREA.values() for job in jobs}

@@ -64,7 +64,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     ends = F.sum(F.col("high").cast("decimal(20,0)") + F.col("low"))
     edges, before = materialize_measured(edges.distinct(), edges=F.count("*"), ends=ends)
     while True:
-        moved = _small_star(_large_star(edges, before["edges"]), before["edges"])
+        moved = _small_star(_large_star(edges, before["edges"]), before["edges"], counted_in=edges)
         edges, after = materialize_measured(moved, edges=F.count("*"), ends=ends)
         if after == before:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("group_id"))
@@ -81,8 +81,8 @@ def _large_star(edges: DataFrame, edge_count: int) -> DataFrame:
     return joined.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame, edge_count: int) -> DataFrame:
+def _small_star(edges: DataFrame, edge_count: int, counted_in: DataFrame) -> DataFrame:
     """Hand every node's other lower neighbours over to its lowest neighbour."""
-    joined = lookup(edges, _lowest_neighbours(edges, "high"), ["high"], "low", edge_count)
+    joined = lookup(edges, _lowest_neighbours(edges, "high"), ["high"], "low", edge_count, counted_in)
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(high.alias("high"), F.col("lowest").alias("low")).distinct()

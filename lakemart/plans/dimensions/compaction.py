@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.defaults import LOCAL, RUN_DATE
+from lakemart.errors import InputNotReady
 from lakemart.functions.times import hour_partition
 from lakemart.operators.changelog import latest_per_key, log_order
 from lakemart.periods import HOUR, HourRange, epoch_hour, hour_label
@@ -51,6 +52,8 @@ def changelog_compaction(
     table: str = "passenger_changes",
 ) -> DataFrame:
     """Compact a change log as a local day closes. Later full tables in that warehouse then start from the result."""
+    if day > LOCAL.yesterday():
+        raise InputNotReady(f"{day} has not closed yet, so its records are still landing")
     warehouse, hour = Warehouse(spark, warehouse_dir), LOCAL.closing_hour(day)
     log = cumulative_log(warehouse, source_dir, table, hour - HOUR)
     return _compactions(warehouse, table).load(compact(log, hour), HourRange(hour, hour))

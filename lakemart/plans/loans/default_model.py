@@ -5,6 +5,7 @@ The model is a logistic regression, whose probabilities are calibrated and whose
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,6 +25,8 @@ from lakemart.sources.raw import read_raw
 from lakemart.sources.scratch import materialize_counted
 from lakemart.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # A first instalment is missed if it runs more than this many days late.
 GRACE_DAYS = 3
 # For the area under the ROC curve, probabilities are ranked in this many steps.
@@ -98,7 +101,7 @@ def first_payment_default_model(
 ) -> DataFrame:
     """Learn first-payment default from the loans entered before a day, and score the rest with the stored model.
 
-    The quality on those newer loans is stored in ``app_default_score_quality``.
+    The quality on those newer loans is logged and stored in ``app_default_score_quality``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     orders, repayments = read_raw(spark, source_dir, "loan_orders"), read_raw(spark, source_dir, "loan_repayments")
@@ -108,5 +111,6 @@ def first_payment_default_model(
     model_path = warehouse.path("model_first_payment_default")
     fit_default_model(loans.where(is_older)).write().overwrite().save(model_path)
     scores = warehouse.store("app_default_score", score_loans(PipelineModel.load(model_path), loans.where(~is_older)))
-    warehouse.store("app_default_score_quality", score_quality(scores))
+    quality = warehouse.store("app_default_score_quality", score_quality(scores))
+    logger.info("default model on the loans from %s on: %s", split_day, quality.first().asDict())
     return scores

@@ -84,7 +84,7 @@ def partition_gaps(
 
 
 def changelog_arrival_audit(spark: SparkSession, source_dir: str, tables: Sequence[str] = CHANGE_LOGS) -> DataFrame:
-    """Measure how orderly the change logs land, to judge when an hourly partition can be trusted."""
+    """Measure how orderly the change logs land, to tell when an hourly partition can be trusted."""
     envelope = ["__table", "id", *LOG_POSITION, "dt", "hour"]
     logs = [_named("log_name", name, read_raw(spark, source_dir, name).select(*envelope)) for name in tables]
     return arrival_audit(stack(logs))

@@ -6,6 +6,7 @@ logarithm of the price, which also keeps every estimate positive.
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,6 +26,8 @@ from lakemart.sources.raw import read_raw
 from lakemart.sources.scratch import materialize_counted
 from lakemart.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 CATEGORIES = ("product", "city", "hour_of_day")
 NUMBERS = ("log_distance", "log_distance_squared")
 # Distances are taken relative to this one, which also stands in for an unknown distance.
@@ -93,7 +96,7 @@ def ride_fare_estimate_model(
 ) -> DataFrame:
     """Learn fares from the orders before a day and estimate those from that day on with the stored model.
 
-    The errors on those later orders are stored in ``app_fare_estimate_quality``.
+    The errors on those later orders are logged and stored in ``app_fare_estimate_quality``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     orders = read_raw(spark, source_dir, "ride_orders")
@@ -103,5 +106,6 @@ def ride_fare_estimate_model(
     fit_fare_model(orders.where(is_earlier)).write().overwrite().save(model_path)
     estimates = estimate_fares(PipelineModel.load(model_path), orders.where(~is_earlier))
     estimates = warehouse.store("app_fare_estimate", estimates)
-    warehouse.store("app_fare_estimate_quality", estimate_errors(estimates))
+    errors = warehouse.store("app_fare_estimate_quality", estimate_errors(estimates))
+    logger.info("fare model on the orders from %s on: %s", split_day, errors.first().asDict())
     return estimates

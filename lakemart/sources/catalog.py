@@ -105,11 +105,11 @@ class CatalogTable(PartitionedTable):
         """The partitions that readers of the catalog see."""
         return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {_table_sql(self.name)}").collect()]
 
-    def add_columns(self, columns: str) -> None:
-        """Add the columns of a DDL list that the table lacks. No file is rewritten: old rows read as null."""
+    def add_columns(self, columns: StructType | str) -> None:
+        """Add those of the columns that the table lacks. No file is rewritten: old rows read as null."""
         declared = {field.name.lower(): field.dataType for field in self.schema}
         missing = []
-        for field in StructType.fromDDL(columns):
+        for field in StructType.fromDDL(columns) if isinstance(columns, str) else columns:
             if field.name.lower() not in declared:
                 missing.append(field)
             if declared.setdefault(field.name.lower(), field.dataType) != field.dataType:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lakemart.errors import InputNotReady
 from lakemart.functions.columns import country_or_default, no_country
-from lakemart.sources.catalog import CatalogTable
+from lakemart.sources.catalog import CatalogTable, widen_column
 from lakemart.sources.tables import BY_COUNTRY_AND_DAY, COUNTRY, Periods, partition_values, period_set
 
 MISSING_COMMENT = "unknown"
@@ -25,6 +25,16 @@ def _detail_schema(raw: StructType) -> StructType:
     return StructType(columns + stamps)
 
 
+def _follow_schema(target: CatalogTable, schema: StructType) -> CatalogTable:
+    """Give the target the columns that its source has gained or widened, so that no value is dropped or cut."""
+    declared = {field.name.lower(): field.dataType for field in target.schema}
+    for field in schema:
+        if declared.get(field.name.lower(), field.dataType) != field.dataType:
+            target = widen_column(target.spark, target.name, field.name, field.dataType.simpleString())
+    target.add_columns(schema)
+    return target
+
+
 def promote(spark: SparkSession, source_table: str, target_table: str, location: str, days: Periods) -> CatalogTable:
     """Copy days of a raw table into its detail table, which is first created from the raw table's catalog entry.
 
@@ -41,6 +51,7 @@ def promote(spark: SparkSession, source_table: str, target_table: str, location:
 
     schema, comment = _detail_schema(source.schema), source.comment or MISSING_COMMENT
     target = CatalogTable.create(spark, target_table, schema, BY_COUNTRY_AND_DAY, location, comment)
+    target = _follow_schema(target, schema)
     rows = source.rows().where(F.col("dt").isin(*wanted))
     has_country = COUNTRY in map(str.lower, rows.columns)
     stamped = rows.withColumn(COUNTRY, country_or_default() if has_country else no_country())

@@ -11,7 +11,7 @@ from lakemart.errors import InputNotReady, RowCountMismatch
 from lakemart.periods import DayRange
 from lakemart.plans.ingestion import extract_changed_rows, extract_table, land_changes, promote_table
 from lakemart.sources import jdbc
-from lakemart.sources.catalog import CatalogTable
+from lakemart.sources.catalog import CatalogTable, widen_column
 from lakemart.sources.jdbc import Database, extract_full, key_slices, time_slices
 from lakemart.sources.tables import BY_DAY
 from tests.support import JVM_ZONE, assert_same_rows, frame, millis, rows_of
@@ -132,3 +132,15 @@ def test_promotion_follows_the_catalog_and_the_done_marks(spark, warehouse):
     for not_ready in ("2020-01-07", "2020-01-08"):
         with pytest.raises(InputNotReady, match=not_ready):
             promote(not_ready)
+
+
+def test_promotion_follows_columns_that_the_raw_table_gains_or_widens(spark, warehouse):
+    def promote(schema, *rows):
+        CatalogTable(spark, raw.name).write(frame(spark, schema, rows))
+        promote_table(spark, raw.name, name, warehouse.path("detail"), DayRange.parse(rows[0][-1]))
+
+    raw, name = warehouse.catalog_table("raw", "amount bigint, dt string", BY_DAY), warehouse.catalog_name("detail")
+    promote("amount bigint, dt string", (1, "2020-01-06"))
+    widen_column(spark, raw.name, "amount", "double").add_columns("note string")
+    promote("amount double, note string, dt string", (2.5, "new", "2020-01-07"))
+    assert rows_of(spark.table(name), "amount", "note") == [(1.0, None), (2.5, "new")]
