@@ -81,6 +81,7 @@ from lakemart.plans.rides.finance import (
     revenue_reaggregate,
     ride_finance_monitor,
 )
+from lakemart.plans.rides.first_rides import passenger_first_rides
 from lakemart.plans.rides.fraud import ride_fraud_suspects
 from lakemart.plans.rides.nightly import ride_mart_nightly_run
 from lakemart.plans.rides.orders import (
@@ -139,6 +140,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         ride_order_dispatch,
         ride_order_lifecycle,
         ride_driver_state_at_order,
+        passenger_first_rides,
         passenger_cube_backfill,
         passenger_cube_daily,
         passenger_cube_with_fraud,

@@ -12,6 +12,7 @@ from lakemart.functions.columns import ColumnOrName
 from lakemart.functions.times import day_text, hour_partition
 from lakemart.operators.cubes import stack_and_sum
 from lakemart.periods import DayRange, HourRange, epoch_hour
+from lakemart.sources.scratch import materialize
 
 
 def day_spine(spark: SparkSession, days: DayRange) -> DataFrame:
@@ -37,6 +38,8 @@ def fill_calendar(figures: DataFrame, day: str, series: Sequence[str], last_day:
 
     ``figures`` is unique by ``day`` and ``series`` and ends by ``last_day``. Its other columns are 0 on added days.
     """
+    # The figures are few and are needed three times, so the facts behind them are read only once.
+    figures = materialize(figures)
     first_day = figures.agg(F.min(day)).scalar()
     starts = figures.select(*series).distinct().withColumn(day, first_day)
     calendar = starts.withColumn(day, F.explode(F.sequence(F.unix_date(day), F.unix_date(F.lit(last_day)))))

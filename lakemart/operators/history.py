@@ -16,7 +16,7 @@ from lakemart.defaults import LOCAL
 from lakemart.functions.columns import ColumnOrName, holds
 from lakemart.functions.times import DAY_MS, HOUR_MS, date_of_millis, day_text
 from lakemart.operators.changelog import last_records, only_live
-from lakemart.operators.joins import lookup
+from lakemart.operators.joins import MAX_BROADCAST_ROWS, lookup
 from lakemart.operators.sequences import by_time_bucket, with_next, with_previous
 from lakemart.periods import DayRange, Zone, epoch_millis
 
@@ -46,7 +46,7 @@ def versions(records: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
 
 
 def repair_versions(
-    history: DataFrame, log: DataFrame, touched: DataFrame, keys: Sequence[str], touched_rows: int | None = None
+    history: DataFrame, log: DataFrame, touched: DataFrame, keys: Sequence[str], touched_rows: int
 ) -> DataFrame:
     """Bring a history with merged neighbours up to date for the ``touched`` keys, each from its moment ``since`` on.
 
@@ -59,6 +59,8 @@ def repair_versions(
     is_final = since.isNull() | holds(F.col("valid_to") < since)
     in_force = marked.where(~is_final & (F.col("valid_from") < since)).withColumn("is_live", F.lit(True))
 
+    # Copies of one record cannot be spread by any column, so they are removed before a join that shuffles.
+    log = log if touched_rows <= MAX_BROADCAST_ROWS else log.distinct()
     recent = lookup(log, touched, keys, "__pos", touched_rows).where(F.col("__ts_ms") >= since)
     replayed = timeline(recent, keys, columns)
     records = replayed.unionByName(in_force.select(*replayed.columns))

@@ -30,11 +30,12 @@ def _compactions(warehouse: Warehouse, name: str) -> PartitionedTable:
 def cumulative_log(warehouse: Warehouse, source_dir: str, name: str, first_run: datetime) -> DataFrame:
     """A change log for runs from the hour ``first_run`` on: the newest compaction by then and the records after it."""
     log, table = read_raw(warehouse.spark, source_dir, name), _compactions(warehouse, name)
-    usable = [partition for partition in table.done_partitions() if table.period_of(partition) <= hour_label(first_run)]
-    if not usable:
+    stored = table.last_done(hour_label(first_run))
+    if stored is None:
         return log
-    compacted_through = HourRange.parse("T".join(table.period_of(usable[-1]))).last
-    return table.read(usable[-1:], log.schema).unionByName(log.where(from_hour(compacted_through + HOUR)))
+    compacted_through = HourRange.parse("T".join(stored)).last
+    later = log.where(from_hour(compacted_through + HOUR))
+    return later.unionByName(table.read(table.partitions([stored]), log.schema))
 
 
 def compact(log: DataFrame, hour: datetime) -> DataFrame:

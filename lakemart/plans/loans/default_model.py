@@ -22,7 +22,7 @@ from lakemart.functions.numbers import or_zero, ratio, total
 from lakemart.plans.loans.risk import first_instalments
 from lakemart.plans.loans.rules import phone_loans
 from lakemart.sources.raw import read_raw
-from lakemart.sources.scratch import materialize_counted
+from lakemart.sources.scratch import materialize
 from lakemart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -59,8 +59,8 @@ def labelled_loans(orders: DataFrame, repayments: DataFrame, day: date) -> DataF
 
 def fit_default_model(loans: DataFrame) -> PipelineModel:
     """Learn from those of the loans that have a label."""
-    examples, example_count = materialize_counted(loans.where(F.col("label").isNotNull()))
-    if not example_count:
+    examples = loans.where(F.col("label").isNotNull())
+    if examples.isEmpty():
         raise InputNotReady("there are no loans with a decided first instalment to learn from")
     stages = [VectorAssembler(inputCols=list(_features()), outputCol="features"), LogisticRegression(regParam=0.01)]
     return Pipeline(stages=stages).fit(examples)
@@ -105,7 +105,7 @@ def first_payment_default_model(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     orders, repayments = read_raw(spark, source_dir, "loan_orders"), read_raw(spark, source_dir, "loan_repayments")
-    loans = labelled_loans(orders, repayments, day)
+    loans = materialize(labelled_loans(orders, repayments, day))
     is_older = F.col("entry_date") < split_day
 
     model_path = warehouse.path("model_first_payment_default")

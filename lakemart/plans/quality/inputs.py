@@ -13,8 +13,10 @@ from lakemart.functions.times import HOUR_MS, landing_hour
 from lakemart.operators.changelog import LOG_POSITION, log_order
 from lakemart.operators.checks import key_uniqueness, missing_partitions
 from lakemart.operators.cubes import stack
+from lakemart.operators.joins import lookup
 from lakemart.periods import DAY, DayRange
 from lakemart.sources.raw import read_raw
+from lakemart.sources.scratch import materialize_counted
 
 CHANGE_LOGS = ("driver_changes", "passenger_changes", "wallet_changes")
 PARTITIONED_INPUTS = (*CHANGE_LOGS, "client_logs", "ride_orders", "passenger_snapshots")
@@ -35,31 +37,26 @@ def _named(column: str, name: str, rows: DataFrame) -> DataFrame:
 def arrival_audit(logs: DataFrame) -> DataFrame:
     """Per ``log_name`` and landing day, how many records came twice, late, or after a newer one of their key."""
     key = ["id", "__table", "log_name"]
-    records = (
-        logs.groupBy(*key, *LOG_POSITION, "dt", "hour")
-        .agg(F.count("*").alias("copies"))
-        .withColumns({"landed": landing_hour(), "position": log_order()})
-    )
-    hourly = logs.groupBy(*key, landing_hour().alias("landed")).agg(
-        F.min("__ts_ms").alias("oldest_ms"), F.max(log_order()).alias("newest")
-    )
+    logs = logs.withColumn("landed", landing_hour())
+    records = logs.groupBy(*key, *LOG_POSITION, "dt", "landed").agg(F.count("*").alias("copies"))
+    hourly = logs.groupBy(*key, "landed").agg(F.min("__ts_ms").alias("oldest_ms"), F.max(log_order()).alias("newest"))
     earlier_hours = Window.partitionBy(*key).orderBy("landed").rowsBetween(Window.unboundedPreceding, -1)
     # Only the few hours in which a key may have been overtaken are joined back to the records.
-    disordered = (
+    disordered, disordered_count = materialize_counted(
         hourly.withColumn("newest_before", F.max("newest").over(earlier_hours))
         .where(F.col("newest_before.__ts_ms") >= F.col("oldest_ms"))
         .select(*key, "landed", "newest_before")
     )
     delay = F.col("landed") - floor_div("__ts_ms", HOUR_MS)
     return (
-        records.join(disordered, [*key, "landed"], "left")
+        lookup(records, disordered, [*key, "landed"], "__pos", disordered_count, counted_in=logs)
         .groupBy("log_name", "dt")
         .agg(
             F.sum("copies").alias("row_count"),
             F.count("*").alias("record_count"),
             F.count_if(delay > 0).alias("late_count"),
             F.max(delay).alias("max_delay_hours"),
-            F.count_if(F.col("newest_before") > F.col("position")).alias("overtaken_count"),
+            F.count_if(F.col("newest_before") > log_order()).alias("overtaken_count"),
         )
     )
 

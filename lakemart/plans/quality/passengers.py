@@ -10,11 +10,10 @@ from lakemart.functions.columns import country_or_default
 from lakemart.functions.times import day_text
 from lakemart.operators.calendar import days_covered
 from lakemart.operators.changelog import only_live, states_by_day
-from lakemart.operators.cubes import stack
 from lakemart.operators.snapshots import change_type, pair_rows
 from lakemart.periods import DAY, UTC, DayRange
+from lakemart.plans.quality.publishing import publish_checked
 from lakemart.sources.partitions import on_days
-from lakemart.sources.publishing import publish_checked
 from lakemart.sources.raw import read_raw
 from lakemart.sources.warehouse import Warehouse
 
@@ -25,13 +24,12 @@ EXPECTED_COUNTRIES = ("NG", "GH", NO_COUNTRY)
 
 def growth(snapshots: DataFrame, key: str) -> DataFrame:
     """Each day's row count and keys against the previous calendar day's; null figures if that day has no rows."""
-    today = snapshots.select("dt", key, F.lit(1).alias("today"))
-    next_day = day_text(F.date_add(F.col("dt").cast("date"), 1)).alias("dt")
-    yesterday = snapshots.select(next_day, key, F.lit(1).alias("yesterday"))
-    per_key = stack([today, yesterday]).groupBy("dt", key).sum("today", "yesterday").toDF("dt", key, "now", "before")
-
+    aged = snapshots.select("dt", key, F.explode(F.lit([0, 1])).alias("age"))
+    per_key = aged.groupBy(key, F.date_add(F.col("dt").cast("date"), F.col("age")).alias("day")).agg(
+        F.sum(F.when(F.col("age") == 0, 1)).alias("now"), F.sum(F.when(F.col("age") == 1, 1)).alias("before")
+    )
     now, before = F.sum("now"), F.sum("before")
-    daily = per_key.groupBy("dt").agg(
+    daily = per_key.groupBy(day_text("day").alias("dt")).agg(
         now.alias("row_count"),
         before.alias("previous_count"),
         (now - before).alias("growth"),

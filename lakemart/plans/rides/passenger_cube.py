@@ -12,7 +12,8 @@ from lakemart.functions.columns import holds
 from lakemart.functions.numbers import MONEY_TOTAL, or_zero
 from lakemart.functions.times import date_of_seconds, day_text, if_set, seconds_within
 from lakemart.operators.cubes import ALL, distinct_cube, every_subset, label_totals
-from lakemart.periods import UTC, DayRange, epoch_seconds
+from lakemart.periods import DAY, UTC, DayRange, epoch_seconds
+from lakemart.plans.rides.first_rides import completed_rides, ride_history
 from lakemart.plans.rides.fraud import ride_fraud_suspects
 from lakemart.plans.rides.rules import PAY_BALANCE, PAY_WALLET, is_completed, is_paid, order_date, without_test_orders
 from lakemart.sources.partitions import on_days
@@ -24,7 +25,11 @@ DIMENSIONS = ("city_id", "product_id", "driver_serv_type")
 
 
 def passenger_cube(
-    orders: DataFrame, snapshots: DataFrame, days: DayRange, suspects: DataFrame | None = None
+    orders: DataFrame,
+    snapshots: DataFrame,
+    days: DayRange,
+    suspects: DataFrame | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Twelve passenger KPIs for each day and country and every subset of the dimensions; -10000 stands for "all".
 
@@ -32,14 +37,16 @@ def passenger_cube(
     they register. ``new_users`` and ``act_users`` come from the day's passenger snapshot, have no city or product,
     and so show only in a country's top row. ``fraud_user_cnt`` counts passengers with an order among ``suspects``.
 
-    A range of days is one plan, in which the order history is reduced once rather than once per day.
+    A range of days is one plan, in which the order history is reduced once rather than once per day. Passing a
+    ``history`` from ``ride_history`` spares even that one pass over all orders.
     """
+    history = completed_rides(orders) if history is None else history
     passengers = _passengers_of_the_day(snapshots, days)
     registrations = passengers.where("registered").groupBy("passenger_id").agg(F.collect_set("day").alias("new_on"))
     # Both joins and the cube share one shuffle by passenger, in which a passenger has one row per cell at most.
     activity = (
         _activity(orders, days, suspects)
-        .join(_first_rides(orders, days), "passenger_id", "left")
+        .join(_first_rides(history, days), "passenger_id", "left")
         .join(registrations, "passenger_id", "left")
     )
 
@@ -111,9 +118,9 @@ def _activity(orders: DataFrame, days: DayRange, suspects: DataFrame | None) ->
     )
 
 
-def _first_rides(orders: DataFrame, days: DayRange) -> DataFrame:
-    """The day of each passenger's first completed order before the last day, test orders included."""
-    earlier = orders.where(is_completed() & (F.col("create_time") < epoch_seconds(LOCAL.start_of(days.last))))
+def _first_rides(history: DataFrame, days: DayRange) -> DataFrame:
+    """The day of each passenger's first completed order before the last day."""
+    earlier = history.where(F.col("create_time") < epoch_seconds(LOCAL.start_of(days.last)))
     return earlier.groupBy("passenger_id").agg(date_of_seconds(F.min("create_time")).alias("first_ride"))
 
 
@@ -142,12 +149,14 @@ def passenger_cube_backfill(
     A long range is saved a month at a time. With ``resume``, the days that a stopped run finished are skipped.
     """
     orders, snapshots = read_raw(spark, source_dir, "ride_orders"), read_raw(spark, source_dir, "passenger_snapshots")
-    table = Warehouse(spark, warehouse_dir).table("app_passenger_cube", BY_COUNTRY_AND_DAY)
+    warehouse = Warehouse(spark, warehouse_dir)
+    table = warehouse.table("app_passenger_cube", BY_COUNTRY_AND_DAY)
     if not resume:
         table.clear(days)
     for pending in table.pending_days(days):
         for step in pending.split(DAYS_PER_STEP):
-            table.write(passenger_cube(orders, snapshots, step), step)
+            history = ride_history(orders, warehouse, stored_by=step.first - DAY)
+            table.write(passenger_cube(orders, snapshots, step, history=history), step)
     stored = table.read(table.partitions(days))
     return stored.select("dt", "country_code", *stored.drop(*BY_COUNTRY_AND_DAY).columns)
 
@@ -165,5 +174,7 @@ def passenger_cube_with_fraud(
     """Load the passenger KPI cube with its fraud count filled from the orders that look staged."""
     orders, snapshots = read_raw(spark, source_dir, "ride_orders"), read_raw(spark, source_dir, "passenger_snapshots")
     suspects = ride_fraud_suspects(spark, source_dir, days)
-    table = Warehouse(spark, warehouse_dir).table("app_passenger_cube_with_fraud", BY_COUNTRY_AND_DAY)
-    return table.load(passenger_cube(orders, snapshots, days, suspects), days)
+    warehouse = Warehouse(spark, warehouse_dir)
+    table = warehouse.table("app_passenger_cube_with_fraud", BY_COUNTRY_AND_DAY)
+    history = ride_history(orders, warehouse, stored_by=days.first - DAY)
+    return table.load(passenger_cube(orders, snapshots, days, suspects, history), days)

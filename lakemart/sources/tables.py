@@ -192,6 +192,12 @@ class PartitionedTable:
         unfinished = set(self.partitions(periods)) - done
         return set(map(self.period_of, done)) - set(map(self.period_of, unfinished))
 
+    def last_done(self, up_to: Period) -> Period | None:
+        """The latest period that is done and not after ``up_to``."""
+        stored = {self.period_of(partition) for partition in self.partitions()}
+        candidates = sorted((period for period in stored if period <= up_to), reverse=True)
+        return next((period for period in candidates if self.done_periods([period])), None)
+
     def pending_days(self, days: DayRange) -> list[DayRange]:
         """The stretches of ``days`` that are not done."""
         done = self.done_periods(days)

@@ -7,10 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakemart.functions.times import DAY_SECONDS, date_of_seconds, day_text
 from lakemart.operators.cubes import stack
-from lakemart.operators.joins import within_key_range
+from lakemart.operators.joins import lookup, within_key_range
 from lakemart.periods import DAY, UTC
 from lakemart.plans.rides.rules import is_fare
 from lakemart.sources.raw import stream_raw
@@ -18,6 +19,9 @@ from lakemart.sources.warehouse import Warehouse
 from lakemart.streaming.sinks import BATCH, AppendTable, TableStream
 
 FARE_COLUMNS = ("amount", "coupon_amount")
+COMMISSION_SCHEMA = """
+    order_id bigint, amount decimal(18,2), coupon_amount decimal(18,2), dt string, product_id int,
+    driver_price decimal(18,2), take_amount decimal(20,2)"""
 
 
 def _with_neighbours(days: Collection[str]) -> set[str]:
@@ -34,7 +38,8 @@ def _new_matches(arrivals: DataFrame, batch_id: int) -> DataFrame:
         .groupBy("order_id", *FARE_COLUMNS, "create_time")
         .agg(F.min(BATCH).alias("fare_batch"))
     )
-    pairs = fares.join(orders, "order_id").where((F.col("create_time") - F.col("ordered_at")).between(0, DAY_SECONDS))
+    paid_in_time = (F.col("create_time") - F.col("ordered_at")).between(0, DAY_SECONDS)
+    pairs = lookup(fares, orders, ["order_id"], spread_by="create_time", counted_in=arrivals).where(paid_in_time)
     matches = pairs.groupBy("order_id", *FARE_COLUMNS, "dt", "product_id", "driver_price").agg(
         F.min(F.greatest("order_batch", "fare_batch")).alias("known_since")
     )
@@ -55,7 +60,7 @@ def commission_stream(orders: DataFrame, payments: DataFrame, warehouse: Warehou
         [orders.select("order_id", "create_time", order), fares.select("order_id", "create_time", *FARE_COLUMNS)]
     ).withColumn("dt", day_text(date_of_seconds("create_time", UTC)))
     arrivals = AppendTable(warehouse, f"{name}_arrivals", both.schema)
-    commissions = AppendTable(warehouse, name, _new_matches(arrivals.read(days=[]), 0).schema)
+    commissions = AppendTable(warehouse, name, StructType.fromDDL(COMMISSION_SCHEMA))
 
     def match(batch: DataFrame, batch_id: int) -> None:
         arrivals.append(batch, batch_id)

@@ -29,6 +29,7 @@ def session_for_tests(folder: Path) -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Duser.timezone={JVM_ZONE}",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(folder),

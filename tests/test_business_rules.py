@@ -144,11 +144,13 @@ def test_reports_arrive_sorted(spark, data_dir, name, order):
         "client_event_detail",
         "client_log_field_extract",
         "client_log_validation",
+        "dispatch_funnel_daily",
         "driver_daily_increment",
         "migration_parity",
         "online_revenue_daily",
         "platform_take_daily",
         "ride_finance_monitor",
+        "ride_fraud_suspects",
         "ride_order_detail",
         "ride_order_dispatch",
         "ride_order_wide",
@@ -160,8 +162,10 @@ def test_reports_arrive_sorted(spark, data_dir, name, order):
 def test_a_run_for_some_days_gives_those_days_of_a_full_run(spark, source, name):
     OddTables(seed=6).write_to(source)
     days = DayRange.parse("2020-01-06..2020-01-07")
-    expected = f"FROM ({sql_of(JOBS[name])}) WHERE dt BETWEEN '{days.first}' AND '{days.last}'"
-    assert_same_rows(JOBS[name](spark, source.dir, days), run_sql(expected, source.dir))
+    result = JOBS[name](spark, source.dir, days)
+    day = "dt" if "dt" in result.columns else "order_date"
+    expected = f"FROM ({sql_of(JOBS[name])}) WHERE {day} BETWEEN '{days.first}' AND '{days.last}'"
+    assert_same_rows(result, run_sql(expected, source.dir))
 
 
 def test_a_new_country_needs_only_a_row_in_the_zone_dimension(spark):

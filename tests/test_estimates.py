@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemart.errors import InputNotReady
+from lakemart.periods import DayRange
 from lakemart.plans.loans.default_model import first_payment_default_model, labelled_loans
 from lakemart.plans.rides.estimates import active_passengers_rolling_approx, estimated_cube, passenger_cube_approx
 from lakemart.plans.rides.fare_model import ride_fare_estimate_model
@@ -58,14 +59,17 @@ def test_estimates_hold_when_sketches_are_full(spark):
     assert cells.agg(F.max("ord_users")).first()[0] == pytest.approx(300_000, rel=0.03)
 
 
-def test_rolling_estimates_are_close_to_exact_spans(spark, source_dir):
+def test_rolling_estimates_are_close_to_exact_spans(spark, source_dir, warehouse):
     exact = f"""{REAL_ORDERS},
         placed AS (SELECT day, unnest([city_id, -10000]) AS city, passenger_id FROM orders),
         days AS (SELECT day AS until, city, count(*) AS order_cnt FROM placed GROUP BY ALL)
         SELECT until, city, order_cnt, count(DISTINCT passenger_id) FILTER (day = until),
                count(DISTINCT passenger_id) FILTER (day > until - 7), count(DISTINCT passenger_id)
         FROM days JOIN placed USING (city) WHERE day BETWEEN until - 29 AND until GROUP BY ALL"""
-    assert_close_counts(active_passengers_rolling_approx(spark, source_dir), run_sql(exact, source_dir), 3)
+    all_days = active_passengers_rolling_approx(spark, source_dir, warehouse_dir=warehouse.root)
+    assert_close_counts(all_days, run_sql(exact, source_dir), 3)
+    last_day = active_passengers_rolling_approx(spark, source_dir, DayRange.parse("2020-01-07"), warehouse.root)
+    assert_close_counts(last_day, run_sql(f"FROM ({exact}) WHERE until = '2020-01-07'", source_dir), 3)
 
 
 def test_default_scores_rank_and_match_the_newer_loans(spark, data_dir, warehouse):

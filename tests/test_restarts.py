@@ -20,6 +20,7 @@ from lakemart.plans.loans.nightly import LoanMart, loan_mart_nightly_run
 from lakemart.plans.rides.activity import passenger_activity_monthly
 from lakemart.plans.rides.driver_accounts import driver_repayment_daily
 from lakemart.plans.rides.finance import revenue_reaggregate
+from lakemart.plans.rides.first_rides import passenger_first_rides
 from lakemart.plans.rides.nightly import RideMart, ride_mart_nightly_run
 from lakemart.plans.rides.passenger_cube import passenger_cube_backfill, passenger_cube_daily
 from lakemart.sources.files import Folder
@@ -43,6 +44,21 @@ def test_daily_runs_and_backfills_add_up_to_one_cube(spark, odd, warehouse):
     assert daily_files.items() < data_files(warehouse.root).items()
 
 
+def test_stored_first_rides_stand_in_for_the_loads_that_they_cover(spark, source, warehouse, tmp_path):
+    def ride(order_id, passenger, created, loaded):
+        real = {"city_id": 1001, "driver_id": 2, "country_code": "NG", "status": 5}
+        return {"order_id": order_id, "passenger_id": passenger, "create_time": seconds(created), "dt": loaded, **real}
+
+    source.add("ride_orders", [ride(1, 1, "2019-07-01", "his"), ride(2, 2, "2020-01-04", "2020-01-04")])
+    passenger_first_rides(spark, source.dir, date(2020, 1, 4), warehouse.root)
+    recent = Source(tmp_path / "recent")
+    recent.add("ride_orders", [ride(3, 3, "2020-01-05", "2020-01-05"), ride(4, 4, "2020-01-03", "2020-01-07")])
+    recent.add("ride_orders", [ride(10 + passenger, passenger, "2020-01-07", "2020-01-07") for passenger in range(5)])
+    passenger_first_rides(spark, recent.dir, date(2020, 1, 5), warehouse.root)
+    cells = passenger_cube_daily(spark, recent.dir, RUN_DATE, warehouse.root)
+    assert set(rows_of(cells, "first_finished_users", "old_finished_users")) == {(1, 4)}
+
+
 def test_the_chain_resumes_after_its_last_done_day_and_redoes_a_half_written_one(spark, odd, warehouse):
     done = driver_snapshot_chain(spark, odd.dir, date(2020, 1, 4), warehouse.root)
     table = warehouse.table("dim_driver_chain", BY_COUNTRY_AND_DAY)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from lakemart.errors import InputNotReady, SchemaConflict, WarehouseError
 from lakemart.periods import DayRange, HourRange
+from lakemart.plans.quality.publishing import publish_checked
 from lakemart.sources.catalog import CatalogTable, widen_column
-from lakemart.sources.publishing import publish_checked
 from lakemart.sources.scratch import scratch_folder
 from lakemart.sources.tables import BY_COUNTRY_AND_DAY, BY_COUNTRY_AND_HOUR, BY_DAY
 from lakemart.sources.versioned import key_range
