@@ -112,7 +112,7 @@ def weekly_and_monthly(summary: DataFrame) -> DataFrame:
 def online_revenue_daily(
     spark: SparkSession, source_dir: str, days: DayRange | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the online revenue mart for the given days, or for all."""
+    """Load the value of successful online ride payments by day, country, city and product."""
     revenue = online_revenue(read_raw(spark, source_dir, "ride_orders").where(on_days(days)))
     return Warehouse(spark, warehouse_dir).table("app_online_revenue", BY_COUNTRY_AND_DAY).load(revenue, days)
 

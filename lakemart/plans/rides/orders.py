@@ -195,7 +195,7 @@ def read_for_orders(orders: DataFrame, source_dir: str, name: str) -> DataFrame:
 def ride_order_detail(
     spark: SparkSession, source_dir: str, days: DayRange | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the order detail layer for the given days, or for all."""
+    """Load the order detail layer: each day's new orders in local time, with passenger, inviter and fare paid."""
     orders = read_raw(spark, source_dir, "ride_orders").where(on_days(days))
     snapshots = read_raw(spark, source_dir, "passenger_snapshots").where(on_days(days))
     detail = order_detail(orders, snapshots, read_for_orders(orders, source_dir, "ride_payments"))
@@ -205,7 +205,7 @@ def ride_order_detail(
 def ride_order_wide(
     spark: SparkSession, source_dir: str, days: DayRange | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the order summary layer, a documented catalog table, for the given days or for all."""
+    """Load the order summary layer: a catalog table of orders with their dispatch counts and same-day rating."""
     summary = order_summary(
         read_raw(spark, source_dir, "ride_orders").where(on_days(days)),
         read_raw(spark, source_dir, "ride_events").where(on_days(days)),

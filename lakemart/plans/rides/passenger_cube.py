@@ -164,7 +164,7 @@ def passenger_cube_backfill(
 def passenger_cube_daily(
     spark: SparkSession, source_dir: str, day: date = RUN_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load one day of the passenger KPI cube."""
+    """Load a day's new, ordering, riding and paying passengers by country, city, product and service type."""
     return passenger_cube_backfill(spark, source_dir, DayRange.single(day), warehouse_dir)
 
 

@@ -12,6 +12,7 @@ from lakemart.functions.numbers import floor_div
 from lakemart.functions.times import HOUR_MS, hour_partition
 from lakemart.sources.schemas import CHANGE_ENVELOPE
 from lakemart.sources.scratch import materialize_measured
+from lakemart.sources.tables import BY_HOUR, PartitionedTable, Period
 from lakemart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -38,15 +39,21 @@ def read_change_lines(spark: SparkSession, files: str, row_schema: str) -> DataF
 def land_change_files(files: str, row_schema: str, warehouse: Warehouse, name: str, delivery: str) -> DataFrame:
     """Land one ``delivery`` of change files in the raw table ``name`` and return its rows as read back.
 
-    Within an hour each delivery has a partition of its own. Landing a delivery again therefore adds no rows, and a
+    Within an hour each delivery has a partition of its own. Landing a delivery again therefore replaces it, and a
     late record joins an hour without that hour being rewritten. Unreadable lines go to ``<name>_unreadable``.
     """
     lines = read_change_lines(warehouse.spark, files, row_schema).withColumn("delivery", F.lit(delivery))
     lines, counts = materialize_measured(lines, unreadable=F.count("unreadable_line"))
     if counts["unreadable"]:
         logger.warning("%d lines of delivery %s cannot be read and are set aside", counts["unreadable"], delivery)
-        unreadable = lines.where(F.col("record").isNull()).drop("record")
-        warehouse.table(f"{name}_unreadable", ["delivery"]).write(unreadable)
 
+    def landed_before(table: PartitionedTable) -> list[Period]:
+        return [table.period_of(partition) for partition in table.find({"delivery": [delivery]})]
+
+    set_aside = warehouse.table(f"{name}_unreadable", ["delivery"])
+    if counts["unreadable"] or landed_before(set_aside):
+        set_aside.write(lines.where(F.col("record").isNull()).drop("record"), landed_before(set_aside))
+
+    raw = warehouse.table(name, [*BY_HOUR, "delivery"])
     records = with_change_hour(lines.where(F.col("record").isNotNull()).select("record.*", "delivery"))
-    return warehouse.table(name, ["dt", "hour", "delivery"]).load(records).drop("delivery")
+    return raw.load(records, landed_before(raw)).drop("delivery")

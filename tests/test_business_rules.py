@@ -19,7 +19,7 @@ from lakemart.plans.loans.risk import delinquency
 from lakemart.plans.loans.schedules import instalment_plan
 from lakemart.plans.rides.driver_accounts import Tariff, driver_repayments
 from lakemart.plans.rides.fraud import ride_fraud_suspects
-from lakemart.plans.rides.passenger_cube import passenger_cube, passenger_cube_with_fraud
+from lakemart.plans.rides.passenger_cube import passenger_cube, passenger_cube_backfill, passenger_cube_with_fraud
 from lakemart.plans.wallet.localization import localized_orders
 from lakemart.sources.raw import read_raw
 from lakemart.sources.tables import BY_COUNTRY_AND_HOUR
@@ -83,6 +83,23 @@ def test_staged_rides_are_flagged_and_fill_the_fraud_count(spark, source):
     assert set(rows_of(cells, "ord_users", "fraud_user_cnt")) == {(4, 1)}
 
 
+def test_the_fraud_count_changes_nothing_else_in_the_cube(spark, source):
+    OddTables(seed=6).write_to(source)
+    cells = passenger_cube_with_fraud(spark, source.dir)
+    expected = f"""
+        WITH cells AS ({sql_of(passenger_cube_backfill)}),
+        suspects AS (
+            SELECT order_date, o.* FROM ({sql_of(ride_fraud_suspects)}) JOIN ride_orders o USING (order_id))
+        SELECT * REPLACE ((
+            SELECT count(DISTINCT passenger_id) FROM suspects s
+            WHERE order_date::VARCHAR = c.dt AND s.country_code = c.country_code AND c.city_id IN (s.city_id, {ALL})
+              AND (c.product_id = {ALL} OR c.product_id IS NOT DISTINCT FROM s.product_id)
+              AND (c.driver_serv_type = {ALL} OR c.driver_serv_type IS NOT DISTINCT FROM s.driver_serv_type)
+        ) AS fraud_user_cnt) FROM cells c"""
+    assert cells.where("fraud_user_cnt > 0").count() > 0
+    assert_same_rows(cells, run_sql(expected, source.dir))
+
+
 def test_a_good_day_clears_arrears_but_builds_no_credit(spark):
     log = frame(spark, "driver_changes", [change(7, "2020-01-01", is_bind=1, first_bind_time=seconds("2020-01-01"))])
     fare = {"order_id": 1, "driver_id": 7, "kind": "fare", "amount": 1000, "create_time": seconds("2020-01-03")}

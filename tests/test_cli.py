@@ -28,6 +28,10 @@ def test_options_follow_the_parameters_of_the_job(command, name, value):
     assert vars(cli.build_parser().parse_args([*command.split(), "--source-dir", "raw"]))[name] == value
 
 
+def test_the_help_lists_every_job():
+    assert set(cli.JOBS) <= set(cli.build_parser().format_help().split())
+
+
 def test_a_result_can_be_saved(spark, source, tmp_path):
     output = str(tmp_path / "gaps")
     options = ["--source-dir", source.dir, "--days", "2020-01-07", "--tables", "ride_orders", "--output", output]

@@ -110,6 +110,10 @@ def test_deliveries_land_once_in_the_hour_of_their_change(spark, warehouse, tmp_
     set_aside = warehouse.table("ods_things_change_unreadable", ["delivery"]).read()
     assert rows_of(set_aside, "unreadable_line") == sorted((text,) for text in broken)
 
+    land("first", first[:1])
+    assert rows_of(table.read(), "id") == [(1,), (3,)]
+    assert warehouse.table("ods_things_change_unreadable", ["delivery"]).read().count() == 0
+
 
 def test_promotion_follows_the_catalog_and_the_done_marks(spark, warehouse):
     schema = "id bigint COMMENT 'Key, unique', price decimal(9,2) COMMENT '', note string, dt string"
