@@ -50,11 +50,11 @@ class Words:
         """Every word's position in its text, from 0."""
         return places(self.counts)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word."""
+    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
+        """A 64-bit hash of every word, or of its first ``max_bytes``."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_bytes_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        sizes = self.ends - self.starts
+        sizes = (self.ends - self.starts).clip(0, max_bytes)
         hashes = combine(sizes.astype(np.uint64), eight_bytes_at[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)])
         longer = np.flatnonzero(sizes > 8)
         for done in range(8, _SHORT_WORD_BYTES, 8):
