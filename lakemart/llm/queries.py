@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from lakemart.llm.bpe import decode_tokens, encode_texts, read_ranks
 from lakemart.llm.chat import format_conversations, parse_turns, texts_under_loss
 from lakemart.llm.decontamination import find_contamination
+from lakemart.llm.html_extraction import MainTextExtractor
 from lakemart.llm.line_dedup import drop_repeated_lines
+from lakemart.llm.near_dedup import find_near_duplicates
+from lakemart.llm.quality_classifier import KEEP_FROM, QualityClassifier
+from lakemart.llm.quality_rules import judge_quality
 from lakemart.llm.substring_dedup import remove_repeated_passages
 from lakemart.llm.tables import read_table
+from lakemart.llm.toxicity import TOXIC_FROM, ToxicityClassifier
+from lakemart.llm.training import LabelledSample, held_out, training_labels
 from lakemart.llm.words import WHITE_SPACE
 
 
@@ -75,6 +81,54 @@ def substring_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def html_extraction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = read_table(spark, source_dir, "pages")
+    return MainTextExtractor.fit(pages).extract(pages).select("page_id", "url", "text", "n_chars")
+
+
+def perplexity_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Judge every document by the base rules and by the perplexity band of its language."""
+    return judge_quality(read_table(spark, source_dir, "documents").select("doc_id", "text", "lang")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "perplexity",
+        "min_perplexity",
+        "max_perplexity",
+    )
+
+
+def near_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their three-word shingles, and keep the first of each group."""
+    grouped = find_near_duplicates(_texts(spark, source_dir), shingle_words=3, similarity=0.85)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn toxicity from the labels that are not held out, and score every document."""
+    docs = _texts(spark, source_dir)
+    sample = LabelledSample.draw(docs, training_labels(read_table(spark, source_dir, "labels"), "toxic"))
+    return _predictions(ToxicityClassifier.fit(sample).score(docs), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn quality from the labels that are not held out, and score every document."""
+    docs = _texts(spark, source_dir)
+    sample = LabelledSample.draw(docs, training_labels(read_table(spark, source_dir, "labels"), "quality"))
+    return _predictions(QualityClassifier.fit(sample).score(docs), KEEP_FROM)
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "documents").select("doc_id", "text")
 
