@@ -17,6 +17,7 @@ from lakemart.defaults import LOCAL
 from lakemart.errors import WarehouseError
 from lakemart.jobs import JOBS, Job
 from lakemart.periods import DayRange, HourRange
+from lakemart.plans.rides.driver_accounts import Tariff
 from lakemart.session import build_session
 
 
@@ -36,6 +37,7 @@ _READERS = {
     datetime: (_moment, "YYYY-MM-DDTHH:MM:SS|now"),
     DayRange: (DayRange.parse, "DAY|DAY..DAY"),
     HourRange: (HourRange.parse, "HOUR|HOUR..HOUR"),
+    Tariff: (Tariff.parse, "FEE,INSTALMENT,DAYS,SHARE"),
 }
 
 # What the options that many jobs share mean.
@@ -45,6 +47,7 @@ _MEANINGS = {
     "day": "the business date",
     "days": "the days to run for, such as 2020-01-01..2020-01-07",
     "hours": "the UTC hours to run for, such as 2020-01-07T00..2020-01-07T23",
+    "tariff": "the daily fee, the phone instalment, its number of days, and the share of earnings to withhold",
 }
 
 

@@ -1,8 +1,6 @@
 """What a job assumes when its caller says nothing else."""
 
-from datetime import date
-
-from lakemart.periods import DayRange, Zone
+from lakemart.periods import Zone
 
 # The zone in which business days are cut.
 LOCAL = Zone(offset_hours=1)
@@ -10,9 +8,5 @@ LOCAL = Zone(offset_hours=1)
 # The country code of rows that belong to no particular country.
 NO_COUNTRY = "nal"
 
-# The business date of single-day jobs, and the two weeks that multi-day jobs cover.
-RUN_DATE = date(2020, 1, 7)
-RUN_DAYS = DayRange.ending(RUN_DATE, 14)
-
 # A backfill saves its progress after this many days, so that a stop costs no more than that.
 DAYS_PER_STEP = 31

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.defaults import RUN_DATE
+from lakemart.defaults import LOCAL
 from lakemart.sources.raw import read_raw
 from lakemart.sources.schemas import RAW_SCHEMAS
 
@@ -20,8 +20,8 @@ HIVE_HABITS = {
 }
 
 
-def ad_hoc_query(spark: SparkSession, source_dir: str, sql: str, day: date = RUN_DATE) -> DataFrame:
-    """Run Spark SQL over the raw tables and the catalog, with the business date as the parameter ``:day``.
+def ad_hoc_query(spark: SparkSession, source_dir: str, sql: str, day: date | None = None) -> DataFrame:
+    """Run Spark SQL over the raw tables and the catalog, with a date, by default yesterday, as the parameter ``:day``.
 
     The query runs in a session of its own, so its views and settings reach no other job.
     """
@@ -30,4 +30,4 @@ def ad_hoc_query(spark: SparkSession, source_dir: str, sql: str, day: date = RUN
         session.conf.set(key, value)
     for name in RAW_SCHEMAS.keys() & set(re.findall(r"\w+", sql.lower())):
         read_raw(session, source_dir, name).createTempView(name)
-    return session.sql(sql, {"day": day.isoformat()})
+    return session.sql(sql, {"day": (day or LOCAL.yesterday()).isoformat()})

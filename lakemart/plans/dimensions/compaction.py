@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.defaults import LOCAL, RUN_DATE
+from lakemart.defaults import LOCAL
 from lakemart.errors import InputNotReady
 from lakemart.functions.times import hour_partition
 from lakemart.operators.changelog import latest_per_key, log_order
@@ -46,11 +46,7 @@ def compact(log: DataFrame, hour: datetime) -> DataFrame:
 
 
 def changelog_compaction(
-    spark: SparkSession,
-    source_dir: str,
-    day: date = RUN_DATE,
-    warehouse_dir: str | None = None,
-    table: str = "passenger_changes",
+    spark: SparkSession, source_dir: str, day: date, warehouse_dir: str | None = None, table: str = "passenger_changes"
 ) -> DataFrame:
     """Compact a change log as a local day closes. Later full tables in that warehouse then start from the result."""
     if day > LOCAL.yesterday():

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.defaults import DAYS_PER_STEP, LOCAL, RUN_DATE, RUN_DAYS
+from lakemart.defaults import DAYS_PER_STEP, LOCAL
 from lakemart.functions.columns import country_or_default, no_country
 from lakemart.functions.times import epoch_text, local_epoch, local_text
 from lakemart.operators.changelog import changes_by_day, only_live, states_by_day, states_by_hour
 from lakemart.operators.checks import guard_unique
 from lakemart.operators.snapshots import merge_snapshot_chain
-from lakemart.periods import DAY, UTC, DayRange, HourRange, Zone
+from lakemart.periods import DAY, DayRange, HourRange, Zone
 from lakemart.plans.dimensions.compaction import cumulative_log
 from lakemart.sources.partitions import on_days
 from lakemart.sources.raw import read_raw
@@ -85,10 +83,7 @@ def advance_driver_chain(
 
 
 def driver_hourly_full(
-    spark: SparkSession,
-    source_dir: str,
-    hours: HourRange = UTC.hours_of(DayRange.single(RUN_DATE)),
-    warehouse_dir: str | None = None,
+    spark: SparkSession, source_dir: str, hours: HourRange, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the full driver table of one hour, or of each hour of a range."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -97,11 +92,7 @@ def driver_hourly_full(
 
 
 def driver_dimension_daily(
-    spark: SparkSession,
-    source_dir: str,
-    days: DayRange = RUN_DAYS,
-    warehouse_dir: str | None = None,
-    zone: Zone = LOCAL,
+    spark: SparkSession, source_dir: str, days: DayRange, warehouse_dir: str | None = None, zone: Zone = LOCAL
 ) -> DataFrame:
     """Load the daily driver dimension, refusing to if a driver would occur twice in a day."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -119,14 +110,12 @@ def driver_daily_increment(
 
 
 def driver_snapshot_chain(
-    spark: SparkSession,
-    source_dir: str,
-    day: date = RUN_DATE,
-    warehouse_dir: str | None = None,
-    first_day: date = RUN_DAYS.first - DAY,
+    spark: SparkSession, source_dir: str, days: DayRange, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Extend the chain of driver snapshots, each merged from the one before, to a day, and return all its days."""
-    days = DayRange(first_day, day)
+    """Extend the chain of driver snapshots, each merged from the one before, and return all its days.
+
+    The chain starts empty, so the first of the days is that on which the log began.
+    """
     table = Warehouse(spark, warehouse_dir).table("dim_driver_chain", BY_COUNTRY_AND_DAY)
     advance_driver_chain(read_raw(spark, source_dir, "driver_changes"), table, days)
     return table.read(table.partitions(days))

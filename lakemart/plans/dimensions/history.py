@@ -9,9 +9,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.defaults import LOCAL, RUN_DATE, RUN_DAYS
-from lakemart.functions.numbers import total
-from lakemart.functions.times import date_of_seconds, day_text, if_set
+from lakemart.defaults import LOCAL
+from lakemart.functions.numbers import floor_div, total
+from lakemart.functions.times import DAY_MS, date_of_seconds, day_text, if_set
 from lakemart.operators.changelog import LOG_POSITION
 from lakemart.operators.history import last_versions_by_day, repair_versions, split_by_day, timeline, valid_at, versions
 from lakemart.periods import DAY, DayRange, epoch_millis
@@ -33,9 +33,6 @@ DRIVER_HISTORY_SCHEMA = """
 IN_SERVICE_MODES = (1, 99)
 BUSY_STATUS_RANGE = (1, 5)
 
-# None stands for the current state.
-DEFAULT_MOMENTS = (datetime(2019, 12, 27, 23), datetime(2020, 1, 2, 23), None)
-
 
 def passenger_history(log: DataFrame) -> DataFrame:
     """One row per version of each passenger. Every record starts a version, even if it changes nothing."""
@@ -77,12 +74,17 @@ class DriverHistory:
 
     A late record can split a version, and what follows the split depends on records that the version had absorbed.
     So the tracked columns of all records are kept in a journal, from which the affected versions are rebuilt.
+
+    Closed versions are stored by the day on which they ended, and open ones by ranges of drivers. A load rewrites only
+    open versions and the days that its oldest record reaches.
     """
 
     def __init__(self, spark: SparkSession, warehouse_dir: str | None = None) -> None:
         warehouse = Warehouse(spark, warehouse_dir)
         self._journal_path = warehouse.path("ods_driver_journal")
-        self._table = warehouse.versioned_table("dim_driver_history", DRIVER_HISTORY_SCHEMA, key_range("driver_id"))
+        end_day = F.greatest(floor_div("valid_to", DAY_MS), F.lit(0))
+        bucket = F.when(F.col("valid_to").isNull(), -1 - key_range("driver_id")).otherwise(end_day)
+        self._table = warehouse.versioned_table("dim_driver_history", DRIVER_HISTORY_SCHEMA, bucket)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -100,7 +102,9 @@ class DriverHistory:
         # The journal's files are in the order of the loads, so this lets the scan skip nearly all of them.
         recent = journal.where(F.col("__ts_ms") >= load_size["since"])
         self._table.merge(
-            touched, lambda stored: repair_versions(stored, recent, touched, ["driver_id"], load_size["keys"])
+            touched.withColumn("valid_to", F.lit(None).cast("bigint")),
+            lambda stored: repair_versions(stored, recent, touched, ["driver_id"], load_size["keys"]),
+            all_from=max(load_size["since"] // DAY_MS, 0),
         )
 
 
@@ -117,10 +121,7 @@ def _stored_passenger_history(spark: SparkSession, source_dir: str, warehouse_di
 
 
 def passenger_history_at(
-    spark: SparkSession,
-    source_dir: str,
-    moments: Sequence[datetime | None] = DEFAULT_MOMENTS,
-    warehouse_dir: str | None = None,
+    spark: SparkSession, source_dir: str, moments: Sequence[datetime | None], warehouse_dir: str | None = None
 ) -> DataFrame:
     """Read the passenger table at past UTC moments, or for None as it is now, from the stored history."""
     return passengers_at(_stored_passenger_history(spark, source_dir, warehouse_dir), moments)
@@ -136,7 +137,7 @@ def driver_history_maintain(
     source_dir: str,
     days: DayRange | None = None,
     warehouse_dir: str | None = None,
-    save_after: Sequence[date] = (RUN_DATE - 2 * DAY, RUN_DATE - DAY),
+    save_after: Sequence[date] = (),
 ) -> DataFrame:
     """Merge the given ``dt`` partitions of the driver log, or all, into the stored driver history.
 
@@ -151,6 +152,6 @@ def driver_history_maintain(
     return history.read()
 
 
-def driver_service_time_daily(spark: SparkSession, source_dir: str, days: DayRange = RUN_DAYS) -> DataFrame:
+def driver_service_time_daily(spark: SparkSession, source_dir: str, days: DayRange) -> DataFrame:
     """Report how long each driver was in service on each local day."""
     return service_time(read_raw(spark, source_dir, "driver_changes"), days)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.defaults import LOCAL, RUN_DATE, RUN_DAYS
+from lakemart.defaults import LOCAL
 from lakemart.errors import InputNotReady
 from lakemart.functions.columns import country_or_default, no_country
 from lakemart.functions.times import epoch_text, local_epoch, local_text
@@ -74,7 +74,7 @@ def upserted_passengers(snapshots: DataFrame, log: DataFrame, day: date, zone: Z
 
 
 def passenger_hourly_full(
-    spark: SparkSession, source_dir: str, day: date = RUN_DATE, hour: int = 1, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, day: date, hour: int, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the full passenger table as the run of one UTC hour sees it."""
     warehouse, run = Warehouse(spark, warehouse_dir), HourRange.single(day, hour)
@@ -91,7 +91,7 @@ def passenger_hourly_full(
 
 
 def passenger_dimension_daily(
-    spark: SparkSession, source_dir: str, days: DayRange = RUN_DAYS, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, days: DayRange, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the daily passenger dimension, refusing to if a passenger would occur twice in a day."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -102,7 +102,7 @@ def passenger_dimension_daily(
 
 
 def passenger_snapshot_merge(
-    spark: SparkSession, source_dir: str, day: date = RUN_DATE, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, day: date, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load a day's passenger table by merging its changes into the previous day's snapshot, which must exist."""
     log, snapshots = (read_raw(spark, source_dir, name) for name in ("passenger_changes", "passenger_snapshots"))
@@ -113,7 +113,7 @@ def passenger_snapshot_merge(
 
 
 def passenger_snapshot_upsert(
-    spark: SparkSession, source_dir: str, day: date = RUN_DATE, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, day: date, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load a day's passenger table by a true upsert of its changes into the previous day's snapshot."""
     log, snapshots = (read_raw(spark, source_dir, name) for name in ("passenger_changes", "passenger_snapshots"))

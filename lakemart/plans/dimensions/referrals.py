@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.defaults import RUN_DATE
 from lakemart.operators.graphs import find_roots
 from lakemart.operators.joins import lookup
 from lakemart.sources.partitions import on_day
@@ -33,6 +32,6 @@ def invite_chains(passengers: DataFrame) -> DataFrame:
     )
 
 
-def passenger_invite_chains(spark: SparkSession, source_dir: str, day: date = RUN_DATE) -> DataFrame:
+def passenger_invite_chains(spark: SparkSession, source_dir: str, day: date) -> DataFrame:
     """Follow a day's invitations back to the start of each chain, to credit referrals and expose loops."""
     return invite_chains(read_raw(spark, source_dir, "passenger_snapshots").where(on_day(day)))

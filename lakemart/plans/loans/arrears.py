@@ -11,7 +11,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakemart.defaults import RUN_DATE
 from lakemart.functions.columns import flag
 from lakemart.functions.numbers import total
 from lakemart.functions.times import day_text
@@ -96,16 +95,13 @@ def portfolio_by_day(repayments: DataFrame, orders: DataFrame, days: DayRange) -
     return daily.withColumns({figure: running_total(figure, "dt") for figure in figures})
 
 
-def collections_daily(spark: SparkSession, source_dir: str, day: date = RUN_DATE) -> DataFrame:
+def collections_daily(spark: SparkSession, source_dir: str, day: date) -> DataFrame:
     """Report the daily flow into and out of arrears."""
     return collections(read_raw(spark, source_dir, "loan_repayments"), day)
 
 
 def portfolio_overdue_backfill(
-    spark: SparkSession,
-    source_dir: str,
-    days: DayRange = DayRange.ending(RUN_DATE, 90),
-    warehouse_dir: str | None = None,
+    spark: SparkSession, source_dir: str, days: DayRange, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the loan book's outstanding and overdue figures for past days, one partition each."""
     repayments, orders = read_raw(spark, source_dir, "loan_repayments"), read_raw(spark, source_dir, "loan_orders")

@@ -15,7 +15,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakemart.defaults import RUN_DATE
 from lakemart.errors import InputNotReady
 from lakemart.functions.columns import flag
 from lakemart.functions.numbers import or_zero, ratio, total
@@ -93,11 +92,7 @@ def score_quality(scores: DataFrame) -> DataFrame:
 
 
 def first_payment_default_model(
-    spark: SparkSession,
-    source_dir: str,
-    day: date = RUN_DATE,
-    split_day: date = date(2019, 10, 1),
-    warehouse_dir: str | None = None,
+    spark: SparkSession, source_dir: str, day: date, split_day: date, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Learn first-payment default from the loans entered before a day, and score the rest with the stored model.
 

@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.defaults import RUN_DATE
 from lakemart.functions.columns import flag, no_country
 from lakemart.functions.numbers import or_zero
 from lakemart.functions.times import day_text, local_time, month_text, time_text, time_within, week_start
@@ -129,9 +128,7 @@ def loan_detail_from_snapshot(spark: SparkSession, source_dir: str, warehouse_di
     return table.load(loan_detail(orders), map(table.period_of, table.partitions()))
 
 
-def loan_borrower_daily(
-    spark: SparkSession, source_dir: str, day: date = RUN_DATE, warehouse_dir: str | None = None
-) -> DataFrame:
+def loan_borrower_daily(spark: SparkSession, source_dir: str, day: date, warehouse_dir: str | None = None) -> DataFrame:
     """Load the borrower mart for a business date: funded flag and USD per terms, entry date and borrower."""
     mart = borrower_days(phone_applications(read_raw(spark, source_dir, "loan_orders"))).select(
         "terms",
@@ -146,18 +143,14 @@ def loan_borrower_daily(
     return table.load(mart, DayRange.single(day))
 
 
-def loan_funnel_weekly(
-    spark: SparkSession, source_dir: str, day: date = RUN_DATE, warehouse_dir: str | None = None
-) -> DataFrame:
+def loan_funnel_weekly(spark: SparkSession, source_dir: str, day: date, warehouse_dir: str | None = None) -> DataFrame:
     """Load the four-week funnel from application to disbursement for a business date."""
     funnel = weekly_funnel(read_raw(spark, source_dir, "loan_orders"), day)
     table = Warehouse(spark, warehouse_dir).table("app_loan_funnel", BY_COUNTRY_AND_DAY)
     return table.load(funnel.select("*", no_country(), day_stamp(day)), DayRange.single(day))
 
 
-def loan_period_cube(
-    spark: SparkSession, source_dir: str, day: date = RUN_DATE, warehouse_dir: str | None = None
-) -> DataFrame:
+def loan_period_cube(spark: SparkSession, source_dir: str, day: date, warehouse_dir: str | None = None) -> DataFrame:
     """Load the catalog table of loan figures by day, week and month, which reports read without further summing."""
     cells = period_cube(read_raw(spark, source_dir, "loan_orders"))
     table = Warehouse(spark, warehouse_dir).catalog_table(

@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.defaults import RUN_DATE
 from lakemart.functions.numbers import total
 from lakemart.functions.times import month_text
 from lakemart.operators.checks import require_unique
@@ -86,7 +85,7 @@ class LoanMart:
 
 
 def loan_mart_nightly_run(
-    spark: SparkSession, source_dir: str, day: date = RUN_DATE, warehouse_dir: str | None = None, rerun: bool = False
+    spark: SparkSession, source_dir: str, day: date, warehouse_dir: str | None = None, rerun: bool = False
 ) -> DataFrame:
     """Load whatever the loan chain still lacks for a business date, or with ``rerun`` all of it, and report it."""
     mart = LoanMart(spark, source_dir, warehouse_dir)

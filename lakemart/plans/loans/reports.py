@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakemart.defaults import LOCAL, RUN_DATE
+from lakemart.defaults import LOCAL
 from lakemart.functions.numbers import or_zero, percent_text, thousands_text, total
 from lakemart.functions.times import day_text, month_text, time_within, week_start
 from lakemart.operators.calendar import fill_calendar
@@ -112,8 +112,8 @@ def top_salespeople(orders: DataFrame, repayments: DataFrame, places: int = 20)
     return ranked.where(F.col("sales_rank") <= places).orderBy("month_entry", "sales_rank")
 
 
-def loan_report_daily(spark: SparkSession, source_dir: str, day: date | None = RUN_DATE) -> DataFrame:
-    """Report the phone loans of the month to date, day by day. A day of None means yesterday."""
+def loan_report_daily(spark: SparkSession, source_dir: str, day: date | None = None) -> DataFrame:
+    """Report the phone loans of the month to date, day by day. The date defaults to yesterday."""
     return month_to_date_report(read_raw(spark, source_dir, "loan_orders"), day)
 
 
@@ -128,7 +128,7 @@ def loan_report_formatted(spark: SparkSession, source_dir: str) -> DataFrame:
     return weekly_report(read_raw(spark, source_dir, "loan_orders"))
 
 
-def loan_calendar_fill(spark: SparkSession, source_dir: str, day: date = RUN_DATE) -> DataFrame:
+def loan_calendar_fill(spark: SparkSession, source_dir: str, day: date) -> DataFrame:
     """Report daily loan figures without gaps, so that charts show quiet days as zeros."""
     return daily_figures(read_raw(spark, source_dir, "loan_orders"), day)
 

@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakemart.defaults import RUN_DATE
 from lakemart.functions.columns import flag, named
 from lakemart.functions.numbers import percent_text, ratio, total
 from lakemart.functions.times import month_text
@@ -142,7 +141,7 @@ def overdue_rate_by_month(repayments: DataFrame, day: date) -> DataFrame:
 
 
 def contract_overdue_status(
-    spark: SparkSession, source_dir: str, day: date = RUN_DATE, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, day: date, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the per-contract risk table for a business date."""
     status = contract_status(read_raw(spark, source_dir, "loan_repayments"), day).select("*", day_stamp(day))
@@ -154,21 +153,21 @@ def portfolio_overdue(spark: SparkSession, source_dir: str) -> DataFrame:
     return portfolio_figures(read_raw(spark, source_dir, "loan_repayments"))
 
 
-def current_delinquency(spark: SparkSession, source_dir: str, day: date = RUN_DATE) -> DataFrame:
+def current_delinquency(spark: SparkSession, source_dir: str, day: date) -> DataFrame:
     """Report current delinquency at each threshold."""
     return delinquency(read_raw(spark, source_dir, "loan_repayments"), day)
 
 
-def first_payment_delinquency(spark: SparkSession, source_dir: str, day: date = RUN_DATE) -> DataFrame:
+def first_payment_delinquency(spark: SparkSession, source_dir: str, day: date) -> DataFrame:
     """Report how often first instalments run late, the earliest sign of a poor lending month."""
     return first_payment_lateness(read_raw(spark, source_dir, "loan_repayments"), day)
 
 
-def loan_vintage(spark: SparkSession, source_dir: str, day: date = RUN_DATE) -> DataFrame:
+def loan_vintage(spark: SparkSession, source_dir: str, day: date) -> DataFrame:
     """Compare the lending months as they age, period by period."""
     return vintages(read_raw(spark, source_dir, "loan_repayments"), day)
 
 
-def overdue_principal_rate(spark: SparkSession, source_dir: str, day: date = RUN_DATE) -> DataFrame:
+def overdue_principal_rate(spark: SparkSession, source_dir: str, day: date) -> DataFrame:
     """Report the T+1 rate: the share of due principal that is at least a day overdue."""
     return overdue_rate_by_month(read_raw(spark, source_dir, "loan_repayments"), day)

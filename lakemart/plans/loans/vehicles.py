@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.defaults import RUN_DATE
 from lakemart.functions.columns import no_country
 from lakemart.functions.numbers import or_zero, total
 from lakemart.functions.times import local_time, month_text, seconds_between
@@ -82,9 +81,7 @@ def review_funnel(orders: DataFrame, audits: DataFrame) -> DataFrame:
     )
 
 
-def vehicle_loan_wide(
-    spark: SparkSession, source_dir: str, day: date = RUN_DATE, warehouse_dir: str | None = None
-) -> DataFrame:
+def vehicle_loan_wide(spark: SparkSession, source_dir: str, day: date, warehouse_dir: str | None = None) -> DataFrame:
     """Load the vehicle-loan detail table for a business date."""
     loans = vehicle_loans(read_raw(spark, source_dir, "loan_orders"), read_raw(spark, source_dir, "loan_audits"))
     table = Warehouse(spark, warehouse_dir).table("dwd_vehicle_loan", BY_COUNTRY_AND_DAY)

@@ -7,14 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakemart.defaults import RUN_DAYS
 from lakemart.functions.numbers import floor_div
 from lakemart.functions.times import HOUR_MS, landing_hour
 from lakemart.operators.changelog import LOG_POSITION, log_order
 from lakemart.operators.checks import key_uniqueness, missing_partitions
 from lakemart.operators.cubes import stack
 from lakemart.operators.joins import lookup
-from lakemart.periods import DAY, DayRange
+from lakemart.periods import DayRange
 from lakemart.sources.raw import read_raw
 from lakemart.sources.scratch import materialize_counted
 
@@ -70,10 +69,7 @@ def key_uniqueness_check(
 
 
 def partition_gaps(
-    spark: SparkSession,
-    source_dir: str,
-    days: DayRange = DayRange(RUN_DAYS.first, RUN_DAYS.last + DAY),
-    tables: Sequence[str] = PARTITIONED_INPUTS,
+    spark: SparkSession, source_dir: str, days: DayRange, tables: Sequence[str] = PARTITIONED_INPUTS
 ) -> DataFrame:
     """List the daily and hourly input partitions that are expected but have no rows."""
     gaps = {name: missing_partitions(read_raw(spark, source_dir, name), days) for name in tables}

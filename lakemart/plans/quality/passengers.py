@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.defaults import NO_COUNTRY, RUN_DAYS
+from lakemart.defaults import LOCAL, NO_COUNTRY
 from lakemart.functions.columns import country_or_default
 from lakemart.functions.times import day_text
 from lakemart.operators.calendar import days_covered
@@ -69,7 +69,7 @@ def parity(snapshots: DataFrame, log: DataFrame, days: DayRange) -> DataFrame:
 
 def _snapshots_and_days(spark: SparkSession, source_dir: str, days: DayRange | None) -> tuple[DataFrame, DayRange]:
     snapshots = read_raw(spark, source_dir, "passenger_snapshots").where(on_days(days))
-    return snapshots, days or days_covered(snapshots) or RUN_DAYS
+    return snapshots, days or days_covered(snapshots) or DayRange.single(LOCAL.yesterday())
 
 
 def snapshot_growth(spark: SparkSession, source_dir: str, days: DayRange | None = None) -> DataFrame:
@@ -92,10 +92,7 @@ def migration_parity(spark: SparkSession, source_dir: str, days: DayRange | None
 
 
 def publish_with_checks(
-    spark: SparkSession,
-    source_dir: str,
-    expected_days: DayRange = DayRange(RUN_DAYS.first, RUN_DAYS.last + DAY),
-    warehouse_dir: str | None = None,
+    spark: SparkSession, source_dir: str, expected_days: DayRange, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish the passenger snapshots by country and day where they pass their checks, and return the manifest."""
     candidates = read_raw(spark, source_dir, "passenger_snapshots").withColumn("country_code", country_or_default())

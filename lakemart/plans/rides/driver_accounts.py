@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakemart.defaults import LOCAL, RUN_DAYS
+from lakemart.defaults import LOCAL
 from lakemart.functions.numbers import MONEY_TOTAL, or_zero
 from lakemart.functions.times import date_of_seconds, day_text, if_set, seconds_within
 from lakemart.operators.changelog import only_live, states_by_day
@@ -25,10 +26,18 @@ from lakemart.sources.warehouse import Warehouse
 class Tariff:
     """What a driver with company equipment pays, in the currency of the fares."""
 
-    daily_fee: Decimal = Decimal(300)
-    phone_instalment: Decimal = Decimal(100)
-    phone_instalment_days: int = 180
-    withheld_share: Decimal = Decimal("0.5")
+    daily_fee: Decimal
+    phone_instalment: Decimal
+    phone_instalment_days: int
+    withheld_share: Decimal
+
+    @classmethod
+    def parse(cls, text: str) -> Tariff:
+        """Read the four values in their order, with commas between them."""
+        if not re.fullmatch(r"(\d+(\.\d+)?,){2}\d+,\d+(\.\d+)?", text):
+            raise ValueError(f"{text} is not a fee, an instalment, its days and a share")
+        fee, instalment, days, share = text.split(",")
+        return cls(Decimal(fee), Decimal(instalment), int(days), Decimal(share))
 
 
 def _drivers_by_day(driver_log: DataFrame, columns: list[str], days: DayRange) -> DataFrame:
@@ -45,11 +54,7 @@ def driver_rewards(driver_log: DataFrame, payments: DataFrame, days: DayRange) -
 
 
 def driver_repayments(
-    driver_log: DataFrame,
-    payments: DataFrame,
-    days: DayRange,
-    day_before: DataFrame | None = None,
-    tariff: Tariff = Tariff(),
+    driver_log: DataFrame, payments: DataFrame, days: DayRange, tariff: Tariff, day_before: DataFrame | None = None
 ) -> DataFrame:
     """Each driver's daily account: what falls due, what is withheld from earnings, and the arrears that remain.
 
@@ -102,7 +107,7 @@ def driver_repayments(
 
 
 def driver_rewards_daily(
-    spark: SparkSession, source_dir: str, days: DayRange = RUN_DAYS, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, days: DayRange, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load each day's reward total per driver, the base of the driver subsidy figure."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -113,11 +118,7 @@ def driver_rewards_daily(
 
 
 def driver_repayment_daily(
-    spark: SparkSession,
-    source_dir: str,
-    days: DayRange = RUN_DAYS,
-    warehouse_dir: str | None = None,
-    tariff: Tariff = Tariff(),
+    spark: SparkSession, source_dir: str, days: DayRange, tariff: Tariff, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load what drivers owe and repay for phones and daily fees, opening with the stored arrears of the day before.
 
@@ -129,4 +130,4 @@ def driver_repayment_daily(
     table = warehouse.table("app_driver_repayment", BY_DAY)
     has_earlier_days = any(table.period_of(partition) < days.labels[0] for partition in table.partitions())
     day_before = table.read_done(DayRange.single(days.first - DAY)) if has_earlier_days else None
-    return table.load(driver_repayments(log, payments, days, day_before, tariff), days)
+    return table.load(driver_repayments(log, payments, days, tariff, day_before), days)

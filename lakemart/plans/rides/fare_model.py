@@ -15,12 +15,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.defaults import LOCAL, RUN_DATE
+from lakemart.defaults import LOCAL
 from lakemart.errors import InputNotReady
 from lakemart.functions.columns import named
 from lakemart.functions.numbers import or_zero
 from lakemart.functions.times import hour_of_day
-from lakemart.periods import DAY, epoch_seconds
+from lakemart.periods import epoch_seconds
 from lakemart.plans.rides.rules import is_completed
 from lakemart.sources.raw import read_raw
 from lakemart.sources.scratch import materialize_counted
@@ -92,7 +92,7 @@ def estimate_errors(estimates: DataFrame) -> DataFrame:
 
 
 def ride_fare_estimate_model(
-    spark: SparkSession, source_dir: str, split_day: date = RUN_DATE - 2 * DAY, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, split_day: date, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Learn fares from the orders before a day and estimate those from that day on with the stored model.
 

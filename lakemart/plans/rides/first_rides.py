@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.defaults import RUN_DATE
 from lakemart.periods import DAY, DayRange
 from lakemart.plans.rides.rules import is_completed
 from lakemart.sources.partitions import day_stamp, not_archived
@@ -34,7 +33,7 @@ def ride_history(orders: DataFrame, warehouse: Warehouse, stored_by: date) -> Da
 
 
 def passenger_first_rides(
-    spark: SparkSession, source_dir: str, day: date = RUN_DATE, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, day: date, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store each passenger's first completed ride among the loads up to a day, for the passenger cube to start from.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.defaults import LOCAL, RUN_DATE
+from lakemart.defaults import LOCAL
 from lakemart.functions.columns import flag
 from lakemart.functions.times import day_text, seconds_within
 from lakemart.operators.calendar import day_spine
@@ -87,11 +87,7 @@ class RideMart:
 
 
 def ride_mart_nightly_run(
-    spark: SparkSession,
-    source_dir: str,
-    days: DayRange = DayRange.ending(RUN_DATE, 3),
-    warehouse_dir: str | None = None,
-    rerun: bool = False,
+    spark: SparkSession, source_dir: str, days: DayRange, warehouse_dir: str | None = None, rerun: bool = False
 ) -> DataFrame:
     """Load whatever the ride mart still lacks for the days, or with ``rerun`` all of them again, and report it."""
     mart = RideMart(spark, source_dir, warehouse_dir)

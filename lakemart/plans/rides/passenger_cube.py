@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.defaults import DAYS_PER_STEP, LOCAL, RUN_DATE, RUN_DAYS
+from lakemart.defaults import DAYS_PER_STEP, LOCAL
 from lakemart.functions.columns import holds
 from lakemart.functions.numbers import MONEY_TOTAL, or_zero
 from lakemart.functions.times import date_of_seconds, day_text, if_set, seconds_within
@@ -138,11 +138,7 @@ def _passengers_of_the_day(snapshots: DataFrame, days: DayRange) -> DataFrame:
 
 
 def passenger_cube_backfill(
-    spark: SparkSession,
-    source_dir: str,
-    days: DayRange = RUN_DAYS,
-    warehouse_dir: str | None = None,
-    resume: bool = False,
+    spark: SparkSession, source_dir: str, days: DayRange, warehouse_dir: str | None = None, resume: bool = False
 ) -> DataFrame:
     """Recompute the passenger KPI cube for a range of days, leaving all other days as they are.
 
@@ -162,14 +158,14 @@ def passenger_cube_backfill(
 
 
 def passenger_cube_daily(
-    spark: SparkSession, source_dir: str, day: date = RUN_DATE, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, day: date, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load a day's new, ordering, riding and paying passengers by country, city, product and service type."""
     return passenger_cube_backfill(spark, source_dir, DayRange.single(day), warehouse_dir)
 
 
 def passenger_cube_with_fraud(
-    spark: SparkSession, source_dir: str, days: DayRange = RUN_DAYS, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, days: DayRange, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the passenger KPI cube with its fraud count filled from the orders that look staged."""
     orders, snapshots = read_raw(spark, source_dir, "ride_orders"), read_raw(spark, source_dir, "passenger_snapshots")

@@ -7,14 +7,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from lakemart.defaults import LOCAL, RUN_DATE
+from lakemart.defaults import LOCAL
 from lakemart.errors import WarehouseError
 from lakemart.jobs import JOBS
 from lakemart.operators.cubes import ALL
 from lakemart.periods import DayRange, HourRange
 from lakemart.plans.app_logs.extraction import client_log_validation, extract_fields, with_outcome
 from lakemart.plans.dimensions.drivers import driver_dimension_daily, driver_hourly_full
-from lakemart.plans.loans.reports import month_to_date_report
+from lakemart.plans.loans.reports import loan_report_daily
 from lakemart.plans.loans.risk import delinquency
 from lakemart.plans.loans.schedules import instalment_plan
 from lakemart.plans.rides.driver_accounts import Tariff, driver_repayments
@@ -24,6 +24,7 @@ from lakemart.plans.wallet.localization import localized_orders
 from lakemart.sources.raw import read_raw
 from lakemart.sources.tables import BY_COUNTRY_AND_HOUR
 from tests.odd_tables import OddTables
+from tests.sample_runs import RUN_DATE, RUN_DAYS, sample_job
 from tests.support import assert_same_rows, change, frame, rows_of, run_sql, seconds, sql_of
 
 
@@ -85,7 +86,7 @@ def test_staged_rides_are_flagged_and_fill_the_fraud_count(spark, source):
 
 def test_the_fraud_count_changes_nothing_else_in_the_cube(spark, source):
     OddTables(seed=6).write_to(source)
-    cells = passenger_cube_with_fraud(spark, source.dir)
+    cells = passenger_cube_with_fraud(spark, source.dir, RUN_DAYS)
     expected = f"""
         WITH cells AS ({sql_of(passenger_cube_backfill)}),
         suspects AS (
@@ -103,7 +104,7 @@ def test_the_fraud_count_changes_nothing_else_in_the_cube(spark, source):
 def test_a_good_day_clears_arrears_but_builds_no_credit(spark):
     log = frame(spark, "driver_changes", [change(7, "2020-01-01", is_bind=1, first_bind_time=seconds("2020-01-01"))])
     fare = {"order_id": 1, "driver_id": 7, "kind": "fare", "amount": 1000, "create_time": seconds("2020-01-03")}
-    tariff = Tariff(daily_fee=Decimal(10), phone_instalment=Decimal(5), phone_instalment_days=2)
+    tariff = Tariff(Decimal(10), phone_instalment=Decimal(5), phone_instalment_days=2, withheld_share=Decimal("0.5"))
     days = DayRange.parse("2020-01-01..2020-01-04")
     accounts = driver_repayments(log, frame(spark, "ride_payments", [fare]), days, tariff=tariff)
     assert rows_of(accounts, "dt", "phone_due", "repaid", "arrears") == [
@@ -130,10 +131,11 @@ def test_a_contract_exactly_at_a_threshold_is_not_past_it(spark):
     assert rows_of(counts) == [(2, 2, 1, "50.0%"), (3, 1, 0, "0.0%"), (6, 0, 0, "")]
 
 
-def test_the_daily_report_defaults_to_the_month_of_yesterday(spark):
+def test_the_daily_report_defaults_to_the_month_of_yesterday(spark, source):
     yesterday = LOCAL.yesterday()
     loans = [phone_loan("a", datetime.combine(yesterday, time(12)), loan_amount=1_875_000)]
-    report = month_to_date_report(frame(spark, "loan_orders", [*loans, phone_loan("b", datetime(2020, 1, 1))]))
+    source.add("loan_orders", [*loans, phone_loan("b", datetime(2020, 1, 1))])
+    report = loan_report_daily(spark, source.dir)
     assert rows_of(report, "date_entry", "amount_usd", "applicants_6", "loans_6") == [
         (str(yesterday), Decimal("50.85"), 0, None),
         ("TOTAL", Decimal("50.85"), 0, None),
@@ -151,7 +153,7 @@ def test_the_daily_report_defaults_to_the_month_of_yesterday(spark):
     ],
 )
 def test_reports_arrive_sorted(spark, data_dir, name, order):
-    report = JOBS[name](spark, str(data_dir / "sf0.001"))
+    report = sample_job(name)(spark, str(data_dir / "sf0.001"))
     assert [tuple(row[column] for column in order) for row in report.collect()] == rows_of(report, *order)
 
 
@@ -222,6 +224,9 @@ def test_a_message_gets_the_outermost_outcome_that_applies(spark, source):
     outcomes = {
         "[]": "bad_envelope",
         wallet({"events": [sound]})[:-1]: "bad_envelope",
+        wallet({"events": [sound]}) + ',"x":1': "bad_envelope",
+        json.dumps({"type": "wallet", "msg": json.dumps({"events": [sound]}) + ',"x":1'}): "bad_payload",
+        wallet({"events": [{"event_value": '{},"x":1'}]}): "bad_event_value",
         '{"type":"Wallet","msg":"{"}': "other_type",
         json.dumps({"type": "wallet", "msg": {"events": [sound]}}): "bad_payload",
         wallet([]): "bad_payload",

@@ -1,12 +1,14 @@
 """The command line passes typed options to a job and reports how it ended."""
 
-from datetime import datetime
+import inspect
+from datetime import date, datetime
 
 import pytest
 
 from lakemart import cli
 from lakemart.defaults import LOCAL
-from lakemart.periods import DayRange
+from lakemart.periods import DayRange, HourRange
+from tests.sample_runs import SAMPLE_TARIFF
 from tests.support import rows_of
 
 
@@ -21,13 +23,22 @@ def shared_session(spark, monkeypatch):
         ("passenger_cube_backfill --days 2020-01-01..2020-01-03", "days", DayRange.parse("2020-01-01..2020-01-03")),
         ("loan_report_daily --day yesterday", "day", LOCAL.yesterday()),
         ("passenger_history_at --moments 2020-01-02T23:00:00 now", "moments", [datetime(2020, 1, 2, 23), None]),
-        ("loan_mart_nightly_run --rerun", "rerun", True),
+        ("loan_mart_nightly_run --day 2020-01-07 --rerun", "rerun", True),
+        ("driver_repayment_daily --days 2020-01-07 --tariff 300,100,180,0.5", "tariff", SAMPLE_TARIFF),
     ],
 )
 def test_options_follow_the_parameters_of_the_job(command, name, value):
     assert vars(cli.build_parser().parse_args([*command.split(), "--source-dir", "raw"]))[name] == value
 
 
+def test_a_load_does_not_guess_its_date(capsys):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["passenger_cube_daily", "--source-dir", "raw"])
+    assert "required: --day" in capsys.readouterr().err
+    defaults = [option.default for job in cli.JOBS.values() for option in inspect.signature(job).parameters.values()]
+    assert not any(isinstance(default, date | DayRange | HourRange) for default in defaults)
+
+
 def test_the_help_lists_every_job():
     assert set(cli.JOBS) <= set(cli.build_parser().format_help().split())
 
@@ -40,5 +51,5 @@ def test_a_result_can_be_saved(spark, source, tmp_path):
 
 
 def test_a_refusal_ends_with_its_reason(source, capsys):
-    assert cli.main(["passenger_snapshot_merge", "--source-dir", source.dir]) == 1
+    assert cli.main(["passenger_snapshot_merge", "--source-dir", source.dir, "--day", "2020-01-07"]) == 1
     assert "no passenger snapshot of 2020-01-06" in capsys.readouterr().err

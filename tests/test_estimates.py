@@ -14,8 +14,12 @@ from lakemart.plans.loans.default_model import first_payment_default_model, labe
 from lakemart.plans.rides.estimates import active_passengers_rolling_approx, estimated_cube, passenger_cube_approx
 from lakemart.plans.rides.fare_model import ride_fare_estimate_model
 from tests.odd_tables import OddTables
+from tests.sample_runs import sample_job
 from tests.support import frame, rows_of, run_sql, seconds
 
+default_model = sample_job("first_payment_default_model")
+fare_model = sample_job("ride_fare_estimate_model")
+
 REAL_ORDERS = """
     WITH orders AS (
         SELECT *, make_timestamp((create_time + 3600) * 1000000)::DATE AS day
@@ -73,7 +77,7 @@ def test_rolling_estimates_are_close_to_exact_spans(spark, source_dir, warehouse
 
 
 def test_default_scores_rank_and_match_the_newer_loans(spark, data_dir, warehouse):
-    scores = first_payment_default_model(spark, str(data_dir / "sf0.1"), warehouse_dir=warehouse.root).collect()
+    scores = default_model(spark, str(data_dir / "sf0.1"), warehouse_dir=warehouse.root).collect()
     bad, good = ([row.default_probability for row in scores if row.label == label] for label in (1, 0))
     area = sum(worse > better for worse in bad for better in good) / (len(bad) * len(good))
     assert len(bad + good) >= 500 and area >= 0.62
@@ -83,7 +87,7 @@ def test_default_scores_rank_and_match_the_newer_loans(spark, data_dir, warehous
 
 def test_odd_loans_still_get_a_probability(spark, source):
     OddTables(seed=5).write_to(source)
-    scores = first_payment_default_model(spark, source.dir).collect()
+    scores = default_model(spark, source.dir).collect()
     newer = "business = 'phone' AND order_status = 81 AND create_time >= TIMESTAMP '2019-09-30 23:00:00'"
     assert len(scores) == run_sql(f"FROM loan_orders WHERE {newer}", source.dir).num_rows
     assert all(0 <= row.default_probability <= 1 for row in scores)
@@ -108,7 +112,7 @@ def test_a_label_needs_a_first_instalment_past_its_grace_period(spark):
 
 def test_fare_estimates_beat_the_mean_price_on_later_orders(spark, data_dir, warehouse):
     folder = str(data_dir / "sf0.01")
-    compared = ride_fare_estimate_model(spark, folder, warehouse_dir=warehouse.root).dropna().collect()
+    compared = fare_model(spark, folder, warehouse_dir=warehouse.root).dropna().collect()
     learned = f"status IN (4, 5) AND price > 0 AND distance > 0 AND create_time < {seconds('2020-01-04 23:00')}"
     mean_price = run_sql(f"SELECT avg(price) FROM ride_orders WHERE {learned}", folder)[0][0].as_py()
     error = sum(abs(row.estimate_price - float(row.actual_price)) for row in compared) / len(compared)
@@ -128,7 +132,7 @@ def test_fare_estimates_ignore_later_prices_and_survive_odd_bookings(spark, sour
     later = [order(1, day, 5000, 10**6), order(2, day, 5000, 1, product_id=77, city_id=7)]
     odd = [order(3, day, None, 1, city_id=None), order(4, day, 2**62, 1), order(5, day, -1, 0)]
     source.add("ride_orders", later + odd)
-    estimates = dict(rows_of(ride_fare_estimate_model(spark, source.dir), "order_id", "estimate_price"))
+    estimates = dict(rows_of(fare_model(spark, source.dir), "order_id", "estimate_price"))
     assert [estimates[1], estimates[2]] == pytest.approx([600, 600], rel=0.02)
     assert len(estimates) == 5 and all(math.isfinite(price) and price > 0 for price in estimates.values())
 

@@ -4,13 +4,13 @@ import re
 
 import pytest
 
-from lakemart.defaults import RUN_DAYS
 from lakemart.jobs import JOBS
 from lakemart.operators.changelog import states_by_day
 from lakemart.periods import DayRange
 from lakemart.plans.dimensions.drivers import driver_daily_increment
 from lakemart.plans.rides.passenger_cube import passenger_cube
 from lakemart.sources.raw import read_raw
+from tests.sample_runs import RUN_DAYS
 from tests.support import change, frame, plan_of, rows_of, setting
 
 

@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lakemart.defaults import RUN_DATE
 from lakemart.errors import DuplicateKeys, InputNotReady
 from lakemart.periods import DAY, DayRange
 from lakemart.plans.app_logs.extraction import client_log_validation
@@ -26,6 +25,7 @@ from lakemart.plans.rides.passenger_cube import passenger_cube_backfill, passeng
 from lakemart.sources.files import Folder
 from lakemart.sources.tables import BY_COUNTRY_AND_DAY, BY_DAY
 from tests.odd_tables import OddTables
+from tests.sample_runs import RUN_DATE, RUN_DAYS, SAMPLE_TARIFF
 from tests.support import Source, assert_same_rows, change, data_files, frame, millis, rows_of, run_sql, seconds, sql_of
 
 
@@ -39,7 +39,7 @@ def test_daily_runs_and_backfills_add_up_to_one_cube(spark, odd, warehouse):
     for day in (RUN_DATE - DAY, RUN_DATE, RUN_DATE):
         passenger_cube_daily(spark, odd.dir, day, warehouse.root)
     daily_files = data_files(warehouse.root)
-    resumed = passenger_cube_backfill(spark, odd.dir, warehouse_dir=warehouse.root, resume=True)
+    resumed = passenger_cube_backfill(spark, odd.dir, RUN_DAYS, warehouse.root, resume=True)
     assert_same_rows(resumed, run_sql(sql_of(passenger_cube_backfill), odd.dir))
     assert daily_files.items() < data_files(warehouse.root).items()
 
@@ -60,12 +60,12 @@ def test_stored_first_rides_stand_in_for_the_loads_that_they_cover(spark, source
 
 
 def test_the_chain_resumes_after_its_last_done_day_and_redoes_a_half_written_one(spark, odd, warehouse):
-    done = driver_snapshot_chain(spark, odd.dir, date(2020, 1, 4), warehouse.root)
+    done = driver_snapshot_chain(spark, odd.dir, DayRange.parse("2019-12-24..2020-01-04"), warehouse.root)
     table = warehouse.table("dim_driver_chain", BY_COUNTRY_AND_DAY)
     done_files = data_files(table.path)
     table.overwrite(done.limit(1).withColumns({"driver_id": F.lit(999).cast("bigint"), "dt": F.lit("2020-01-05")}))
 
-    resumed = driver_snapshot_chain(spark, odd.dir, RUN_DATE, warehouse.root)
+    resumed = driver_snapshot_chain(spark, odd.dir, DayRange.parse("2019-12-24..2020-01-07"), warehouse.root)
     assert_same_rows(resumed, run_sql(sql_of(driver_snapshot_chain), odd.dir))
     assert done_files.items() < data_files(table.path).items()
 
@@ -131,6 +131,15 @@ def test_a_late_record_splits_a_stored_version_even_after_a_stopped_load(spark,
         ]
 
 
+def test_a_load_leaves_the_versions_that_closed_before_it_in_their_files(spark, warehouse):
+    history = DriverHistory(spark, warehouse.root)
+    history.merge(frame(spark, "driver_changes", [change(1, f"2020-01-0{day}", city_id=day) for day in range(1, 8)]))
+    before = set(history.read().inputFiles())
+    history.merge(frame(spark, "driver_changes", [change(1, "2020-01-06 12:00", city_id=9)]))
+    assert (len(before), len(before & set(history.read().inputFiles()))) == (7, 4)
+    assert [city for _, city in rows_of(history.read(), "valid_from", "city_id")] == [1, 2, 3, 4, 5, 6, 9, 7]
+
+
 def test_questions_about_the_past_are_answered_from_the_stored_history(spark, source, warehouse):
     source.add("passenger_changes", [change(1, "2020-01-01 10:00")])
     passenger_history_build(spark, source.dir, warehouse.root)
@@ -140,11 +149,11 @@ def test_questions_about_the_past_are_answered_from_the_stored_history(spark, so
 
 def test_driver_arrears_carry_from_one_run_into_the_next(spark, odd, warehouse):
     for days in ("2019-12-25..2020-01-05", "2020-01-03..2020-01-07"):
-        driver_repayment_daily(spark, odd.dir, DayRange.parse(days), warehouse.root)
+        driver_repayment_daily(spark, odd.dir, DayRange.parse(days), SAMPLE_TARIFF, warehouse.root)
     expected = run_sql(sql_of(driver_repayment_daily), odd.dir)
     assert_same_rows(warehouse.table("app_driver_repayment", BY_DAY).read().select(*expected.column_names), expected)
     with pytest.raises(InputNotReady, match="2020-01-08"):
-        driver_repayment_daily(spark, odd.dir, DayRange.parse("2020-01-09"), warehouse.root)
+        driver_repayment_daily(spark, odd.dir, DayRange.parse("2020-01-09"), SAMPLE_TARIFF, warehouse.root)
 
 
 def test_coarse_grains_come_from_the_stored_summary(spark, source, warehouse):
