@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +39,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body reads it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def country_or_default(country_code: ColumnOrName = "country_code") -> Column:
     """The country partition of a row."""
     return F.coalesce(country_code, F.lit(NO_COUNTRY)).alias("country_code")

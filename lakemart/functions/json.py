@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakemart.functions.columns import ColumnOrName, as_column, once
+from lakemart.functions.columns import ColumnOrName, as_column, let, once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -14,18 +14,23 @@ def _parse_whole(text: ColumnOrName, schema: str, exact_types: bool = False) ->
     """``from_json`` stops after the first value and ignores whatever follows it.
 
     The text is therefore parsed inside a frame whose last member is reached only if the text ends with its value.
+    That member is a hash of the text, so the text cannot supply it, and the frame must have no further members.
     """
-    framed = F.concat(F.lit('{"value":'), as_column(text), F.lit(',"complete":true}'))
-    frame, options = f"value {schema}, complete boolean", _STANDARD_JSON
+    frame, options = f"value {schema}, seal bigint", _STANDARD_JSON
     if exact_types:
         frame, options = f"{frame}, mistyped string", {**options, "columnNameOfCorruptRecord": "mistyped"}
 
-    def value_if_sound(parsed: Column) -> Column:
-        is_sound = parsed["complete"] & parsed["mistyped"].isNull() if exact_types else parsed["complete"]
-        return F.when(is_sound, parsed["value"])
+    def parse(content: Column) -> Column:
+        seal = F.xxhash64(content)
+        framed = F.concat(F.lit('{"value":'), content, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
 
-    # Passing the parsed frame through a one-element array lets its members be used without parsing again.
-    return F.transform(F.array(F.from_json(framed, frame, options)), value_if_sound)[0]
+        def value_if_sound(parsed: Column) -> Column:
+            is_sound = (parsed["seal"] == seal) & (F.size(F.json_object_keys(framed)) == 2)
+            return F.when(is_sound & parsed["mistyped"].isNull() if exact_types else is_sound, parsed["value"])
+
+        return let(F.from_json(framed, frame, options), value_if_sound)
+
+    return let(as_column(text), parse)
 
 
 def decode_json(text: ColumnOrName, schema: str, exact_types: bool = False) -> Column:

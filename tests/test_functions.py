@@ -74,7 +74,7 @@ def test_floor_division_is_exact_for_large_and_negative_numbers(spark):
 def test_only_complete_objects_are_decoded(spark):
     # The broken texts are made up for the test.
     broken = ['{"a":"x"', '{"a":"x"}}', '{"a":"x"} y', "{'a':'x'}", '{"a":"x",}', "", None]
-    broken += ['[{"a":"x"}]', "null", '"a"']
+    broken += ['[{"a":"x"}]', "null", '"a"', '{},"x":1', '{},"value":{}', '{},"seal":1}', "{},{}"]
     sound = {' {"a":"\\u0078","b":[1]} ': Row(a="x"), "{}": Row(a=None)}
     assert_maps(spark, "string", decode_json("value", "struct<a: string>"), sound | dict.fromkeys(broken))
     assert_maps(spark, "string", is_json_object("value"), dict.fromkeys(sound, True) | dict.fromkeys(broken, False))
