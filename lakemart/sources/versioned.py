@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +15,21 @@ from lakemart.functions.numbers import floor_div
 from lakemart.sources.files import Folder
 from lakemart.sources.tables import empty_frame
 
-BUCKET_COUNT = 4096
+BUCKET_COUNT = 16_384
+BUCKET_WIDTH = 100_000
 
 
-def key_range(key: ColumnOrName, width: int = 1_000_000) -> Column:
-    """The range in which a counted-up key lies. Changes crowd on recent keys, so a merge touches few ranges."""
-    return floor_div(key, width)
+def key_range(key: ColumnOrName, width: int = BUCKET_WIDTH, shard: Sequence[str] = ()) -> Column:
+    """A bucket for the range in which a counted-up key lies in its ``shard``, from 0 to below ``BUCKET_COUNT``.
+
+    Changes crowd on recent keys, so a merge touches few ranges.
+    """
+    first_bucket = F.pmod(F.xxhash64(*shard), F.lit(BUCKET_COUNT)) if shard else 0
+    return (F.pmod(floor_div(key, width), F.lit(BUCKET_COUNT)) + first_bucket) % BUCKET_COUNT
 
 
 class VersionedTable:
-    """A table split by ``bucket``, an integer expression of its key. A merge rewrites only the buckets it touches.
+    """A table split by ``bucket``, an integer expression of a row. A merge rewrites only the buckets it touches.
 
     A merge writes to a folder of its own and then adds a manifest that names the current folder of every bucket.
     Readers follow the newest manifest, so they see a complete version even if a merge is running or has stopped.
@@ -34,7 +40,7 @@ class VersionedTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._bucket = F.pmod(bucket, F.lit(BUCKET_COUNT)).alias("bucket")
+        self._bucket = bucket.alias("bucket")
         self._manifests = Folder(spark, f"{self.folder.path}/_manifests")
 
     def read(self) -> DataFrame:
@@ -42,8 +48,14 @@ class VersionedTable:
         _, buckets = self._current()
         return self._read(buckets.values())
 
-    def merge(self, keys: DataFrame, update: Callable[[DataFrame], DataFrame], version: int | None = None) -> None:
-        """Replace the buckets in which ``keys`` lie by ``update(their stored rows)``.
+    def merge(
+        self,
+        keys: DataFrame,
+        update: Callable[[DataFrame], DataFrame],
+        version: int | None = None,
+        all_from: float = math.inf,
+    ) -> None:
+        """Replace the buckets in which ``keys`` lie, and ``all_from`` a number on, by ``update(their stored rows)``.
 
         A ``version`` that is already stored, such as the number of a replayed micro-batch, is skipped.
         """
@@ -52,6 +64,7 @@ class VersionedTable:
         if version <= current:
             return
         touched = [f"bucket={row.bucket}" for row in keys.select(self._bucket).distinct().collect()]
+        touched += [name for name in buckets if int(name.removeprefix("bucket=")) >= all_from]
         stored = self._read([buckets.pop(name) for name in touched if name in buckets])
 
         target = f"version={version}"

@@ -9,18 +9,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lakemart.errors import SchemaConflict
 from lakemart.functions.times import local_epoch
-from lakemart.operators.changelog import LOG_POSITION, current_state, is_live, latest_per_key, log_order
+from lakemart.operators.changelog import LOG_POSITION, is_live, latest_per_key, log_order
 from lakemart.plans.dimensions.drivers import WORK_STATE
 from lakemart.plans.dimensions.passengers import STANDING
 from lakemart.plans.wallet.orders import LEDGER_COLUMNS, LEDGER_KEY, ledger_columns
 from lakemart.sources.landing import with_change_hour
 from lakemart.sources.raw import stream_raw
-from lakemart.sources.versioned import key_range
+from lakemart.sources.versioned import BUCKET_WIDTH, key_range
 from lakemart.sources.warehouse import Warehouse
 from lakemart.streaming.sinks import BATCH, AppendTable, TableStream
 
+_WIDTH_FILE = "_bucket_width"
+
 
 def _newest_records(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Each key's last record with its envelope. A delete is kept, so that an older update cannot undo it later."""
@@ -38,27 +42,75 @@ def landing_stream(log: DataFrame, keys: Sequence[str], warehouse: Warehouse, na
     return TableStream(records.writeStream.foreachBatch(land), warehouse, name, lambda: landed.read().drop(BATCH))
 
 
+class _CurrentTable:
+    """Each key's newest record, in buckets by ranges of the first key, which must be an integer, and by the others."""
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, keys: Sequence[str], width: int) -> None:
+        self._table = warehouse.versioned_table(name, schema, key_range(keys[0], width, keys[1:]))
+        self._keys = list(keys)
+        if not self._table.folder.has_file(_WIDTH_FILE):
+            self._table.folder.create_text(_WIDTH_FILE, str(width))
+        if (stored_width := int(self._table.folder.read_text(_WIDTH_FILE))) != width:
+            raise SchemaConflict(f"{name} has buckets of width {stored_width}, not {width}")
+
+    def merge(self, newest: DataFrame, batch_id: int) -> None:
+        """Merge a batch that has one record per key. The stored rows of other keys are only copied."""
+
+        def update(stored: DataFrame) -> DataFrame:
+            rivals = stored.join(newest, self._keys, "semi").unionByName(newest)
+            winners = latest_per_key(rivals, self._keys, log_order(), newest.drop(*self._keys).columns)
+            return stored.join(newest, self._keys, "anti").unionByName(winners)
+
+        self._table.merge(newest, update, batch_id)
+
+    def live_rows(self) -> DataFrame:
+        return self._table.read().where(is_live())
+
+
 def change_feed_stream(
-    log: DataFrame, keys: Sequence[str], columns: Sequence[str], warehouse: Warehouse, name: str
+    log: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    warehouse: Warehouse,
+    name: str,
+    bucket_width: int = BUCKET_WIDTH,
 ) -> TableStream:
-    """Hold each key's newest record in the state store, and after every batch append those of the keys it touched."""
+    """Hold each key's newest record in the state store, and after every batch append those of the keys it touched.
+
+    The stream reads as the current table that it keeps beside that feed, so a read costs the same at any age.
+    """
     newest = _newest_records(log, keys, columns)
     feed = AppendTable(warehouse, name, newest.schema, by_day=False)
-    writer = newest.writeStream.outputMode("update").foreachBatch(feed.append)
-    return TableStream(writer, warehouse, name, lambda: current_state(feed.read(), keys, [*columns, "__ts_ms"]))
+    current = _CurrentTable(warehouse, f"{name}_current", newest.schema, keys, bucket_width)
+
+    def put_out(batch: DataFrame, batch_id: int) -> None:
+        feed.append(batch, batch_id)
+        current.merge(feed.read(batch_id=batch_id).drop(BATCH), batch_id)
+
+    writer = newest.writeStream.outputMode("update").foreachBatch(put_out)
+    return TableStream(writer, warehouse, name, current.live_rows)
 
 
 def upsert_stream(
-    log: DataFrame, keys: Sequence[str], columns: Sequence[str], warehouse: Warehouse, name: str
+    log: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    warehouse: Warehouse,
+    name: str,
+    bucket_width: int = BUCKET_WIDTH,
 ) -> TableStream:
     """Merge every batch into a stored current table. The first of ``keys`` must be an integer."""
     records = log.select(*keys, *columns, *LOG_POSITION, "__deleted")
-    table = warehouse.versioned_table(name, records.schema, key_range(keys[0]))
+    current = _CurrentTable(warehouse, name, records.schema, keys, bucket_width)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, lambda stored: _newest_records(stored.unionByName(batch), keys, columns), batch_id)
+        newest = _newest_records(batch, keys, columns).persist()
+        try:
+            current.merge(newest, batch_id)
+        finally:
+            newest.unpersist()
 
-    return TableStream(records.writeStream.foreachBatch(merge), warehouse, name, lambda: table.read().where(is_live()))
+    return TableStream(records.writeStream.foreachBatch(merge), warehouse, name, current.live_rows)
 
 
 def stream_changelog_landing(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -77,8 +129,13 @@ def stream_latest_state(spark: SparkSession, source_dir: str, warehouse_dir: str
     return drivers.select("id", *columns, *local_times, F.col("__ts_ms").alias("changed_ms"))
 
 
-def stream_snapshot_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the ledger records that have arrived into the stored current ledger, and return it."""
+def stream_snapshot_upsert(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, bucket_width: int = BUCKET_WIDTH
+) -> DataFrame:
+    """Merge the ledger records that have arrived into the stored current ledger, and return it.
+
+    A change rewrites the ``bucket_width`` ids around it in its shard. The width is fixed when the table is made.
+    """
     log, warehouse = stream_raw(spark, source_dir, "wallet_changes"), Warehouse(spark, warehouse_dir)
-    ledger = upsert_stream(log, LEDGER_KEY, LEDGER_COLUMNS, warehouse, "dwd_ledger_current").catch_up()
+    ledger = upsert_stream(log, LEDGER_KEY, LEDGER_COLUMNS, warehouse, "dwd_ledger_current", bucket_width).catch_up()
     return ledger.select(*ledger_columns())

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakemart.functions.times import DAY_SECONDS, date_of_seconds, day_text
+from lakemart.functions.times import DAY_SECONDS
 from lakemart.operators.cubes import stack
 from lakemart.operators.joins import lookup, within_key_range
-from lakemart.periods import DAY, UTC
 from lakemart.plans.rides.rules import is_fare
 from lakemart.sources.raw import stream_raw
 from lakemart.sources.warehouse import Warehouse
@@ -25,7 +23,7 @@ COMMISSION_SCHEMA = """
 
 
 def _with_neighbours(days: Collection[str]) -> set[str]:
-    return {(date.fromisoformat(day) + step * DAY).isoformat() for day in days for step in (-1, 0, 1)}
+    return {str(int(day) + step) for day in days for step in (-1, 0, 1)}
 
 
 def _new_matches(arrivals: DataFrame, batch_id: int) -> DataFrame:
@@ -38,7 +36,7 @@ def _new_matches(arrivals: DataFrame, batch_id: int) -> DataFrame:
         .groupBy("order_id", *FARE_COLUMNS, "create_time")
         .agg(F.min(BATCH).alias("fare_batch"))
     )
-    paid_in_time = (F.col("create_time") - F.col("ordered_at")).between(0, DAY_SECONDS)
+    paid_in_time = F.try_subtract("create_time", "ordered_at").between(0, DAY_SECONDS)
     pairs = lookup(fares, orders, ["order_id"], spread_by="create_time", counted_in=arrivals).where(paid_in_time)
     matches = pairs.groupBy("order_id", *FARE_COLUMNS, "dt", "product_id", "driver_price").agg(
         F.min(F.greatest("order_batch", "fare_batch")).alias("known_since")
@@ -52,13 +50,13 @@ def commission_stream(orders: DataFrame, payments: DataFrame, warehouse: Warehou
 
     A stream-to-stream join would either hold all rows as state for ever or, with a watermark, lose late ones. Here
     both feeds wait in a table by day of creation. As partners are at most a day apart, a batch reads only its own
-    days and their neighbours, however old they are.
+    days and their neighbours, however old they are. The days are plain numbers, so that an absurd time has one too.
     """
     order = F.struct("dt", "product_id", "driver_price").alias("order")
     fares = payments.where(is_fare() & F.col("create_time").isNotNull())
     both = stack(
         [orders.select("order_id", "create_time", order), fares.select("order_id", "create_time", *FARE_COLUMNS)]
-    ).withColumn("dt", day_text(date_of_seconds("create_time", UTC)))
+    ).withColumn("dt", F.expr(f"create_time div {DAY_SECONDS}").cast("string"))
     arrivals = AppendTable(warehouse, f"{name}_arrivals", both.schema)
     commissions = AppendTable(warehouse, name, StructType.fromDDL(COMMISSION_SCHEMA))
 

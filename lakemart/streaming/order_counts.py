@@ -60,34 +60,7 @@ def hourly_counts_stream(log: DataFrame, warehouse: Warehouse, name: str) -> Tab
     return TableStream(notes.writeStream.foreachBatch(count), warehouse, name, read)
 
 
-def provisional_counts_stream(log: DataFrame, warehouse: Warehouse, name: str) -> TableStream:
-    """Count each hour's orders from state alone, closing the hour when the hourly batch run would start.
-
-    A batch reads nothing but its own records and the state holds only the open hours, so this suits a live display.
-    An order that arrives after its hour has closed is not counted; ``hourly_counts_stream`` has the final figure.
-    """
-    created = F.timestamp_millis("create_time").alias("created")
-    orders = _placed_orders(log).select("order_no", created).withWatermark("created", f"{RUN_DELAY_MINUTES} minutes")
-    distinct = orders.select(F.window("created", "1 hour").alias("hour"), "order_no").dropDuplicates()
-    hour_start = from_seconds(F.unix_seconds("hour.start")).alias("hour_start")
-    counts = distinct.groupBy("hour").agg(F.count("*").alias("order_cnt")).select(hour_start, "order_cnt")
-    updates = AppendTable(warehouse, name, counts.schema, by_day=False)
-
-    def read() -> DataFrame:
-        return updates.read().groupBy("hour_start").agg(F.max("order_cnt").alias("order_cnt"))
-
-    return TableStream(counts.writeStream.outputMode("update").foreachBatch(updates.append), warehouse, name, read)
-
-
 def stream_hourly_order_counts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Correct the stored hourly order counts by the ledger records that have arrived, and return them."""
     log = stream_raw(spark, source_dir, "wallet_changes")
     return hourly_counts_stream(log, Warehouse(spark, warehouse_dir), "app_hourly_orders").catch_up()
-
-
-def stream_provisional_order_counts(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Update the live hourly order counts, which close 20 minutes after their hour, and return them."""
-    log = stream_raw(spark, source_dir, "wallet_changes")
-    return provisional_counts_stream(log, Warehouse(spark, warehouse_dir), "app_hourly_orders_live").catch_up()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from lakemart.errors import WarehouseError
+from lakemart.sources.files import Folder
 from lakemart.sources.tables import partition_values
 from lakemart.sources.warehouse import Warehouse
 
 BATCH = "batch_id"
+_STREAM_ID = "_stream_id"
+
+
+def _require_pair(table: Folder, checkpoint: Folder) -> None:
+    """Give a new stream's table and checkpoint the same id, and refuse two that do not share one.
+
+    A new checkpoint counts its batches from 0 again, so an old table would take them for replays and skip them.
+    """
+    if not table.has_file(_STREAM_ID) and not table.glob("[^._]*") and not checkpoint.has_file("metadata"):
+        if not checkpoint.has_file(_STREAM_ID):
+            checkpoint.create_text(_STREAM_ID, uuid.uuid4().hex)
+        table.create_text(_STREAM_ID, checkpoint.read_text(_STREAM_ID))
+    ids = {folder.read_text(_STREAM_ID) if folder.has_file(_STREAM_ID) else None for folder in (table, checkpoint)}
+    if len(ids) > 1 or None in ids:
+        raise WarehouseError(f"{table.path} and {checkpoint.path} do not belong together; restore or replace both")
 
 
 class TableStream:
@@ -21,7 +39,9 @@ class TableStream:
     def __init__(
         self, writer: DataStreamWriter, warehouse: Warehouse, name: str, read: Callable[[], DataFrame]
     ) -> None:
-        self._writer = writer.option("checkpointLocation", warehouse.path(f"_checkpoints/{name}"))
+        table, checkpoint = (Folder(warehouse.spark, warehouse.path(path)) for path in (name, f"_checkpoints/{name}"))
+        _require_pair(table, checkpoint)
+        self._writer = writer.option("checkpointLocation", checkpoint.path)
         self.read = read
 
     def catch_up(self) -> DataFrame:

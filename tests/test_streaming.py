@@ -1,10 +1,12 @@
 """A stream ends with the batch answer, whatever the order of arrival, the batch sizes and the stops on the way."""
 
+import shutil
 from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
+from lakemart.errors import WarehouseError
 from lakemart.sources.files import Folder
 from lakemart.sources.raw import stream_raw
 from lakemart.streaming.app_events import stream_client_events
@@ -16,9 +18,9 @@ from lakemart.streaming.changelogs import (
     upsert_stream,
 )
 from lakemart.streaming.commission import stream_platform_take
-from lakemart.streaming.order_counts import stream_hourly_order_counts, stream_provisional_order_counts
+from lakemart.streaming.order_counts import stream_hourly_order_counts
 from tests.odd_tables import OddTables
-from tests.support import assert_same_rows, change, millis, rows_of, run_sql, sql_of
+from tests.support import assert_same_rows, change, rows_of, run_sql, seconds, sql_of
 
 INPUTS = {
     stream_changelog_landing: ["passenger_changes"],
@@ -94,15 +96,45 @@ def test_a_running_stream_picks_up_new_files_in_small_batches(spark, source, war
     assert rows_of(stream.read(), "id", "city_id") == [(1, 2), (2**40, None)]
 
 
-def test_provisional_counts_close_an_hour_that_exact_counts_still_correct(spark, source, warehouse):
-    def arrive(*orders):
-        source.add("wallet_changes", [change(1, at, order_no=name, create_time=millis(at)) for name, at in orders])
-        return rows_of(stream_provisional_order_counts(spark, source.dir, warehouse.root), "order_cnt")
+@pytest.mark.parametrize("job", [*INPUTS, stream_client_events], ids=lambda job: job.__name__)
+def test_a_new_checkpoint_over_an_old_table_is_refused(spark, source, warehouse, tmp_path, job):
+    deliver(source, INPUTS.get(job, ["client_logs"]), 0, 20)
+    job(spark, source.dir, warehouse.root)
+    without_checkpoints = tmp_path / "restored"
+    shutil.copytree(warehouse.root.removeprefix("file:"), without_checkpoints, ignore=lambda *_: ["_checkpoints"])
+    with pytest.raises(WarehouseError, match="do not belong together"):
+        job(spark, source.dir, str(without_checkpoints))
+
+
+def test_a_payment_with_an_absurd_time_gives_no_row_and_stops_nothing(spark, source, warehouse):
+    def fare(at, amount):
+        return {"order_id": 1, "kind": "fare", "amount": amount, "create_time": at}
+
+    ordered = seconds("2020-01-06 23:59")
+    source.add("ride_orders", [{"order_id": 1, "create_time": ordered, "dt": "2020-01-07"}])
+    source.add("ride_payments", [fare(at, 1) for at in (ordered * 1000, -5, -(2**63), 2**63 - 1)])
+    assert rows_of(stream_platform_take(spark, source.dir, warehouse.root)) == []
+    source.add("ride_payments", [fare(ordered + 120, 2)])
+    assert rows_of(stream_platform_take(spark, source.dir, warehouse.root), "order_id", "amount") == [(1, 2)]
+
 
-    assert arrive(("a", "2020-01-06 10:00"), ("x", "2020-01-06 11:10")) == [(1,), (1,)]
-    assert arrive(("a", "2020-01-06 10:00"), ("b", "2020-01-06 10:05"), ("x", "2020-01-06 11:50")) == [(1,), (2,)]
-    assert arrive(("c", "2020-01-06 10:59")) == [(1,), (2,)]
-    assert rows_of(stream_hourly_order_counts(spark, source.dir, warehouse.root), "order_cnt") == [(1,), (3,)]
+def test_a_small_batch_rewrites_only_its_own_range_of_its_own_shard(spark, source, warehouse):
+    def run(*records):
+        source.add("wallet_changes", records)
+        return stream_snapshot_upsert(spark, source.dir, warehouse.root, bucket_width=10)
+
+    before = run(*(change(key, "2020-01-06 10:00", __table=shard) for key in range(0, 40, 5) for shard in "abc"))
+    after = run(change(15, "2020-01-06 11:00", deleted=True, __table="b"))
+    assert (before.count(), after.count()) == (24, 23)
+    assert (len(before.inputFiles()), len(set(before.inputFiles()) & set(after.inputFiles()))) == (12, 11)
+
+
+def test_reading_the_current_state_does_not_grow_with_the_batches(spark, source, warehouse):
+    for key in range(4):
+        source.add("driver_changes", [change(key, "2020-01-06 10:00")])
+    log = stream_raw(spark, source.dir, "driver_changes", batch_bytes=1)
+    current = change_feed_stream(log, ["id"], ["city_id"], warehouse, "feed").catch_up()
+    assert (current.count(), len(current.inputFiles())) == (4, 1)
 
 
 def test_a_missing_input_is_an_error_and_not_an_empty_stream(spark, tmp_path):
