@@ -140,6 +140,11 @@ def date_of_hour(hour_number: ColumnOrName, zone: Zone = LOCAL) -> Column:
     return F.date_from_unix_date(floor_div(as_column(hour_number) + zone.offset_hours, 24))
 
 
+def landing_day() -> Column:
+    """The local day, as text, to which the ``dt`` and ``hour`` partition of a row belongs."""
+    return day_text(date_of_hour(landing_hour()))
+
+
 def hour_partition(hour_number: ColumnOrName) -> dict[str, Column]:
     """The UTC ``dt`` and ``hour`` columns that name an hour since 1970."""
     return {

@@ -1,8 +1,8 @@
 """Compacted change logs, so that a full table costs the size of the table and not the age of its log.
 
-A compaction holds each key's last record, deletes included, among all partitions up to its hour. For any run from
-that hour on it stands in exactly for those partitions, provided that nothing is added to them afterwards. That holds
-for a log partitioned by the hour in which records land.
+A compaction holds each key's last record, deletes included, among all partitions up to its hour. It stands in only for
+the files that it has seen: one that lands in those partitions later is read as well, and if one of its own is replaced,
+the compaction is passed over. So a run gives the same rows with and without it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from lakemart.defaults import LOCAL
 from lakemart.errors import InputNotReady
 from lakemart.functions.times import hour_partition
 from lakemart.operators.changelog import latest_per_key, log_order
+from lakemart.operators.cubes import stack
 from lakemart.periods import HOUR, HourRange, epoch_hour, hour_label
+from lakemart.sources.freshness import RawFiles
 from lakemart.sources.partitions import from_hour, through_hour
 from lakemart.sources.raw import read_raw
 from lakemart.sources.tables import BY_HOUR, PartitionedTable
@@ -29,13 +31,17 @@ def _compactions(warehouse: Warehouse, name: str) -> PartitionedTable:
 
 def cumulative_log(warehouse: Warehouse, source_dir: str, name: str, first_run: datetime) -> DataFrame:
     """A change log for runs from the hour ``first_run`` on: the newest compaction by then and the records after it."""
-    log, table = read_raw(warehouse.spark, source_dir, name), _compactions(warehouse, name)
+    table = _compactions(warehouse, name)
     stored = table.last_done(hour_label(first_run))
     if stored is None:
-        return log
+        return read_raw(warehouse.spark, source_dir, name)
+    log = RawFiles(warehouse.spark, source_dir, name)
+    unseen = log.not_covered_by(table, stored)
+    if unseen is None:
+        return log.rows
     compacted_through = HourRange.parse("T".join(stored)).last
-    later = log.where(from_hour(compacted_through + HOUR))
-    return later.unionByName(table.read(table.partitions([stored]), log.schema))
+    later, late = log.rows.where(from_hour(compacted_through + HOUR)), unseen.where(through_hour(compacted_through))
+    return stack([later, late, table.read_done([stored], schema=log.rows.schema)])
 
 
 def compact(log: DataFrame, hour: datetime) -> DataFrame:
@@ -52,5 +58,6 @@ def changelog_compaction(
     if day > LOCAL.yesterday():
         raise InputNotReady(f"{day} has not closed yet, so its records are still landing")
     warehouse, hour = Warehouse(spark, warehouse_dir), LOCAL.closing_hour(day)
+    stamps = RawFiles(spark, source_dir, table).stamps()
     log = cumulative_log(warehouse, source_dir, table, hour - HOUR)
-    return _compactions(warehouse, table).load(compact(log, hour), HourRange(hour, hour))
+    return _compactions(warehouse, table).load(compact(log, hour), HourRange(hour, hour), stamps=stamps)

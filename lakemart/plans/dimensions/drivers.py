@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,14 @@ from lakemart.operators.checks import guard_unique
 from lakemart.operators.snapshots import merge_snapshot_chain
 from lakemart.periods import DAY, DayRange, HourRange, Zone
 from lakemart.plans.dimensions.compaction import cumulative_log
+from lakemart.sources.freshness import last_landed_day
 from lakemart.sources.partitions import on_days
 from lakemart.sources.raw import read_raw
 from lakemart.sources.tables import BY_COUNTRY_AND_DAY, BY_COUNTRY_AND_HOUR, BY_DAY, PartitionedTable
 from lakemart.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 WORK_STATE = ("serv_mode", "serv_status", "order_rate", "is_bind")
 PROFILE = ("serv_mode", "order_rate", "is_bind", "city_id")
 EPOCH_TIMES = (
@@ -64,21 +69,26 @@ def advance_driver_chain(
     """Bring a chain of snapshots that starts empty before ``days`` up to their last day.
 
     Work resumes at the first day that is not done. Every day from there on is built again, as it may rest on a
-    half-written or cleared one, and days are marked done strictly in order.
+    half-written or cleared one, and days are marked done strictly in order. A day whose hours have not all landed is
+    written as far as it is known but not marked, so the next run builds it again.
     """
     pending = table.pending_days(days)
     if not pending:
         return
     remaining = DayRange(pending[0].first, days.last)
     table.clear(remaining)
+    landed = last_landed_day(log, remaining)
+    if landed < days.last:
+        logger.warning("the changes after %s have not all landed, so those days are not marked done", landed)
     for step in remaining.split(days_per_step):
         changes = changes_by_day(log, [F.col("id").alias("driver_id")], [*PROFILE, "language", "updated_at"], step)
         layers = only_live(changes).withColumn("updated_at", local_text("updated_at"))
         if step.first > days.first:
-            layers = layers.unionByName(table.read_done(DayRange.single(step.first - DAY)).drop("country_code"))
+            day_before = table.read(table.partitions(DayRange.single(step.first - DAY)))
+            layers = layers.unionByName(day_before.drop("country_code"))
         snapshots = merge_snapshot_chain(layers, ["driver_id"], step.last).where(on_days(step))
         filled, emptied = table.replace(snapshots.withColumn("country_code", no_country()), step)
-        for period in step.labels:
+        for period in (period for period in step.labels if period <= (landed.isoformat(),)):
             table.mark_done(partition for partition in filled + emptied if table.period_of(partition) == period)
 
 

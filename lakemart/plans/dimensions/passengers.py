@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.defaults import LOCAL
-from lakemart.errors import InputNotReady
+from lakemart.errors import DuplicateKeys, InputNotReady
 from lakemart.functions.columns import country_or_default, no_country
 from lakemart.functions.times import epoch_text, local_epoch, local_text
 from lakemart.operators.changelog import current_state, last_records, only_live, states_by_day
-from lakemart.operators.checks import guard_unique
+from lakemart.operators.checks import repeated_keys
 from lakemart.operators.snapshots import merge_snapshot, snapshot_increments, upsert_snapshot
 from lakemart.periods import DAY, UTC, DayRange, HourRange, Zone
 from lakemart.plans.dimensions.compaction import cumulative_log
+from lakemart.sources.freshness import last_landed_day
 from lakemart.sources.partitions import day_stamp, in_hours, on_day, on_days, through_hour
 from lakemart.sources.raw import read_raw
+from lakemart.sources.scratch import materialize
 from lakemart.sources.tables import BY_COUNTRY_AND_DAY, BY_COUNTRY_AND_HOUR, BY_DAY
 from lakemart.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 KEY = ["passenger_id"]
 STANDING = ("take_order", "avg_score", "balance", "city_id")
 EPOCH_TIMES = ("register_time", "login_time")
@@ -93,32 +99,56 @@ def passenger_hourly_full(
 def passenger_dimension_daily(
     spark: SparkSession, source_dir: str, days: DayRange, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the daily passenger dimension, refusing to if a passenger would occur twice in a day."""
+    """Load the daily passenger dimension. A day with a passenger twice is refused once the sound days are loaded."""
     warehouse = Warehouse(spark, warehouse_dir)
     log = cumulative_log(warehouse, source_dir, "passenger_changes", LOCAL.closing_hour(days.first))
-    snapshots = read_raw(spark, source_dir, "passenger_snapshots")
-    passengers = guard_unique(passenger_dimension(log, snapshots, days), [*KEY, "dt"])
-    return warehouse.table("dim_passenger", BY_COUNTRY_AND_DAY).load(passengers, days)
+    passengers = materialize(passenger_dimension(log, read_raw(spark, source_dir, "passenger_snapshots"), days))
+    refused = sorted(repeated_keys(passengers, [*KEY, "dt"]).agg(F.collect_set("dt")).first()[0])
+    table = warehouse.table("dim_passenger", BY_COUNTRY_AND_DAY)
+    table.clear((dt,) for dt in refused)
+    sound_days = [(dt,) for (dt,) in days.labels if dt not in refused]
+    loaded = table.load(passengers.where(~F.col("dt").isin(refused)), sound_days)
+    if refused:
+        raise DuplicateKeys(f"a passenger occurs more than once on {', '.join(refused)}; all other days are loaded")
+    return loaded
+
+
+def _advance_snapshot(
+    warehouse: Warehouse, source_dir: str, name: str, day: date, apply: Callable[..., DataFrame]
+) -> DataFrame:
+    """Load a day from the batch snapshot before it. The day is marked done only if its changes have all landed."""
+    log = read_raw(warehouse.spark, source_dir, "passenger_changes")
+    snapshots = read_raw(warehouse.spark, source_dir, "passenger_snapshots")
+    if snapshots.where(on_day(day - DAY)).isEmpty():
+        raise InputNotReady(f"there is no passenger snapshot of {day - DAY}")
+    table, period, rows = warehouse.table(name, BY_COUNTRY_AND_DAY), DayRange.single(day), apply(snapshots, log, day)
+    if last_landed_day(log, period) == day:
+        return table.load(rows, period)
+    logger.warning("the changes of %s have not all landed, so the day is not marked done", day)
+    filled, _ = table.replace(rows, period)
+    return table.read(filled, rows.schema)
 
 
 def passenger_snapshot_merge(
     spark: SparkSession, source_dir: str, day: date, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load a day's passenger table by merging its changes into the previous day's snapshot, which must exist."""
-    log, snapshots = (read_raw(spark, source_dir, name) for name in ("passenger_changes", "passenger_snapshots"))
-    if snapshots.where(on_day(day - DAY)).isEmpty():
-        raise InputNotReady(f"there is no passenger snapshot of {day - DAY}")
-    table = Warehouse(spark, warehouse_dir).table("dim_passenger_merged", BY_COUNTRY_AND_DAY)
-    return table.load(merged_passengers(snapshots, log, day), DayRange.single(day))
+    warehouse = Warehouse(spark, warehouse_dir)
+    return _advance_snapshot(warehouse, source_dir, "dim_passenger_merged", day, merged_passengers)
 
 
 def passenger_snapshot_upsert(
     spark: SparkSession, source_dir: str, day: date, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load a day's passenger table by a true upsert of its changes into the previous day's snapshot."""
+    """Load a day's passenger table by a true upsert of its changes into the previous day's snapshot, which must exist.
+
+    A source that has never had a passenger gives no rows and leaves the table alone.
+    """
     log, snapshots = (read_raw(spark, source_dir, name) for name in ("passenger_changes", "passenger_snapshots"))
-    table = Warehouse(spark, warehouse_dir).table("dim_passenger_upserted", BY_COUNTRY_AND_DAY)
-    return table.load(upserted_passengers(snapshots, log, day), DayRange.single(day))
+    if snapshots.isEmpty() and log.isEmpty():
+        return upserted_passengers(snapshots, log, day)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return _advance_snapshot(warehouse, source_dir, "dim_passenger_upserted", day, upserted_passengers)
 
 
 def snapshots_to_increments(

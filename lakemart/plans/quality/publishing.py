@@ -11,7 +11,7 @@ from lakemart.operators.calendar import day_spine
 from lakemart.operators.cubes import stack_and_sum
 from lakemart.periods import DayRange
 from lakemart.sources.scratch import materialize
-from lakemart.sources.tables import BY_COUNTRY_AND_DAY, BY_DAY
+from lakemart.sources.tables import BY_COUNTRY_AND_DAY, BY_DAY, partition_values
 from lakemart.sources.warehouse import Warehouse
 
 
@@ -26,7 +26,7 @@ def publish_checked(
     """Write and mark the country and day partitions that have rows and no repeated key, and return the manifest.
 
     The manifest, also stored as ``<name>_manifest``, has a row for every offered or expected partition, with its
-    ``outcome``: ``published``, ``refused`` or ``empty``. A partition that fails blocks no other, and keeps what an
+    ``outcome``: ``published``, ``refused`` or ``empty``. A partition that fails blocks no other, and loses what an
     earlier run published. ``published_rows`` is counted in the table after writing.
     """
     partition = list(BY_COUNTRY_AND_DAY)
@@ -43,6 +43,9 @@ def publish_checked(
     table = warehouse.table(name, BY_COUNTRY_AND_DAY)
     # The verdicts have one short row per partition, however many rows the partitions hold.
     passing = candidates.join(F.broadcast(verdicts.where(F.col("outcome") == "published")), partition, "left_semi")
+    failing = set(map(tuple, verdicts.where(F.col("outcome") != "published").select(*partition).collect()))
+    outdated = [name for name in table.partitions() if tuple(partition_values(name).values()) in failing]
+    table.withdraw(outdated, candidates.schema)
     table.mark_done(table.overwrite(passing))
 
     held = table.read(schema=candidates.schema).groupBy(*partition).agg(F.count("*").alias("published_rows"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +18,7 @@ from lakemart.operators.joins import attach_aggregates
 from lakemart.periods import DAY, UTC, DayRange
 from lakemart.plans.dimensions.compaction import cumulative_log
 from lakemart.plans.rides.rules import is_fare, is_reward
+from lakemart.sources.partitions import on_days
 from lakemart.sources.raw import read_raw
 from lakemart.sources.tables import BY_DAY
 from lakemart.sources.warehouse import Warehouse
@@ -122,12 +124,14 @@ def driver_repayment_daily(
 ) -> DataFrame:
     """Load what drivers owe and repay for phones and daily fees, opening with the stored arrears of the day before.
 
-    The table's first day opens without arrears. After a correction, rerun from the corrected day to the latest.
+    The table's first day opens without arrears. A rerun is carried through the last stored day, as all later days
+    rest on it.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     log = cumulative_log(warehouse, source_dir, "driver_changes", LOCAL.closing_hour(days.first))
     payments = read_raw(spark, source_dir, "ride_payments")
     table = warehouse.table("app_driver_repayment", BY_DAY)
-    has_earlier_days = any(table.period_of(partition) < days.labels[0] for partition in table.partitions())
-    day_before = table.read_done(DayRange.single(days.first - DAY)) if has_earlier_days else None
-    return table.load(driver_repayments(log, payments, days, tariff, day_before), days)
+    known = [days.first, days.last, *(date.fromisoformat(*table.period_of(name)) for name in table.partitions())]
+    day_before = table.read_done(DayRange.single(days.first - DAY)) if min(known) < days.first else None
+    reached = DayRange(days.first, max(known))
+    return table.load(driver_repayments(log, payments, reached, tariff, day_before), reached).where(on_days(days))

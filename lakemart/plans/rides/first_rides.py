@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.periods import DAY, DayRange
 from lakemart.plans.rides.rules import is_completed
+from lakemart.sources.freshness import RawFiles
 from lakemart.sources.partitions import day_stamp, not_archived
 from lakemart.sources.raw import read_raw
 from lakemart.sources.tables import BY_DAY
@@ -18,18 +19,26 @@ FIRST_RIDES = "dim_passenger_first_ride"
 
 
 def completed_rides(orders: DataFrame) -> DataFrame:
-    """The ``passenger_id`` and ``create_time`` of completed orders, test orders included."""
-    return orders.where(is_completed() & F.col("passenger_id").isNotNull()).select("passenger_id", "create_time")
+    """The ``passenger_id``, ``create_time`` and ``dt`` of completed orders, test orders included."""
+    return orders.where(is_completed() & F.col("passenger_id").isNotNull()).select("passenger_id", "create_time", "dt")
 
 
-def ride_history(orders: DataFrame, warehouse: Warehouse, stored_by: date) -> DataFrame:
-    """Completed rides that include every passenger's first: those stored by a day, and the loads after them."""
+def _loaded_by(dt: str) -> Column:
+    return ~not_archived() | (F.col("dt") <= dt)
+
+
+def ride_history(warehouse: Warehouse, source_dir: str, stored_by: date) -> DataFrame:
+    """Completed rides that include every passenger's first: those stored by a day, and all that these do not cover."""
     table = warehouse.table(FIRST_RIDES, BY_DAY)
     stored = table.last_done((stored_by.isoformat(),))
     if stored is None:
-        return completed_rides(orders)
-    later = completed_rides(orders.where(not_archived() & (F.col("dt") > stored[0])))
-    return later.unionByName(table.read_done([stored]).drop("dt"))
+        return completed_rides(read_raw(warehouse.spark, source_dir, "ride_orders"))
+    orders = RawFiles(warehouse.spark, source_dir, "ride_orders")
+    unseen = orders.not_covered_by(table, stored)
+    if unseen is None:
+        return completed_rides(orders.rows)
+    others = orders.rows.where(~_loaded_by(*stored)).union(unseen.where(_loaded_by(*stored)))
+    return completed_rides(others).unionByName(table.read_done([stored]))
 
 
 def passenger_first_rides(
@@ -37,10 +46,9 @@ def passenger_first_rides(
 ) -> DataFrame:
     """Store each passenger's first completed ride among the loads up to a day, for the passenger cube to start from.
 
-    A day builds on the newest stored day before it. After correcting old orders, rerun the stored days from theirs on.
+    A day builds on the newest stored day before it, and notices orders that were added or corrected since.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    loaded = read_raw(spark, source_dir, "ride_orders").where(~not_archived() | (F.col("dt") <= day.isoformat()))
-    rides = ride_history(loaded, warehouse, stored_by=day - DAY)
+    warehouse, stamps = Warehouse(spark, warehouse_dir), RawFiles(spark, source_dir, "ride_orders").stamps()
+    rides = ride_history(warehouse, source_dir, stored_by=day - DAY).where(_loaded_by(day.isoformat()))
     first_rides = rides.groupBy("passenger_id").agg(F.min("create_time").alias("create_time"), day_stamp(day))
-    return warehouse.table(FIRST_RIDES, BY_DAY).load(first_rides, DayRange.single(day))
+    return warehouse.table(FIRST_RIDES, BY_DAY).load(first_rides, DayRange.single(day), stamps=stamps)

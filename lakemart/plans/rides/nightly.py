@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +18,13 @@ from lakemart.operators.joins import lookup
 from lakemart.periods import DayRange
 from lakemart.plans.dimensions.compaction import cumulative_log
 from lakemart.plans.rides.rules import order_date
+from lakemart.sources.freshness import cumulative_stamps, last_landed_day, stamps_by_day
 from lakemart.sources.raw import read_raw
-from lakemart.sources.tables import BY_DAY
+from lakemart.sources.tables import BY_DAY, Stamps
 from lakemart.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # Each table comes after those that it is built from.
 TABLES = ("drivers", "passengers", "orders", "summary")
 
@@ -42,7 +48,11 @@ def order_counts(orders: DataFrame) -> DataFrame:
 
 
 class RideMart:
-    """The four tables of the mart. Their done marks are all the state that a restart needs."""
+    """The four tables of the mart. Their done marks are all the state that a restart needs.
+
+    A mark holds the stamps of the raw files that its day rests on, so a day is loaded again if those have changed. A
+    day whose change records have not all landed is loaded as far as it is known, but is not marked.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> None:
         self.spark, self.source_dir = spark, source_dir
@@ -50,10 +60,20 @@ class RideMart:
         self.tables = {name: self.warehouse.table(f"ride_mart_{name}", BY_DAY) for name in TABLES}
 
     def run(self, days: DayRange, through: str = TABLES[-1]) -> None:
-        """Load what is not done yet, up to the table ``through``. Consecutive days are loaded in one Spark job."""
-        for name in TABLES[: TABLES.index(through) + 1]:
-            for pending in self.tables[name].pending_days(days):
-                self.tables[name].write(self._build(name, pending), pending)
+        """Load what is stale or not done, up to the table ``through``. Consecutive days are loaded in one Spark job.
+
+        A table is begun only once those before it are done for all days that have landed.
+        """
+        logs = [read_raw(self.spark, self.source_dir, name) for name in ("driver_changes", "passenger_changes")]
+        landed = min(last_landed_day(log, days) for log in logs).isoformat()
+        if landed < days.last.isoformat():
+            logger.warning("the changes after %s have not all landed, so those days are not marked done", landed)
+        for name, stamps in zip(TABLES[: TABLES.index(through) + 1], self._stamps(logs, days)):
+            table = self.tables[name]
+            for pending in table.pending_days(days, stamps):
+                filled, emptied = table.replace(self._build(name, pending), pending)
+                table.mark_done((part for part in filled + emptied if table.period_of(part) <= (landed,)), stamps)
+            table.require_done((period for period in days.labels if period <= (landed,)), stamps)
 
     def clear(self, days: DayRange, starting_at: str = TABLES[0]) -> None:
         """Have the next run load these days again, from the table ``starting_at`` on."""
@@ -63,8 +83,8 @@ class RideMart:
     def status(self, days: DayRange) -> DataFrame:
         """For each table and day, its ``row_count`` and the ``matched_orders`` that it covers."""
         measured = []
-        for name, table in self.tables.items():
-            rows = table.read_done(days).withColumn("row_count", F.lit(1))
+        for name in TABLES:
+            rows = self._read(name, days).withColumn("row_count", F.lit(1))
             measures = [column for column in ("row_count", "matched_orders") if column in rows.columns]
             sums = stack_and_sum([rows.select("dt", *measures), day_spine(self.spark, days)], ["dt"])
             measured.append(sums.select(F.lit(name).alias("table_name"), "*"))
@@ -76,10 +96,21 @@ class RideMart:
         if name == "passengers":
             return self._dimension("passenger_changes", "passenger_id", ["take_order", "language", "city_id"], days)
         if name == "orders":
-            orders = read_raw(self.spark, self.source_dir, "ride_orders").where(seconds_within("create_time", days))
-            drivers, passengers = self.tables["drivers"].read_done(days), self.tables["passengers"].read_done(days)
-            return matched_orders(orders, drivers, passengers)
-        return order_counts(self.tables["orders"].read_done(days))
+            return matched_orders(self._orders(days), self._read("drivers", days), self._read("passengers", days))
+        return order_counts(self._read("orders", days))
+
+    def _read(self, name: str, days: DayRange) -> DataFrame:
+        return self.tables[name].read(self.tables[name].partitions(days))
+
+    def _orders(self, days: DayRange) -> DataFrame:
+        return read_raw(self.spark, self.source_dir, "ride_orders").where(seconds_within("create_time", days))
+
+    def _stamps(self, logs: Sequence[DataFrame], days: DayRange) -> list[Stamps]:
+        """The stamps of the four tables. A dimension rests on its whole log up to the day."""
+        dimensions = [cumulative_stamps(log, days) for log in logs]
+        inputs = [*dimensions, stamps_by_day(self._orders(days), day_text(order_date()))]
+        orders = {period: " ".join(stamps[period] for stamps in inputs) for period in days.labels}
+        return [*dimensions, orders, orders]
 
     def _dimension(self, log_name: str, key: str, columns: list[str], days: DayRange) -> DataFrame:
         log = cumulative_log(self.warehouse, self.source_dir, log_name, LOCAL.closing_hour(days.first))

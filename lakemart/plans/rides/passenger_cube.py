@@ -13,7 +13,7 @@ from lakemart.functions.numbers import MONEY_TOTAL, or_zero
 from lakemart.functions.times import date_of_seconds, day_text, if_set, seconds_within
 from lakemart.operators.cubes import ALL, distinct_cube, every_subset, label_totals
 from lakemart.periods import DAY, UTC, DayRange, epoch_seconds
-from lakemart.plans.rides.first_rides import completed_rides, ride_history
+from lakemart.plans.rides.first_rides import completed_rides, passenger_first_rides, ride_history
 from lakemart.plans.rides.fraud import ride_fraud_suspects
 from lakemart.plans.rides.rules import PAY_BALANCE, PAY_WALLET, is_completed, is_paid, order_date, without_test_orders
 from lakemart.sources.partitions import on_days
@@ -143,6 +143,8 @@ def passenger_cube_backfill(
     """Recompute the passenger KPI cube for a range of days, leaving all other days as they are.
 
     A long range is saved a month at a time. With ``resume``, the days that a stopped run finished are skipped.
+    Unless this is a short trial run, the stored first rides are brought up to date, so that the next day or month
+    reads only the orders that are new by then.
     """
     orders, snapshots = read_raw(spark, source_dir, "ride_orders"), read_raw(spark, source_dir, "passenger_snapshots")
     warehouse = Warehouse(spark, warehouse_dir)
@@ -151,7 +153,9 @@ def passenger_cube_backfill(
         table.clear(days)
     for pending in table.pending_days(days):
         for step in pending.split(DAYS_PER_STEP):
-            history = ride_history(orders, warehouse, stored_by=step.first - DAY)
+            if warehouse_dir or len(days) > DAYS_PER_STEP:
+                passenger_first_rides(spark, source_dir, step.first - DAY, warehouse.root)
+            history = ride_history(warehouse, source_dir, stored_by=step.first - DAY)
             table.write(passenger_cube(orders, snapshots, step, history=history), step)
     stored = table.read(table.partitions(days))
     return stored.select("dt", "country_code", *stored.drop(*BY_COUNTRY_AND_DAY).columns)
@@ -172,5 +176,5 @@ def passenger_cube_with_fraud(
     suspects = ride_fraud_suspects(spark, source_dir, days)
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table("app_passenger_cube_with_fraud", BY_COUNTRY_AND_DAY)
-    history = ride_history(orders, warehouse, stored_by=days.first - DAY)
+    history = ride_history(warehouse, source_dir, stored_by=days.first - DAY)
     return table.load(passenger_cube(orders, snapshots, days, suspects, history), days)

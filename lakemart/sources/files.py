@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
@@ -29,6 +29,14 @@ class Folder:
         literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
         return self._fs.globStatus(self._hadoop_path(f"{literal_root}/{pattern}")) or []
 
+    def _write(self, file, text: str) -> None:
+        stream = self._fs.create(file, True)
+        try:
+            if text:
+                stream.write(text.encode())
+        finally:
+            stream.close()
+
     def has_file(self, name: str) -> bool:
         return self._fs.isFile(self._child(name))
 
@@ -51,17 +59,17 @@ class Folder:
 
     def touch(self, names: Iterable[str]) -> None:
         """Create empty files."""
+        self.write_texts(dict.fromkeys(names, ""))
+
+    def write_texts(self, texts: Mapping[str, str]) -> None:
+        """Create or replace files. A stop may leave one of them cut short."""
         with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
-            list(pool.map(lambda name: self._fs.create(self._child(name), True).close(), names))
+            list(pool.map(lambda name: self._write(self._child(name), texts[name]), texts))
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears complete or not at all. An existing file is never replaced."""
         draft = self._child(f".{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self._write(draft, text)
         if self._fs.exists(self._child(name)) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 

@@ -11,9 +11,13 @@ from lakemart.sources.schemas import RAW_SCHEMAS
 STREAM_BATCH_BYTES = 64 * 1024**3
 
 
+def raw_path(source_dir: str, name: str) -> str:
+    return f"{source_dir}/{name}.parquet"
+
+
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read a raw table with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(source_dir, name))
 
 
 def stream_raw(spark: SparkSession, source_dir: str, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A partition is *done* when its folder holds ``_SUCCESS`` and no ``_CLEARED``. Replacing a partition swaps its whole
 folder, marks included, and the new mark is set last. So a run that stops at any point leaves no partition that is
-both done and incomplete.
+both done and incomplete. The mark may hold a stamp of the partition's input, by which it can be found to be stale.
 
 The partition columns other than ``country_code`` name a *period*, such as a day or an hour. A load owns its periods
 in all countries.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import groupby
 from urllib.parse import unquote
@@ -29,6 +30,7 @@ logger = logging.getLogger(__name__)
 
 Period = tuple[str, ...]
 Periods = DayRange | HourRange | Iterable[Period]
+Stamps = Mapping[Period, str]
 
 COUNTRY = "country_code"
 BY_DAY = ("dt",)
@@ -76,19 +78,27 @@ class PartitionedTable:
         self.period_columns = tuple(column for column in partition_by if column != COUNTRY)
         self.file_format = file_format
 
-    def load(self, rows: DataFrame, periods: Periods | None = None, *, clustered: bool = False) -> DataFrame:
+    def load(
+        self, rows: DataFrame, periods: Periods | None = None, *, clustered: bool = False, stamps: Stamps | None = None
+    ) -> DataFrame:
         """``write`` the rows and read them back."""
-        return self.read(self.write(rows, periods, clustered=clustered), rows.schema)
+        return self.read(self.write(rows, periods, clustered=clustered, stamps=stamps), rows.schema)
 
     def write(
-        self, rows: DataFrame, periods: Periods | None = None, *, clustered: bool = False, require_rows: bool = False
+        self,
+        rows: DataFrame,
+        periods: Periods | None = None,
+        *,
+        clustered: bool = False,
+        require_rows: bool = False,
+        stamps: Stamps | None = None,
     ) -> list[str]:
         """``replace`` periods, mark them done and return the partitions that hold rows.
 
         With ``require_rows`` an empty partition is not marked, so that nothing is built on it.
         """
         filled, emptied = self.replace(rows, periods, clustered=clustered)
-        self.mark_done(filled if require_rows else filled + emptied)
+        self.mark_done(filled if require_rows else filled + emptied, stamps)
         logger.info("%s: %d partitions loaded, %d empty", self.path, len(filled), len(emptied))
         return filled
 
@@ -106,8 +116,7 @@ class PartitionedTable:
         existing = self.partitions(periods | {self.period_of(partition) for partition in filled})
         absent = periods - {self.period_of(partition) for partition in existing}
         emptied = sorted(set(existing) - set(filled)) + [self._default_partition(period) for period in sorted(absent)]
-        for partition in emptied:
-            self._write_empty(partition, rows.schema)
+        self.withdraw(emptied, rows.schema)
         self.register(emptied)
         return filled, emptied
 
@@ -151,11 +160,11 @@ class PartitionedTable:
         rows = self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
         return self._with_blank_country(rows.select(*schema.names))
 
-    def read_done(self, periods: Periods) -> DataFrame:
-        """Read periods that a job builds on, refusing any that is not done."""
+    def read_done(self, periods: Periods, stamps: Stamps | None = None, schema: StructType | None = None) -> DataFrame:
+        """Read periods that a job builds on, refusing any that is not done, or is stale by the stamps."""
         periods = period_set(periods)
-        self.require_done(periods)
-        return self.read(self.partitions(periods))
+        self.require_done(periods, stamps)
+        return self.read(self.partitions(periods), schema)
 
     def partitions(self, periods: Periods | None = None) -> list[str]:
         """The stored partitions of the given periods, or all."""
@@ -174,8 +183,14 @@ class PartitionedTable:
     def period_of(self, partition: str) -> Period:
         return self._period(partition_values(partition))
 
-    def mark_done(self, partitions: Iterable[str]) -> None:
-        self.folder.touch(f"{partition}/{DONE_MARK}" for partition in partitions)
+    def mark_done(self, partitions: Iterable[str], stamps: Stamps | None = None) -> None:
+        marks = {f"{name}/{DONE_MARK}": "" if stamps is None else stamps[self.period_of(name)] for name in partitions}
+        self.folder.write_texts(marks)
+
+    def withdraw(self, partitions: Iterable[str], schema: StructType) -> None:
+        """Leave single partitions without rows and without marks."""
+        for partition in partitions:
+            self._write_empty(partition, schema)
 
     def clear(self, periods: Periods) -> None:
         """Withdraw the done marks of periods, so that they are loaded again. Their rows stay until then."""
@@ -185,8 +200,17 @@ class PartitionedTable:
         periods = None if periods is None else period_set(periods)
         return sorted(set(self._of_periods(periods, DONE_MARK)) - set(self._of_periods(periods, CLEARED_MARK)))
 
-    def done_periods(self, periods: Periods) -> set[Period]:
-        """Those of the periods that have partitions, all of which are done."""
+    def stamps(self, periods: Periods) -> dict[Period, str]:
+        """The stamps of those of the periods that are done."""
+        found = defaultdict(set)
+        for partition in self.partitions(self.done_periods(periods)):
+            found[self.period_of(partition)].add(self.folder.read_text(f"{partition}/{DONE_MARK}"))
+        return {period: stamps.pop() if len(stamps) == 1 else "" for period, stamps in found.items()}
+
+    def done_periods(self, periods: Periods, stamps: Stamps | None = None) -> set[Period]:
+        """Those of the periods that have partitions, all of which are done, and if asked from the given input."""
+        if stamps is not None:
+            return {period for period, stamp in self.stamps(periods).items() if stamp == stamps[period]}
         periods = period_set(periods)
         done = set(self.done_partitions(periods))
         unfinished = set(self.partitions(periods)) - done
@@ -198,18 +222,19 @@ class PartitionedTable:
         candidates = sorted((period for period in stored if period <= up_to), reverse=True)
         return next((period for period in candidates if self.done_periods([period])), None)
 
-    def pending_days(self, days: DayRange) -> list[DayRange]:
-        """The stretches of ``days`` that are not done."""
-        done = self.done_periods(days)
+    def pending_days(self, days: DayRange, stamps: Stamps | None = None) -> list[DayRange]:
+        """The stretches of ``days`` that are not done, or are stale by the stamps."""
+        done = self.done_periods(days, stamps)
         stretches = groupby(days, key=lambda day: (day.isoformat(),) in done)
         pending = [list(stretch) for is_done, stretch in stretches if not is_done]
         return [DayRange(stretch[0], stretch[-1]) for stretch in pending]
 
-    def require_done(self, periods: Periods) -> None:
+    def require_done(self, periods: Periods, stamps: Stamps | None = None) -> None:
         periods = period_set(periods)
-        missing = sorted(periods - self.done_periods(periods))
+        missing = sorted(periods - self.done_periods(periods, stamps))
         if missing:
-            raise InputNotReady(f"{self.path} is not done for {', '.join(' '.join(period) for period in missing)}")
+            state = "not done" if stamps is None else "stale or not done"
+            raise InputNotReady(f"{self.path} is {state} for {', '.join(' '.join(period) for period in missing)}")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's declared schema, of which a plain folder has none."""

@@ -35,14 +35,16 @@ class Warehouse:
         return VersionedTable(self.spark, self.path(name), schema, bucket)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace an unpartitioned table and read it back."""
-        rows.write.parquet(self.path(name), "overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        """Write a new version of an unpartitioned table and read it back. Until it is complete, the last one stands."""
+        newest = Folder(self.spark, self.path(name)).last("version=*") or "version=0"
+        path = self.path(f"{name}/version={int(newest.removeprefix('version=')) + 1:012d}")
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def stored(self, name: str) -> DataFrame | None:
-        """An unpartitioned table, or None unless it has been written completely."""
-        is_done = Folder(self.spark, self.path(name)).has_file(DONE_MARK)
-        return self.spark.read.parquet(self.path(name)) if is_done else None
+        """The newest complete version of an unpartitioned table, if it has one."""
+        marks = Folder(self.spark, self.path(name)).glob(f"version=*/{DONE_MARK}")
+        return self.spark.read.parquet(self.path(f"{name}/{marks[-1].removesuffix(DONE_MARK)}")) if marks else None
 
     def catalog_name(self, name: str) -> str:
         """A table's name in the catalog, in a database that is named after the root folder and made if needed."""

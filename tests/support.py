@@ -86,13 +86,16 @@ class Source:
         for name in RAW_SCHEMAS:
             self.add(name, [])
 
-    def add(self, name: str, rows: Iterable[Mapping] | pa.Table) -> None:
+    def add(self, name: str, rows: Iterable[Mapping] | pa.Table) -> Path:
         folder = Path(self.dir) / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        table = rows if isinstance(rows, pa.Table) else _arrow_table(RAW_SCHEMAS[name], rows)
+        return self.replace(folder / f"part-{len(list(folder.iterdir()))}.parquet", rows)
+
+    def replace(self, file: Path, rows: Iterable[Mapping] | pa.Table) -> Path:
         # A running stream ignores hidden files, so it never sees one that is half written.
-        pq.write_table(table, folder / ".incoming")
-        (folder / ".incoming").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        draft = file.with_name(".incoming")
+        pq.write_table(rows if isinstance(rows, pa.Table) else _arrow_table(RAW_SCHEMAS[file.parent.stem], rows), draft)
+        return draft.replace(file)
 
 
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:

@@ -4,29 +4,33 @@ import logging
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lakemart.errors import DuplicateKeys, InputNotReady
 from lakemart.periods import DAY, DayRange
 from lakemart.plans.app_logs.extraction import client_log_validation
-from lakemart.plans.dimensions.compaction import changelog_compaction
+from lakemart.plans.dimensions.compaction import changelog_compaction, cumulative_log
 from lakemart.plans.dimensions.drivers import advance_driver_chain, driver_hourly_full, driver_snapshot_chain
 from lakemart.plans.dimensions.history import DriverHistory, passenger_history_at, passenger_history_build
-from lakemart.plans.dimensions.passengers import passenger_dimension_daily, passenger_snapshot_merge
+from lakemart.plans.dimensions.passengers import (
+    passenger_dimension_daily,
+    passenger_hourly_full,
+    passenger_snapshot_merge,
+    passenger_snapshot_upsert,
+)
 from lakemart.plans.loans.marts import loan_detail_from_snapshot
 from lakemart.plans.loans.nightly import LoanMart, loan_mart_nightly_run
 from lakemart.plans.rides.activity import passenger_activity_monthly
 from lakemart.plans.rides.driver_accounts import driver_repayment_daily
 from lakemart.plans.rides.finance import revenue_reaggregate
-from lakemart.plans.rides.first_rides import passenger_first_rides
+from lakemart.plans.rides.first_rides import passenger_first_rides, ride_history
 from lakemart.plans.rides.nightly import RideMart, ride_mart_nightly_run
 from lakemart.plans.rides.passenger_cube import passenger_cube_backfill, passenger_cube_daily
 from lakemart.sources.files import Folder
 from lakemart.sources.tables import BY_COUNTRY_AND_DAY, BY_DAY
 from tests.odd_tables import OddTables
-from tests.sample_runs import RUN_DATE, RUN_DAYS, SAMPLE_TARIFF
-from tests.support import Source, assert_same_rows, change, data_files, frame, millis, rows_of, run_sql, seconds, sql_of
+from tests.sample_runs import RUN_DATE, RUN_DAYS, SAMPLE_TARIFF, sample_job
+from tests.support import assert_same_rows, change, data_files, frame, millis, rows_of, run_sql, seconds, sql_of
 
 
 @pytest.fixture
@@ -44,19 +48,26 @@ def test_daily_runs_and_backfills_add_up_to_one_cube(spark, odd, warehouse):
     assert daily_files.items() < data_files(warehouse.root).items()
 
 
-def test_stored_first_rides_stand_in_for_the_loads_that_they_cover(spark, source, warehouse, tmp_path):
+def test_stored_first_rides_spare_the_files_that_they_cover_and_notice_all_others(spark, source, warehouse):
     def ride(order_id, passenger, created, loaded):
         real = {"city_id": 1001, "driver_id": 2, "country_code": "NG", "status": 5}
         return {"order_id": order_id, "passenger_id": passenger, "create_time": seconds(created), "dt": loaded, **real}
 
-    source.add("ride_orders", [ride(1, 1, "2019-07-01", "his"), ride(2, 2, "2020-01-04", "2020-01-04")])
+    def first_and_old():
+        cells = passenger_cube_daily(spark, source.dir, RUN_DATE, warehouse.root)
+        return set(rows_of(cells, "first_finished_users", "old_finished_users"))
+
+    archive = source.add("ride_orders", [ride(number, 1, "2019-07-01", "his") for number in range(100, 150)])
+    source.add("ride_orders", [ride(2, 2, "2020-01-04", "2020-01-04")])
     passenger_first_rides(spark, source.dir, date(2020, 1, 4), warehouse.root)
-    recent = Source(tmp_path / "recent")
-    recent.add("ride_orders", [ride(3, 3, "2020-01-05", "2020-01-05"), ride(4, 4, "2020-01-03", "2020-01-07")])
-    recent.add("ride_orders", [ride(10 + passenger, passenger, "2020-01-07", "2020-01-07") for passenger in range(5)])
-    passenger_first_rides(spark, recent.dir, date(2020, 1, 5), warehouse.root)
-    cells = passenger_cube_daily(spark, recent.dir, RUN_DATE, warehouse.root)
-    assert set(rows_of(cells, "first_finished_users", "old_finished_users")) == {(1, 4)}
+    source.add("ride_orders", [ride(3, 3, "2020-01-05", "2020-01-05"), ride(4, 4, "2020-01-03", "2020-01-07")])
+    source.add("ride_orders", [ride(10 + passenger, passenger, "2020-01-07", "2020-01-07") for passenger in range(5)])
+    assert first_and_old() == {(1, 4)}
+    source.add("ride_orders", [ride(5, 0, "2020-01-02", "2020-01-02")])
+    assert ride_history(warehouse, source.dir, RUN_DATE).count() == 10
+    assert first_and_old() == {(0, 5)}
+    source.replace(archive, [])
+    assert first_and_old() == {(1, 4)}
 
 
 def test_the_chain_resumes_after_its_last_done_day_and_redoes_a_half_written_one(spark, odd, warehouse):
@@ -80,22 +91,44 @@ def test_the_chain_marks_its_days_in_order_and_passes_empty_ones(spark, warehous
         mark_done(partitions)
 
     monkeypatch.setattr(table, "mark_done", record)
-    advance_driver_chain(frame(spark, "driver_changes", [change(1, "2020-01-03 23:00")]), table, days, days_per_step=2)
+    log = frame(spark, "driver_changes", [change(1, "2020-01-03 23:00"), change(2, "2020-01-05 23:00")])
+    advance_driver_chain(log, table, days, days_per_step=2)
     assert marked == days.labels
     assert rows_of(table.read(), "driver_id", "dt") == [(1, "2020-01-04"), (1, "2020-01-05")]
 
 
-def test_compactions_stand_in_for_the_partitions_that_they_cover(spark, odd, warehouse, tmp_path):
-    def compact(source, day):
-        changelog_compaction(spark, source.dir, day, warehouse.root, table="driver_changes")
-
-    compact(odd, date(2020, 1, 2))
-    recent = Source(tmp_path / "recent")
-    recent.add("driver_changes", run_sql("FROM driver_changes WHERE (dt, hour) > ('2020-01-02', '22')", odd.dir))
-    for day in (RUN_DATE - DAY, RUN_DATE - DAY, RUN_DATE):
-        compact(recent, day)
-    hourly = driver_hourly_full(spark, recent.dir, warehouse_dir=warehouse.root)
+def test_compactions_stand_in_for_the_partitions_that_they_cover(spark, odd, warehouse):
+    for day in (date(2020, 1, 2), RUN_DATE - DAY, RUN_DATE - DAY, RUN_DATE):
+        changelog_compaction(spark, odd.dir, day, warehouse.root, table="driver_changes")
+    hourly = sample_job("driver_hourly_full")(spark, odd.dir, warehouse_dir=warehouse.root)
     assert_same_rows(hourly, run_sql(sql_of(driver_hourly_full), odd.dir))
+    log = cumulative_log(warehouse, odd.dir, "driver_changes", datetime(2020, 1, 7))
+    assert log.where("dt < '2020-01-06'").count() == 0
+
+
+def test_a_compaction_hides_neither_late_nor_corrected_records(spark, source, warehouse):
+    def passengers():
+        return [key for (key,) in rows_of(passenger_hourly_full(spark, source.dir, RUN_DATE, 1, warehouse.root), "id")]
+
+    first = source.add("passenger_changes", [change(1, "2020-01-05 10:00"), change(2, "2020-01-05 10:00")])
+    changelog_compaction(spark, source.dir, date(2020, 1, 5), warehouse.root)
+    source.add("passenger_changes", [change(1, "2020-01-05 11:00", deleted=True), change(3, "2020-01-05 11:00")])
+    assert passengers() == [2, 3]
+    changelog_compaction(spark, source.dir, date(2020, 1, 6), warehouse.root)
+    assert passengers() == [2, 3]
+    source.replace(first, [change(4, "2020-01-05 10:00")])
+    assert passengers() == [3, 4]
+
+
+def test_a_chain_that_ran_early_takes_up_what_lands_afterwards(spark, source, warehouse):
+    source.add("driver_changes", [change(1, "2020-01-05 10:00")])
+    driver_snapshot_chain(spark, source.dir, DayRange.parse("2020-01-04..2020-01-06"), warehouse.root)
+    table = warehouse.table("dim_driver_chain", BY_COUNTRY_AND_DAY)
+    assert table.done_partitions() == ["country_code=nal/dt=2020-01-04"]
+    source.add("driver_changes", [change(2, "2020-01-06 10:00")])
+    days = DayRange.parse("2020-01-04..2020-01-07")
+    resumed = driver_snapshot_chain(spark, source.dir, days, warehouse.root)
+    assert_same_rows(resumed, driver_snapshot_chain(spark, source.dir, days))
 
 
 def test_one_month_can_be_loaded_again_on_its_own(spark, odd, warehouse):
@@ -156,6 +189,19 @@ def test_driver_arrears_carry_from_one_run_into_the_next(spark, odd, warehouse):
         driver_repayment_daily(spark, odd.dir, DayRange.parse("2020-01-09"), SAMPLE_TARIFF, warehouse.root)
 
 
+def test_a_corrected_day_of_arrears_is_carried_through_all_later_ones(spark, source, warehouse):
+    def run(days):
+        driver_repayment_daily(spark, source.dir, DayRange.parse(days), SAMPLE_TARIFF, warehouse.root)
+
+    source.add("driver_changes", [change(7, "2020-01-01", is_bind=1)])
+    run("2020-01-01..2020-01-03")
+    fare = {"order_id": 1, "driver_id": 7, "kind": "fare", "amount": 5000, "create_time": seconds("2020-01-02")}
+    source.add("ride_payments", [fare])
+    run("2020-01-02")
+    stored = warehouse.table("app_driver_repayment", BY_DAY).read_done(DayRange.parse("2020-01-01..2020-01-03"))
+    assert [row[1:] for row in rows_of(stored, "dt", "opening_arrears", "arrears")] == [(0, 300), (300, 0), (0, 300)]
+
+
 def test_coarse_grains_come_from_the_stored_summary(spark, source, warehouse):
     def order(order_id, day):
         return {"order_id": order_id, "create_time": seconds(f"{day} 12:00")}
@@ -167,7 +213,7 @@ def test_coarse_grains_come_from_the_stored_summary(spark, source, warehouse):
     assert rows_of(report, "grain", "order_cnt") == [("month", 2), ("week", 2)]
 
 
-def test_the_ride_mart_loads_only_what_is_not_done_or_was_cleared(spark, source, warehouse):
+def test_the_ride_mart_loads_only_what_is_not_done_stale_or_cleared(spark, source, warehouse):
     def order(order_id, day, driver):
         return {"order_id": order_id, "driver_id": driver, "passenger_id": 5, "create_time": seconds(f"{day} 12:00")}
 
@@ -177,19 +223,25 @@ def test_the_ride_mart_loads_only_what_is_not_done_or_was_cleared(spark, source,
 
     monday, tuesday = "2020-01-06", "2020-01-07"
     days = DayRange.parse(f"{monday}..{tuesday}")
-    source.add("driver_changes", [change(4, f"{monday} 10:00")])
-    source.add("passenger_changes", [change(5, f"{monday} 10:00")])
+    source.add("passenger_changes", [change(5, f"{monday} 10:00"), change(6, "2020-01-08")])
     source.add("ride_orders", [order(1, monday, 4), order(2, monday, 0)])
-    mart = RideMart(spark, source.dir, warehouse.root)
-    mart.run(DayRange.parse(monday), through="orders")
+    mart, nothing = RideMart(spark, source.dir, warehouse.root), [("orders", tuesday, 0, 0), ("summary", tuesday, 0, 0)]
+    assert orders_covered() == sorted([("orders", monday, 2, 0), ("summary", monday, 1, 0), *nothing])
+    assert not any(table.done_partitions() for table in mart.tables.values())
 
-    source.add("ride_orders", [order(3, monday, 4)])
-    nothing = [("orders", tuesday, 0, 0), ("summary", tuesday, 0, 0)]
+    source.add("driver_changes", [change(4, f"{monday} 10:00"), change(6, "2020-01-08")])
+    mart.run(DayRange.parse(monday), through="orders")
+    done_files = data_files(warehouse.path(f"ride_mart_orders/dt={monday}"))
     assert orders_covered() == sorted([("orders", monday, 2, 1), ("summary", monday, 1, 1), *nothing])
+    assert done_files.items() < data_files(warehouse.root).items()
+
     drivers = data_files(mart.tables["drivers"].path)
-    mart.clear(DayRange.parse(monday), starting_at="orders")
+    source.add("ride_orders", [order(3, monday, 4)])
     assert orders_covered() == sorted([("orders", monday, 3, 2), ("summary", monday, 1, 2), *nothing])
-    assert data_files(mart.tables["drivers"].path) == drivers
+    orders = data_files(mart.tables["orders"].path)
+    mart.clear(DayRange.parse(monday), starting_at="orders")
+    mart.run(days)
+    assert data_files(mart.tables["drivers"].path) == drivers and data_files(mart.tables["orders"].path) != orders
 
 
 def loan(order_id: str, **columns) -> dict:
@@ -232,18 +284,29 @@ def test_orders_without_a_creation_time_are_reported(spark, source, caplog):
     assert "1 phone orders have no creation time" in caplog.text
 
 
-def test_a_merge_needs_the_previous_snapshot(spark, source):
+@pytest.mark.parametrize("job", [passenger_snapshot_merge, passenger_snapshot_upsert])
+def test_a_snapshot_needs_the_one_before_and_is_done_only_when_its_changes_have_landed(spark, source, warehouse, job):
+    def done_marks():
+        job(spark, source.dir, RUN_DATE, warehouse.root)
+        return len(Folder(spark, warehouse.root).glob("*/*/*/_SUCCESS"))
+
     source.add("passenger_snapshots", [{"passenger_id": 1, "dt": "2020-01-05"}])
+    source.add("passenger_changes", [change(2, "2020-01-07 22:59")])
     with pytest.raises(InputNotReady):
-        passenger_snapshot_merge(spark, source.dir, RUN_DATE)
-
-
-def test_a_dimension_with_a_passenger_twice_is_not_written(spark, source, warehouse):
-    source.add("passenger_changes", [change(1, "2020-01-07 10:00")])
-    source.add("passenger_snapshots", [{"passenger_id": 1, "city_id": city, "dt": "2020-01-07"} for city in (1, 2)])
-    with pytest.raises(PySparkException, match="more than once"):
-        passenger_dimension_daily(spark, source.dir, DayRange.single(RUN_DATE), warehouse.root)
-    assert warehouse.table("dim_passenger", BY_COUNTRY_AND_DAY).partitions() == []
+        done_marks()
+    source.add("passenger_snapshots", [{"passenger_id": 1, "dt": "2020-01-06"}])
+    assert done_marks() == 0
+    source.add("passenger_changes", [change(2, "2020-01-07 23:00")])
+    assert done_marks() == 1
+
+
+def test_a_day_with_a_passenger_twice_is_refused_and_the_others_are_loaded(spark, source, warehouse):
+    source.add("passenger_changes", [change(1, "2020-01-05 10:00")])
+    source.add("passenger_snapshots", [{"passenger_id": 1, "city_id": city, "dt": "2020-01-06"} for city in (1, 2)])
+    with pytest.raises(DuplicateKeys, match="more than once on 2020-01-06"):
+        passenger_dimension_daily(spark, source.dir, DayRange.ending(RUN_DATE, 3), warehouse.root)
+    table = warehouse.table("dim_passenger", BY_COUNTRY_AND_DAY)
+    assert table.partitions() == table.done_partitions() == [f"country_code=nal/dt=2020-01-0{day}" for day in (5, 7)]
 
 
 def test_quarantine_holds_each_broken_message_once_after_a_rerun(spark, source, warehouse):

@@ -191,6 +191,22 @@ def test_only_partitions_that_pass_are_published_and_marked(warehouse, rows):
     assert table.partitions() == table.done_partitions() == [f"country_code=NG/dt={MON}"]
 
 
+def test_a_partition_that_is_refused_later_is_withdrawn(warehouse, rows):
+    for candidates in (rows((1, "NG", MON)), rows((1, "NG", MON), (1, "NG", MON))):
+        manifest = publish_checked(candidates, warehouse, "dim", ["id"], ["NG"], DayRange.parse(MON))
+    assert rows_of(manifest) == [("NG", MON, 2, 1, "refused", 0)]
+    assert warehouse.table("dim", BY_COUNTRY_AND_DAY).done_partitions() == []
+
+
+def test_a_failed_rewrite_leaves_the_stored_table_readable(spark, warehouse):
+    warehouse.store("numbers", spark.range(2))
+    with pytest.raises(PySparkException):
+        warehouse.store("numbers", spark.range(5).where(F.assert_true(F.col("id") < 4).isNull()))
+    assert warehouse.stored("numbers").count() == 2
+    warehouse.store("numbers", spark.range(3))
+    assert rows_of(warehouse.stored("numbers")) == [(0,), (1,), (2,)]
+
+
 def test_scratch_space_on_a_cluster_is_the_shared_folder_or_nothing():
     def session(master, settings):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
