@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from lakemart.plans.ad_hoc import ad_hoc_query
 from lakemart.plans.app_logs.behaviour import client_event_properties, client_sessions, client_wifi_list_extract
 from lakemart.plans.app_logs.extraction import client_event_detail, client_log_field_extract, client_log_validation
+from lakemart.plans.app_logs.funnel import client_checkout_funnel
 from lakemart.plans.dimensions.compaction import changelog_compaction
+from lakemart.plans.dimensions.cutover import passenger_snapshot_cutover
 from lakemart.plans.dimensions.drivers import (
     driver_daily_increment,
     driver_dimension_daily,
@@ -42,6 +44,7 @@ from lakemart.plans.loans.marts import (
     loan_period_cube,
 )
 from lakemart.plans.loans.nightly import loan_mart_nightly_run
+from lakemart.plans.loans.operations import loan_operations_report
 from lakemart.plans.loans.reports import (
     loan_calendar_fill,
     loan_report_daily,
@@ -92,6 +95,8 @@ from lakemart.plans.rides.orders import (
     ride_order_wide,
 )
 from lakemart.plans.rides.passenger_cube import passenger_cube_backfill, passenger_cube_daily, passenger_cube_with_fraud
+from lakemart.plans.rides.summary import ride_order_summary
+from lakemart.plans.rides.supply import driver_supply_from_source
 from lakemart.plans.wallet.localization import wallet_localize_by_country
 from lakemart.plans.wallet.orders import (
     active_accounts_daily,
@@ -135,7 +140,9 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         revenue_reaggregate,
         ride_fraud_suspects,
         ride_mart_nightly_run,
+        driver_supply_from_source,
         ride_order_detail,
+        ride_order_summary,
         ride_order_wide,
         ride_order_dispatch,
         ride_order_lifecycle,
@@ -160,6 +167,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         passenger_dimension_daily,
         passenger_snapshot_merge,
         passenger_snapshot_upsert,
+        passenger_snapshot_cutover,
         snapshots_to_increments,
         passenger_invite_chains,
     ),
@@ -175,6 +183,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         loan_funnel_weekly,
         loan_period_cube,
         loan_mart_nightly_run,
+        loan_operations_report,
         loan_report_daily,
         loan_report_monthly,
         loan_report_formatted,
@@ -207,6 +216,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         client_event_properties,
         client_wifi_list_extract,
         client_event_detail,
+        client_checkout_funnel,
         client_log_field_extract,
         client_log_validation,
     ),

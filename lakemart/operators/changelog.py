@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lakemart.defaults import LOCAL
 from lakemart.functions.columns import ColumnOrName
+from lakemart.functions.numbers import total
 from lakemart.functions.times import date_of_hour, day_text, hour_partition, landing_hour
 from lakemart.periods import HOUR, DayRange, HourRange, Zone, epoch_hour
 from lakemart.sources.partitions import in_hours, on_days, through_hour
@@ -119,10 +120,27 @@ def states_by_day(
     return states.withColumn("dt", day_text(date_of_hour("_run", zone))).drop("_run")
 
 
+def key_counts_by_day(log: DataFrame, keys: Sequence[str], days: DayRange, zone: Zone = LOCAL) -> DataFrame:
+    """The ``live_keys`` and ``deleted_keys`` of ``states_by_day``, counted before a state is repeated for its days."""
+    runs = zone.closing_hours(days)
+    spans = _state_spans(log, keys, [], runs).groupBy("_run", "_until", "is_live").count()
+    live = F.col("is_live")
+    counts = (total("count", where=live).alias("live_keys"), total("count", where=~live).alias("deleted_keys"))
+    return _each_run(spans, runs).groupBy(day_text(date_of_hour("_run", zone)).alias("dt")).agg(*counts)
+
+
 def _states_at(
     log: DataFrame, keys: Sequence[str], columns: Sequence[str], runs: HourRange, convert: Mapping[str, Column] | None
 ) -> DataFrame:
-    """All runs from one scan of the log, however many there are.
+    return _each_run(_state_spans(log, keys, columns, runs).withColumns(dict(convert or {})), runs)
+
+
+def _each_run(spans: DataFrame, runs: HourRange) -> DataFrame:
+    return spans.withColumn("_run", F.explode(F.sequence("_run", "_until", F.lit(runs.step)))).drop("_until")
+
+
+def _state_spans(log: DataFrame, keys: Sequence[str], columns: Sequence[str], runs: HourRange) -> DataFrame:
+    """Each state with the first ``_run`` that sees it and the hour ``_until`` which it lasts, from one scan of the log.
 
     A record counts for the first run that sees it. That leaves at most one row per key and run, over which a running
     maximum carries the newest record forward, so that one which landed late never displaces a newer one.
@@ -142,5 +160,4 @@ def _states_at(
         F.coalesce(F.lead("_run").over(by_run) - 1, F.lit(last)).alias("_until"),
         F.max_by("_state", "_position").over(by_run).alias("_state"),
     )
-    states = spans.select(*keys, "_state.*", "_run", "_until").withColumns(dict(convert or {}))
-    return states.withColumn("_run", F.explode(F.sequence("_run", "_until", F.lit(runs.step)))).drop("_until")
+    return spans.select(*keys, "_state.*", "_run", "_until")

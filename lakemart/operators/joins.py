@@ -68,6 +68,7 @@ def lookup(
 
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """The hot keys and their number of slices. Fewer than ``MAX_HOT_KEYS`` can each hold more than that share."""
-    slice_rows = F.greatest(facts.agg(F.count("*")).scalar() / MAX_HOT_KEYS, F.lit(MIN_SLICE_ROWS))
+    counts = facts.groupBy(*on).count()
+    slice_rows = F.greatest(counts.agg(F.sum("count")).scalar() / MAX_HOT_KEYS, F.lit(MIN_SLICE_ROWS))
     slices = F.ceil(F.col("count") / slice_rows).alias("_slices")
-    return facts.groupBy(*on).count().select(F.struct(*on).alias("_key"), slices).where(F.col("_slices") > 1)
+    return counts.select(F.struct(*on).alias("_key"), slices).where(F.col("_slices") > 1)

@@ -100,3 +100,21 @@ def sessions(
         *(F.sum(name).alias(name) for name in sums),
     )
     return merged.drop("_session")
+
+
+def steps_reached(events: DataFrame, keys: Sequence[str], time_ms: str, steps: Sequence[Column]) -> DataFrame:
+    """Per key, how many of the steps it has ``reached`` by events that meet them in order, at times that never fall.
+
+    A key's events are not brought together. Each bucket of time is reduced to a short table of where it leads from
+    every step, and those tables are chained.
+    """
+    step = F.coalesce(*(F.when(condition, number) for number, condition in enumerate(steps, 1)))
+    bucket = F.when(step.isNotNull(), floor_div(time_ms, BUCKET_MS)).alias("_bucket")
+    taken = F.sort_array(F.collect_set(F.when(step.isNotNull(), F.struct(time_ms, step.alias("step")))))["step"]
+
+    def leads_from(start: Column) -> Column:
+        return F.aggregate("_taken", start, lambda at, number: F.when(number == at + 1, number).otherwise(at))
+
+    table = F.struct("_bucket", F.transform(F.sequence(F.lit(0), F.lit(len(steps))), leads_from).alias("leads"))
+    reached = F.aggregate(F.sort_array(F.collect_list(table))["leads"], F.lit(0), lambda at, leads: leads[at])
+    return events.groupBy(*keys, bucket).agg(taken.alias("_taken")).groupBy(*keys).agg(reached.alias("reached"))

@@ -14,7 +14,7 @@ from lakemart.functions.times import MINUTE_MS
 from lakemart.operators.cubes import distinct_cube
 from lakemart.operators.sequences import sessions
 from lakemart.periods import DayRange
-from lakemart.plans.app_logs.decoding import EVENT_FIELDS, events
+from lakemart.plans.app_logs.decoding import EVENT_FIELDS, events, uploads
 from lakemart.sources.partitions import on_days
 from lakemart.sources.raw import read_raw
 
@@ -34,8 +34,13 @@ def visits(logs: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
 
 def event_properties(logs: DataFrame) -> DataFrame:
-    """Per event name and property: how many events carry it, how many leave it blank, and how varied it is."""
-    named = events(logs.select("message").distinct(), []).where(F.col("event_name").isNotNull())
+    """Per event name and property: how many events carry it, how many leave it blank, and how varied it is.
+
+    Equal messages are told by a digest, so that only the names and values of the app's own events are shuffled.
+    """
+    sent = uploads(logs.select("message", F.unhex(F.sha2("message", 256)).alias("digest")), [])
+    carried = F.transform("events", lambda event: event.dropFields("event_time")).alias("events")
+    named = sent.select("digest", carried).distinct().select(F.inline("events")).where(F.col("event_name").isNotNull())
     decoded = named.withColumn("properties", decode_json("event_value", "map<string, string>"))
     members = decoded.select(
         F.lower(F.trim("event_name")).alias("event_name"), F.explode("properties").alias("property", "value")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakemart.defaults import LOCAL
 from lakemart.functions.columns import ColumnOrName, holds, named, no_country, once
 from lakemart.functions.json import is_json_object, string_member
-from lakemart.functions.times import date_of_hour, day_text, landing_hour
+from lakemart.functions.times import landing_day
 from lakemart.periods import DayRange
 from lakemart.plans.app_logs.decoding import (
     COMMON_FIELDS,
@@ -21,21 +21,24 @@ from lakemart.plans.app_logs.decoding import (
     with_envelope,
     with_payload,
 )
+from lakemart.sources.freshness import stamps_by_day
 from lakemart.sources.partitions import in_hours, on_days
 from lakemart.sources.raw import read_raw
 from lakemart.sources.scratch import materialize_measured
-from lakemart.sources.tables import BY_COUNTRY_AND_DAY, BY_DAY
+from lakemart.sources.tables import BY_COUNTRY_AND_DAY, BY_DAY, period_set
 from lakemart.sources.warehouse import Warehouse
 
 # The outcomes that put a message into quarantine.
 BAD_OUTCOMES = ("bad_envelope", "bad_payload", "bad_event_value")
 
+EVENT_DETAIL = "dwd_client_event"
+
 _SCREEN_SIZE = r"^([0-9]{1,5})x([0-9]{1,5})\z"
 
 
 def event_detail(logs: DataFrame) -> DataFrame:
     """Every event with its whole device context, dated by the local day on which its upload landed."""
-    dated = logs.withColumn("dt", day_text(date_of_hour(landing_hour())))
+    dated = logs.withColumn("dt", landing_day())
     return events(dated).select("log_time", "event_index", *EVENT_FIELDS, *COMMON_FIELDS, no_country(), "dt")
 
 
@@ -77,14 +80,29 @@ def with_outcome(logs: DataFrame, app: str = WALLET_APP) -> DataFrame:
     return decoded.select(*logs.columns, once(outcome).alias("outcome"))
 
 
+def _logs_of(spark: SparkSession, source_dir: str, days: DayRange | None) -> DataFrame:
+    logs = read_raw(spark, source_dir, "client_logs")
+    return logs.where(in_hours(LOCAL.hours_of(days))) if days else logs
+
+
+def current_event_detail(warehouse: Warehouse, source_dir: str, days: DayRange | None) -> DataFrame:
+    """The stored events of some local days, or of all, after loading those days that are stale or not done."""
+    logs, table = _logs_of(warehouse.spark, source_dir, days), warehouse.table(EVENT_DETAIL, BY_COUNTRY_AND_DAY)
+    stamps = stamps_by_day(logs, landing_day())
+    periods = period_set(days or stamps)
+    if stale := periods - table.done_periods(periods, stamps):
+        detail = event_detail(logs.where(landing_day().isin([dt for (dt,) in stale])))
+        table.write(detail, stale, clustered=True, stamps=stamps)
+    return table.read_done(periods, schema=event_detail(logs).schema)
+
+
 def client_event_detail(
     spark: SparkSession, source_dir: str, days: DayRange | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the client event detail table for the given local days, or for all."""
-    logs = read_raw(spark, source_dir, "client_logs")
-    detail = event_detail(logs.where(in_hours(LOCAL.hours_of(days))) if days else logs)
-    table = Warehouse(spark, warehouse_dir).table("dwd_client_event", BY_COUNTRY_AND_DAY)
-    return table.load(detail, days, clustered=True)
+    logs = _logs_of(spark, source_dir, days)
+    table = Warehouse(spark, warehouse_dir).table(EVENT_DETAIL, BY_COUNTRY_AND_DAY)
+    return table.load(event_detail(logs), days, clustered=True, stamps=stamps_by_day(logs, landing_day()))
 
 
 def client_log_field_extract(

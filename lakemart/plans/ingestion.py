@@ -1,4 +1,4 @@
-"""Jobs that bring outside data into the raw layer, and raw tables into the detail layer."""
+"""Jobs that bring outside data into raw catalog tables, and those into the detail layer."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.periods import DayRange
+from lakemart.sources.catalog import CatalogTable
 from lakemart.sources.jdbc import Database, extract_full, extract_incremental
 from lakemart.sources.landing import land_change_files
 from lakemart.sources.partitions import on_days
@@ -23,6 +24,14 @@ def _connect(url: str, properties_file: str | None) -> Database:
     return Database(url, json.loads(Path(properties_file).read_text(encoding="utf-8")) if properties_file else {})
 
 
+def _raw_table(warehouse: Warehouse, database: Database, table: str, kind: str) -> CatalogTable:
+    """The catalog table for a source table's extracts, which gains the columns that the source gains."""
+    schema = database.read(warehouse.spark, table).schema.add("dt", "string")
+    target = warehouse.catalog_table(f"ods_{table.replace('.', '_')}_{kind}", schema, BY_DAY, f"Extract of {table}")
+    target.add_columns(schema)
+    return target
+
+
 def extract_table(
     spark: SparkSession,
     url: str,
@@ -33,8 +42,9 @@ def extract_table(
     properties_file: str | None = None,
 ) -> DataFrame:
     """Extract a whole database table into a day's partition of ``ods_<table>_full``."""
-    target = Warehouse(spark, warehouse_dir).table(f"ods_{table}_full", BY_DAY)
-    return extract_full(_connect(url, properties_file), table, key_column, day, target)
+    database = _connect(url, properties_file)
+    target = _raw_table(Warehouse(spark, warehouse_dir), database, table, "full")
+    return extract_full(database, table, key_column, day, target)
 
 
 def extract_changed_rows(
@@ -47,8 +57,9 @@ def extract_changed_rows(
     properties_file: str | None = None,
 ) -> DataFrame:
     """Extract the rows created or updated on each UTC day into ``ods_<table>_increment``."""
-    target = Warehouse(spark, warehouse_dir).table(f"ods_{table}_increment", BY_DAY)
-    return extract_incremental(_connect(url, properties_file), table, time_columns, days, target)
+    database = _connect(url, properties_file)
+    target = _raw_table(Warehouse(spark, warehouse_dir), database, table, "increment")
+    return extract_incremental(database, table, time_columns, days, target)
 
 
 def land_changes(

@@ -22,6 +22,7 @@ from lakemart.plans.loans.rules import (
     phone_applications,
     usd,
 )
+from lakemart.sources.freshness import stamps_of_whole
 from lakemart.sources.partitions import day_stamp
 from lakemart.sources.raw import read_raw
 from lakemart.sources.tables import BY_COUNTRY_AND_DAY
@@ -29,6 +30,9 @@ from lakemart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+LOAN_DETAIL = "dwd_phone_loan"
+BORROWER_MART = "app_loan_borrower"
+
 PERIOD_CUBE_SCHEMA = """
     all_terms int COMMENT '1 if the row covers all terms',
     terms bigint COMMENT 'Number of monthly instalments',
@@ -123,14 +127,15 @@ def loan_detail_from_snapshot(spark: SparkSession, source_dir: str, warehouse_di
     orders = read_raw(spark, source_dir, "loan_orders")
     undated = orders.where(is_phone() & F.col("create_time").isNull()).count()
     logger.log(logging.WARNING if undated else logging.INFO, "%d phone orders have no creation time", undated)
-    table = Warehouse(spark, warehouse_dir).table("dwd_phone_loan", BY_COUNTRY_AND_DAY)
+    table = Warehouse(spark, warehouse_dir).table(LOAN_DETAIL, BY_COUNTRY_AND_DAY)
     # The run owns every stored day, so a day whose orders have all left the snapshot is emptied.
-    return table.load(loan_detail(orders), map(table.period_of, table.partitions()))
+    return table.load(loan_detail(orders), map(table.period_of, table.partitions()), stamps=stamps_of_whole(orders))
 
 
 def loan_borrower_daily(spark: SparkSession, source_dir: str, day: date, warehouse_dir: str | None = None) -> DataFrame:
     """Load the borrower mart for a business date: funded flag and USD per terms, entry date and borrower."""
-    mart = borrower_days(phone_applications(read_raw(spark, source_dir, "loan_orders"))).select(
+    orders = read_raw(spark, source_dir, "loan_orders")
+    mart = borrower_days(phone_applications(orders)).select(
         "terms",
         "borrower_id",
         F.col("entry_date").alias("date_entry"),
@@ -139,8 +144,8 @@ def loan_borrower_daily(spark: SparkSession, source_dir: str, day: date, warehou
         no_country(),
         day_stamp(day),
     )
-    table = Warehouse(spark, warehouse_dir).table("app_loan_borrower", BY_COUNTRY_AND_DAY)
-    return table.load(mart, DayRange.single(day))
+    table = Warehouse(spark, warehouse_dir).table(BORROWER_MART, BY_COUNTRY_AND_DAY)
+    return table.load(mart, DayRange.single(day), stamps=stamps_of_whole(orders))
 
 
 def loan_funnel_weekly(spark: SparkSession, source_dir: str, day: date, warehouse_dir: str | None = None) -> DataFrame:

@@ -19,11 +19,13 @@ from lakemart.operators.changelog import latest_per_key
 from lakemart.operators.cubes import TOTAL, cube, every_subset, label_totals
 from lakemart.periods import DayRange
 from lakemart.plans.loans.rules import is_overdue, is_settled
+from lakemart.sources.freshness import stamps_of_whole
 from lakemart.sources.partitions import day_stamp
 from lakemart.sources.raw import read_raw
 from lakemart.sources.tables import BY_DAY
 from lakemart.sources.warehouse import Warehouse
 
+CONTRACT_STATUS = "dwm_contract_status"
 THRESHOLD_DAYS = (0, 3, 7, 15, 30)
 PRINCIPAL = "due_capital_amount"
 
@@ -144,8 +146,10 @@ def contract_overdue_status(
     spark: SparkSession, source_dir: str, day: date, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the per-contract risk table for a business date."""
-    status = contract_status(read_raw(spark, source_dir, "loan_repayments"), day).select("*", day_stamp(day))
-    return Warehouse(spark, warehouse_dir).table("dwm_contract_status", BY_DAY).load(status, DayRange.single(day))
+    repayments = read_raw(spark, source_dir, "loan_repayments")
+    status = contract_status(repayments, day).select("*", day_stamp(day))
+    table = Warehouse(spark, warehouse_dir).table(CONTRACT_STATUS, BY_DAY)
+    return table.load(status, DayRange.single(day), stamps=stamps_of_whole(repayments))
 
 
 def portfolio_overdue(spark: SparkSession, source_dir: str) -> DataFrame:

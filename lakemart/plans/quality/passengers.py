@@ -9,7 +9,7 @@ from lakemart.defaults import LOCAL, NO_COUNTRY
 from lakemart.functions.columns import country_or_default
 from lakemart.functions.times import day_text
 from lakemart.operators.calendar import days_covered
-from lakemart.operators.changelog import only_live, states_by_day
+from lakemart.operators.changelog import key_counts_by_day, only_live, states_by_day
 from lakemart.operators.snapshots import change_type, pair_rows
 from lakemart.periods import DAY, UTC, DayRange
 from lakemart.plans.quality.publishing import publish_checked
@@ -42,11 +42,7 @@ def growth(snapshots: DataFrame, key: str) -> DataFrame:
 def count_against_source(log: DataFrame, snapshots: DataFrame, days: DayRange) -> DataFrame:
     """For each snapshot day, its passengers against the keys that the log holds when that UTC day ends."""
     source = snapshots.groupBy("dt").agg(F.count_distinct("passenger_id").alias("source_rows"))
-    logged = (
-        states_by_day(log, ["id"], [], days, UTC)
-        .groupBy("dt")
-        .agg(F.count_if("is_live").alias("live_keys"), F.count_if(~F.col("is_live")).alias("deleted_keys"))
-    )
+    logged = key_counts_by_day(log, ["id"], days, UTC)
     both = source.join(logged, "dt", "left").fillna(0)
     return both.withColumn("difference", F.col("live_keys") - F.col("source_rows"))
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.functions.columns import country_or_default, flag
+from lakemart.defaults import LOCAL
+from lakemart.functions.columns import country_or_default, flag, named
 from lakemart.functions.numbers import or_zero
-from lakemart.functions.times import date_of_time, day_text, hour_of_day, if_set, local_epoch
+from lakemart.functions.times import date_of_time, day_text, hour_of_day, if_set, local_epoch, seconds_within
 from lakemart.operators.cubes import distinct_cube
 from lakemart.operators.history import timeline
 from lakemart.operators.joins import attach_aggregates, lookup, within_key_range
 from lakemart.operators.sequences import as_of_join
-from lakemart.periods import DayRange
+from lakemart.periods import DayRange, epoch_millis
 from lakemart.plans.rides.rules import (
     BY_DRIVER,
     BY_PASSENGER,
@@ -26,13 +29,20 @@ from lakemart.plans.rides.rules import (
     order_date,
     stage_seconds,
 )
+from lakemart.sources.freshness import stamps_by_day
 from lakemart.sources.partitions import on_days
 from lakemart.sources.raw import read_raw
-from lakemart.sources.tables import BY_COUNTRY_AND_DAY
+from lakemart.sources.scratch import materialize_counted
+from lakemart.sources.tables import BY_COUNTRY_AND_DAY, period_set
 from lakemart.sources.warehouse import Warehouse
 
+ORDER_DETAIL = "dwd_ride_order"
 DETAIL_TIMES = ("create_time", "take_time", "arrive_time", "finish_time", "cancel_time")
 
+# What the detail table also stores for the summary layer, but a load of it does not report.
+FURTHER_TIMES = ("wait_time", "pickup_time")
+FURTHER_COLUMNS = ("cancel_role", "pay_status", "pay_mode", "distance", "tip", "surcharge", "pax_insurance_price")
+
 # Each duration of an order, with the stage times at which it starts and ends.
 STAGE_DURATIONS = {
     "take_order_dur": ("create_time", "take_time"),
@@ -44,7 +54,7 @@ STAGE_DURATIONS = {
     "ord_to_cancel_dur": ("create_time", "cancel_time"),
 }
 
-ORDER_SUMMARY_SCHEMA = """
+ORDER_COLUMNS = """
     order_id bigint COMMENT 'Ride order',
     city_id bigint COMMENT 'City of the pickup',
     product_id int COMMENT 'Product that the passenger asked for',
@@ -57,9 +67,11 @@ ORDER_SUMMARY_SCHEMA = """
     click_cnt bigint COMMENT 'Offers answered by drivers, null if none',
     push_distance bigint COMMENT 'Metres from the offered drivers to the pickup, summed',
     is_marked int COMMENT '1 if the ride was rated on the day of its partition',
-    score int COMMENT 'Latest rating of that day, 1 to 5',
+    score int COMMENT 'Latest rating of that day, 1 to 5'"""
+PARTITION_COLUMNS = """
     country_code string COMMENT 'Country, nal if unknown',
     dt string COMMENT 'Local day of the load'"""
+ORDER_SUMMARY_SCHEMA = f"{ORDER_COLUMNS}, {PARTITION_COLUMNS}"
 
 # The local hours of the morning and evening rush.
 PEAK_HOURS = (7, 8, 17, 18)
@@ -67,19 +79,26 @@ PEAK_HOURS = (7, 8, 17, 18)
 DRIVER_STATE = ("serv_mode", "serv_status", "order_rate", "is_bind")
 
 
+def with_fares(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add what was paid for each order, in money and in coupons. A payment that is listed twice counts once."""
+    fares = payments.where(is_fare()).drop("kind").distinct()
+    sums = {"pay_amount": F.sum("amount"), "coupon_amount": F.sum("coupon_amount")}
+    return attach_aggregates(orders, fares, ["order_id"], sums)
+
+
 def order_detail(orders: DataFrame, snapshots: DataFrame, payments: DataFrame) -> DataFrame:
     """The orders created on their own ``dt``, in local time, with passenger, inviter and fare paid."""
     created = orders.where(day_text(order_date()) == F.col("dt"))
     passenger, inviter = ["passenger_id", "dt"], ["inviter_id", "dt"]
     # A snapshot holds all passengers, of whom few order on any day, so it is narrowed to those first.
-    riders = snapshots.select(*passenger, "register_time", "inviter_id").dropDuplicates(passenger)
-    riders = riders.join(created.select(*passenger).distinct(), passenger)
-    inviters = snapshots.select(*passenger, "city_id").toDF(*inviter, "inviter_city_id").dropDuplicates(inviter)
-    profiles = lookup(riders, inviters, inviter, spread_by="passenger_id", counted_in=snapshots)
-
-    widened = lookup(created, profiles, passenger, spread_by="order_id")
-    fares = payments.where(is_fare()).drop("kind").distinct()
-    return attach_aggregates(widened, fares, ["order_id"], {"pay_amount": F.sum("amount")}).select(
+    riders = snapshots.join(created.select(*passenger).distinct(), passenger, "semi")
+    riders = riders.select(*passenger, "register_time", "inviter_id").dropDuplicates(passenger)
+    riders, rider_count = materialize_counted(riders)
+    inviters = snapshots.select(*passenger, "city_id").toDF(*inviter, "inviter_city_id")
+    inviters = inviters.join(riders.select(*inviter).distinct(), inviter, "semi").dropDuplicates(inviter)
+    profiles = lookup(riders, inviters, inviter, "passenger_id", rider_count)
+
+    return with_fares(lookup(created, profiles, passenger, "order_id", rider_count), payments).select(
         "order_id",
         "passenger_id",
         "driver_id",
@@ -92,20 +111,31 @@ def order_detail(orders: DataFrame, snapshots: DataFrame, payments: DataFrame) -
         "inviter_id",
         "inviter_city_id",
         "pay_amount",
+        *(local_epoch(column).alias(column) for column in FURTHER_TIMES),
+        *FURTHER_COLUMNS,
         country_or_default(),
         "dt",
     )
 
 
-def order_summary(orders: DataFrame, events: DataFrame) -> DataFrame:
-    """Each order with the dispatch counts and the rating among the events of its own ``dt``."""
-    rated_that_day = is_event("mark") & (day_text(date_of_time("event_time")) == F.col("dt"))
-    measures = {
+def with_dispatch_counts(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Add to each order the dispatch counts and the rating among the events of its own ``dt``.
+
+    The few ratings are aggregated apart, because finding the latest would otherwise make Spark sort all events.
+    """
+    counts = {
         **{f"{name}_cnt": F.sum(F.when(is_event(name), 1)) for name in ("push", "show", "click")},
         "push_distance": F.sum(F.when(is_event("push"), F.col("distance"))),
-        "mark": F.max(F.when(rated_that_day, F.struct("event_time", "score"))),
     }
-    return attach_aggregates(orders, events, ["order_id", "dt"], measures).select(
+    marks = events.where(is_event("mark") & (day_text(date_of_time("event_time")) == F.col("dt")))
+    counted = attach_aggregates(orders, events, ["order_id", "dt"], counts)
+    rated = attach_aggregates(counted, marks, ["order_id", "dt"], {"mark": F.max(F.struct("event_time", "score"))})
+    return rated.withColumns({"is_marked": flag(F.col("mark").isNotNull()), "score": F.col("mark.score")}).drop("mark")
+
+
+def order_summary(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Each order with its dispatch counts and its rating."""
+    return with_dispatch_counts(orders, events).select(
         "order_id",
         "city_id",
         "product_id",
@@ -117,15 +147,15 @@ def order_summary(orders: DataFrame, events: DataFrame) -> DataFrame:
         "show_cnt",
         "click_cnt",
         "push_distance",
-        flag(F.col("mark").isNotNull()).alias("is_marked"),
-        "mark.score",
+        "is_marked",
+        "score",
         country_or_default(),
         "dt",
     )
 
 
-def order_lifecycle(orders: DataFrame) -> DataFrame:
-    """The stages that each order reached, who cancelled it and when, and how many seconds each stage took."""
+def lifecycle_columns() -> dict[str, Column]:
+    """The stages that an order reached, who cancelled it and when, and how many seconds each stage took."""
     accepted = if_set("take_time").isNotNull()
     cancelled_by = F.when(is_cancelled(), F.col("cancel_role"))
     flags = {
@@ -139,11 +169,10 @@ def order_lifecycle(orders: DataFrame) -> DataFrame:
         "is_passenger_after_cancel": (cancelled_by == BY_PASSENGER) & accepted,
         "is_driver_after_cancel": (cancelled_by == BY_DRIVER) & accepted,
     }
-    return orders.select(
-        "order_id",
-        *(flag(condition).alias(name) for name, condition in flags.items()),
-        *(stage_seconds(*stage).alias(name) for name, stage in STAGE_DURATIONS.items()),
-    )
+    return {
+        **{name: flag(condition) for name, condition in flags.items()},
+        **{name: stage_seconds(*stage) for name, stage in STAGE_DURATIONS.items()},
+    }
 
 
 def order_dispatch(orders: DataFrame, events: DataFrame) -> DataFrame:
@@ -174,16 +203,21 @@ def order_dispatch(orders: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def with_driver_state(orders: DataFrame, driver_log: DataFrame) -> DataFrame:
-    """Add the state that each order's driver had at ``create_time``: ``live``, ``deleted`` or ``unknown``."""
-    states = timeline(driver_log, [F.col("id").alias("driver_id")], DRIVER_STATE)
+def with_driver_state(orders: DataFrame, driver_log: DataFrame, days: DayRange | None = None) -> DataFrame:
+    """Add the state that each order's driver had at ``create_time``: ``live``, ``deleted`` or ``unknown``.
+
+    For the orders of some ``days``, all earlier records of a driver shrink to one before they are shuffled.
+    """
+    start, end = LOCAL.bounds_of(days) if days else (None, datetime.max)
+    known = driver_log.where(F.col("__ts_ms") < epoch_millis(end))
+    states = timeline(known, [F.col("id").alias("driver_id")], [*DRIVER_STATE, "__ts_ms"], since=start)
     joined = as_of_join(orders, F.col("create_time") * 1000, states, "valid_from", ["driver_id"])
     live = F.col("state.is_live")
     return joined.select(
         *orders.columns,
         F.when(live, "live").when(~live, "deleted").otherwise("unknown").alias("driver_state"),
         *(F.when(live, F.col("state")[column]).alias(column) for column in DRIVER_STATE),
-        F.when(live, F.col("state.valid_from")).alias("changed_ms"),
+        F.when(live, F.col("state.__ts_ms")).alias("changed_ms"),
     )
 
 
@@ -199,7 +233,15 @@ def ride_order_detail(
     orders = read_raw(spark, source_dir, "ride_orders").where(on_days(days))
     snapshots = read_raw(spark, source_dir, "passenger_snapshots").where(on_days(days))
     detail = order_detail(orders, snapshots, read_for_orders(orders, source_dir, "ride_payments"))
-    return Warehouse(spark, warehouse_dir).table("dwd_ride_order", BY_COUNTRY_AND_DAY).load(detail, days)
+    table = Warehouse(spark, warehouse_dir).table(ORDER_DETAIL, BY_COUNTRY_AND_DAY)
+    return table.load(detail, days, stamps=stamps_by_day(orders, F.col("dt"))).drop(*FURTHER_TIMES, *FURTHER_COLUMNS)
+
+
+def stored_order_detail(warehouse: Warehouse, source_dir: str, days: DayRange | None) -> DataFrame | None:
+    """The stored detail of some days or of all, None if there are none. A day whose orders have changed is refused."""
+    stamps = stamps_by_day(read_raw(warehouse.spark, source_dir, "ride_orders").where(on_days(days)), F.col("dt"))
+    periods = period_set(days or stamps)
+    return warehouse.table(ORDER_DETAIL, BY_COUNTRY_AND_DAY).read_done(periods, stamps) if periods else None
 
 
 def ride_order_wide(
@@ -226,12 +268,14 @@ def ride_order_dispatch(
     return table.load(order_dispatch(orders, events), days)
 
 
-def ride_order_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage flags, cancellation kinds and stage durations of every order."""
-    return order_lifecycle(read_raw(spark, source_dir, "ride_orders"))
+def ride_order_lifecycle(spark: SparkSession, source_dir: str, days: DayRange | None = None) -> DataFrame:
+    """Stage flags, cancellation kinds and stage durations of the orders created on the given days, or of all."""
+    orders = read_raw(spark, source_dir, "ride_orders").where(seconds_within("create_time", days))
+    return orders.select("order_id", *named(lifecycle_columns()))
 
 
-def ride_driver_state_at_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every order with its driver's state at the moment of ordering, which a daily dimension cannot tell."""
-    orders = read_raw(spark, source_dir, "ride_orders").select("order_id", "driver_id", "create_time")
-    return with_driver_state(orders, read_raw(spark, source_dir, "driver_changes"))
+def ride_driver_state_at_order(spark: SparkSession, source_dir: str, days: DayRange | None = None) -> DataFrame:
+    """Each order with its driver's state at the moment of ordering, which a daily dimension cannot tell."""
+    orders = read_raw(spark, source_dir, "ride_orders").where(seconds_within("create_time", days))
+    log = read_raw(spark, source_dir, "driver_changes")
+    return with_driver_state(orders.select("order_id", "driver_id", "create_time"), log, days)

@@ -17,12 +17,19 @@ from lakemart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+DELIVERY = "delivery"
+
 
 def with_change_hour(records: DataFrame) -> DataFrame:
     """Set ``dt`` and ``hour`` to the UTC hour in which each change was made, however late it arrives."""
     return records.withColumns(hour_partition(floor_div("__ts_ms", HOUR_MS)))
 
 
+def periods_of_delivery(table: PartitionedTable, delivery: str) -> list[Period]:
+    """The periods that a delivery has filled before, and that it owns when it is landed again."""
+    return [table.period_of(partition) for partition in table.find({DELIVERY: [delivery]})]
+
+
 def read_change_lines(spark: SparkSession, files: str, row_schema: str) -> DataFrame:
     """Each line as a ``record``, or as an ``unreadable_line`` if it is broken, mistyped or has no change time."""
     lines = spark.read.text(files).where(F.trim("value") != "")
@@ -37,23 +44,21 @@ def read_change_lines(spark: SparkSession, files: str, row_schema: str) -> DataF
 
 
 def land_change_files(files: str, row_schema: str, warehouse: Warehouse, name: str, delivery: str) -> DataFrame:
-    """Land one ``delivery`` of change files in the raw table ``name`` and return its rows as read back.
+    """Land one ``delivery`` of change files in the catalog table ``name`` and return its rows as read back.
 
     Within an hour each delivery has a partition of its own. Landing a delivery again therefore replaces it, and a
     late record joins an hour without that hour being rewritten. Unreadable lines go to ``<name>_unreadable``.
     """
-    lines = read_change_lines(warehouse.spark, files, row_schema).withColumn("delivery", F.lit(delivery))
+    lines = read_change_lines(warehouse.spark, files, row_schema).withColumn(DELIVERY, F.lit(delivery))
     lines, counts = materialize_measured(lines, unreadable=F.count("unreadable_line"))
     if counts["unreadable"]:
         logger.warning("%d lines of delivery %s cannot be read and are set aside", counts["unreadable"], delivery)
 
-    def landed_before(table: PartitionedTable) -> list[Period]:
-        return [table.period_of(partition) for partition in table.find({"delivery": [delivery]})]
-
-    set_aside = warehouse.table(f"{name}_unreadable", ["delivery"])
-    if counts["unreadable"] or landed_before(set_aside):
-        set_aside.write(lines.where(F.col("record").isNull()).drop("record"), landed_before(set_aside))
+    set_aside = warehouse.table(f"{name}_unreadable", [DELIVERY])
+    if counts["unreadable"] or periods_of_delivery(set_aside, delivery):
+        set_aside.write(lines.where(F.col("record").isNull()).drop("record"), periods_of_delivery(set_aside, delivery))
 
-    raw = warehouse.table(name, [*BY_HOUR, "delivery"])
-    records = with_change_hour(lines.where(F.col("record").isNotNull()).select("record.*", "delivery"))
-    return raw.load(records, landed_before(raw)).drop("delivery")
+    records = with_change_hour(lines.where(F.col("record").isNotNull()).select("record.*", DELIVERY))
+    raw = warehouse.catalog_table(name, records.schema, [*BY_HOUR, DELIVERY], "Change records as delivered")
+    raw.add_columns(records.schema)
+    return raw.load(records, periods_of_delivery(raw, delivery)).drop(DELIVERY)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from itertools import groupby
 from urllib.parse import unquote
 
@@ -166,6 +166,12 @@ class PartitionedTable:
         self.require_done(periods, stamps)
         return self.read(self.partitions(periods), schema)
 
+    def read_or_load(self, periods: Periods | None, stamps: Stamps, load: Callable[[], DataFrame]) -> DataFrame:
+        """Read some periods, or all that are stored, if every one is done and not stale, and else call ``load``."""
+        periods = period_set(periods or map(self.period_of, self.partitions()))
+        is_current = periods and self.done_periods(periods, stamps) == periods
+        return self.read(self.partitions(periods)) if is_current else load()
+
     def partitions(self, periods: Periods | None = None) -> list[str]:
         """The stored partitions of the given periods, or all."""
         return self._of_periods(periods)

@@ -30,6 +30,7 @@ _OWN_OPTIONS = {
     "partition_gaps": {"days": EXPECTED_DAYS},
     "passenger_history_at": {"moments": HISTORY_MOMENTS},
     "passenger_hourly_full": {"day": RUN_DATE, "hour": 1},
+    "passenger_snapshot_cutover": {"seed_day": RUN_DAYS.first, "day": RUN_DATE},
     "portfolio_overdue_backfill": {"days": DayRange.ending(RUN_DATE, 90)},
     "publish_with_checks": {"expected_days": EXPECTED_DAYS},
     "ride_fare_estimate_model": {"split_day": date(2020, 1, 5)},

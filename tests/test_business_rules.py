@@ -160,6 +160,7 @@ def test_reports_arrive_sorted(spark, data_dir, name, order):
 @pytest.mark.parametrize(
     "name",
     [
+        "client_checkout_funnel",
         "client_event_detail",
         "client_log_field_extract",
         "client_log_validation",
@@ -172,6 +173,7 @@ def test_reports_arrive_sorted(spark, data_dir, name, order):
         "ride_fraud_suspects",
         "ride_order_detail",
         "ride_order_dispatch",
+        "ride_order_summary",
         "ride_order_wide",
         "snapshot_growth",
         "snapshots_to_increments",

@@ -45,6 +45,9 @@ def test_a_full_extract_is_an_exact_round_trip(spark, warehouse, database_of):
         extracted = extract_table(spark, url, "things", "id", DAY, warehouse.root)
         assert_same_rows(extracted, things.withColumn("dt", F.lit("2020-01-07")))
     assert warehouse.table("ods_things_full", BY_DAY).done_partitions() == ["dt=2020-01-07"]
+    raw, detail = map(warehouse.catalog_name, ("ods_things_full", "dwd_things"))
+    promoted = promote_table(spark, raw, detail, warehouse.path("dwd_things"), DayRange.single(DAY))
+    assert_same_rows(promoted.drop("country_code"), extracted)
 
 
 def test_slices_are_even_and_complete_however_the_keys_are_spread(spark, database_of):
@@ -74,7 +77,7 @@ def test_an_incremental_extract_fetches_each_wanted_row_once(spark, warehouse, d
     database = database_of(frame(spark, "id int, made timestamp_ntz, edited timestamp_ntz", rows))
     days = DayRange.parse("2020-01-06..2020-01-07")
 
-    fetched = database.read(spark, "things", time_slices(['"made"', '"edited"'], days, slices_per_day=3))
+    fetched = database.read(spark, "things", time_slices(spark, database, "things", ["made", "edited"], days))
     assert rows_of(fetched, "id") == [(key,) for key in range(5)]
     extracted = extract_changed_rows(spark, database.url, "things", ["made", "edited"], days, warehouse.root)
     assert rows_of(extracted.groupBy("dt").agg(F.sort_array(F.collect_list("id")))) == [
@@ -83,6 +86,16 @@ def test_an_incremental_extract_fetches_each_wanted_row_once(spark, warehouse, d
     ]
 
 
+def test_a_busy_day_is_extracted_in_slices_of_counted_size(spark, database_of):
+    rows = [(key, datetime(2020, 1, 7, 8 + key // 60, key % 60)) for key in range(200)]
+    things = frame(spark, "id int, made timestamp_ntz", rows)
+    database = database_of(things)
+    conditions = time_slices(spark, database, "things", ["made"], DayRange.single(DAY), rows_per_task=40)
+    sliced = database.read(spark, "things", conditions)
+    assert_same_rows(sliced, things)
+    assert max(rows for _, rows in sliced.groupBy(F.spark_partition_id()).count().collect()) <= 40
+
+
 def test_a_connection_does_not_show_its_password():
     # The password is made up for the test.
     assert "made-up" not in repr(Database("jdbc:example", {"password": "made-up"}))
@@ -103,7 +116,7 @@ def test_deliveries_land_once_in_the_hour_of_their_change(spark, warehouse, tmp_
     land("second", [line(3, "2020-01-06 23:00")])
     land("first", first)
 
-    table = warehouse.table("ods_things_change", ["dt", "hour", "delivery"])
+    table = CatalogTable(spark, warehouse.catalog_name("ods_things_change"))
     early, late = ("2020-01-06", "23"), ("2020-01-07", "04")
     assert rows_of(table.read(), "id", "dt", "hour") == [(1, *early), (2, *late), (2, *late), (3, *early)]
     assert table.done_partitions() == table.partitions()

@@ -8,6 +8,7 @@ from lakemart.jobs import JOBS
 from lakemart.operators.changelog import states_by_day
 from lakemart.periods import DayRange
 from lakemart.plans.dimensions.drivers import driver_daily_increment
+from lakemart.plans.rides.orders import order_detail, order_summary
 from lakemart.plans.rides.passenger_cube import passenger_cube
 from lakemart.sources.raw import read_raw
 from tests.sample_runs import RUN_DAYS
@@ -50,3 +51,26 @@ def test_each_level_of_a_message_is_parsed_once(spark, source, name, levels):
 
 def test_a_ranking_cuts_each_month_before_the_shuffle(spark, source):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(JOBS["salesperson_ranking"](spark, source.dir)))
+
+
+def shuffled_plan(spark, build):
+    """A plan as it is on large tables, where Spark broadcasts nothing by itself."""
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        return plan_of(build())
+
+
+def test_the_order_detail_scans_each_raw_table_once_and_shuffles_its_orders_once(spark, data_dir):
+    names = ("ride_orders", "passenger_snapshots", "ride_payments")
+    plan = shuffled_plan(spark, lambda: order_detail(*(read_raw(spark, f"{data_dir}/sf0.001", name) for name in names)))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (5, 5)
+
+
+def test_only_ratings_are_sorted_for_the_order_summary(spark, source):
+    orders, events = (read_raw(spark, source.dir, name) for name in ("ride_orders", "ride_events"))
+    sorting = re.findall(r"SortAggregate.*", shuffled_plan(spark, lambda: order_summary(orders, events)))
+    assert sorting and not any("sum(" in step for step in sorting)
+
+
+def test_event_properties_shuffle_a_digest_and_not_the_message(spark, source):
+    shuffles = re.findall(r"Exchange .*", plan_of(JOBS["client_event_properties"](spark, source.dir)))
+    assert any("digest" in shuffle for shuffle in shuffles) and not any("message" in shuffle for shuffle in shuffles)
