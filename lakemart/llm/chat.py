@@ -8,11 +8,12 @@ turns stay exactly as they were written, and no text can forge the end of its tu
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemart.functions.columns import let
 from lakemart.llm.tables import or_empty
 
 TURN_START = "<|im_start|>"
@@ -71,7 +72,7 @@ def parse_turns(formatted: Column) -> Column:
         return F.struct(_unescape(F.get(lines, 0)).alias("role"), _unescape(F.get(lines, 1)).alias("text"))
 
     opened = F.filter(F.split(formatted, re.escape(TURN_START)), lambda _, index: index > 0)
-    return F.transform(opened, lambda rest: _let(F.split(F.split(rest, _CONTROL_STRING, 2)[0], "\n", 2), turn))
+    return F.transform(opened, lambda rest: let(F.split(F.split(rest, _CONTROL_STRING, 2)[0], "\n", 2), turn))
 
 
 def texts_under_loss(formatted: Column, loss_spans: Column) -> Column:
@@ -83,7 +84,7 @@ def texts_under_loss(formatted: Column, loss_spans: Column) -> Column:
             lambda span: _unescape(F.substring(data, (span["start"] + 1).cast("int"), span["length"]).cast("string")),
         )
 
-    return _let(formatted.cast("binary"), cut)
+    return let(formatted.cast("binary"), cut)
 
 
 def _render(role: Column, text: Column, escapes: tuple[tuple[str, str], ...]) -> Column:
@@ -99,8 +100,3 @@ def _replace(content: Column, pairs: Iterable[tuple[str, str]]) -> Column:
     for old, new in pairs:
         content = F.replace(content, F.lit(old), F.lit(new))
     return content
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body reads it."""
-    return F.transform(F.array(value), body)[0]

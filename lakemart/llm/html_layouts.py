@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from lakemart.llm.html_blocks import NAMES_BY_KIND, Block, parse_blocks
 
 # A private-use character, by which the article's blocks are recognized after parsing.
-_MARK = ""
+_MARK = "\ue000"
 
 _SEMANTIC_TAGS = {
     "content": ("article", "article", "main"),
@@ -74,9 +74,10 @@ class _Composer:
     def _article_part(self) -> str:
         if self._chance(0.7):
             return self._prose()
+        common = [("{}", "<h2>{}</h2>", 1, 10), ("{}", "<h3>{}</h3>", 1, 10), ("<ul>{}</ul>", "<li>{}</li>", 5, 60)]
         outer, inner, most, longest = self._rng.choice(
             [
-                *[("{}", "<h2>{}</h2>", 1, 10), ("{}", "<h3>{}</h3>", 1, 10), ("<ul>{}</ul>", "<li>{}</li>", 5, 60)] * 2,
+                *common * 2,
                 ("<blockquote>{}</blockquote>", "<p>{}</p>", 2, 80),
                 ("{}", "<pre>{}</pre>", 1, 80),
                 ("<table><tr>{}</tr></table>", "<td>{}</td>", 6, 20),

@@ -202,8 +202,8 @@ def _with_cluster_figures(sets: DataFrame, figures: Stage) -> DataFrame:
     return lookup(sets, figures.rows, ["cluster"], "doc_id", figures.size)
 
 
-def _reaches(similarity: Fraction, intersection: Column | np.ndarray, union: Column | np.ndarray) -> Column | np.ndarray:
-    return intersection * similarity.denominator >= union * similarity.numerator
+def _reaches(similarity: Fraction, common: Column | np.ndarray, union: Column | np.ndarray) -> Column | np.ndarray:
+    return common * similarity.denominator >= union * similarity.numerator
 
 
 def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:

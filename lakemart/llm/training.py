@@ -73,7 +73,7 @@ class LabelledSample:
         return cls(rows["text"].combine_chunks(), found, weights)
 
     def folds(self) -> Iterator[np.ndarray]:
-        """Masks that split the rows evenly. A model that has seen a text measures it too well to be calibrated on it."""
+        """Masks that split the rows evenly. A model measures the texts it has seen too well to calibrate on them."""
         return (np.arange(len(self.labels)) % FOLDS == fold for fold in range(min(FOLDS, len(self.labels))))
 
 
