@@ -76,6 +76,7 @@ from lakemart.plans.rides.activity import (
     ride_duration_percentiles,
 )
 from lakemart.plans.rides.driver_accounts import driver_repayment_daily, driver_rewards_daily
+from lakemart.plans.rides.driver_balances import driver_balance_daily
 from lakemart.plans.rides.estimates import active_passengers_rolling_approx, passenger_cube_approx
 from lakemart.plans.rides.fare_model import ride_fare_estimate_model
 from lakemart.plans.rides.finance import (
@@ -85,7 +86,7 @@ from lakemart.plans.rides.finance import (
     ride_finance_monitor,
 )
 from lakemart.plans.rides.first_rides import passenger_first_rides
-from lakemart.plans.rides.fraud import ride_fraud_suspects
+from lakemart.plans.rides.fraud import ride_fraud_sign_quality, ride_fraud_suspects
 from lakemart.plans.rides.nightly import ride_mart_nightly_run
 from lakemart.plans.rides.orders import (
     ride_driver_state_at_order,
@@ -131,6 +132,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         ride_duration_percentiles,
         driver_rewards_daily,
         driver_repayment_daily,
+        driver_balance_daily,
         passenger_cube_approx,
         active_passengers_rolling_approx,
         ride_fare_estimate_model,
@@ -139,6 +141,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         ride_finance_monitor,
         revenue_reaggregate,
         ride_fraud_suspects,
+        ride_fraud_sign_quality,
         ride_mart_nightly_run,
         driver_supply_from_source,
         ride_order_detail,

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.columns import holds
-from lakemart.functions.numbers import MONEY_TOTAL, total
+from lakemart.functions.numbers import MONEY_TOTAL, ratio, total
 from lakemart.functions.times import seconds_within
+from lakemart.operators.changelog import latest_per_key
 from lakemart.operators.joins import lookup
 from lakemart.periods import DayRange
 from lakemart.plans.rides.orders import read_for_orders
@@ -58,10 +59,8 @@ def _exclusive_pairs(rides: DataFrame, min_rides: int) -> DataFrame:
     return favourites.where("exclusive")
 
 
-def suspect_orders(
-    orders: DataFrame, payments: DataFrame, events: DataFrame, rules: FraudRules = FraudRules()
-) -> DataFrame:
-    """The completed, subsidised orders that show enough of these signs, which ``signs`` lists:
+def with_signs(orders: DataFrame, payments: DataFrame, events: DataFrame, rules: FraudRules) -> DataFrame:
+    """The completed, subsidised orders, with the list of those of these signs that each has ``shown``:
 
     - ``exclusive_pair``: the passenger rode mostly with this driver that day, and repeatedly;
     - ``not_dispatched``: an app order that was never offered to any driver;
@@ -91,25 +90,54 @@ def suspect_orders(
         "subsidy_covers_fare": F.col("subsidy") >= F.col("price"),
     }
     shown = F.array_compact(F.array(*(F.when(condition, name) for name, condition in signs.items())))
-    return (
-        candidates.withColumn("shown", shown)
-        .where(F.size("shown") >= rules.signs_needed)
-        .select(
-            "order_id",
-            *_PAIR_DAY,
-            "city_id",
-            "price",
-            F.col("subsidy").cast(MONEY_TOTAL),
-            F.size("shown").alias("sign_cnt"),
-            F.array_join("shown", ",").alias("signs"),
-        )
+    return candidates.withColumn("shown", shown)
+
+
+def sign_quality(signed: DataFrame, reviews: DataFrame, rules: FraudRules) -> DataFrame:
+    """For each sign, how many of the reviewed orders that show it were found staged, and what share of all such.
+
+    The row ``suspect`` is for the rule as a whole, and ``subsidised`` for flagging everything. An order's last review
+    stands, and the order is left out if that is not clear.
+    """
+    verdicts = latest_per_key(reviews, ["order_id"], F.col("id"), ["verdict"])
+    reviewed = signed.join(verdicts.where(F.col("verdict").isin("genuine", "staged")), "order_id")
+    summaries = F.array(F.lit("subsidised"), F.when(F.size("shown") >= rules.signs_needed, "suspect"))
+    counts = (
+        reviewed.select(F.explode(F.concat("shown", F.array_compact(summaries))).alias("sign"), "verdict")
+        .groupBy("sign")
+        .agg(F.count("*").alias("flagged_cnt"), F.count_if(F.col("verdict") == "staged").alias("staged_cnt"))
     )
+    # The window has one row per sign, and that of all subsidised orders holds the most.
+    all_staged = F.max("staged_cnt").over(Window.partitionBy())
+    rates = {"hit_rate": ratio("staged_cnt", "flagged_cnt"), "recall": ratio("staged_cnt", all_staged)}
+    return counts.withColumns(rates)
+
+
+def _signed_orders(spark: SparkSession, source_dir: str, days: DayRange | None, rules: FraudRules) -> DataFrame:
+    orders = read_raw(spark, source_dir, "ride_orders").where(seconds_within("create_time", days))
+    payments, events = (read_for_orders(orders, source_dir, name) for name in ("ride_payments", "ride_events"))
+    return with_signs(orders, payments, events, rules)
 
 
 def ride_fraud_suspects(
     spark: SparkSession, source_dir: str, days: DayRange | None = None, rules: FraudRules = FraudRules()
 ) -> DataFrame:
     """List the orders that look staged to collect rewards or coupons, each with the signs that it shows."""
-    orders = read_raw(spark, source_dir, "ride_orders").where(seconds_within("create_time", days))
-    payments, events = (read_for_orders(orders, source_dir, name) for name in ("ride_payments", "ride_events"))
-    return suspect_orders(orders, payments, events, rules)
+    suspects = _signed_orders(spark, source_dir, days, rules).where(F.size("shown") >= rules.signs_needed)
+    return suspects.select(
+        "order_id",
+        *_PAIR_DAY,
+        "city_id",
+        "price",
+        F.col("subsidy").cast(MONEY_TOTAL),
+        F.size("shown").alias("sign_cnt"),
+        F.array_join("shown", ",").alias("signs"),
+    )
+
+
+def ride_fraud_sign_quality(
+    spark: SparkSession, source_dir: str, days: DayRange | None = None, rules: FraudRules = FraudRules()
+) -> DataFrame:
+    """Measure each sign of a staged order against the reviewers' verdicts, to tune the rules by."""
+    signed = _signed_orders(spark, source_dir, days, rules)
+    return sign_quality(signed, read_raw(spark, source_dir, "ride_reviews"), rules).orderBy("sign")

@@ -57,4 +57,9 @@ RAW_SCHEMAS = {
         id bigint, order_id string, user_id bigint, pay_id string, current_period int, repayment_time date,
         real_repayment_time date, due_capital_amount bigint, due_interest_amount bigint, status int""",
     "client_logs": f"log_time string, message string, {LANDING_HOUR}",
+    "driver_tariffs": """
+        id bigint, driver_id bigint, valid_from date, daily_fee decimal(18,2), phone_price decimal(18,2),
+        phone_start date, phone_days int""",
+    "driver_repayments": "id bigint, driver_id bigint, amount decimal(18,2), pay_date date, dt string",
+    "ride_reviews": "id bigint, order_id bigint, verdict string, review_time timestamp_ntz",
 }

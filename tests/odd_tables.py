@@ -254,3 +254,18 @@ class OddTables:
             return {"log_time": log_time, "message": self.encoded(envelope), "dt": dt, "hour": hour}
 
         return self.with_copies([upload() for _ in range(400)])
+
+    def driver_tariffs(self) -> list[dict]:
+        terms = {"daily_fee": AMOUNTS, "phone_price": AMOUNTS, "phone_start": DAYS, "phone_days": [0, 1, 3, 9]}
+        return [
+            {"id": number, "driver_id": self.pick(range(12)), "valid_from": self.pick(DAYS), **self.columns(**terms)}
+            for number in range(50)
+        ]
+
+    def driver_repayments(self) -> list[dict]:
+        paid = {"driver_id": range(14), "amount": AMOUNTS, "pay_date": DAYS}
+        return self.with_copies([{"id": key, "dt": str(self.pick(DAYS)), **self.columns(**paid)} for key in range(120)])
+
+    def ride_reviews(self) -> list[dict]:
+        verdicts = ["genuine", "staged", "unclear"]
+        return [{"id": key, "order_id": self.pick(range(200)), **self.columns(verdict=verdicts)} for key in range(250)]

@@ -22,6 +22,7 @@ from lakemart.plans.loans.marts import loan_detail_from_snapshot
 from lakemart.plans.loans.nightly import LoanMart, loan_mart_nightly_run
 from lakemart.plans.rides.activity import passenger_activity_monthly
 from lakemart.plans.rides.driver_accounts import driver_repayment_daily
+from lakemart.plans.rides.driver_balances import driver_balance_daily
 from lakemart.plans.rides.finance import revenue_reaggregate
 from lakemart.plans.rides.first_rides import passenger_first_rides, ride_history
 from lakemart.plans.rides.nightly import RideMart, ride_mart_nightly_run
@@ -202,6 +203,16 @@ def test_a_corrected_day_of_arrears_is_carried_through_all_later_ones(spark, sou
     assert [row[1:] for row in rows_of(stored, "dt", "opening_arrears", "arrears")] == [(0, 300), (300, 0), (0, 300)]
 
 
+def test_a_repayment_entered_late_corrects_the_stored_balances_from_its_day_on(spark, source, warehouse):
+    source.add("driver_tariffs", [{"id": 1, "driver_id": 7, "valid_from": date(2019, 1, 1), "daily_fee": 10}])
+    driver_balance_daily(spark, source.dir, DayRange.parse("2020-01-04..2020-01-06"), warehouse.root)
+    late = {"id": 1, "driver_id": 7, "amount": 15, "pay_date": date(2020, 1, 5), "dt": "2020-01-07"}
+    source.add("driver_repayments", [late])
+    driver_balance_daily(spark, source.dir, DayRange.single(RUN_DATE), warehouse.root)
+    stored = warehouse.table("app_driver_balance", BY_DAY).read_done(DayRange.ending(RUN_DATE, 4))
+    assert [balance for _, balance in rows_of(stored, "dt", "balance")] == [10, 5, 15, 25]
+
+
 def test_coarse_grains_come_from_the_stored_summary(spark, source, warehouse):
     def order(order_id, day):
         return {"order_id": order_id, "create_time": seconds(f"{day} 12:00")}
