@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import os
+import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -49,6 +50,26 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, times: int, every_seconds: float = 0.4) -> Iterator[None]:
+    """Have Spark forget all shuffle output again and again, as it does when an executor dies."""
+    environment, done = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose():
+        for _ in range(times):
+            if done.wait(every_seconds):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+
+
 def seconds(text: str) -> int:
     return epoch_seconds(datetime.fromisoformat(text))
 
