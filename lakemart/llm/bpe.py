@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import sys
 from array import array
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
@@ -30,9 +31,10 @@ from lakemart.llm.tables import or_empty
 # The pattern by which the GPT-2 family of vocabularies splits a text into pieces, which no token crosses.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_LEAF_BYTES = 6
-_LEAF_TOKENS = 256
-_MEMO_ENTRIES = 200_000
+_LEAF_BYTES = 8
+_LEAF_TOKENS = 1024
+_SCANNED_BYTES = 64
+_MEMO_ENTRIES = 300_000
 _MEMO_KEY_LENGTH = 64
 
 Tokens = tuple[int, ...]
@@ -82,14 +84,13 @@ class Codec:
             raise ValueError("a byte-level vocabulary must hold every single byte")
         self._ranks = dict(ranks)
         self._bytes_of = {rank: token for token, rank in ranks.items()}
-        self._pattern = pattern
-        self._pieces: _Memo | None = None
-        self._merged: _Memo | None = None
+        self._pattern = regex.compile(pattern)
+        self._pieces = _Memo(self._encode_piece)
+        self._halves = _Memo(self._by_halves)
+        self._windows = _Memo(self._encode_again)
 
     def encode(self, text: str) -> np.ndarray:
-        if self._pieces is None:
-            self._pieces, self._merged = _Memo(self._encode_piece), _Memo(self._merge)
-        pieces = regex.findall(self._pattern, text)
+        pieces = self._pattern.findall(text, concurrent=False)
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
 
     def decode(self, ids: Sequence[int]) -> bytes:
@@ -105,14 +106,14 @@ class Codec:
 
     def _by_halves(self, data: bytes) -> Tokens:
         if len(data) <= _LEAF_BYTES:
-            return self._merged[data]
+            return self._merge(data)
         middle = len(data) // 2
-        return self._join(self._by_halves(data[:middle]), self._by_halves(data[middle:]))
+        return self._join(self._halves[data[:middle]], self._halves[data[middle:]])
 
     def _join(self, left: Tokens, right: Tokens) -> Tokens:
         back = ahead = 1
         while True:
-            window = self._merged[self.decode(left[-back:] + right[:ahead])]
+            window = self._windows[left[-back:] + right[:ahead]]
             left_stable = back >= len(left) or window[0] == left[-back]
             right_stable = ahead >= len(right) or window[-1] == right[ahead - 1]
             if left_stable and right_stable:
@@ -120,8 +121,28 @@ class Codec:
             back *= 1 if left_stable else 2
             ahead *= 1 if right_stable else 2
 
+    def _encode_again(self, window: Tokens) -> Tokens:
+        return self._merge(self.decode(window))
+
     def _merge(self, data: bytes) -> Tokens:
         """Plain BPE, for leaves and windows: merge the neighbours of lowest rank, leftmost first, while any can."""
+        if len(data) > _SCANNED_BYTES:
+            return self._merge_by_heap(data)
+        rank_of, never = self._ranks.get, sys.maxsize
+        parts = [data[at : at + 1] for at in range(len(data))]
+        pair_ranks = [rank_of(data[at : at + 2], never) for at in range(len(data) - 1)]
+        while pair_ranks and (lowest := min(pair_ranks)) < never:
+            at = pair_ranks.index(lowest)
+            parts[at] = merged = parts[at] + parts.pop(at + 1)
+            del pair_ranks[at]
+            if at > 0:
+                pair_ranks[at - 1] = rank_of(parts[at - 1] + merged, never)
+            if at < len(pair_ranks):
+                pair_ranks[at] = rank_of(merged + parts[at + 1], never)
+        return tuple(map(rank_of, parts))
+
+    def _merge_by_heap(self, data: bytes) -> Tokens:
+        """The same merges for a window that has grown long, as in a run of one letter, without a scan for each."""
         ranks, size = self._ranks, len(data)
         end_of = {start: start + 1 for start in range(size)}
         start_of = {end: start for start, end in end_of.items()}
@@ -146,7 +167,7 @@ class _Memo(dict):
     def __init__(self, function: Callable) -> None:
         self._function = function
 
-    def __missing__(self, key: str | bytes):
+    def __missing__(self, key: str | bytes | Tokens):
         value = self._function(key)
         if len(key) <= _MEMO_KEY_LENGTH:
             if len(self) >= _MEMO_ENTRIES:
