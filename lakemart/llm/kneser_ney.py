@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,7 @@ _SHARES = "doc_id bigint, n_words bigint, surprisal bigint"
 
 # Per class: its bigrams as a context, how many kinds of them occur once, twice and more, and how many kinds it ends.
 _WORD_COUNTS = ("followers", "once", "twice", "more", "continued")
+_WORD = np.dtype([("key", "u8"), *((name, "i8") for name in _WORD_COUNTS)])
 
 
 @dataclass(frozen=True)
@@ -84,15 +86,35 @@ class Smoothing:
         return np.rint(-np.log(np.where(others > 0, mass / others.clip(min=1), fallback)) / _UNIT).astype(np.int64)
 
 
+@dataclass(frozen=True)
+class Summary:
+    """The parts of a model that every task gets. They travel as packets, at a sixth of their size in memory."""
+
+    word_packets: pa.RecordBatch
+    bigrams_by_count: np.ndarray
+    frequent_packets: pa.Table
+
+    @cached_property
+    def smoothing(self) -> Smoothing:
+        words = Shards(_WORD, bits=1).unpack(self.word_packets)
+        counts = np.zeros((len(_WORD_COUNTS), CLASSES), np.int64)
+        counts[:, words["key"]] = [words[name] for name in _WORD_COUNTS]
+        return Smoothing.of(counts, self.bigrams_by_count)
+
+    def frequent_bigrams(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys of the most frequent bigrams, and their counts."""
+        bigrams = Shards(_BIGRAM, bits=1).unpack(self.frequent_packets)
+        return bigrams["key"].copy(), bigrams["count"].copy()
+
+
 @dataclass(frozen=True)
 class BigramModel:
-    """The model of a table of ``doc_id`` and ``text``. ``table`` has a row per shard, and ``frequent`` is sorted."""
+    """The model of a table of ``doc_id`` and ``text``. Its own ``table`` has a row per shard."""
 
     texts: DataFrame
     shards: Shards
     table: DataFrame
-    smoothing: Smoothing
-    frequent: np.ndarray
+    summary: Summary
 
     @classmethod
     def count(cls, texts: DataFrame, max_frequent: int = MAX_FREQUENT_BIGRAMS) -> BigramModel:
@@ -102,8 +124,8 @@ class BigramModel:
         reaching = np.zeros(len(_LADDER), np.int64)
         for rung, bigrams in table.select(F.posexplode("reaching")).groupBy("pos").sum("col").collect():
             reaching[rung] = bigrams
-        smoothing = Smoothing.of(_word_counts(table, shards), -np.diff(reaching[:5]))
-        return cls(texts, shards, table, smoothing, _counted_from(table, shards, _LADDER[reaching <= max_frequent][0]))
+        frequent = _counted_from(table, shards, _LADDER[reaching <= max_frequent][0])
+        return cls(texts, shards, table, Summary(_count_words(table, shards), -np.diff(reaching[:5]), frequent))
 
     def perplexities(self) -> DataFrame:
         """The ``n_words`` and the leave-one-out ``perplexity`` of each counted document that has a word."""
@@ -117,13 +139,14 @@ class BigramModel:
         )
 
     def _frequent_shares(self) -> DataFrame:
-        smoothing, keys_known, counts_known = self.smoothing, self.frequent["key"].copy(), self.frequent["count"].copy()
+        summary = self.summary
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            smoothing, frequent = summary.smoothing, summary.frequent_bigrams()
             for chunk in chunks(batches, "text"):
                 words = Words(chunk["text"])
                 keys, rows = _sorted_bigrams(words)
-                counts = look_up(keys_known, counts_known, keys)
+                counts = look_up(*frequent, keys)
                 known = counts > 0
                 sums = np.bincount(rows[known], smoothing.surprisals(keys[known], counts[known]), len(chunk))
                 yield _shares(chunk["doc_id"], words.counts, sums.astype(np.int64))
@@ -131,20 +154,21 @@ class BigramModel:
         return self.texts.mapInArrow(score, _SHARES)
 
     def _rare_shares(self) -> DataFrame:
-        smoothing, keys_known, bigrams = self.smoothing, self.frequent["key"].copy(), self.shards
+        summary, bigrams = self.summary, self.shards
         occurrences, by_document = Shards(_OCCURRENCE, bigrams.bits), Shards(_SHARE, bigrams.bits)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            frequent = summary.frequent_bigrams()
             for chunk in chunks(batches, "text", PACKED_TEXT_BYTES):
                 keys, rows = _sorted_bigrams(Words(chunk["text"]))
-                rare = look_up(keys_known, np.ones(len(keys_known), bool), keys) == 0
+                rare = look_up(*frequent, keys) == 0
                 doc_ids = chunk["doc_id"].to_numpy()[rows[rare]]
                 yield occurrences.pack(records(_OCCURRENCE, key=keys[rare], doc_id=doc_ids))
 
         def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
             asked, stored = occurrences.unpack(questions), bigrams.unpack(shard)
             counts = look_up(stored["key"].copy(), stored["count"], asked["key"])
-            doc_ids, sums = _sum_by(asked["doc_id"], smoothing.surprisals(asked["key"], counts))
+            doc_ids, sums = _sum_by(asked["doc_id"], summary.smoothing.surprisals(asked["key"], counts))
             shares = records(_SHARE, key=by_document.key_of(doc_ids), doc_id=doc_ids, surprisal=sums)
             return pa.table(by_document.pack(shares))
 
@@ -222,8 +246,8 @@ def _count_bigrams(texts: DataFrame, shards: Shards) -> DataFrame:
     return shards.group(packets, reduce=_merged).applyInArrow(merge, f"{PACKETS}, reaching array<bigint>")
 
 
-def _word_counts(table: DataFrame, shards: Shards) -> np.ndarray:
-    """The ``_WORD_COUNTS`` of all classes, as the rows of one array."""
+def _count_words(table: DataFrame, shards: Shards) -> pa.RecordBatch:
+    """The packed ``_WORD_COUNTS`` of the classes that occur."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(_WORD_COUNTS), CLASSES), np.int64)
@@ -239,18 +263,16 @@ def _word_counts(table: DataFrame, shards: Shards) -> np.ndarray:
 
     schema = ", ".join(f"{name} bigint" for name in ("class", *_WORD_COUNTS))
     summed = table.select("packet").mapInArrow(count, schema).groupBy("class").sum(*_WORD_COUNTS).toArrow()
-    classes, *columns = (column.to_numpy() for column in summed.columns)
-    totals = np.zeros((len(_WORD_COUNTS), CLASSES), np.int64)
-    totals[:, classes] = columns
-    return totals
+    columns = {name: column.to_numpy() for name, column in zip(_WORD.names, summed.columns)}
+    return Shards(_WORD, bits=1).pack(records(_WORD, **columns))
 
 
-def _counted_from(table: DataFrame, shards: Shards, min_count: int) -> np.ndarray:
-    """The bigrams that occur at least so often, sorted by key."""
+def _counted_from(table: DataFrame, shards: Shards, min_count: int) -> pa.Table:
+    """The packed bigrams that occur at least so often, in order of key."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "packet"):
             bigrams = shards.unpack(chunk)
             yield from shards.repack(bigrams[bigrams["count"] >= min_count]).to_batches()
 
-    return shards.unpack(table.select("packet").mapInArrow(select, PACKETS).toArrow().sort_by("shard"))
+    return table.select("packet").mapInArrow(select, PACKETS).toArrow().sort_by("shard")
