@@ -11,6 +11,7 @@ import math
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,46 +35,63 @@ _UNSPACED_LETTER = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
 _MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
 
 
+@dataclass(frozen=True)
+class MatchRules:
+    """When a document gives an item away. Case, punctuation and spacing never matter.
+
+    It does if a passage of it differs from the item in at most ``error_rate`` of the item's words, by insertions,
+    deletions or replacements, or if it holds ``excerpt_words`` of them in a row. An item of fewer than ``min_words``
+    words is no evidence and matches nothing.
+    """
+
+    error_rate: float = 0.25
+    excerpt_words: int = 13
+    min_words: int = 5
+
+    def __post_init__(self) -> None:
+        if not (0 <= self.error_rate < 1 and 1 <= self.min_words <= self.excerpt_words):
+            raise ValueError("the error rate must be from 0 to below 1, and min_words from 1 to excerpt_words")
+
+    def budgets(self, n_words: np.ndarray) -> np.ndarray:
+        """How many edits items of so many words may have."""
+        return np.clip(n_words - _INTACT_WORDS, 0, np.floor(n_words * self.error_rate).astype(np.int64))
+
+    def piece_counts(self, n_words: np.ndarray) -> np.ndarray:
+        """One piece more than the budget, or at a low error rate as many as put a whole piece into every excerpt."""
+        counts = np.maximum(self.budgets(n_words) + 1, -(-n_words // ((self.excerpt_words + 1) // 2)))
+        return np.where(n_words >= self.min_words, counts, 0)
+
+
 def find_contamination(
-    docs: DataFrame, items: DataFrame, error_rate: float = 0.25, min_words: int = 5, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, items: DataFrame, rules: MatchRules = MatchRules(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Add to every row its ``matches``, each an ``item_id`` with its least ``distance``, and ``contaminated``.
 
-    A document matches an item if some passage of it differs from the item in at most ``error_rate`` of the item's
-    words, by insertions, deletions or replacements. Case, punctuation and spacing are ignored.
-
-    An item of fewer than ``min_words`` words, such as a null or empty one, is no evidence and matches nothing.
-    Repeated items count once, and one without an id is reported with a null id. The texts are never shuffled.
+    A null or empty text or item matches nothing. Repeated items count once, and one without an id is reported with a
+    null id. The texts are never shuffled.
     """
-    if not 0 <= error_rate < 1:
-        raise ValueError("the error rate must be at least 0 and less than 1")
     items = items.select(F.col("item_id").cast("bigint"), or_empty("text").alias("text")).distinct()
     block_count = max(1, math.ceil(text_bytes(items) / block_bytes))
     block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(block_count))
     found = []
     for block in range(block_count):
-        index = PieceIndex(items.where(block_of_item == block).where("text != ''").toArrow(), error_rate, min_words)
+        index = PieceIndex(items.where(block_of_item == block).where("text != ''").toArrow(), rules)
         found.append(by_chunk(index.matches, or_empty("text"), "array<struct<item_id bigint, distance int>>"))
     matched = docs.withColumn("matches", F.array_sort(F.concat(*found)))
     return matched.withColumn("contaminated", F.size("matches") > 0)
 
 
-def error_budget(n_words: np.ndarray, error_rate: float) -> np.ndarray:
-    """How many edits items of so many words may have."""
-    return np.clip(n_words - _INTACT_WORDS, 0, np.floor(n_words * error_rate).astype(np.int64))
-
-
 class PieceIndex:
     """The pieces of a block of test items, sorted by hash."""
 
-    def __init__(self, items: pa.Table, error_rate: float, min_words: int) -> None:
+    def __init__(self, items: pa.Table, rules: MatchRules) -> None:
         words = _normalized_words(items["text"])
         self._ids = items["item_id"].to_pylist()
         self._words, self._sizes = words.hashes(), words.counts
         self._firsts = np.cumsum(self._sizes) - self._sizes
-        self._budgets = error_budget(self._sizes, error_rate)
+        self._budgets, self._excerpt_words = rules.budgets(self._sizes), rules.excerpt_words
 
-        piece_counts = np.where(self._sizes >= max(min_words, 1), self._budgets + 1, 0)
+        piece_counts = rules.piece_counts(self._sizes)
         item, number = owners(piece_counts), places(piece_counts)
         offsets = number * self._sizes[item] // piece_counts[item]
         lengths = (number + 1) * self._sizes[item] // piece_counts[item] - offsets
@@ -92,18 +110,24 @@ class PieceIndex:
         self._sieve[hashes >> self._shift] = True
 
     def matches(self, texts: pa.Array) -> pa.Array:
-        """For each text, the items within their budget of edits."""
+        """For each text, the items that it gives away."""
         words = _normalized_words(texts)
         hashes = words.hashes()
         best: list[dict[int, int]] = [{} for _ in range(len(texts))]
         for item, start, end in self._passages(words, hashes):
-            pattern = self._words[self._firsts[item] :][: self._sizes[item]]
-            distance = least_distance(pattern.tolist(), hashes[start:end].tolist())
-            found = best[words.rows[start]]
-            if distance <= found.get(item, self._budgets[item]):
-                found[item] = distance
+            pattern, passage = self._words[self._firsts[item] :][: self._sizes[item]], hashes[start:end]
+            distance = least_distance(pattern.tolist(), passage.tolist())
+            if distance <= self._budgets[item] or self._holds_excerpt(pattern, passage, distance):
+                found = best[words.rows[start]]
+                found[item] = min(distance, found.get(item, distance))
         return pa.array([[(self._ids[item], edits) for item, edits in found.items()] for found in best], _MATCHES)
 
+    def _holds_excerpt(self, pattern: np.ndarray, passage: np.ndarray, distance: int) -> bool:
+        """Whether the two share a long run of words, which a distance near the pattern's length rules out."""
+        length = self._excerpt_words
+        is_possible = distance <= len(pattern) - length
+        return is_possible and np.isin(window_hashes(pattern, length), window_hashes(passage, length)).any()
+
     def _hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The words at which pieces begin, and those pieces."""
         windows = hashes

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakemart.llm.decontamination import find_contamination, least_distance
+from lakemart.llm.decontamination import MatchRules, find_contamination, least_distance
 from lakemart.llm.queries import benchmark_decontamination
 from lakemart.llm.tables import SCHEMAS
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose, sample_rows, with_extra_columns, with_ids
@@ -42,7 +42,8 @@ def test_it_matches_brute_force_in_one_block_or_several(spark, block_bytes):
     copies = [edited(rng, item, rng.randint(0, len(item.split()) // 2)) for item in tests * 16]
     texts = [f"{prose(rng, rng.choice([0, 20]))} {copy} {prose(rng, rng.choice([0, 20]))}" for copy in copies]
     texts += [f"{copies[6]} {tests[3]} {tests[6]}", tests[7][:80], tests[7][80:]]
-    found = by_id(find_contamination(documents(spark, texts), items(spark, enumerate(tests)), block_bytes=block_bytes))
+    whole_items = MatchRules(excerpt_words=1000)
+    found = by_id(find_contamination(documents(spark, texts), items(spark, enumerate(tests)), whole_items, block_bytes))
     budgets = [max(0, min(len(item.split()) // 4, len(item.split()) - 8)) for item in tests]
     for doc_id, text in enumerate(texts):
         distances = [table_distance(item.split(), text.split()) for item in tests]
@@ -50,6 +51,14 @@ def test_it_matches_brute_force_in_one_block_or_several(spark, block_bytes):
     assert 40 < sum(row.contaminated for row in found.values()) < 110
 
 
+@pytest.mark.parametrize("error_rate", [0, 0.25])
+def test_any_thirteen_words_in_a_row_give_an_item_away_but_twelve_do_not(spark, error_rate):
+    words = [f"w{number}" for number in range(50)]
+    texts = [f"before {' '.join(words[at : at + size])} after" for at in range(38) for size in (12, 13)]
+    found = find_contamination(documents(spark, texts), items(spark, [(1, " ".join(words))]), MatchRules(error_rate))
+    assert rows_of(found, "doc_id", "contaminated") == [(doc_id, doc_id % 2 == 1) for doc_id in range(len(texts))]
+
+
 def test_case_punctuation_spacing_and_width_are_ignored(spark):
     unspaced = "哪一条河流经过老城并且流入北方的海"
     texts = [
