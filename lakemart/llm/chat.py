@@ -18,6 +18,7 @@ from lakemart.llm.tables import or_empty
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
+TURNS_PER_PART = 1000
 
 # Any string of this shape, such as <|endoftext|>, is a control string to a tokenizer and ends a turn's content.
 _CONTROL_STRING = r"<\|\w+\|>"
@@ -30,10 +31,7 @@ _ATTEMPTS = ((), (_CONTROL, _LINE_BREAK), (_AMPERSAND, _CONTROL, _LINE_BREAK))
 
 
 def render_turns(turns: DataFrame) -> DataFrame:
-    """Add to every row of ``role`` and ``text`` its ``rendered`` turn. A null role or text is empty.
-
-    This needs no shuffle and suits conversations that are too long for one row.
-    """
+    """Add to every row of ``role`` and ``text`` its ``rendered`` turn. A null role or text is empty."""
     role, text = or_empty("role"), or_empty("text")
     source = F.array(F.struct(role.alias("role"), text.alias("text")))
     renderings = [_render(role, text, escapes) for escapes in _ATTEMPTS]
@@ -41,25 +39,35 @@ def render_turns(turns: DataFrame) -> DataFrame:
     return turns.withColumn("rendered", F.coalesce(*verified, F.raise_error("a turn does not survive its rendering")))
 
 
-def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> DataFrame:
-    """One row per ``conv_id`` with its ``formatted`` text, ``n_turns`` and ``loss_spans``.
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The ``part`` of its conversation in which a row lies. A row without a turn lies in a last part of its own."""
+    return F.call_function("div", F.col("turn"), F.lit(turns_per_part)).alias("part")
+
+
+def format_conversations(
+    turns: DataFrame, learned_role: str = "assistant", turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """One row per ``conv_id`` and ``part`` with its ``formatted`` text, ``n_turns`` and ``loss_spans``.
 
-    The spans, each a ``start`` from 0 and a ``length`` in bytes of UTF-8, cover the texts of the learned role.
+    An ordinary conversation is the one part 0. An endless one is cut by turn number, so that no task gathers all of
+    it. The spans, each a ``start`` from 0 and a ``length`` in bytes of UTF-8, cover the texts of the learned role.
 
     Rows are ordered by ``turn``, nulls last, and then by role and text. A repeated row is a repeated turn. Rows
     without a ``conv_id`` belong to no conversation and are left out, as are all other columns.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), or_empty("role"), or_empty("text"))
+    turns = turns.where(F.col("conv_id").isNotNull()).withColumn("part", part_of_turn(turns_per_part))
+    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", or_empty("role"), or_empty("text"))
     size, header = F.octet_length("rendered"), F.octet_length(F.substring_index("rendered", "\n", 1)) + 1
     end = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = render_turns(turns.where(F.col("conv_id").isNotNull())).select(
+    placed = render_turns(turns).select(
         "conv_id",
+        "part",
         "role",
-        F.struct(end.alias("end"), "rendered").alias("part"),
+        F.struct(end.alias("end"), "rendered").alias("placed"),
         F.struct((end - size + header).alias("start"), (size - header - len(TURN_END)).alias("length")).alias("span"),
     )
-    return placed.groupBy("conv_id").agg(
-        F.array_join(F.sort_array(F.collect_list("part"))["rendered"], "").alias("formatted"),
+    return placed.groupBy("conv_id", "part").agg(
+        F.array_join(F.sort_array(F.collect_list("placed"))["rendered"], "").alias("formatted"),
         F.count("*").alias("n_turns"),
         F.sort_array(F.collect_list(F.when(F.col("role") == learned_role, F.col("span")))).alias("loss_spans"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.llm.stages import Stage
-from lakemart.llm.tables import identified_texts, or_empty, unique_documents, with_results
+from lakemart.llm.tables import array_total, identified_texts, or_empty, unique_documents, with_results
 from lakemart.llm.words import WHITE_SPACE
 
 MIN_CHARS = 10
@@ -40,8 +40,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     return marked.withColumns(
         {
             "text": F.array_join(F.zip_with(lines, bits, lambda line, keep: F.when(keep, line)), "\n"),
-            "n_lines": _total(runs),
-            "n_dropped": _total(F.filter(runs, lambda _, index: index % 2 == 1)),
+            "n_lines": array_total(runs),
+            "n_dropped": array_total(F.filter(runs, lambda _, index: index % 2 == 1)),
             "keep_runs": runs,
         }
     )
@@ -105,7 +105,3 @@ def _runs(dropped: Column, n_lines: Column) -> Column:
     starts, stops = F.array_except(dropped, following), F.array_except(following, dropped)
     ends = F.array_sort(F.array_union(F.concat(starts, stops), F.array(n_lines)))
     return F.array_compact(F.zip_with(ends, F.array_prepend(ends, 0), lambda end, start: end - start))
-
-
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)

@@ -6,37 +6,48 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.llm.bpe import decode_tokens, encode_texts, read_ranks
-from lakemart.llm.chat import format_conversations, parse_turns, texts_under_loss
+from lakemart.llm.chat import format_conversations, parse_turns, part_of_turn, texts_under_loss
 from lakemart.llm.decontamination import find_contamination
 from lakemart.llm.html_extraction import MainTextExtractor
 from lakemart.llm.line_dedup import drop_repeated_lines
 from lakemart.llm.near_dedup import find_near_duplicates
 from lakemart.llm.quality_classifier import KEEP_FROM, QualityClassifier
 from lakemart.llm.quality_rules import judge_quality
+from lakemart.llm.stages import Stage
 from lakemart.llm.substring_dedup import remove_repeated_passages
-from lakemart.llm.tables import read_table
+from lakemart.llm.tables import array_total, read_table
 from lakemart.llm.toxicity import TOXIC_FROM, ToxicityClassifier
 from lakemart.llm.training import LabelledSample, held_out, training_labels
 from lakemart.llm.words import WHITE_SPACE
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations and describe each by what can be read back from its formatted text."""
+    """Format conversations and describe each by what can be read back from its formatted text.
+
+    Parts are read back on their own. Only for the digests, which cannot be split, is a long conversation put together.
+    """
     formatted = F.col("formatted")
-    read_back = format_conversations(turns).select(
-        "conv_id",
-        parse_turns(formatted).alias("turns"),
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    read_back = F.struct(
+        F.col("part").isNull().alias("is_last"),
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.array_join(lines, "").alias("lines"),
         F.array_join(texts_under_loss(formatted, F.col("loss_spans")), "").alias("learned"),
-        F.length(formatted).cast("bigint").alias("formatted_chars"),
+        F.length(formatted).alias("chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
+    parts = format_conversations(turns).withColumn("turns", parse_turns(formatted))
+    long = Stage(turns.select("conv_id", part_of_turn()).distinct().groupBy("conv_id").count().where("count > 1")).rows
+    whole = parts.join(long, "conv_id", "anti").select("conv_id", F.array(read_back).alias("parts"))
+    joined = parts.join(long, "conv_id", "semi").groupBy("conv_id").agg(F.sort_array(F.collect_list(read_back)))
+    learned = F.array_join("parts.learned", "")
+    return whole.union(joined).select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
-        F.length("learned").cast("bigint").alias("loss_chars"),
-        _sha256("learned").alias("loss_sha256"),
-        "formatted_chars",
+        array_total(F.col("parts.n_turns")).alias("n_turns"),
+        _sha256(F.array_join("parts.lines", "")).alias("turns_sha256"),
+        F.length(learned).cast("bigint").alias("loss_chars"),
+        _sha256(learned).alias("loss_sha256"),
+        array_total(F.col("parts.chars")).alias("formatted_chars"),
     )
 
 

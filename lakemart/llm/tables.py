@@ -25,6 +25,10 @@ def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def array_total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
+
+
 def unique_documents(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``: of several, the one with the greatest text. Rows without an id all stay.
 

@@ -2,13 +2,11 @@
 
 import itertools
 
-from pyspark.sql import functions as F
-
-from lakemart.llm.chat import format_conversations, parse_turns, render_turns
+from lakemart.llm.chat import format_conversations, render_turns
 from lakemart.llm.queries import chat_digests
 from lakemart.llm.tables import SCHEMAS
 from tests.llm.support import ODD_TEXTS, by_id, sha256, with_extra_columns
-from tests.support import frame, plan_of
+from tests.support import frame, plan_of, rows_of
 
 
 def turns(spark, rows):
@@ -55,13 +53,13 @@ def test_hostile_roles_and_texts_survive_the_round_trip(spark):
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "ab"), (1, 0, "user", "a"), (1, 0, None, None)]
     rows += [(1, 0, "user", "a"), (None, 0, "user", "nowhere")]
-    formatted = format_conversations(with_extra_columns(turns(spark, rows), "rendered", "part", "span", "formatted"))
-    (row,) = formatted.select("n_turns", "loss_spans", parse_turns(F.col("formatted"))).collect()
-    assert row == (5, [], [("", ""), ("user", "a"), ("user", "a"), ("user", "ab"), ("user", "last")])
+    (row,) = chat_digests(with_extra_columns(turns(spark, rows), "rendered", "part", "span", "formatted")).collect()
+    assert row[:4] == (1, 5, sha256("\n\nuser\na\nuser\na\nuser\nab\nuser\nlast\n"), 0)
 
 
-def test_a_conversation_of_many_turns(spark):
+def test_a_conversation_of_many_turns_is_formatted_in_parts(spark):
     rows = [(1, turn, "assistant", f"é{turn}") for turn in range(30_000)]
+    assert rows_of(format_conversations(turns(spark, rows)), "part", "n_turns") == [(part, 1000) for part in range(30)]
     (row,) = chat_digests(turns(spark, rows)).collect()
     assert (row.n_turns, row.loss_sha256) == (30_000, sha256("".join(row[3] for row in rows)))
 
