@@ -25,7 +25,6 @@ from lakemart.llm.arrays import lowest_linked, mix, owners
 from lakemart.llm.batches import chunks, unblob
 from lakemart.llm.stages import Stage
 from lakemart.operators.graphs import connected_groups
-from lakemart.operators.joins import lookup
 
 SIGNATURE_LENGTH = 128
 
@@ -59,7 +58,8 @@ class Forest:
     similarity: float
     recall: float = 0.9999
     leaf_size: int = 64
-    max_depth: int = 8
+    # The depths at which nodes are counted and the small ones become leaves. Each costs a pass over the sets left.
+    depths: tuple[int, ...] = (1, 3, 8)
 
     def __post_init__(self) -> None:
         if not (0.5 <= self.similarity <= 1 and 0 < self.recall < 1):
@@ -74,7 +74,7 @@ class Forest:
     def trees(self) -> int:
         share, second = np.arange(SIGNATURE_LENGTH + 1) / SIGNATURE_LENGTH, 1 / self.similarity - 1
         lost = np.zeros_like(share)
-        for _ in range(self.max_depth):
+        for _ in range(self.depths[-1]):
             in_one_branch = 1 - share * (1 - lost)
             lost = (1 - second) * in_one_branch + second * in_one_branch**2
         odds = self._agreement_odds()
@@ -88,8 +88,8 @@ class Forest:
         """
         roots = F.sequence(F.lit(1), F.lit(self.trees)).cast("array<bigint>")
         frontier, levels = sets.select("doc_id", "signature", "sketch", roots.alias("nodes")), []
-        for _ in range(self.max_depth):
-            level = Stage(self._branch(frontier), weight=F.size("nodes"))
+        for above, below in itertools.pairwise((0, *self.depths)):
+            level = Stage(self._descend(frontier, below - above), weight=F.size("nodes"))
             levels.append(level.rows)
             frontier = level.rows.where(F.size("nodes") > 0)
             if not level.size:
@@ -102,29 +102,35 @@ class Forest:
         )
         link_leaves = functools.partial(_link_leaves, self.min_agreement)
         links = leaves.select("members").mapInArrow(link_leaves, "a bigint, b bigint")
-        return groups_of(links.union(frontier.select("doc_id", F.explode("anchors")))).toDF("doc_id", "cluster")
+        anchored = frontier.select("doc_id", F.explode("anchors"))
+        joined = connected_groups(links.union(anchored)).toDF("doc_id", "cluster")
+        return joined.union(joined.select("cluster", "cluster").distinct())
 
     def _agreement_odds(self) -> np.ndarray:
         """How likely a pair at the threshold is to agree in 0, 1, 2 and so on of its tokens."""
         length, chance = SIGNATURE_LENGTH, self.similarity
         return np.array([math.comb(length, n) * chance**n * (1 - chance) ** (length - n) for n in range(length + 1)])
 
-    def _branch(self, frontier: DataFrame) -> DataFrame:
-        """Move every set one level down, into ``leaves`` and into large ``nodes``, whose first sets are ``anchors``."""
-        twice = F.pmod(F.xxhash64("parent"), F.lit(1 << 20)) / (1 << 20) < 1 / self.similarity - 1
-        choice = F.xxhash64("parent", "draw")
+    def _branch(self, members: DataFrame) -> DataFrame:
+        """Move the sets in each ``node`` into its children, by their tokens at the positions that the node chooses."""
+        twice = F.pmod(F.xxhash64("node"), F.lit(1 << 20)) / (1 << 20) < 1 / self.similarity - 1
+        choice = F.xxhash64("node", "draw")
         token = F.substring("signature", 4 * F.pmod(choice, F.lit(SIGNATURE_LENGTH)).cast("int") + 1, 4)
-        members = (
-            frontier.withColumn("parent", F.explode("nodes"))
-            .withColumn("draw", F.explode(F.sequence(F.lit(0), twice.cast("int"))))
-            .select("doc_id", F.xxhash64(choice, token).alias("node"))
-        )
+        drawn = members.withColumn("draw", F.explode(F.sequence(F.lit(0), twice.cast("int"))))
+        return drawn.select("doc_id", "signature", F.xxhash64(choice, token).alias("node"))
+
+    def _descend(self, frontier: DataFrame, steps: int) -> DataFrame:
+        """Move every set some levels down, into ``leaves`` and large ``nodes``, whose first sets are ``anchors``."""
+        members = frontier.withColumn("node", F.explode("nodes"))
+        for _ in range(steps):
+            members = self._branch(members)
+        members = members.drop("signature")
         shared = Stage(
             members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("anchor")).where("size > 1")
         )
         large = F.col("size") > self.leaf_size
         return (
-            lookup(members, shared.rows, ["node"], "doc_id", shared.size)
+            shared.attach_to(members, "node")
             .where(F.col("size").isNotNull())
             .groupBy("doc_id")
             .agg(
@@ -149,9 +155,3 @@ def _link_leaves(min_agreement: int, batches: Iterator[pa.RecordBatch]) -> Itera
             pairs.append(numbers[[left, left + gap]])
         firsts = doc_ids[lowest_linked(*np.hstack(pairs), len(doc_ids))]
         yield pa.record_batch({"a": doc_ids, "b": firsts}).filter(doc_ids != firsts)
-
-
-def groups_of(links: DataFrame) -> DataFrame:
-    """For links ``a`` and ``b``, the ``group_id`` of every ``node`` that is linked to another, the lowest included."""
-    others = connected_groups(links)
-    return others.union(others.select("group_id", "group_id").distinct())

@@ -20,17 +20,20 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.arrays import combine, lowest_linked, owners, run_lengths, run_starts
 from lakemart.llm.batches import by_chunk, lists
-from lakemart.llm.chosen_path import Forest, groups_of, signature_of, sketch_of
+from lakemart.llm.chosen_path import Forest, signature_of, sketch_of
 from lakemart.llm.stages import Stage
 from lakemart.llm.tables import identified_texts, or_empty, unique_documents, with_fields, with_results
 from lakemart.llm.words import Words
-from lakemart.operators.joins import lookup
+from lakemart.operators.graphs import connected_groups
 
 # A tile holds about this many shingles. Each set also counts for a fixed number, which bounds the sets in a tile.
 TILE_SHINGLES = 500_000
 _SHINGLES_PER_SET = 1_000
 
+MAX_TASK_LINKS = 1_000_000
+
 _MULTIPLIED_AT_ONCE = 4096
+_LINKS = "cluster bigint, doc_id bigint, component bigint"
 _SUMMARY = "n_shingles bigint, fingerprint binary, signature binary, sketch binary"
 
 
@@ -59,12 +62,12 @@ def find_near_duplicates(
 
     distinct = originals.where("doc_id = original AND n_shingles > 0")
     clusters = Stage(forest.clusters(Stage(summaries.join(distinct, "doc_id", "semi")).rows))
-    members = lookup(texts, clusters.rows, ["doc_id"], "doc_id", clusters.size).where(F.col("cluster").isNotNull())
+    members = clusters.attach_to(texts, "doc_id").where(F.col("cluster").isNotNull())
     shingles = by_chunk(lambda chunk: _shingle_lists(chunk, shingle_words), or_empty("text"), "array<bigint>")
     sets = members.select("cluster", "doc_id", shingles.alias("shingles")).withColumn("size", F.size("shingles"))
-    components = Stage(_Tiles(Fraction(str(similarity)), tile_shingles).components(Stage(sets).rows))
+    components = _Tiles(Fraction(str(similarity)), tile_shingles).components(Stage(sets).rows)
 
-    labelled = lookup(originals, components.rows.toDF("original", "component"), ["original"], "doc_id", components.size)
+    labelled = Stage(components.select(F.col("doc_id").alias("original"), "component")).attach_to(originals, "original")
     results = labelled.select("doc_id", "n_shingles", F.coalesce("component", "original").alias("component_id"))
     return with_results(docs, results).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -108,7 +111,7 @@ def _originals(summaries: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    found = lookup(summaries, copied.rows, ["fingerprint"], "doc_id", copied.size)
+    found = copied.attach_to(summaries, "fingerprint")
     return found.select("doc_id", "n_shingles", F.coalesce("original", "doc_id").alias("original"))
 
 
@@ -120,17 +123,32 @@ class _Tiles:
         self._tile_shingles = tile_shingles
 
     def components(self, sets: DataFrame) -> DataFrame:
-        """Pairs of a document and the lowest that it reaches. A document that reaches none lower may be missing."""
+        """For each set that is linked with any, the lowest id that it reaches as its ``component``."""
         large = Stage(
             sets.groupBy("cluster").agg(self._tiles().alias("tiles"), F.min("size").alias("least")).where("tiles > 1")
         )
-        sets = _with_cluster_figures(sets, large)
+        sets = large.attach_to(sets, "cluster")
         settled = self._links(sets.where(F.col("tiles").isNull()).groupBy("cluster"))
         if not large.size:
             return settled
         linkable = Stage(self._linkable(sets.where(F.col("tiles").isNotNull()))).rows
-        bulk = groups_of(self._links_by_chance(linkable))
-        return settled.union(groups_of(self._remaining_links(linkable, bulk).union(bulk)))
+        bulk = Stage(self._merged(self._links_by_chance(linkable))).rows
+        return settled.union(self._merged(self._remaining_links(linkable, bulk).union(bulk)))
+
+    def _merged(self, links: DataFrame) -> DataFrame:
+        """Follow the links of several tiles to their ends.
+
+        A cluster of at most ``MAX_TASK_LINKS`` takes one task, and the others take several passes.
+        """
+        links = Stage(links).rows
+        huge = Stage(links.groupBy("cluster").count().where(F.col("count") > MAX_TASK_LINKS))
+        links = huge.attach_to(links, "cluster")
+        merged = links.where(F.col("count").isNull()).groupBy("cluster").applyInArrow(_follow_links, _LINKS)
+        if not huge.size:
+            return merged
+        links = links.where(F.col("count").isNotNull())
+        ends = connected_groups(links.select("doc_id", "component").toDF("a", "b")).toDF("doc_id", "component")
+        return merged.unionByName(ends.join(links.select("cluster", "doc_id").distinct(), "doc_id"))
 
     def _tiles(self, counted: Column | None = None) -> Column:
         """The aggregate that tells how many tiles the sets fill, or those of them that are counted."""
@@ -154,7 +172,8 @@ class _Tiles:
     def _links_by_chance(self, sets: DataFrame) -> DataFrame:
         """The links within two independent random tilings, each of which ties the tiles of the other together."""
         tiled = (
-            _with_cluster_figures(sets, Stage(sets.groupBy("cluster").agg(self._tiles().alias("tiles"))))
+            Stage(sets.groupBy("cluster").agg(self._tiles().alias("tiles")))
+            .attach_to(sets, "cluster")
             .withColumn("tiling", F.explode(F.lit([0, 1])))
             .withColumn("tile", F.pmod(F.xxhash64("tiling", "doc_id"), "tiles"))
         )
@@ -162,21 +181,22 @@ class _Tiles:
 
     def _remaining_links(self, sets: DataFrame, bulk: DataFrame) -> DataFrame:
         """The links of the sets outside their cluster's largest component, whose tiles meet every other tile."""
-        sets = sets.join(bulk.toDF("doc_id", "component"), "doc_id", "left")
+        sets = sets.join(bulk.drop("cluster"), "doc_id", "left")
         largest = (
             sets.groupBy("cluster", "component")
             .agg(F.count("component").alias("members"))
             .groupBy("cluster")
             .agg(F.max(F.struct("members", "component"))["component"].alias("largest"))
         )
-        sets = _with_cluster_figures(sets, Stage(largest))
+        sets = Stage(largest).attach_to(sets, "cluster")
         inside = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
         counts = sets.groupBy("cluster").agg(self._tiles(~inside).alias("outer"), self._tiles(inside).alias("inner"))
 
         outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
         tile = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
         paired = (
-            _with_cluster_figures(sets, Stage(counts))
+            Stage(counts)
+            .attach_to(sets, "cluster")
             .where(outer > 0)
             .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)))
             .withColumns({"first": F.least(tile, "partner"), "second": F.greatest(tile, "partner")})
@@ -192,14 +212,22 @@ class _Tiles:
             doc_ids, sizes = tile["doc_id"].to_numpy(), tile["size"].to_numpy().astype(np.int64)
             common = _intersections(pc.list_flatten(tile["shingles"]).to_numpy(), sizes)
             linked = np.triu(_reaches(similarity, common, sizes[:, None] + sizes - common), 1)
-            firsts = doc_ids[lowest_linked(*np.nonzero(linked), len(doc_ids))]
-            return pa.table({"a": doc_ids[doc_ids != firsts], "b": firsts[doc_ids != firsts]})
+            return _stars(tile, doc_ids, *np.nonzero(linked))
+
+        return tiles.applyInArrow(link, _LINKS)
+
 
-        return tiles.applyInArrow(link, "a bigint, b bigint")
+def _stars(rows: pa.Table, doc_ids: np.ndarray, first: np.ndarray, second: np.ndarray) -> pa.Table:
+    """Links between positions in sorted ids as one row of ``_LINKS`` per linked document, the lowest included."""
+    lowest = lowest_linked(first, second, len(doc_ids))
+    linked = np.flatnonzero(np.bincount(lowest)[lowest] > 1)
+    cluster = np.full(len(linked), rows["cluster"][0].as_py())
+    return pa.table({"cluster": cluster, "doc_id": doc_ids[linked], "component": doc_ids[lowest[linked]]})
 
 
-def _with_cluster_figures(sets: DataFrame, figures: Stage) -> DataFrame:
-    return lookup(sets, figures.rows, ["cluster"], "doc_id", figures.size)
+def _follow_links(links: pa.Table) -> pa.Table:
+    doc_ids, ends = np.unique([links["doc_id"].to_numpy(), links["component"].to_numpy()], return_inverse=True)
+    return _stars(links, doc_ids, *ends.reshape(2, -1))
 
 
 def _reaches(similarity: Fraction, common: Column | np.ndarray, union: Column | np.ndarray) -> Column | np.ndarray:

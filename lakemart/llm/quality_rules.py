@@ -18,7 +18,6 @@ from lakemart.llm.kneser_ney import BigramModel
 from lakemart.llm.stages import Stage
 from lakemart.llm.tables import identified_texts, or_empty, unique_documents, with_fields, with_results
 from lakemart.llm.words import Words, is_any_of
-from lakemart.operators.joins import lookup
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -53,7 +52,7 @@ def judge_quality(docs: DataFrame, floor_share: float = FLOOR_SHARE, deviations:
     scored = Stage(BigramModel.count(identified_texts(docs)).perplexities().join(languages, "doc_id")).rows
     usual = Stage(_usual_log_perplexities(scored.where(F.col("n_words") >= MIN_WORDS)))
     reach = deviations * F.col("deviation") * F.sqrt(1 + _NOISY_WORDS / F.col("n_words"))
-    banded = lookup(scored, usual.rows, ["language"], "doc_id", usual.size).select(
+    banded = usual.attach_to(scored, "language").select(
         "doc_id",
         "perplexity",
         F.exp(F.col("median") * floor_share).alias("min_perplexity"),

@@ -39,7 +39,9 @@ def test_pairs_chains_and_copies_around_the_threshold(spark, size, percent):
     assert rows_of(found, *RESULT) == brute_force(texts, size, percent)
 
 
-def test_large_groups_are_compared_exactly_in_tiles(spark):
+@pytest.mark.parametrize("max_task_links", [10, 10**6])
+def test_large_groups_are_compared_exactly_in_tiles(spark, monkeypatch, max_task_links):
+    monkeypatch.setattr("lakemart.llm.near_dedup.MAX_TASK_LINKS", max_task_links)
     rng = random.Random(1)
     base = prose(rng, 120)
     cousin = edited(rng, base, 6)
