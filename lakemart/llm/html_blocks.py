@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 import re
 from collections import Counter
 from collections.abc import Sequence
@@ -71,7 +73,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _WORD_BUCKETS = 24
-_MEASURES = 16
+_MEASURES = 22
 VECTOR_SIZE = 3 * len(_KINDS) + _WORD_BUCKETS + _MEASURES
 
 
@@ -89,8 +91,13 @@ class Element:
     path: int = 0
     nearest: int = 0
     unseen: bool = False
+    css_class: str | None = None
     container: Element | None = None
 
+    def is_twin_of(self, other: Element) -> bool:
+        """Whether the two are siblings of one tag and class, as the parts of one article tend to be."""
+        return self.parent is other.parent and self.tag == other.tag and self.css_class == other.css_class
+
 
 @dataclass(slots=True)
 class Block:
@@ -142,7 +149,7 @@ class _BlockReader(HTMLParser):
             elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
                 unseen = True
         if tag in _KIND_OF_TAG or unseen or self._open[tag]:
-            self._enter(tag, own, unseen)
+            self._enter(tag, own, unseen, dict(attrs).get("class"))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -166,10 +173,10 @@ class _BlockReader(HTMLParser):
                 self.blocks.append(Block(text, self._element, min(self._linked / len(text), 1.0)))
             self._parts, self._linked = [], 0
 
-    def _enter(self, tag: str, own: int, unseen: bool) -> None:
+    def _enter(self, tag: str, own: int, unseen: bool, css_class: str | None) -> None:
         parent = self._element
-        nearest = own & _TELLING or parent.nearest
-        self._element = Element(tag, parent, parent.depth + 1, own, parent.path | own, nearest, unseen or parent.unseen)
+        nearest, unseen = own & _TELLING or parent.nearest, unseen or parent.unseen
+        self._element = Element(tag, parent, parent.depth + 1, own, parent.path | own, nearest, unseen, css_class)
         self._element.container = parent.container if own & _WITHIN_TEXT else self._element
         self._open[tag] += 1
 
@@ -193,12 +200,19 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     return np.hstack([tag_paths, hashed_words / (words.counts[:, None] + 4), np.log1p(measures)], dtype=np.float32)
 
 
+def _trusted_marks(blocks: Sequence[Block]) -> int:
+    """The kinds that mark a page's boilerplate. One that wraps its headlines too, like ``has-sidebar``, does not."""
+    around_headlines = [block.element.path for block in blocks if block.element.own & _KINDS["headline"]]
+    return BOILERPLATE & ~functools.reduce(operator.and_, around_headlines or [0])
+
+
 def main_container(blocks: Sequence[Block]) -> tuple[Element | None, Counter[Element]]:
     """The container with the most running text, and how much each has. Marked boilerplate counts for little."""
     mass: Counter[Element] = Counter()
+    marks = _trusted_marks(blocks)
     for block in blocks:
         element = block.element
-        amount = len(block.text) * (1 - block.linked_share) * (0.02 if element.path & BOILERPLATE else 1)
+        amount = len(block.text) * (1 - block.linked_share) * (0.002 if element.path & marks else 1)
         mass[element.container] += amount
         if element.container is element and element.parent:
             mass[element.parent.container] += 0.7 * amount
@@ -207,7 +221,7 @@ def main_container(blocks: Sequence[Block]) -> tuple[Element | None, Counter[Ele
 
 def _measures(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
     main, mass = main_container(blocks)
-    headline_kind, rows = kinds("headline"), []
+    headline_kind, marks, rows = kinds("headline"), _trusted_marks(blocks), []
     previous = headline = None
     for block in blocks:
         element, text = block.element, block.text
@@ -226,11 +240,17 @@ def _measures(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
                 block.linked_share > 0,
                 text[-1] in ".!?。",
                 "©" in text,
+                element.path & marks > 0,
+                element.path & BOILERPLATE & ~main.path > 0,
                 2 * mass[element.container] / (mass[main] + 1),
                 mass[element.container] / 400,
                 element.container is main,
                 element.parent is main,
                 main in around,
+                any(map(main.is_twin_of, around)),
+                element.is_twin_of((previous or around)[0]),
+                element.container.css_class is None,
+                main.tag == "td",
                 main.parent in around[:3],
                 element.parent is headline,
                 headline in around,

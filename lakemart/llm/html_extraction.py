@@ -27,7 +27,7 @@ from lakemart.llm.training import lowest_hashes
 # The bounds on what the labeller is fitted on. Larger pages are not learned from, but are extracted like all others.
 MAX_SAMPLE_PAGES = 200
 MAX_SAMPLE_PAGE_BYTES = 256 << 10
-COMPOSED_PAGES = 2000
+COMPOSED_PAGES = 2500
 
 # Text for the composed pages, should the sample have none.
 _FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit. " * 20

@@ -41,36 +41,60 @@ class _Composer:
     def __init__(self, rng: random.Random, snippets: Sequence[str]) -> None:
         self._rng, self._snippets = rng, snippets
         self._semantic, self._named = rng.choice([(1, 1), (0.9, 0.3), (0.5, 0.7), (0, 1), (0, 0.6), (0, 0), (0, 0)])
-        self._paragraph = rng.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"])
+        self._coded = self._chance(0.75)
+        division = f"<div{self._code('paragraph')}>{{}}</div>"
+        unusual = [division, division, division.format("<p>{}</p>"), "{}<br><br>"]
+        self._linking = rng.choice([0, 0.2, 0.2, 0.9])
+        self._paragraph = rng.choice(["<p>{}</p>"] * 6 + unusual)
 
     def page(self) -> str:
+        if self._chance(0.12):
+            return self._table_page() if self._chance(0.7) else self._article("")
         top = self._some(0.45, self._notice, self._header, self._menu, self._advert)
         below = self._some(0.3, self._teasers, self._comments, self._comments, self._form, self._advert)
         bottom = self._some(0.8, self._footer) + self._some(0.2, self._notice)
         inside, below = (below, "") if self._chance(0.2) else ("", below)
-        middle = (self._article(inside) if self._chance(0.94) else "") + below
+        middle = self._article(inside) + below if self._chance(0.9 if self._named == 1 else 0.99) else ""
         columns = [self._maybe_wrapped(middle), self._some(0.5, self._sidebar), self._some(0.1, self._sidebar)]
         self._rng.shuffle(columns)
-        if self._chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         page = self._maybe_wrapped(top + self._maybe_wrapped("".join(columns)) + bottom)
         return f"<form>{page}</form>" if self._chance(0.02) else page
 
+    def _table_page(self) -> str:
+        """A page of the old kind, whose regions are the cells of a table."""
+
+        def cell() -> str:
+            links = self._links(3) if self._chance(0.5) else ""
+            return f"<td>{links or self._rng.choice([self._text(1, 40), self._line(), self._sidebar()])}</td>"
+
+        article = f"<td>{self._headline()}{self._body()}</td>"
+        rows = (self._some(0.8, cell), self._some(0.7, cell) + article + self._some(0.5, cell), self._some(0.8, cell))
+        return f"<table>{''.join(f'<tr>{row}</tr>' for row in rows)}</table>"
+
     def _article(self, ending: str) -> str:
-        headline = self._rng.choice(["<h1>{}</h1>"] * 7 + ["<h2>{}</h2>", ""]).format(_MARK + self._text(1, 14))
-        if self._chance(0.2):
-            headline = self._region("header", headline)
-        parts = [self._prose()]
-        for _ in range(self._rng.choice([0, 0, 1, 2, 3, 5, 8, 12, 24])):
-            parts.append(self._some(0.04, self._advert, self._teasers, self._form) + self._article_part())
-        if self._chance(0.15):
-            parts = [f"<section>{''.join(parts[at : at + 3])}</section>" for at in range(0, len(parts), 3)]
-        body = self._some(0.05, self._menu, self._advert) + self._maybe_wrapped("".join(parts))
+        headline, body = self._headline(), self._some(0.05, self._menu, self._advert) + self._body()
         ending = self._some(0.1, self._footer, self._menu) + ending
         if self._chance(0.1):
             return headline + self._region("content", body + ending)
+        if self._chance(0.3):
+            return self._wrapped(headline + body + ending) if self._chance(0.6) else headline + body
+        headline = self._region("header", headline) if self._chance(0.2) else headline
         return self._region("content", self._some(0.08, self._menu) + headline + body + ending)
 
+    def _headline(self) -> str:
+        markup = self._rng.choice(["<h1>{}</h1>"] * 7 + ["<h2>{}</h2>", "<h2>{}</h2>", "<div>{}</div>", "", ""])
+        return markup.format(_MARK + self._text(1, 14))
+
+    def _body(self) -> str:
+        parts = [self._prose()]
+        for _ in range(self._rng.choice([0, 0, 1, 2, 3, 5, 8, 12, 24])):
+            parts.append(self._some(0.04, self._advert, self._teasers, self._form) + self._article_part())
+        if self._chance(0.25):
+            tag, code, size = self._rng.choice(["section", "div"]), self._code("group"), self._rng.randint(1, 6)
+            groups = (f"<{tag}{code}>{''.join(parts[at : at + size])}</{tag}>" for at in range(0, len(parts), size))
+            parts = [group + self._some(0.3 * self._named, self._advert) for group in groups]
+        return self._maybe_wrapped("".join(parts))
+
     def _article_part(self) -> str:
         if self._chance(0.7):
             return self._prose()
@@ -80,6 +104,7 @@ class _Composer:
                 *common * 2,
                 ("<blockquote>{}</blockquote>", "<p>{}</p>", 2, 80),
                 ("{}", "<pre>{}</pre>", 1, 80),
+                ("<figure>{}</figure>", "<figcaption>{}</figcaption>", 1, 30),
                 ("<table><tr>{}</tr></table>", "<td>{}</td>", 6, 20),
             ]
         )
@@ -87,7 +112,7 @@ class _Composer:
         return special + self._some(0.7, self._prose)
 
     def _prose(self) -> str:
-        linked = f" {self._link(4)} {self._text(2, 40)}" if self._chance(0.2) else ""
+        linked = f" {self._link(4)} {self._text(1, 20)}" if self._chance(self._linking) else ""
         return self._paragraph.format(_MARK + self._text(self._rng.choice([1, 10, 30]), 400) + linked)
 
     def _header(self) -> str:
@@ -105,7 +130,7 @@ class _Composer:
         def widget() -> str:
             return self._maybe_wrapped(self._some(0.6, self._heading) + self._some(0.6, self._line, self._teasers))
 
-        return self._region("sidebar", self._several(1, 3, widget))
+        return self._region("sidebar", self._several(1, 3, widget) if self._chance(0.8) else self._text(3, 60))
 
     def _advert(self) -> str:
         return self._region("advert", self._rng.choice([self._text(2, 40), self._link(20), self._line()]))
@@ -128,7 +153,8 @@ class _Composer:
         def comment() -> str:
             return f"<{tag}{named}>{author.format(self._text(1, 4))}{body.format(self._text(4, 200))}</{tag}>"
 
-        return self._region("comment", self._some(0.6, self._heading) + self._several(1, 6, comment))
+        thread = self._several(1, 6, comment if self._chance(0.8) else self._line)
+        return self._region("comment", self._some(0.6, self._heading) + thread)
 
     def _links(self, longest: int) -> str:
         outer, inner = self._rng.choice([("<ul>{}</ul>", "<li>{}</li>")] * 3 + [("{}", "{} | "), ("{}", "<p>{}</p>")])
@@ -158,12 +184,24 @@ class _Composer:
         return f"<{tag}{self._attribute(kind)}>{content}</{tag}>"
 
     def _attribute(self, kind: str) -> str:
-        return f" class={self._rng.choice(NAMES_BY_KIND[kind].split())}" if self._chance(self._named) else ""
+        name = self._rng.choice(NAMES_BY_KIND[kind].split())
+        return f" class={name}" if self._chance(self._named) else self._code(kind)
+
+    def _code(self, purpose: str) -> str:
+        """On some pages, a class that tells nothing but is the same for elements of one purpose."""
+        return f" class=x{purpose}" if self._coded else ""
+
+    def _wrapped(self, content: str) -> str:
+        """Another level of nesting. If it is around the article's headline, its name may mislead."""
+        names = ["", "", "", "main", "content"] * 2
+        if f"<h1>{_MARK}" in content:
+            names += ["has-sidebar", "post comments-open", "no-ads with-menu", "content-with-sidebar"]
+        name = self._rng.choice(names) if self._chance(self._named) else ""
+        attribute = f" class='{name}'" if name else self._code("wrapper")
+        return f"<div{attribute}>{content}</div>"
 
     def _maybe_wrapped(self, content: str) -> str:
-        """Sometimes another level of nesting, whose name may mislead."""
-        name = self._rng.choice([""] * 12 + ["main", "content"] * 3 + ["content-with-sidebar"])
-        return f"<div class='{name if self._named else ''}'>{content}</div>" if self._chance(0.35) else content
+        return self._wrapped(content) if self._chance(0.35) else content
 
     def _some(self, chance: float, *makers: Callable[[], str]) -> str:
         """Each part with some chance, in any order."""

@@ -45,7 +45,7 @@ class SequenceLabeller:
         sequences: Sequence[np.ndarray],
         labels: Sequence[np.ndarray],
         width: int = 20,
-        epochs: int = 8,
+        epochs: int = 10,
         batch_size: int = 32,
         learning_rate: float = 0.02,
     ) -> SequenceLabeller:
