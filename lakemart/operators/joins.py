@@ -42,6 +42,7 @@ def lookup(
     spread_by: str,
     dimension_rows: int | None = None,
     counted_in: DataFrame | None = None,
+    count_column: str | None = None,
 ) -> DataFrame:
     """Left-join facts to a narrow dimension that is unique by ``on``, however unevenly the facts use its keys.
 
@@ -49,11 +50,15 @@ def lookup(
     included, is cut into slices by a hash of the column ``spread_by``, and its dimension row is repeated per slice.
 
     The hot keys are found at once, by a pass over the facts' keys. Where the facts are costly to compute, name the
-    plain table behind them as ``counted_in``.
+    plain table behind them as ``counted_in``. No pass is needed if the dimension has a ``count_column`` of its facts.
     """
     if dimension_rows is not None and dimension_rows <= MAX_BROADCAST_ROWS:
         return facts.join(F.broadcast(dimension), list(on), "left")
-    hot_keys, hot_key_count = materialize_counted(_hot_keys(facts if counted_in is None else counted_in, on))
+    if count_column:
+        counts = dimension.select(*on, F.col(count_column).alias("count"))
+    else:
+        counts = (facts if counted_in is None else counted_in).groupBy(*on).count()
+    hot_keys, hot_key_count = materialize_counted(_hot_keys(counts, on))
     if not hot_key_count:
         return facts.join(dimension, list(on), "left")
 
@@ -66,9 +71,8 @@ def lookup(
     return spread.join(repeated, [*on, "_slice"], "left").drop("_slice")
 
 
-def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+def _hot_keys(counts: DataFrame, on: Sequence[str]) -> DataFrame:
     """The hot keys and their number of slices. Fewer than ``MAX_HOT_KEYS`` can each hold more than that share."""
-    counts = facts.groupBy(*on).count()
     slice_rows = F.greatest(counts.agg(F.sum("count")).scalar() / MAX_HOT_KEYS, F.lit(MIN_SLICE_ROWS))
     slices = F.ceil(F.col("count") / slice_rows).alias("_slices")
     return counts.select(F.struct(*on).alias("_key"), slices).where(F.col("_slices") > 1)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from lakemart.errors import InputNotReady
 from lakemart.periods import DayRange
-from lakemart.plans.loans.default_model import first_payment_default_model, labelled_loans
+from lakemart.plans.loans.default_model import labelled_loans
 from lakemart.plans.rides.estimates import active_passengers_rolling_approx, estimated_cube, passenger_cube_approx
-from lakemart.plans.rides.fare_model import ride_fare_estimate_model
 from tests.odd_tables import OddTables
 from tests.sample_runs import sample_job
 from tests.support import frame, rows_of, run_sql, seconds
@@ -137,7 +136,7 @@ def test_fare_estimates_ignore_later_prices_and_survive_odd_bookings(spark, sour
     assert len(estimates) == 5 and all(math.isfinite(price) and price > 0 for price in estimates.values())
 
 
-@pytest.mark.parametrize("job", [first_payment_default_model, ride_fare_estimate_model])
+@pytest.mark.parametrize("job", [default_model, fare_model])
 def test_a_model_needs_something_to_learn_from(spark, source, job):
     with pytest.raises(InputNotReady):
         job(spark, source.dir)
