@@ -4,7 +4,7 @@ A window of words can be shared by two documents only if both its halves are. So
 windows, and each further level doubles just those that survived, until none does. As in Karp, Miller and Rosenberg,
 "Rapid Identification of Repeated Patterns in Strings, Trees and Arrays" (1972), a longer window is named by the names
 of its halves, so that only the first level reads the texts. One step lets the halves overlap, to land exactly on the
-length from which passages are removed.
+length from which passages are removed. The levels beyond it only measure, for which a part of the windows is enough.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from lakemart.llm.packets import BYTES_PER_WORD, PACKED_TEXT_BYTES, PACKETS, Sha
 from lakemart.llm.stages import Stage
 from lakemart.llm.tables import identified_texts, text_bytes, unique_documents, with_fields, with_results
 from lakemart.llm.words import Words
+from lakemart.operators.cubes import stack
 
 # An occurrence of a window. ``key`` is its name, and ``check`` holds further hash bits that tell equal names apart.
 # It is ``shared`` if it is known to be in two documents, and ``later`` if one of them has a smaller id than its own.
@@ -34,6 +35,7 @@ _SURVIVOR = np.dtype([("key", "u8"), ("doc_id", "i8"), ("position", "i4"), ("nam
 
 _SPANS = "array<struct<start int, end int>>"
 _LEVEL = f"doc_id bigint, length bigint, removed_spans {_SPANS}, survivors bigint, positions binary, names binary"
+_FINDINGS = ("doc_id", "length", "removed_spans")
 
 
 def remove_repeated_passages(
@@ -43,8 +45,9 @@ def remove_repeated_passages(
 
     Words are separated by ASCII white space and compared unchanged, and all windows are judged on the input. Added are
     ``n_words`` (before), ``n_removed``, the half-open ``removed_spans`` of word positions, and ``shared_length``: the
-    longest level at which the document shares a window with any other, which tells a quotation from a copy. Without
-    ``measure_longest`` the doubling ends at ``window``, which removes the same words.
+    last level at which the document shares a window with any other, which tells a quotation from a copy. Beyond
+    ``window`` a passage is sure to reach a level only if it is ``window`` words longer. Without ``measure_longest``
+    the doubling ends at ``window``, which removes the same words.
 
     A null text is empty. Rows that share an id are one document, and a row without one loses nothing.
     """
@@ -65,15 +68,17 @@ def remove_repeated_passages(
 def _shared_passages(texts: DataFrame, window: int, length: int, measure_longest: bool) -> DataFrame:
     """The ``removed_spans`` and ``shared_length`` of the documents that share a window of the first length."""
     shards = Shards.holding(_WINDOW, text_bytes(texts) // BYTES_PER_WORD)
-    level = Stage(_survivors(_all_windows(texts, length, shards), shards, length, window), F.col("survivors"))
+    # The first comparison is by far the largest shuffle. Storing its answers frees it before the next one begins.
+    answers = Stage(_shared_windows(_all_windows(texts, length, shards), shards))
+    level = Stage(_by_document(answers.rows, shards, length, window), F.col("survivors"))
+    answers.discard()
     while level.size and (length < window or measure_longest):
         longer = min(2 * length, window) if length < window else 2 * length
         shards = Shards.holding(_WINDOW, level.size)
-        extended = _survivors(_extended_windows(level.rows, longer - length, shards), shards, longer, window)
+        shared = _shared_windows(_extended_windows(level.rows, longer - length, shards), shards)
         # The findings of earlier levels move along without their windows, so that only one level is kept at a time.
-        findings = level.rows.select("doc_id", "length", "removed_spans")
-        previous, length = level, longer
-        level = Stage(extended.unionByName(findings, allowMissingColumns=True), F.col("survivors"))
+        rows = stack([_by_document(shared, shards, longer, window), level.rows.select(*_FINDINGS)])
+        previous, level, length = level, Stage(rows, F.col("survivors")), longer
         previous.discard()
     return level.rows.groupBy("doc_id").agg(
         F.flatten(F.collect_list("removed_spans")).alias("removed_spans"), F.max("length").alias("shared_length")
@@ -138,8 +143,8 @@ def _toggle_salt(windows: np.ndarray) -> np.ndarray:
     return windows
 
 
-def _survivors(packets: DataFrame, shards: Shards, length: int, window: int) -> DataFrame:
-    """Compare windows in their shards, and gather the shared ones in a row of ``_LEVEL`` per document."""
+def _shared_windows(packets: DataFrame, shards: Shards) -> DataFrame:
+    """Compare windows in their shards, and pack the shared ones for the way back to their documents."""
     by_document = Shards(_SURVIVOR, shards.bits)
 
     def judge(shard: pa.Table) -> pa.Table:
@@ -149,24 +154,50 @@ def _survivors(packets: DataFrame, shards: Shards, length: int, window: int) ->
         survivors = records(_SURVIVOR, key=by_document.key_of(shared["doc_id"]), name=shared["key"], **carried)
         return pa.table(by_document.pack(survivors))
 
+    return shards.group(packets).applyInArrow(judge, PACKETS)
+
+
+def _by_document(packets: DataFrame, shards: Shards, length: int, window: int) -> DataFrame:
+    """Gather shared windows in a row of ``_LEVEL`` per document."""
+    by_document = Shards(_SURVIVOR, shards.bits)
+    residues = difference_cover(window) if length >= window else list(range(window))
+
     def gather(shard: pa.Table) -> pa.Table:
         found = by_document.unpack(shard)
         found = found.take(np.lexsort((found["position"], found["doc_id"])))
         starts = run_starts(found["doc_id"])
-        counts = run_lengths(starts, len(found))
+        rows, positions = owners(run_lengths(starts, len(found))), found["position"]
         removed = found["later"] & (length == window)
+        extended = np.isin(positions % window, residues)
+        counts = np.bincount(rows[extended], minlength=len(starts))
         return pa.table(
             {
                 "doc_id": found["doc_id"][starts],
                 "length": np.full(len(starts), length),
-                "removed_spans": _spans(owners(counts)[removed], found["position"][removed], length, len(starts)),
+                "removed_spans": _spans(rows[removed], positions[removed], length, len(starts)),
                 "survivors": counts,
-                "positions": blobs(found["position"], counts),
-                "names": blobs(found["name"], counts),
+                "positions": blobs(positions[extended], counts),
+                "names": blobs(found["name"][extended], counts),
             }
         )
 
-    return by_document.group(shards.group(packets).applyInArrow(judge, PACKETS)).applyInArrow(gather, _LEVEL)
+    return by_document.group(packets).applyInArrow(gather, _LEVEL)
+
+
+def difference_cover(period: int) -> list[int]:
+    """A few residues of which some two differ by any given amount.
+
+    However two copies of a passage are placed, both reach one of these within ``period`` words. Windows at these
+    positions are also closed under doubling by multiples of the period, so the others need not be extended.
+    """
+
+    def differences(residues: list[int]) -> int:
+        return len({(first - second) % period for first in residues for second in residues})
+
+    cover = [0]
+    while differences(cover) < period:
+        cover = max(([*cover, residue] for residue in range(period)), key=differences)
+    return cover
 
 
 def _spans(rows: np.ndarray, positions: np.ndarray, length: int, row_count: int) -> pa.ListArray:
