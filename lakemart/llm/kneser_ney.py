@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.arrays import look_up, records, run_lengths, run_starts
 from lakemart.llm.batches import chunks
-from lakemart.llm.packets import BYTES_PER_WORD, PACKED_TEXT_BYTES, PACKETS, Shards
+from lakemart.llm.packets import BYTES_PER_WORD, PACKETS, Shards, packets_of_texts
 from lakemart.llm.stages import Stage
 from lakemart.llm.tables import text_bytes
 from lakemart.llm.words import Words
@@ -90,20 +90,21 @@ class Smoothing:
 class Summary:
     """The parts of a model that every task gets. They travel as packets, at a sixth of their size in memory."""
 
-    word_packets: pa.RecordBatch
+    word_packet: pa.RecordBatch
     bigrams_by_count: np.ndarray
-    frequent_packets: pa.Table
+    frequent_packet: pa.RecordBatch
 
     @cached_property
     def smoothing(self) -> Smoothing:
-        words = Shards(_WORD, bits=1).unpack(self.word_packets)
+        words = Shards(_WORD, bits=0).unpack(self.word_packet)
         counts = np.zeros((len(_WORD_COUNTS), CLASSES), np.int64)
         counts[:, words["key"]] = [words[name] for name in _WORD_COUNTS]
         return Smoothing.of(counts, self.bigrams_by_count)
 
+    @cached_property
     def frequent_bigrams(self) -> tuple[np.ndarray, np.ndarray]:
         """The sorted keys of the most frequent bigrams, and their counts."""
-        bigrams = Shards(_BIGRAM, bits=1).unpack(self.frequent_packets)
+        bigrams = Shards(_BIGRAM, bits=0).unpack(self.frequent_packet)
         return bigrams["key"].copy(), bigrams["count"].copy()
 
 
@@ -142,7 +143,7 @@ class BigramModel:
         summary = self.summary
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            smoothing, frequent = summary.smoothing, summary.frequent_bigrams()
+            smoothing, frequent = summary.smoothing, summary.frequent_bigrams
             for chunk in chunks(batches, "text"):
                 words = Words(chunk["text"])
                 keys, rows = _sorted_bigrams(words)
@@ -157,13 +158,10 @@ class BigramModel:
         summary, bigrams = self.summary, self.shards
         occurrences, by_document = Shards(_OCCURRENCE, bigrams.bits), Shards(_SHARE, bigrams.bits)
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            frequent = summary.frequent_bigrams()
-            for chunk in chunks(batches, "text", PACKED_TEXT_BYTES):
-                keys, rows = _sorted_bigrams(Words(chunk["text"]))
-                rare = look_up(*frequent, keys) == 0
-                doc_ids = chunk["doc_id"].to_numpy()[rows[rare]]
-                yield occurrences.pack(records(_OCCURRENCE, key=keys[rare], doc_id=doc_ids))
+        def ask(chunk: pa.RecordBatch) -> pa.RecordBatch:
+            keys, rows = _sorted_bigrams(Words(chunk["text"]))
+            rare = look_up(*summary.frequent_bigrams, keys) == 0
+            return occurrences.pack(records(_OCCURRENCE, key=keys[rare], doc_id=chunk["doc_id"].to_numpy()[rows[rare]]))
 
         def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
             asked, stored = occurrences.unpack(questions), bigrams.unpack(shard)
@@ -177,7 +175,7 @@ class BigramModel:
             doc_ids, sums = _sum_by(shares["doc_id"], shares["surprisal"])
             return pa.table(_shares(doc_ids, np.zeros_like(sums), sums))
 
-        asked = occurrences.group(self.texts.mapInArrow(ask, PACKETS))
+        asked = occurrences.group(packets_of_texts(self.texts, ask))
         answers = asked.cogroup(self.table.select("shard", "packet").groupBy("shard")).applyInArrow(answer, PACKETS)
         return by_document.group(answers).applyInArrow(gather, _SHARES)
 
@@ -231,18 +229,17 @@ def _merged(bigrams: np.ndarray) -> np.ndarray:
 
 
 def _count_bigrams(texts: DataFrame, shards: Shards) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", PACKED_TEXT_BYTES):
-            keys, _ = _sorted_bigrams(Words(chunk["text"]))
-            starts = run_starts(keys)
-            yield shards.pack(records(_BIGRAM, key=keys[starts], count=run_lengths(starts, len(keys))))
+    def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        keys, _ = _sorted_bigrams(Words(chunk["text"]))
+        starts = run_starts(keys)
+        return shards.pack(records(_BIGRAM, key=keys[starts], count=run_lengths(starts, len(keys))))
 
     def merge(packets: pa.Table) -> pa.Table:
         bigrams = _merged(shards.unpack(packets))
         reaching = len(bigrams) - np.searchsorted(np.sort(bigrams["count"]), _LADDER)
         return shards.repack(bigrams).append_column("reaching", pa.array([reaching]))
 
-    packets = texts.select("text").mapInArrow(count, PACKETS)
+    packets = packets_of_texts(texts, count)
     return shards.group(packets, reduce=_merged).applyInArrow(merge, f"{PACKETS}, reaching array<bigint>")
 
 
@@ -264,15 +261,16 @@ def _count_words(table: DataFrame, shards: Shards) -> pa.RecordBatch:
     schema = ", ".join(f"{name} bigint" for name in ("class", *_WORD_COUNTS))
     summed = table.select("packet").mapInArrow(count, schema).groupBy("class").sum(*_WORD_COUNTS).toArrow()
     columns = {name: column.to_numpy() for name, column in zip(_WORD.names, summed.columns)}
-    return Shards(_WORD, bits=1).pack(records(_WORD, **columns))
+    return Shards(_WORD, bits=0).pack(records(_WORD, **columns))
 
 
-def _counted_from(table: DataFrame, shards: Shards, min_count: int) -> pa.Table:
-    """The packed bigrams that occur at least so often, in order of key."""
+def _counted_from(table: DataFrame, shards: Shards, min_count: int) -> pa.RecordBatch:
+    """The bigrams that occur at least so often, as one packet."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "packet"):
             bigrams = shards.unpack(chunk)
             yield from shards.repack(bigrams[bigrams["count"] >= min_count]).to_batches()
 
-    return table.select("packet").mapInArrow(select, PACKETS).toArrow().sort_by("shard")
+    selected = table.select("packet").mapInArrow(select, PACKETS).toArrow()
+    return Shards(_BIGRAM, bits=0).pack(shards.unpack(selected))

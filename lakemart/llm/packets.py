@@ -2,12 +2,15 @@
 
 As a Spark row, such a record would cost several times its own size. So a task sorts its records by ``key``, cuts them
 into ranges of keys and hands Spark one compressed row, a packet, per range. Spark groups the packets by range.
+
+Where a record travels may depend on the records that are packed with it. A task that is run again after the loss of an
+executor must therefore make the very same packets, which is why all input is first put into a fixed order.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lakemart.llm.arrays import mix, run_starts
+from lakemart.llm.batches import chunks
 
 PACKETS = "shard bigint, packet binary"
 
@@ -65,7 +69,7 @@ class Shards:
         """The records of some rows of ``PACKETS``. Those of one packet are sorted by key."""
         decompress, width = zstandard.ZstdDecompressor().decompress, self.dtype.itemsize
         parts = [np.zeros((0, width), np.uint8)]
-        for packet in packets["packet"].to_pylist():
+        for packet in sorted(packets["packet"].to_pylist()):
             part = np.frombuffer(decompress(packet), np.uint8).reshape(width, -1).T.copy()
             keys = part.view(self.dtype)["key"]
             np.cumsum(keys, axis=0, out=keys)
@@ -84,6 +88,15 @@ class Shards:
         return step
 
 
+def packets_of_texts(texts: DataFrame, pack: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """The packets that a function makes of each chunk of a table of ``text`` that is unique by ``doc_id``."""
+
+    def pack_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(pack, chunks(batches, "text", PACKED_TEXT_BYTES))
+
+    return texts.sortWithinPartitions("doc_id").mapInArrow(pack_chunks, PACKETS)
+
+
 def _cut(records: np.ndarray, bits: int) -> pa.RecordBatch:
     """One packet per value of the key's leading bits. It holds the gaps between keys instead of the keys."""
     records = records.take(np.argsort(records["key"]))

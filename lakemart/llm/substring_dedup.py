@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.arrays import combine, covered, mix, owners, records, run_lengths, run_starts
 from lakemart.llm.batches import blobs, by_chunk, chunks, lists, unblob
-from lakemart.llm.packets import BYTES_PER_WORD, PACKED_TEXT_BYTES, PACKETS, Shards
+from lakemart.llm.packets import BYTES_PER_WORD, PACKED_TEXT_BYTES, PACKETS, Shards, packets_of_texts
 from lakemart.llm.stages import Stage
 from lakemart.llm.tables import identified_texts, text_bytes, unique_documents, with_fields, with_results
 from lakemart.llm.words import Words
@@ -86,15 +86,14 @@ def _shared_passages(texts: DataFrame, window: int, length: int, measure_longest
 
 
 def _all_windows(texts: DataFrame, length: int, shards: Shards) -> DataFrame:
-    def packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", PACKED_TEXT_BYTES):
-            words = Words(chunk["text"])
-            firsts, names = words.windows(length)
-            doc_ids = chunk["doc_id"].to_numpy()[words.rows[firsts]]
-            windows = records(_WINDOW, key=names, doc_id=doc_ids, position=words.positions()[firsts])
-            yield shards.pack(_toggle_salt(_compare(windows)))
-
-    return texts.mapInArrow(packets, PACKETS)
+    def pack(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words(chunk["text"])
+        firsts, names = words.windows(length)
+        doc_ids = chunk["doc_id"].to_numpy()[words.rows[firsts]]
+        windows = records(_WINDOW, key=names, doc_id=doc_ids, position=words.positions()[firsts])
+        return shards.pack(_toggle_salt(_compare(windows)))
+
+    return packets_of_texts(texts, pack)
 
 
 def _extended_windows(level: DataFrame, shift: int, shards: Shards) -> DataFrame:
