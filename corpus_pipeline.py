@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.llm.bpe import decode_tokens, encode_texts, read_ranks
@@ -30,7 +31,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the rows that the compression classifier rejects, among them all with a null or empty text."""
     labels = training_labels(read_table(spark, sf_dir, "labels"), "quality")
     classifier = QualityClassifier.fit(LabelledSample.draw(docs, labels))
-    return classifier.score(_wrapped(docs)).where(F.col("score") >= KEEP_FROM).select("row.*")
+    return _keep(docs, classifier.score, F.col("score") >= KEEP_FROM)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +39,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Rows that share an id become one, a row without an id keeps its lines, and a null text becomes empty.
     """
-    kept = drop_repeated_lines(_wrapped(docs)).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
-    return kept.select(row.alias("row")).select("row.*")
+    kept = _keep(docs, drop_repeated_lines, (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    return kept.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,13 +48,13 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows that share an id become one. Rows without an id or without a word all stay.
     """
-    return find_near_duplicates(_wrapped(docs), shingle_words=5, similarity=0.8).where("kept").select("row.*")
+    return _keep(docs, partial(find_near_duplicates, shingle_words=5, similarity=0.8), F.col("kept"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold an item of the benchmark. A null or empty text holds none."""
     items = read_table(spark, sf_dir, "benchmark")
-    return find_contamination(_wrapped(docs), items).where("NOT contaminated").select("row.*")
+    return _keep(docs, partial(find_contamination, items=items), ~F.col("contaminated"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -89,9 +89,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """The columns that operators read, with the whole ``row`` beside them, where no result column can replace any."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+def _keep(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The documents whose results meet a condition, with the text that the operator left and no other change.
+
+    The other columns pass the operator inside a struct, where no result column can replace them.
+    """
+    others = F.struct("*").dropFields("text").alias("others")
+    kept = operator(docs.select("doc_id", "text", others)).where(condition)
+    return kept.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
 
 
 def main() -> None:
