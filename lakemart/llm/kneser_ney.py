@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +19,18 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.arrays import look_up, records, run_lengths, run_starts
 from lakemart.llm.batches import chunks
-from lakemart.llm.packets import BYTES_PER_WORD, PACKETS, Shards, packets_of_texts
+from lakemart.llm.packets import BYTES_PER_WORD, PACKETS, Packed, Shards, packets_of_texts
 from lakemart.llm.stages import Stage
 from lakemart.llm.tables import text_bytes
 from lakemart.llm.words import Words
+from lakemart.operators.cubes import stack
 
 _CLASS_BITS = 20
 CLASSES = 1 << _CLASS_BITS
-MAX_FREQUENT_BIGRAMS = 2_000_000
+MAX_FREQUENT_BIGRAMS = 1_000_000
+
+# The rare bigrams are scored in so many passes over the texts, each of which needs only its share of the disk.
+PASSES = 2
 
 # The class that stands before the first word of a text.
 _START = 0
@@ -50,17 +53,17 @@ _SHARES = "doc_id bigint, n_words bigint, surprisal bigint"
 
 # Per class: its bigrams as a context, how many kinds of them occur once, twice and more, and how many kinds it ends.
 _WORD_COUNTS = ("followers", "once", "twice", "more", "continued")
-_WORD = np.dtype([("key", "u8"), *((name, "i8") for name in _WORD_COUNTS)])
+
+# Per class: its followers, the sum of their discounts, and its continuation probability with and without one bigram.
+_WORD = np.dtype([("key", "u8"), ("followers", "i8"), ("discounted", "f4"), ("continuation", "f4", 2)])
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """What turns a bigram's count into a probability: the discounts, and three figures per class of words."""
+    """What turns a bigram's count into a probability: the discounts, and a record of ``_WORD`` per class."""
 
     discounts: np.ndarray
-    followers: np.ndarray
-    discounted: np.ndarray
-    continuation: np.ndarray
+    words: Packed
 
     @classmethod
     def of(cls, word_counts: np.ndarray, bigrams_by_count: np.ndarray) -> Smoothing:
@@ -68,46 +71,24 @@ class Smoothing:
         discounts = modified_discounts(bigrams_by_count)
         word_discounts = modified_discounts(np.bincount(continued.clip(max=5), minlength=6)[1:5])
         uniform = word_discounts[continued.clip(max=3)].sum() / CLASSES
-        # The second row is for a word whose bigram vanishes when it is left out.
-        remaining = np.stack([continued, (continued - 1).clip(min=0)])
+        remaining = np.column_stack([continued, (continued - 1).clip(min=0)])
         continuation = (remaining - word_discounts[remaining.clip(max=3)] + uniform) / max(continued.sum(), 1)
-        return cls(discounts, followers, (discounts[1:] @ kinds).astype(np.float32), continuation.astype(np.float32))
+        figures = {"followers": followers, "discounted": discounts[1:] @ kinds, "continuation": continuation}
+        return cls(discounts, Packed(records(_WORD, key=np.arange(CLASSES), **figures)))
 
     def surprisals(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The negative log probabilities of counted bigrams in ``_UNIT``, each with its own occurrence left out.
 
         Otherwise the model would remember gibberish, in which every word has only ever had one follower.
         """
-        context, word = _classes(keys)
+        (context, word), figures = _classes(keys), self.words.columns
         before, after = self.discounts[counts.clip(max=3)], self.discounts[(counts - 1).clip(max=3)]
-        fallback = self.continuation[(counts == 1).astype(np.int64), word].astype(np.float64)
-        mass = counts - 1 - after + (self.discounted[context] - before + after) * fallback
-        others = self.followers[context] - 1
+        fallback = figures["continuation"][word, (counts == 1).astype(np.int64)].astype(np.float64)
+        mass = counts - 1 - after + (figures["discounted"][context] - before + after) * fallback
+        others = figures["followers"][context] - 1
         return np.rint(-np.log(np.where(others > 0, mass / others.clip(min=1), fallback)) / _UNIT).astype(np.int64)
 
 
-@dataclass(frozen=True)
-class Summary:
-    """The parts of a model that every task gets. They travel as packets, at a sixth of their size in memory."""
-
-    word_packet: pa.RecordBatch
-    bigrams_by_count: np.ndarray
-    frequent_packet: pa.RecordBatch
-
-    @cached_property
-    def smoothing(self) -> Smoothing:
-        words = Shards(_WORD, bits=0).unpack(self.word_packet)
-        counts = np.zeros((len(_WORD_COUNTS), CLASSES), np.int64)
-        counts[:, words["key"]] = [words[name] for name in _WORD_COUNTS]
-        return Smoothing.of(counts, self.bigrams_by_count)
-
-    @cached_property
-    def frequent_bigrams(self) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted keys of the most frequent bigrams, and their counts."""
-        bigrams = Shards(_BIGRAM, bits=0).unpack(self.frequent_packet)
-        return bigrams["key"].copy(), bigrams["count"].copy()
-
-
 @dataclass(frozen=True)
 class BigramModel:
     """The model of a table of ``doc_id`` and ``text``. Its own ``table`` has a row per shard."""
@@ -115,7 +96,8 @@ class BigramModel:
     texts: DataFrame
     shards: Shards
     table: DataFrame
-    summary: Summary
+    smoothing: Smoothing
+    frequent: Packed
 
     @classmethod
     def count(cls, texts: DataFrame, max_frequent: int = MAX_FREQUENT_BIGRAMS) -> BigramModel:
@@ -126,13 +108,12 @@ class BigramModel:
         for rung, bigrams in table.select(F.posexplode("reaching")).groupBy("pos").sum("col").collect():
             reaching[rung] = bigrams
         frequent = _counted_from(table, shards, _LADDER[reaching <= max_frequent][0])
-        return cls(texts, shards, table, Summary(_count_words(table, shards), -np.diff(reaching[:5]), frequent))
+        return cls(texts, shards, table, Smoothing.of(_count_words(table, shards), -np.diff(reaching[:5])), frequent)
 
     def perplexities(self) -> DataFrame:
         """The ``n_words`` and the leave-one-out ``perplexity`` of each counted document that has a word."""
         return (
-            self._frequent_shares()
-            .union(self._rare_shares())
+            stack([self._frequent_shares(), *(Stage(self._rare_shares(number)).rows for number in range(PASSES))])
             .groupBy("doc_id")
             .agg(F.sum("n_words").alias("n_words"), F.sum("surprisal").alias("surprisal"))
             .where("n_words > 0")
@@ -140,33 +121,33 @@ class BigramModel:
         )
 
     def _frequent_shares(self) -> DataFrame:
-        summary = self.summary
+        smoothing, frequent = self.smoothing, self.frequent
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            smoothing, frequent = summary.smoothing, summary.frequent_bigrams
             for chunk in chunks(batches, "text"):
                 words = Words(chunk["text"])
                 keys, rows = _sorted_bigrams(words)
-                counts = look_up(*frequent, keys)
+                counts = look_up(*frequent.columns.values(), keys)
                 known = counts > 0
                 sums = np.bincount(rows[known], smoothing.surprisals(keys[known], counts[known]), len(chunk))
                 yield _shares(chunk["doc_id"], words.counts, sums.astype(np.int64))
 
         return self.texts.mapInArrow(score, _SHARES)
 
-    def _rare_shares(self) -> DataFrame:
-        summary, bigrams = self.summary, self.shards
+    def _rare_shares(self, pass_number: int) -> DataFrame:
+        smoothing, frequent, bigrams = self.smoothing, self.frequent, self.shards
         occurrences, by_document = Shards(_OCCURRENCE, bigrams.bits), Shards(_SHARE, bigrams.bits)
 
         def ask(chunk: pa.RecordBatch) -> pa.RecordBatch:
             keys, rows = _sorted_bigrams(Words(chunk["text"]))
-            rare = look_up(*summary.frequent_bigrams, keys) == 0
+            due = np.flatnonzero((keys >> np.uint64(64 - bigrams.bits)) % np.uint64(PASSES) == pass_number)
+            rare = due[look_up(*frequent.columns.values(), keys[due]) == 0]
             return occurrences.pack(records(_OCCURRENCE, key=keys[rare], doc_id=chunk["doc_id"].to_numpy()[rows[rare]]))
 
         def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
             asked, stored = occurrences.unpack(questions), bigrams.unpack(shard)
             counts = look_up(stored["key"].copy(), stored["count"], asked["key"])
-            doc_ids, sums = _sum_by(asked["doc_id"], summary.smoothing.surprisals(asked["key"], counts))
+            doc_ids, sums = _sum_by(asked["doc_id"], smoothing.surprisals(asked["key"], counts))
             shares = records(_SHARE, key=by_document.key_of(doc_ids), doc_id=doc_ids, surprisal=sums)
             return pa.table(by_document.pack(shares))
 
@@ -176,7 +157,8 @@ class BigramModel:
             return pa.table(_shares(doc_ids, np.zeros_like(sums), sums))
 
         asked = occurrences.group(packets_of_texts(self.texts, ask))
-        answers = asked.cogroup(self.table.select("shard", "packet").groupBy("shard")).applyInArrow(answer, PACKETS)
+        stored_shards = self.table.where(F.col("shard") % PASSES == pass_number).select("shard", "packet")
+        answers = asked.cogroup(stored_shards.groupBy("shard")).applyInArrow(answer, PACKETS)
         return by_document.group(answers).applyInArrow(gather, _SHARES)
 
 
@@ -243,8 +225,8 @@ def _count_bigrams(texts: DataFrame, shards: Shards) -> DataFrame:
     return shards.group(packets, reduce=_merged).applyInArrow(merge, f"{PACKETS}, reaching array<bigint>")
 
 
-def _count_words(table: DataFrame, shards: Shards) -> pa.RecordBatch:
-    """The packed ``_WORD_COUNTS`` of the classes that occur."""
+def _count_words(table: DataFrame, shards: Shards) -> np.ndarray:
+    """The ``_WORD_COUNTS`` of all classes, as the rows of one array."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(_WORD_COUNTS), CLASSES), np.int64)
@@ -260,17 +242,18 @@ def _count_words(table: DataFrame, shards: Shards) -> pa.RecordBatch:
 
     schema = ", ".join(f"{name} bigint" for name in ("class", *_WORD_COUNTS))
     summed = table.select("packet").mapInArrow(count, schema).groupBy("class").sum(*_WORD_COUNTS).toArrow()
-    columns = {name: column.to_numpy() for name, column in zip(_WORD.names, summed.columns)}
-    return Shards(_WORD, bits=0).pack(records(_WORD, **columns))
+    classes, *columns = (column.to_numpy() for column in summed.columns)
+    totals = np.zeros((len(_WORD_COUNTS), CLASSES), np.int64)
+    totals[:, classes] = columns
+    return totals
 
 
-def _counted_from(table: DataFrame, shards: Shards, min_count: int) -> pa.RecordBatch:
-    """The bigrams that occur at least so often, as one packet."""
+def _counted_from(table: DataFrame, shards: Shards, min_count: int) -> Packed:
+    """The bigrams that occur at least so often."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "packet"):
             bigrams = shards.unpack(chunk)
             yield from shards.repack(bigrams[bigrams["count"] >= min_count]).to_batches()
 
-    selected = table.select("packet").mapInArrow(select, PACKETS).toArrow()
-    return Shards(_BIGRAM, bits=0).pack(shards.unpack(selected))
+    return Packed(shards.unpack(table.select("packet").mapInArrow(select, PACKETS).toArrow()))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,20 @@ class Shards:
         return step
 
 
+class Packed:
+    """Records that every task needs. They travel as one packet, and a task unpacks them once."""
+
+    def __init__(self, records: np.ndarray) -> None:
+        self._whole = Shards(records.dtype, bits=0)
+        self._packet = self._whole.pack(records)
+
+    @cached_property
+    def columns(self) -> dict[str, np.ndarray]:
+        """Each field as an array, in order of key."""
+        records = self._whole.unpack(self._packet)
+        return {name: records[name].copy() for name in records.dtype.names}
+
+
 def packets_of_texts(texts: DataFrame, pack: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
     """The packets that a function makes of each chunk of a table of ``text`` that is unique by ``doc_id``."""
 

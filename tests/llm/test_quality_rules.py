@@ -74,7 +74,7 @@ def test_perplexities_are_exact_however_much_is_broadcast(spark, max_frequent):
     rng = random.Random(4)
     texts = [prose(rng, rng.randint(1, 80)) for _ in range(120)]
     model = BigramModel.count(documents(spark, [*texts, None, " "]), max_frequent)
-    assert len(model.summary.frequent_bigrams[0]) <= max_frequent
+    assert len(model.frequent.columns["key"]) <= max_frequent
     found = [perplexity for _, perplexity in rows_of(model.perplexities(), "doc_id", "perplexity")]
     assert found == pytest.approx(perplexities_by_hand(texts), rel=1e-3)
 
