@@ -130,7 +130,7 @@ class Forest:
         )
         large = F.col("size") > self.leaf_size
         return (
-            shared.attach_to(members, "node")
+            shared.attach_to(members, "node", count_column="size")
             .where(F.col("size").isNotNull())
             .groupBy("doc_id")
             .agg(

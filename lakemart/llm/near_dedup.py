@@ -57,11 +57,11 @@ def find_near_duplicates(
     docs = unique_documents(docs)
     texts = identified_texts(docs)
     summary = by_chunk(lambda chunk: _summaries(chunk, shingle_words), or_empty("text"), _SUMMARY)
-    summaries = Stage(with_fields(texts, summary).drop("text")).rows
-    originals = Stage(_originals(summaries)).rows
+    summaries = Stage(with_fields(texts, summary).drop("text"))
+    originals = Stage(_with_originals(summaries.rows)).rows
+    summaries.discard()
 
-    distinct = originals.where("doc_id = original AND n_shingles > 0")
-    clusters = Stage(forest.clusters(Stage(summaries.join(distinct, "doc_id", "semi")).rows))
+    clusters = Stage(forest.clusters(originals.where("doc_id = original AND n_shingles > 0")))
     members = clusters.attach_to(texts, "doc_id").where(F.col("cluster").isNotNull())
     shingles = by_chunk(lambda chunk: _shingle_lists(chunk, shingle_words), or_empty("text"), "array<bigint>")
     sets = members.select("cluster", "doc_id", shingles.alias("shingles")).withColumn("size", F.size("shingles"))
@@ -103,16 +103,16 @@ def _summaries(texts: pa.Array, shingle_words: int) -> pa.StructArray:
     return pa.record_batch(columns).to_struct_array()
 
 
-def _originals(summaries: DataFrame) -> DataFrame:
-    """For each document, the first ``original`` that has the very same set. An empty set equals no other."""
+def _with_originals(summaries: DataFrame) -> DataFrame:
+    """Add to each document the first ``original`` that has the very same set. An empty set equals no other."""
     copied = Stage(
         summaries.where("n_shingles > 0")
         .groupBy("fingerprint")
         .agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    found = copied.attach_to(summaries, "fingerprint")
-    return found.select("doc_id", "n_shingles", F.coalesce("original", "doc_id").alias("original"))
+    found = copied.attach_to(summaries, "fingerprint").drop("fingerprint", "copies")
+    return found.withColumn("original", F.coalesce("original", "doc_id"))
 
 
 class _Tiles:
@@ -132,23 +132,8 @@ class _Tiles:
         if not large.size:
             return settled
         linkable = Stage(self._linkable(sets.where(F.col("tiles").isNotNull()))).rows
-        bulk = Stage(self._merged(self._links_by_chance(linkable))).rows
-        return settled.union(self._merged(self._remaining_links(linkable, bulk).union(bulk)))
-
-    def _merged(self, links: DataFrame) -> DataFrame:
-        """Follow the links of several tiles to their ends.
-
-        A cluster of at most ``MAX_TASK_LINKS`` takes one task, and the others take several passes.
-        """
-        links = Stage(links).rows
-        huge = Stage(links.groupBy("cluster").count().where(F.col("count") > MAX_TASK_LINKS))
-        links = huge.attach_to(links, "cluster")
-        merged = links.where(F.col("count").isNull()).groupBy("cluster").applyInArrow(_follow_links, _LINKS)
-        if not huge.size:
-            return merged
-        links = links.where(F.col("count").isNotNull())
-        ends = connected_groups(links.select("doc_id", "component").toDF("a", "b")).toDF("doc_id", "component")
-        return merged.unionByName(ends.join(links.select("cluster", "doc_id").distinct(), "doc_id"))
+        bulk = _merged(self._links_by_chance(linkable))
+        return settled.union(_merged(self._remaining_links(linkable, bulk).union(bulk)))
 
     def _tiles(self, counted: Column | None = None) -> Column:
         """The aggregate that tells how many tiles the sets fill, or those of them that are counted."""
@@ -217,6 +202,24 @@ class _Tiles:
         return tiles.applyInArrow(link, _LINKS)
 
 
+def _merged(links: DataFrame) -> DataFrame:
+    """Unite the components that several tiles have found.
+
+    Only the distinct bridges between those components are followed, which are far fewer than their members: in one task
+    per cluster up to ``MAX_TASK_LINKS`` in all, and beyond that in several passes.
+    """
+    seen = Stage(links.groupBy("cluster", "doc_id").agg(F.collect_set("component").alias("components"))).rows
+    seen = seen.withColumn("component", F.array_min("components"))
+    others = F.explode(F.array_remove("components", F.col("component"))).alias("doc_id")
+    bridges = Stage(seen.select("cluster", others, "component").distinct())
+    if bridges.size <= MAX_TASK_LINKS:
+        ends = bridges.rows.groupBy("cluster").applyInArrow(_follow_links, _LINKS).drop("cluster")
+    else:
+        ends = connected_groups(bridges.rows.drop("cluster").toDF("a", "b"))
+    united = Stage(ends.toDF("component", "lowest")).attach_to(seen, "component")
+    return united.select("cluster", "doc_id", F.coalesce("lowest", "component").alias("component"))
+
+
 def _stars(rows: pa.Table, doc_ids: np.ndarray, first: np.ndarray, second: np.ndarray) -> pa.Table:
     """Links between positions in sorted ids as one row of ``_LINKS`` per linked document, the lowest included."""
     lowest = lowest_linked(first, second, len(doc_ids))

@@ -33,12 +33,13 @@ class Stage:
         self.rows = spark.read.schema(rows.schema).parquet(self._path)
         self.size = observation.get["size"] or 0
 
-    def attach_to(self, facts: DataFrame, key: str) -> DataFrame:
+    def attach_to(self, facts: DataFrame, key: str, count_column: str | None = None) -> DataFrame:
         """Left-join rows with a ``doc_id`` to these, which must be narrow and unique by the key.
 
         A few rows are broadcast. Beyond that the join shuffles, and salts the keys that are hot among the facts.
         """
-        return lookup(facts, self.rows, [key], "doc_id", self.size if self.size <= MAX_BROADCAST_ROWS else None)
+        few_rows = self.size if self.size <= MAX_BROADCAST_ROWS else None
+        return lookup(facts, self.rows, [key], "doc_id", few_rows, count_column=count_column)
 
     def discard(self) -> None:
         """Remove the folder that this stage made. Its rows cannot be read afterwards."""
