@@ -241,8 +241,8 @@ def _count_words(table: DataFrame, shards: Shards) -> np.ndarray:
         yield pa.record_batch({"class": seen, **{name: row[seen] for name, row in zip(_WORD_COUNTS, totals)}})
 
     schema = ", ".join(f"{name} bigint" for name in ("class", *_WORD_COUNTS))
-    summed = table.select("packet").mapInArrow(count, schema).groupBy("class").sum(*_WORD_COUNTS).toArrow()
-    classes, *columns = (column.to_numpy() for column in summed.columns)
+    summed = Stage(table.select("packet").mapInArrow(count, schema).groupBy("class").sum(*_WORD_COUNTS))
+    classes, *columns = (column.to_numpy() for column in summed.rows.toArrow().columns)
     totals = np.zeros((len(_WORD_COUNTS), CLASSES), np.int64)
     totals[:, classes] = columns
     return totals
