@@ -124,7 +124,8 @@ class Forest:
         members = frontier.withColumn("node", F.explode("nodes"))
         for _ in range(steps):
             members = self._branch(members)
-        members = members.drop("signature")
+        # The members are read twice, so a descent of several levels is stored instead of being repeated.
+        members = Stage(members.drop("signature")).rows if steps > 1 else members.drop("signature")
         shared = Stage(
             members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("anchor")).where("size > 1")
         )
