@@ -103,9 +103,8 @@ def first_payment_default_model(
     loans = materialize(labelled_loans(orders, repayments, day))
     is_older = F.col("entry_date") < split_day
 
-    model_path = warehouse.path("model_first_payment_default")
-    fit_default_model(loans.where(is_older)).write().overwrite().save(model_path)
-    scores = warehouse.store("app_default_score", score_loans(PipelineModel.load(model_path), loans.where(~is_older)))
+    model = warehouse.store_model("model_first_payment_default", fit_default_model(loans.where(is_older)))
+    scores = warehouse.store("app_default_score", score_loans(model, loans.where(~is_older)))
     quality = warehouse.store("app_default_score_quality", score_quality(scores))
     logger.info("default model on the loans from %s on: %s", split_day, quality.first().asDict())
     return scores

@@ -102,10 +102,8 @@ def ride_fare_estimate_model(
     orders = read_raw(spark, source_dir, "ride_orders")
     is_earlier = F.col("create_time") < epoch_seconds(LOCAL.start_of(split_day))
 
-    model_path = warehouse.path("model_fare_estimate")
-    fit_fare_model(orders.where(is_earlier)).write().overwrite().save(model_path)
-    estimates = estimate_fares(PipelineModel.load(model_path), orders.where(~is_earlier))
-    estimates = warehouse.store("app_fare_estimate", estimates)
+    model = warehouse.store_model("model_fare_estimate", fit_fare_model(orders.where(is_earlier)))
+    estimates = warehouse.store("app_fare_estimate", estimate_fares(model, orders.where(~is_earlier)))
     errors = warehouse.store("app_fare_estimate_quality", estimate_errors(estimates))
     logger.info("fare model on the orders from %s on: %s", split_day, errors.first().asDict())
     return estimates

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -36,15 +37,35 @@ class Warehouse:
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a new version of an unpartitioned table and read it back. Until it is complete, the last one stands."""
-        newest = Folder(self.spark, self.path(name)).last("version=*") or "version=0"
-        path = self.path(f"{name}/version={int(newest.removeprefix('version=')) + 1:012d}")
+        path = self._next_version(name)
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def stored(self, name: str) -> DataFrame | None:
         """The newest complete version of an unpartitioned table, if it has one."""
+        path = self._complete_version(name)
+        return self.spark.read.parquet(path) if path else None
+
+    def store_model(self, name: str, model: PipelineModel) -> PipelineModel:
+        """Save a new version of a model and load it back. Until it has loaded, the last one stands."""
+        path = self._next_version(name)
+        model.save(path)
+        loaded = PipelineModel.load(path)
+        Folder(self.spark, path).touch([DONE_MARK])
+        return loaded
+
+    def stored_model(self, name: str) -> PipelineModel | None:
+        """The newest complete version of a model, if it has one."""
+        path = self._complete_version(name)
+        return PipelineModel.load(path) if path else None
+
+    def _next_version(self, name: str) -> str:
+        newest = Folder(self.spark, self.path(name)).last("version=*") or "version=0"
+        return self.path(f"{name}/version={int(newest.removeprefix('version=')) + 1:012d}")
+
+    def _complete_version(self, name: str) -> str | None:
         marks = Folder(self.spark, self.path(name)).glob(f"version=*/{DONE_MARK}")
-        return self.spark.read.parquet(self.path(f"{name}/{marks[-1].removesuffix(DONE_MARK)}")) if marks else None
+        return self.path(f"{name}/{marks[-1].removesuffix(DONE_MARK)}") if marks else None
 
     def catalog_name(self, name: str) -> str:
         """A table's name in the catalog, in a database that is named after the root folder and made if needed."""
