@@ -14,6 +14,7 @@ from lakemart.operators.checks import key_uniqueness, missing_partitions
 from lakemart.operators.cubes import stack
 from lakemart.operators.joins import lookup
 from lakemart.periods import DayRange
+from lakemart.sources.partitions import on_days
 from lakemart.sources.raw import read_raw
 from lakemart.sources.scratch import materialize_counted
 
@@ -33,11 +34,16 @@ def _named(column: str, name: str, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(name).alias(column), "*")
 
 
-def arrival_audit(logs: DataFrame) -> DataFrame:
-    """Per ``log_name`` and landing day, how many records came twice, late, or after a newer one of their key."""
+def arrival_audit(logs: DataFrame, days: DayRange | None = None) -> DataFrame:
+    """Per ``log_name`` and landing day, how many records came twice, late, or after a newer one of their key.
+
+    With ``days`` only those are audited. Earlier ones still tell what was overtaken, and later ones are not read.
+    """
     key = ["id", "__table", "log_name"]
-    logs = logs.withColumn("landed", landing_hour())
-    records = logs.groupBy(*key, *LOG_POSITION, "dt", "landed").agg(F.count("*").alias("copies"))
+    audited = logs = logs.withColumn("landed", landing_hour())
+    if days is not None:
+        audited, logs = logs.where(on_days(days)), logs.where(F.col("dt") <= days.last.isoformat())
+    records = audited.groupBy(*key, *LOG_POSITION, "dt", "landed").agg(F.count("*").alias("copies"))
     hourly = logs.groupBy(*key, "landed").agg(F.min("__ts_ms").alias("oldest_ms"), F.max(log_order()).alias("newest"))
     earlier_hours = Window.partitionBy(*key).orderBy("landed").rowsBetween(Window.unboundedPreceding, -1)
     # Only the few hours in which a key may have been overtaken are joined back to the records.
@@ -48,7 +54,7 @@ def arrival_audit(logs: DataFrame) -> DataFrame:
     )
     delay = F.col("landed") - floor_div("__ts_ms", HOUR_MS)
     return (
-        lookup(records, disordered, [*key, "landed"], "__pos", disordered_count, counted_in=logs)
+        lookup(records, disordered, [*key, "landed"], "__pos", disordered_count, counted_in=audited)
         .groupBy("log_name", "dt")
         .agg(
             F.sum("copies").alias("row_count"),
@@ -76,8 +82,10 @@ def partition_gaps(
     return stack([_named("table_name", name, missing) for name, missing in gaps.items()])
 
 
-def changelog_arrival_audit(spark: SparkSession, source_dir: str, tables: Sequence[str] = CHANGE_LOGS) -> DataFrame:
+def changelog_arrival_audit(
+    spark: SparkSession, source_dir: str, tables: Sequence[str] = CHANGE_LOGS, days: DayRange | None = None
+) -> DataFrame:
     """Measure how orderly the change logs land, to tell when an hourly partition can be trusted."""
     envelope = ["__table", "id", *LOG_POSITION, "dt", "hour"]
     logs = [_named("log_name", name, read_raw(spark, source_dir, name).select(*envelope)) for name in tables]
-    return arrival_audit(stack(logs))
+    return arrival_audit(stack(logs), days)
