@@ -1,10 +1,12 @@
 """An interpolated, modified Kneser-Ney model of word bigrams, counted over a whole corpus and never pruned.
 
 The smoothing is that of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
-The bigrams are stored as a table of shards, each a sorted array of hashes with their counts, which grows with the
-corpus. Only two parts of fixed size are broadcast: the statistics per word, as words are hashed into ``CLASSES``
-classes, and the most frequent bigrams. Occurrences of all other bigrams travel to their shard to be scored. Being rare
-by definition, they spread evenly.
+Words and bigrams are told apart by 64-bit hashes. The statistics per word are stored as a table of sorted shards, which
+grows with the corpus. Only the most frequent words and bigrams are broadcast. Occurrences of all other bigrams meet in
+their shard, where they are counted, and travel on to the shards of their rare words to be scored. Being rare by
+definition, they spread evenly.
+
+A word travels as its code: its rank if it is frequent, which takes little room in a packet, and otherwise its hash.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.arrays import look_up, records, run_lengths, run_starts
+from lakemart.llm.arrays import combine, look_up, records, run_lengths, run_starts
 from lakemart.llm.batches import chunks
 from lakemart.llm.packets import BYTES_PER_WORD, PACKETS, Packed, Shards, packets_of_texts
 from lakemart.llm.stages import Stage
@@ -25,95 +27,118 @@ from lakemart.llm.tables import text_bytes
 from lakemart.llm.words import Words
 from lakemart.operators.cubes import stack
 
-_CLASS_BITS = 20
-CLASSES = 1 << _CLASS_BITS
-MAX_FREQUENT_BIGRAMS = 1_000_000
+# So many bigrams are broadcast, and as many words.
+MAX_FREQUENT = 1_000_000
 
-# The rare bigrams are scored in so many passes over the texts, each of which needs only its share of the disk.
+# Bigrams are counted and scored in so many passes over the texts, each of which needs only its share of the disk.
 PASSES = 2
 
-# The class that stands before the first word of a text.
+# The code that stands before the first word of a text.
 _START = 0
 
-# A bigram's key is its two classes times an odd number, which spreads the keys evenly and can be undone.
-_SPREAD = 0x9E3779B97F4A7C15
-_UNSPREAD = pow(_SPREAD, -1, 1 << 64)
-_SPARE_BITS = 64 - 2 * _CLASS_BITS
-
 # Surprisals are added up as whole multiples of this, so that sums do not depend on the order of the tasks.
 _UNIT = 2.0**-12
 
-# The counts for which each shard reports how many bigrams reach them.
-_LADDER = np.array([*range(1, 16), *(1 << power for power in range(4, 63))])
+# Histograms of counts end here, as the discounts need only those below.
+_MANY = 5
 
-_BIGRAM = np.dtype([("key", "u8"), ("count", "i8")])
-_OCCURRENCE = np.dtype([("key", "u8"), ("doc_id", "i8")])
+_TALLY = np.dtype([("key", "u8"), ("count", "i8")])
+_RANK = np.dtype([("key", "u8"), ("rank", "u4")])
+_BIGRAM = np.dtype([("key", "u8"), ("context", "u8"), ("word", "u8"), ("count", "i8")])
+_SCORED = np.dtype([("key", "u8"), ("count", "i8"), ("surprisal", "i4")])
+_OCCURRENCE = np.dtype([("key", "u8"), ("context", "u8"), ("word", "u8"), ("doc_id", "i8")])
 _SHARE = np.dtype([("key", "u8"), ("doc_id", "i8"), ("surprisal", "i8")])
 _SHARES = "doc_id bigint, n_words bigint, surprisal bigint"
 
-# Per class: its bigrams as a context, how many kinds of them occur once, twice and more, and how many kinds it ends.
-_WORD_COUNTS = ("followers", "once", "twice", "more", "continued")
+# Per word: its bigrams as a context, how many kinds of them occur once, twice and more, and how many kinds it ends.
+_KINDS = ("once", "twice", "more")
+_WORD = np.dtype([("key", "u8"), *((name, "i8") for name in ("followers", *_KINDS, "continued"))])
+
+# What scoring needs of a word. ``discounted`` is the sum of the discounts of its followers.
+_FIGURES = np.dtype([("key", "u8"), ("followers", "i8"), ("discounted", "f4"), ("continued", "i8")])
+
+# An occurrence with its bigram's count and the figures of its two words, which are 0 until they are looked up.
+_CASE = np.dtype([*_OCCURRENCE.descr, ("count", "i8"), *_FIGURES.descr[1:]])
+_SIDE_OF_FIGURE = {"followers": "context", "discounted": "context", "continued": "word"}
 
-# Per class: its followers, the sum of their discounts, and its continuation probability with and without one bigram.
-_WORD = np.dtype([("key", "u8"), ("followers", "i8"), ("discounted", "f4"), ("continuation", "f4", 2)])
+# Packets of ``_SHARE`` if they are ``scored``, and otherwise of ``_CASE``.
+_ANSWERS = f"{PACKETS}, scored boolean"
+
+# Per shard of bigrams: what they add to the statistics of ``n_words`` words, the most frequent ones, and a histogram.
+_SUMMARY = "words binary, n_words bigint, frequent binary, histogram array<bigint>"
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """What turns a bigram's count into a probability: the discounts, and a record of ``_WORD`` per class."""
+    """What turns counts into probabilities. ``uniform`` is each word's equal part of all words' discounts."""
 
     discounts: np.ndarray
-    words: Packed
+    word_discounts: np.ndarray
+    uniform: float
+    bigram_kinds: int
 
     @classmethod
-    def of(cls, word_counts: np.ndarray, bigrams_by_count: np.ndarray) -> Smoothing:
-        followers, *kinds, continued = word_counts
-        discounts = modified_discounts(bigrams_by_count)
-        word_discounts = modified_discounts(np.bincount(continued.clip(max=5), minlength=6)[1:5])
-        uniform = word_discounts[continued.clip(max=3)].sum() / CLASSES
-        remaining = np.column_stack([continued, (continued - 1).clip(min=0)])
-        continuation = (remaining - word_discounts[remaining.clip(max=3)] + uniform) / max(continued.sum(), 1)
-        figures = {"followers": followers, "discounted": discounts[1:] @ kinds, "continuation": continuation}
-        return cls(discounts, Packed(records(_WORD, key=np.arange(CLASSES), **figures)))
-
-    def surprisals(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def of(cls, bigrams_by_count: np.ndarray, words_by_continued: np.ndarray) -> Smoothing:
+        discounts, word_discounts = (modified_discounts(kinds[:-1]) for kinds in (bigrams_by_count, words_by_continued))
+        freed = word_discounts[np.arange(1, _MANY + 1).clip(max=3)] @ words_by_continued
+        return cls(discounts, word_discounts, freed / max(words_by_continued.sum(), 1), bigrams_by_count.sum())
+
+    def figures(self, words: np.ndarray) -> np.ndarray:
+        """Records of ``_WORD`` as records of ``_FIGURES``."""
+        discounted = sum(discount * words[kind] for discount, kind in zip(self.discounts[1:], _KINDS))
+        return _recast(words, _FIGURES, discounted=discounted)
+
+    def surprisals(self, cases: np.ndarray) -> np.ndarray:
         """The negative log probabilities of counted bigrams in ``_UNIT``, each with its own occurrence left out.
 
         Otherwise the model would remember gibberish, in which every word has only ever had one follower.
         """
-        (context, word), figures = _classes(keys), self.words.columns
+        counts = cases["count"]
         before, after = self.discounts[counts.clip(max=3)], self.discounts[(counts - 1).clip(max=3)]
-        fallback = figures["continuation"][word, (counts == 1).astype(np.int64)].astype(np.float64)
-        mass = counts - 1 - after + (figures["discounted"][context] - before + after) * fallback
-        others = figures["followers"][context] - 1
+        contexts = cases["continued"] - (counts == 1)
+        fallback = (contexts - self.word_discounts[contexts.clip(max=3)] + self.uniform) / self.bigram_kinds
+        mass = counts - 1 - after + (cases["discounted"] - before + after) * fallback
+        others = cases["followers"] - 1
         return np.rint(-np.log(np.where(others > 0, mass / others.clip(min=1), fallback)) / _UNIT).astype(np.int64)
 
 
 @dataclass(frozen=True)
 class BigramModel:
-    """The model of a table of ``doc_id`` and ``text``. Its own ``table`` has a row per shard."""
+    """The model of a table of ``doc_id`` and ``text``. Its own ``table`` has a row per shard of words."""
 
     texts: DataFrame
     shards: Shards
+    word_shards: Shards
     table: DataFrame
     smoothing: Smoothing
+    ranks: Packed
+    frequent_words: Packed
     frequent: Packed
 
     @classmethod
-    def count(cls, texts: DataFrame, max_frequent: int = MAX_FREQUENT_BIGRAMS) -> BigramModel:
-        """Count all bigrams. ``max_frequent`` bounds the broadcast and has no effect on any probability."""
+    def count(cls, texts: DataFrame, max_frequent: int = MAX_FREQUENT) -> BigramModel:
+        """Count all words and bigrams. ``max_frequent`` bounds the broadcasts and has no effect on any probability."""
         shards = Shards.holding(_BIGRAM, text_bytes(texts) // BYTES_PER_WORD)
-        table = Stage(_count_bigrams(texts, shards)).rows
-        reaching = np.zeros(len(_LADDER), np.int64)
-        for rung, bigrams in table.select(F.posexplode("reaching")).groupBy("pos").sum("col").collect():
-            reaching[rung] = bigrams
-        frequent = _counted_from(table, shards, _LADDER[reaching <= max_frequent][0])
-        return cls(texts, shards, table, Smoothing.of(_count_words(table, shards), -np.diff(reaching[:5])), frequent)
+        ranked = _rank_words(texts, Shards(_TALLY, shards.bits), max_frequent)
+        ranks = Packed(ranked)
+        passes = [
+            Stage(_count_bigrams(texts, ranks, shards, number, max_frequent), F.col("n_words"))
+            for number in range(PASSES)
+        ]
+        summaries = stack([stage.rows for stage in passes])
+        word_shards = Shards.holding(_WORD, sum(stage.size for stage in passes))
+        table = Stage(_count_words(summaries, word_shards)).rows
+        smoothing = Smoothing.of(_total_histogram(summaries), _total_histogram(table))
+        words = smoothing.figures(_ranked_words(table, word_shards, len(ranked)))
+        frequent = _frequent_bigrams(summaries, smoothing, words, max_frequent)
+        for stage in passes:
+            stage.discard()
+        return cls(texts, shards, word_shards, table, smoothing, ranks, Packed(words), frequent)
 
     def perplexities(self) -> DataFrame:
         """The ``n_words`` and the leave-one-out ``perplexity`` of each counted document that has a word."""
         return (
-            stack([self._frequent_shares(), *(Stage(self._rare_shares(number)).rows for number in range(PASSES))])
+            stack([self._frequent_shares(), *(self._rare_shares(number) for number in range(PASSES))])
             .groupBy("doc_id")
             .agg(F.sum("n_words").alias("n_words"), F.sum("surprisal").alias("surprisal"))
             .where("n_words > 0")
@@ -121,45 +146,85 @@ class BigramModel:
         )
 
     def _frequent_shares(self) -> DataFrame:
-        smoothing, frequent = self.smoothing, self.frequent
+        ranks, frequent = self.ranks, self.frequent
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches, "text"):
                 words = Words(chunk["text"])
-                keys, rows = _sorted_bigrams(words)
-                counts = look_up(*frequent.columns.values(), keys)
-                known = counts > 0
-                sums = np.bincount(rows[known], smoothing.surprisals(keys[known], counts[known]), len(chunk))
+                keys = combine(*_coded_bigrams(words, ranks))
+                order = np.argsort(keys)
+                surprisals = look_up(frequent.columns["key"], frequent.columns["surprisal"], keys[order])
+                sums = np.bincount(words.rows[order], surprisals, len(chunk))
                 yield _shares(chunk["doc_id"], words.counts, sums.astype(np.int64))
 
         return self.texts.mapInArrow(score, _SHARES)
 
     def _rare_shares(self, pass_number: int) -> DataFrame:
-        smoothing, frequent, bigrams = self.smoothing, self.frequent, self.shards
-        occurrences, by_document = Shards(_OCCURRENCE, bigrams.bits), Shards(_SHARE, bigrams.bits)
-
-        def ask(chunk: pa.RecordBatch) -> pa.RecordBatch:
-            keys, rows = _sorted_bigrams(Words(chunk["text"]))
-            due = np.flatnonzero((keys >> np.uint64(64 - bigrams.bits)) % np.uint64(PASSES) == pass_number)
-            rare = due[look_up(*frequent.columns.values(), keys[due]) == 0]
-            return occurrences.pack(records(_OCCURRENCE, key=keys[rare], doc_id=chunk["doc_id"].to_numpy()[rows[rare]]))
-
-        def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-            asked, stored = occurrences.unpack(questions), bigrams.unpack(shard)
-            counts = look_up(stored["key"].copy(), stored["count"], asked["key"])
-            doc_ids, sums = _sum_by(asked["doc_id"], smoothing.surprisals(asked["key"], counts))
-            shares = records(_SHARE, key=by_document.key_of(doc_ids), doc_id=doc_ids, surprisal=sums)
-            return pa.table(by_document.pack(shares))
+        by_document = Shards(_SHARE, self.shards.bits)
+        router = _Router(self.smoothing, by_document, Shards(_CASE, self.word_shards.bits))
 
         def gather(shard: pa.Table) -> pa.Table:
             shares = by_document.unpack(shard)
             doc_ids, sums = _sum_by(shares["doc_id"], shares["surprisal"])
             return pa.table(_shares(doc_ids, np.zeros_like(sums), sums))
 
-        asked = occurrences.group(packets_of_texts(self.texts, ask))
-        stored_shards = self.table.where(F.col("shard") % PASSES == pass_number).select("shard", "packet")
-        answers = asked.cogroup(stored_shards.groupBy("shard")).applyInArrow(answer, PACKETS)
-        return by_document.group(answers).applyInArrow(gather, _SHARES)
+        counted = Stage(self._count_rare_bigrams(pass_number, router))
+        # A bigram has two words, so the second look-up leaves none unscored.
+        looked_up = Stage(self._look_up_rare_words(counted.rows, router))
+        answers = stack([counted.rows, looked_up.rows, self._look_up_rare_words(looked_up.rows, router)])
+        shares = Stage(by_document.group(answers.where("scored").drop("scored")).applyInArrow(gather, _SHARES))
+        counted.discard()
+        looked_up.discard()
+        return shares.rows
+
+    def _count_rare_bigrams(self, pass_number: int, router: _Router) -> DataFrame:
+        ranks, frequent_words, frequent = self.ranks, self.frequent_words, self.frequent
+        occurrences = Shards(_OCCURRENCE, self.shards.bits)
+
+        def ask(chunk: pa.RecordBatch) -> pa.RecordBatch:
+            due = _occurrences(chunk, ranks, occurrences, pass_number)
+            rare = due[look_up(frequent.columns["key"], frequent.columns["count"], due["key"]) == 0]
+            return _pack_bigrams(rare, occurrences)
+
+        def answer(questions: pa.Table) -> pa.Table:
+            asked = _unpack_bigrams(questions, occurrences)
+            _, kinds, counts = np.unique(asked["key"], return_inverse=True, return_counts=True)
+            return router.answers(_with_figures(_recast(asked, _CASE, count=counts[kinds]), frequent_words.columns))
+
+        return occurrences.group(packets_of_texts(self.texts, ask)).applyInArrow(answer, _ANSWERS)
+
+    def _look_up_rare_words(self, answers: DataFrame, router: _Router) -> DataFrame:
+        smoothing, word_shards = self.smoothing, self.word_shards
+
+        def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+            cases, stored = router.by_word.unpack(questions), smoothing.figures(word_shards.unpack(shard))
+            keys = stored["key"].copy()
+            for figure, side in _SIDE_OF_FIGURE.items():
+                unknown = np.flatnonzero(cases[figure] == 0)
+                cases[figure][unknown] = look_up(keys, stored[figure], _toggle_key(cases[side][unknown]))
+            return router.answers(cases)
+
+        asked = router.by_word.group(answers.where("not scored").drop("scored"))
+        return asked.cogroup(self.table.select("shard", "packet").groupBy("shard")).applyInArrow(answer, _ANSWERS)
+
+
+@dataclass(frozen=True)
+class _Router:
+    """Scores the cases that have all their figures, and sends each other one to the shard of a word that it lacks."""
+
+    smoothing: Smoothing
+    by_document: Shards
+    by_word: Shards
+
+    def answers(self, cases: np.ndarray) -> pa.Table:
+        complete = _is_complete(cases)
+        ready, waiting = cases[complete], cases[~complete]
+        doc_ids, sums = _sum_by(ready["doc_id"], self.smoothing.surprisals(ready))
+        shares = records(_SHARE, key=self.by_document.key_of(doc_ids), doc_id=doc_ids, surprisal=sums)
+        waiting["key"] = _toggle_key(np.where(waiting["followers"] == 0, waiting["context"], waiting["word"]))
+        scored = self.by_document.pack(shares)
+        packets = pa.Table.from_batches([scored, self.by_word.pack(waiting)]).combine_chunks()
+        return packets.append_column("scored", pa.array(np.arange(len(packets)) < len(scored)))
 
 
 def modified_discounts(kinds: np.ndarray) -> np.ndarray:
@@ -175,23 +240,59 @@ def modified_discounts(kinds: np.ndarray) -> np.ndarray:
     return np.append(0.0, counts / 2)
 
 
-def word_classes(words: Words) -> np.ndarray:
-    return (words.hashes() >> np.uint64(64 - _CLASS_BITS)).clip(min=_START + 1)
+def _coded_bigrams(words: Words, ranks: Packed) -> tuple[np.ndarray, np.ndarray]:
+    """For every word, the code of the one before it and its own."""
+    hashes, kinds = np.unique(words.hashes(), return_inverse=True)
+    found = look_up(*ranks.columns.values(), hashes)
+    codes = np.where(found > 0, found, hashes.clip(min=len(ranks.columns["key"]) + 1))[kinds]
+    contexts = np.roll(codes, 1)
+    contexts[run_starts(words.rows)] = _START
+    return contexts, codes
 
 
-def _sorted_bigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the bigrams that end at the words, in order of key, and the text of each."""
-    classes = word_classes(words)
-    contexts = np.roll(classes, 1)
-    contexts[run_starts(words.rows)] = _START
-    keys = ((contexts << np.uint64(_CLASS_BITS) | classes) << np.uint64(_SPARE_BITS)) * np.uint64(_SPREAD)
-    order = np.argsort(keys)
-    return keys[order], words.rows[order]
+def _toggle_key(codes: np.ndarray) -> np.ndarray:
+    """Turn words' codes into keys, or back. With the lowest byte first, ranks spread over the shards as hashes do."""
+    return codes.byteswap()
+
+
+def _occurrences(chunk: pa.RecordBatch, ranks: Packed, shards: Shards, pass_number: int) -> np.ndarray:
+    """The bigrams of some documents that belong to a pass, in order of key."""
+    words = Words(chunk["text"])
+    contexts, codes = _coded_bigrams(words, ranks)
+    keys = combine(contexts, codes)
+    due = np.flatnonzero((keys >> np.uint64(64 - shards.bits)) % np.uint64(PASSES) == pass_number)
+    due = due[np.argsort(keys[due])]
+    doc_ids = chunk["doc_id"].to_numpy()[words.rows[due]]
+    return records(_OCCURRENCE, key=keys[due], context=contexts[due], word=codes[due], doc_id=doc_ids)
+
 
+def _pack_bigrams(bigrams: np.ndarray, shards: Shards) -> pa.RecordBatch:
+    """A bigram's key follows from its words, so only the bits that name its shard are packed."""
+    spare = np.uint64(64 - shards.bits)
+    return shards.pack(_recast(bigrams, shards.dtype, key=bigrams["key"] >> spare << spare))
 
-def _classes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = (keys * np.uint64(_UNSPREAD) >> np.uint64(_SPARE_BITS)).view(np.int64)
-    return pairs >> _CLASS_BITS, pairs & CLASSES - 1
+
+def _unpack_bigrams(packets: pa.Table, shards: Shards) -> np.ndarray:
+    bigrams = shards.unpack(packets)
+    bigrams["key"] = combine(bigrams["context"], bigrams["word"])
+    return bigrams
+
+
+def _with_figures(cases: np.ndarray, by_rank: np.ndarray | dict[str, np.ndarray]) -> np.ndarray:
+    """Fill in the figures of the frequent words."""
+    for figure, side in _SIDE_OF_FIGURE.items():
+        ranked = np.flatnonzero(cases[side] < len(by_rank[figure]))
+        cases[figure][ranked] = by_rank[figure][cases[side][ranked]]
+    return cases
+
+
+def _is_complete(cases: np.ndarray) -> np.ndarray:
+    return (cases["followers"] > 0) & (cases["continued"] > 0)
+
+
+def _recast(source: np.ndarray, dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
+    """Records of another type, with the given fields and those that both types have."""
+    return records(dtype, **{name: source[name] for name in dtype.names if name in source.dtype.names} | fields)
 
 
 def _shares(doc_ids: np.ndarray | pa.Array, n_words: np.ndarray, surprisals: np.ndarray) -> pa.RecordBatch:
@@ -205,55 +306,122 @@ def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[starts], np.add.reduceat(values[order], starts)
 
 
-def _merged(bigrams: np.ndarray) -> np.ndarray:
-    keys, counts = _sum_by(bigrams["key"], bigrams["count"])
-    return records(_BIGRAM, key=keys, count=counts)
+def _merged(parts: np.ndarray) -> np.ndarray:
+    """One record per key, with the counts added up."""
+    order = np.argsort(parts["key"])
+    starts = run_starts(parts["key"][order])
+    merged = parts.take(order[starts])
+    for name in set(parts.dtype.names) - {"key", "context", "word"}:
+        merged[name] = np.add.reduceat(parts[name][order], starts)
+    return merged
+
 
+def _most_frequent(counted: np.ndarray, limit: int, shard_bits: int = 0) -> np.ndarray:
+    """The records with the highest counts: ``limit`` of them, or one shard's part of that."""
+    return counted.take(np.argsort(-counted["count"], kind="stable")[: -(-limit >> shard_bits)])
+
+
+def _histogram(counts: np.ndarray) -> pa.Array:
+    """One row that tells how many of the counts are 1, 2 and so on, up to ``_MANY`` or more."""
+    return pa.array([np.bincount(counts.clip(max=_MANY), minlength=_MANY + 1)[1:]])
+
+
+def _total_histogram(table: DataFrame) -> np.ndarray:
+    total = np.zeros(_MANY, np.int64)
+    for place, kinds in table.select(F.posexplode("histogram")).groupBy("pos").sum("col").collect():
+        total[place] = kinds
+    return total
+
+
+def _rank_words(texts: DataFrame, shards: Shards, limit: int) -> np.ndarray:
+    """The hashes of the most frequent words with their ranks, from 1."""
 
-def _count_bigrams(texts: DataFrame, shards: Shards) -> DataFrame:
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        keys, _ = _sorted_bigrams(Words(chunk["text"]))
-        starts = run_starts(keys)
-        return shards.pack(records(_BIGRAM, key=keys[starts], count=run_lengths(starts, len(keys))))
+        hashes, counts = np.unique(Words(chunk["text"]).hashes(), return_counts=True)
+        return shards.pack(records(_TALLY, key=hashes, count=counts))
 
-    def merge(packets: pa.Table) -> pa.Table:
-        bigrams = _merged(shards.unpack(packets))
-        reaching = len(bigrams) - np.searchsorted(np.sort(bigrams["count"]), _LADDER)
-        return shards.repack(bigrams).append_column("reaching", pa.array([reaching]))
+    def select(packets: pa.Table) -> pa.Table:
+        return shards.repack(_most_frequent(_merged(shards.unpack(packets)), limit, shards.bits))
 
-    packets = packets_of_texts(texts, count)
-    return shards.group(packets, reduce=_merged).applyInArrow(merge, f"{PACKETS}, reaching array<bigint>")
+    selected = Stage(shards.group(packets_of_texts(texts, count), reduce=_merged).applyInArrow(select, PACKETS))
+    words = _most_frequent(shards.unpack(selected.rows.toArrow()), limit)
+    selected.discard()
+    return _recast(words, _RANK, rank=np.arange(1, len(words) + 1))
 
 
-def _count_words(table: DataFrame, shards: Shards) -> np.ndarray:
-    """The ``_WORD_COUNTS`` of all classes, as the rows of one array."""
+def _count_bigrams(texts: DataFrame, ranks: Packed, shards: Shards, pass_number: int, limit: int) -> DataFrame:
+    """A row of ``_SUMMARY`` for each shard of a pass."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(_WORD_COUNTS), CLASSES), np.int64)
-        followers, kinds, continued = totals[0], totals[1:4].ravel(), totals[4]
-        for chunk in chunks(batches, "packet"):
-            bigrams = shards.unpack(chunk)
-            context, word = _classes(bigrams["key"])
-            np.add.at(followers, context, bigrams["count"])
-            np.add.at(kinds, (bigrams["count"].clip(max=3) - 1) * CLASSES + context, 1)
-            np.add.at(continued, word, 1)
-        seen = np.flatnonzero(totals.any(axis=0))
-        yield pa.record_batch({"class": seen, **{name: row[seen] for name, row in zip(_WORD_COUNTS, totals)}})
+    def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        due = _occurrences(chunk, ranks, shards, pass_number)
+        starts = run_starts(due["key"])
+        return _pack_bigrams(_recast(due.take(starts), _BIGRAM, count=run_lengths(starts, len(due))), shards)
+
+    def summarize(packets: pa.Table) -> pa.Table:
+        bigrams = _merged(_unpack_bigrams(packets, shards))
+        words, frequent = _word_counts(bigrams), _most_frequent(bigrams, limit, shards.bits)
+        return pa.table(
+            {
+                "words": _one_packet(words),
+                "n_words": [len(words)],
+                "frequent": _one_packet(frequent),
+                "histogram": _histogram(bigrams["count"]),
+            }
+        )
+
+    def merge(bigrams: np.ndarray) -> np.ndarray:
+        return _merged(_recast(bigrams, _BIGRAM, key=combine(bigrams["context"], bigrams["word"])))
+
+    return shards.group(packets_of_texts(texts, count), reduce=merge).applyInArrow(summarize, _SUMMARY)
+
+
+def _one_packet(rows: np.ndarray) -> pa.Array:
+    """All records in one packet, or a null if there are none."""
+    return Shards(rows.dtype, bits=0).pack(rows)["packet"] if len(rows) else pa.nulls(1, pa.binary())
+
+
+def _word_counts(bigrams: np.ndarray) -> np.ndarray:
+    """What some fully counted bigrams add to the records of ``_WORD``."""
+    contexts, owner = np.unique(bigrams["context"], return_inverse=True)
+    begun = records(_WORD, key=_toggle_key(contexts), followers=np.bincount(owner, bigrams["count"]))
+    for count, kind in enumerate(_KINDS, 1):
+        begun[kind] = np.bincount(owner[bigrams["count"].clip(max=3) == count], minlength=len(contexts))
+    words, continued = np.unique(bigrams["word"], return_counts=True)
+    return _merged(np.concatenate([begun, records(_WORD, key=_toggle_key(words), continued=continued)]))
 
-    schema = ", ".join(f"{name} bigint" for name in ("class", *_WORD_COUNTS))
-    summed = Stage(table.select("packet").mapInArrow(count, schema).groupBy("class").sum(*_WORD_COUNTS))
-    classes, *columns = (column.to_numpy() for column in summed.rows.toArrow().columns)
-    totals = np.zeros((len(_WORD_COUNTS), CLASSES), np.int64)
-    totals[:, classes] = columns
-    return totals
 
+def _count_words(summaries: DataFrame, shards: Shards) -> DataFrame:
+    """The shards of ``_WORD``, each with a histogram of ``continued``."""
 
-def _counted_from(table: DataFrame, shards: Shards, min_count: int) -> Packed:
-    """The bigrams that occur at least so often."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield shards.pack(Shards(_WORD, bits=0).unpack(batch.slice(row, 1)))
+
+    def merge(packets: pa.Table) -> pa.Table:
+        words = _merged(shards.unpack(packets))
+        return shards.repack(words).append_column("histogram", _histogram(words["continued"]))
+
+    packets = summaries.select(F.col("words").alias("packet")).mapInArrow(deal, PACKETS)
+    return shards.group(packets, reduce=_merged).applyInArrow(merge, f"{PACKETS}, histogram array<bigint>")
+
+
+def _ranked_words(table: DataFrame, shards: Shards, last_rank: int) -> np.ndarray:
+    """The records of ``_START`` and of the frequent words, keyed and sorted by code."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "packet"):
-            bigrams = shards.unpack(chunk)
-            yield from shards.repack(bigrams[bigrams["count"] >= min_count]).to_batches()
+            words = shards.unpack(chunk)
+            yield from shards.repack(words[_toggle_key(words["key"]) <= last_rank]).to_batches()
+
+    ranked = shards.unpack(table.select("packet").mapInArrow(select, PACKETS).toArrow())
+    ranked["key"] = _toggle_key(ranked["key"])
+    return ranked.take(np.argsort(ranked["key"]))
+
 
-    return Packed(shards.unpack(table.select("packet").mapInArrow(select, PACKETS).toArrow()))
+def _frequent_bigrams(summaries: DataFrame, smoothing: Smoothing, by_rank: np.ndarray, limit: int) -> Packed:
+    """The most frequent bigrams of frequent words, already scored."""
+    packets = summaries.select(F.col("frequent").alias("packet")).dropna().toArrow()
+    cases = _with_figures(_recast(_most_frequent(Shards(_BIGRAM, bits=0).unpack(packets), limit), _CASE), by_rank)
+    cases = cases[_is_complete(cases)]
+    return Packed(_recast(cases, _SCORED, surprisal=smoothing.surprisals(cases)))

@@ -4,13 +4,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
-import pyarrow as pa
 import pytest
 
-from lakemart.llm.kneser_ney import CLASSES, BigramModel, word_classes
+from lakemart.llm.kneser_ney import BigramModel
 from lakemart.llm.quality_rules import base_rules, judge_quality
 from lakemart.llm.queries import perplexity_rules
-from lakemart.llm.words import Words
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_rows, with_extra_columns, words_of
 from tests.support import frame, rows_of
 
@@ -39,7 +37,7 @@ def discount_function(counts):
 
 
 def perplexities_by_hand(texts):
-    sequences = [[0, *word_classes(Words(pa.array([text]))).tolist()] for text in texts]
+    sequences = [[None, *words_of(text)] for text in texts]
     followers = defaultdict(Counter)
     for sequence in sequences:
         for context, word in zip(sequence, sequence[1:]):
@@ -47,7 +45,7 @@ def perplexities_by_hand(texts):
     continued = Counter(word for counts in followers.values() for word in counts)
     discount = discount_function(count for counts in followers.values() for count in counts.values())
     word_discount = discount_function(continued.values())
-    uniform = sum(map(word_discount, continued.values())) / CLASSES
+    uniform = sum(map(word_discount, continued.values())) / len(continued)
 
     def left_out(context, word):
         rest = followers[context] - Counter([word])
@@ -75,10 +73,22 @@ def test_perplexities_are_exact_however_much_is_broadcast(spark, max_frequent):
     texts = [prose(rng, rng.randint(1, 80)) for _ in range(120)]
     model = BigramModel.count(documents(spark, [*texts, None, " "]), max_frequent)
     assert len(model.frequent.columns["key"]) <= max_frequent
+    assert len(model.ranks.columns["key"]) == len(model.frequent_words.columns["key"]) - 1 <= max_frequent
     found = [perplexity for _, perplexity in rows_of(model.perplexities(), "doc_id", "perplexity")]
     assert found == pytest.approx(perplexities_by_hand(texts), rel=1e-3)
 
 
+def test_no_word_of_a_large_vocabulary_inherits_the_counts_of_another(spark):
+    rng = random.Random(7)
+    # Gibberish made up for the test: 30,000 words that occur once each, so all its texts are equally unlikely.
+    junk = [" ".join(f"junk{number}x{at}" for at in range(100)) for number in range(300)]
+    texts = junk + [prose(rng, rng.randint(1, 80)) for _ in range(120)]
+    model = BigramModel.count(documents(spark, texts), max_frequent=500)
+    found = [perplexity for _, perplexity in rows_of(model.perplexities(), "doc_id", "perplexity")]
+    assert len(set(found[: len(junk)])) == 1
+    assert found == pytest.approx(perplexities_by_hand(texts), rel=1e-3)
+
+
 def test_each_language_has_its_own_upper_and_lower_band(spark):
     rng = random.Random(5)
 
