@@ -4,7 +4,7 @@ A window of words can be shared by two documents only if both its halves are. So
 windows, and each further level doubles just those that survived, until none does. As in Karp, Miller and Rosenberg,
 "Rapid Identification of Repeated Patterns in Strings, Trees and Arrays" (1972), a longer window is named by the names
 of its halves, so that only the first level reads the texts. One step lets the halves overlap, to land exactly on the
-length from which passages are removed. The levels beyond it only measure, for which a part of the windows is enough.
+length from which passages are removed. The levels beyond it only measure.
 """
 
 from __future__ import annotations
@@ -45,9 +45,8 @@ def remove_repeated_passages(
 
     Words are separated by ASCII white space and compared unchanged, and all windows are judged on the input. Added are
     ``n_words`` (before), ``n_removed``, the half-open ``removed_spans`` of word positions, and ``shared_length``: the
-    last level at which the document shares a window with any other, which tells a quotation from a copy. Beyond
-    ``window`` a passage is sure to reach a level only if it is ``window`` words longer. Without ``measure_longest``
-    the doubling ends at ``window``, which removes the same words.
+    last level at which the document shares a window with any other, which tells a quotation from a copy. Without
+    ``measure_longest`` the doubling ends at ``window``, which removes the same words.
 
     A null text is empty. Rows that share an id are one document, and a row without one loses nothing.
     """
@@ -159,46 +158,28 @@ def _shared_windows(packets: DataFrame, shards: Shards) -> DataFrame:
 def _by_document(packets: DataFrame, shards: Shards, length: int, window: int) -> DataFrame:
     """Gather shared windows in a row of ``_LEVEL`` per document."""
     by_document = Shards(_SURVIVOR, shards.bits)
-    residues = difference_cover(window) if length >= window else list(range(window))
 
     def gather(shard: pa.Table) -> pa.Table:
         found = by_document.unpack(shard)
         found = found.take(np.lexsort((found["position"], found["doc_id"])))
         starts = run_starts(found["doc_id"])
-        rows, positions = owners(run_lengths(starts, len(found))), found["position"]
+        counts = run_lengths(starts, len(found))
+        rows, positions = owners(counts), found["position"]
         removed = found["later"] & (length == window)
-        extended = np.isin(positions % window, residues)
-        counts = np.bincount(rows[extended], minlength=len(starts))
         return pa.table(
             {
                 "doc_id": found["doc_id"][starts],
                 "length": np.full(len(starts), length),
                 "removed_spans": _spans(rows[removed], positions[removed], length, len(starts)),
                 "survivors": counts,
-                "positions": blobs(positions[extended], counts),
-                "names": blobs(found["name"][extended], counts),
+                "positions": blobs(positions, counts),
+                "names": blobs(found["name"], counts),
             }
         )
 
     return by_document.group(packets).applyInArrow(gather, _LEVEL)
 
 
-def difference_cover(period: int) -> list[int]:
-    """A few residues of which some two differ by any given amount.
-
-    However two copies of a passage are placed, both reach one of these within ``period`` words. Windows at these
-    positions are also closed under doubling by multiples of the period, so the others need not be extended.
-    """
-
-    def differences(residues: list[int]) -> int:
-        return len({(first - second) % period for first in residues for second in residues})
-
-    cover = [0]
-    while differences(cover) < period:
-        cover = max(([*cover, residue] for residue in range(period)), key=differences)
-    return cover
-
-
 def _spans(rows: np.ndarray, positions: np.ndarray, length: int, row_count: int) -> pa.ListArray:
     """Per row, the ranges of words that its windows cover. The windows are sorted by row and position."""
     opens = np.ones(len(rows), bool)

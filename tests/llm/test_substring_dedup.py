@@ -5,7 +5,7 @@ import random
 import pytest
 
 from lakemart.llm.queries import substring_dedup
-from lakemart.llm.substring_dedup import difference_cover, remove_repeated_passages
+from lakemart.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, documents, prose, stated_in_sql, with_extra_columns, with_ids, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -48,11 +48,16 @@ def test_spans_layout_and_the_longest_shared_level(spark):
     ]
 
 
-@pytest.mark.parametrize("period", [1, 2, 13, 50])
-def test_a_difference_cover_is_small_and_meets_itself_at_any_shift(period):
-    cover = difference_cover(period)
-    assert len(cover) <= 2 * period**0.5
-    assert all(any((residue + shift) % period in cover for residue in cover) for shift in range(period))
+def test_a_passage_reaches_its_level_however_its_copies_are_aligned(spark):
+    texts, levels = [], []
+    for size, level in [(25, 13), (26, 26), (37, 26), (51, 26), (52, 52), (55, 52), (104, 104)]:
+        for shift in range(13):
+            passage = numbered(1000 * len(texts), 1000 * len(texts) + size)
+            for lead in (shift // 2, shift):
+                texts.append(" ".join([*(f"lead{len(texts)}x{at}" for at in range(lead)), passage]))
+                levels.append(level)
+    found = remove_repeated_passages(documents(spark, texts))
+    assert rows_of(found, "doc_id", "shared_length") == list(enumerate(levels))
 
 
 def test_repeated_missing_and_extreme_ids_and_clashing_columns(spark):
