@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.arrays import combine, owners, places
 from lakemart.llm.batches import by_chunk
+from lakemart.llm.stages import Stage
 from lakemart.llm.tables import or_empty, text_bytes
 from lakemart.llm.words import WHITE_SPACE_AND_PUNCTUATION, Words, window_hashes
 
-# The test items are sent to all executors in blocks of about this much text, whose index is a few times as large.
+# The driver and the tasks hold about this much text of the test items at a time, in an index a few times as large.
 BLOCK_BYTES = 16 << 20
 
 # Edits are allowed only as far as this many words of an item remain.
@@ -33,6 +34,7 @@ _INTACT_WORDS = 8
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7f\pL\pN\pM]"
 _UNSPACED_LETTER = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
 _MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
+_MATCHES_SQL = "array<struct<item_id bigint, distance int>>"
 
 
 @dataclass(frozen=True)
@@ -68,19 +70,30 @@ def find_contamination(
     """Add to every row its ``matches``, each an ``item_id`` with its least ``distance``, and ``contaminated``.
 
     A null or empty text or item matches nothing. Repeated items count once, and one without an id is reported with a
-    null id. The texts are never shuffled.
+    null id. The texts are never shuffled. They are matched against one block of items per pass and stored between the
+    passes, so that memory does not grow with the number of items.
     """
     items = items.select(F.col("item_id").cast("bigint"), or_empty("text").alias("text")).distinct()
     block_count = max(1, math.ceil(text_bytes(items) / block_bytes))
     block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(block_count))
-    found = []
+    matched, previous = docs.withColumn("matches", F.array().cast(_MATCHES_SQL)), None
     for block in range(block_count):
-        index = PieceIndex(items.where(block_of_item == block).where("text != ''").toArrow(), rules)
-        found.append(by_chunk(index.matches, or_empty("text"), "array<struct<item_id bigint, distance int>>"))
-    matched = docs.withColumn("matches", F.array_sort(F.concat(*found)))
+        if block:
+            # Storing the rows ends the plan that holds the last block's index.
+            stored = Stage(matched)
+            if previous:
+                previous.discard()
+            matched, previous = stored.rows, stored
+        matched = _add_matches(matched, items.where(block_of_item == block), rules)
     return matched.withColumn("contaminated", F.size("matches") > 0)
 
 
+def _add_matches(docs: DataFrame, block: DataFrame, rules: MatchRules) -> DataFrame:
+    index = PieceIndex(block.where("text != ''").toArrow(), rules)
+    found = by_chunk(index.matches, or_empty("text"), _MATCHES_SQL)
+    return docs.withColumn("matches", F.array_sort(F.concat("matches", found)))
+
+
 class PieceIndex:
     """The pieces of a block of test items, sorted by hash."""
 

@@ -1,12 +1,13 @@
 """Pigeonhole matching finds what comparing every item with every document finds."""
 
 import random
+import weakref
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakemart.llm.decontamination import MatchRules, find_contamination, least_distance
+from lakemart.llm.decontamination import MatchRules, PieceIndex, find_contamination, least_distance
 from lakemart.llm.queries import benchmark_decontamination
 from lakemart.llm.tables import SCHEMAS
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose, sample_rows, with_extra_columns, with_ids
@@ -51,6 +52,24 @@ def test_it_matches_brute_force_in_one_block_or_several(spark, block_bytes):
     assert 40 < sum(row.contaminated for row in found.values()) < 110
 
 
+def test_only_the_index_of_one_block_is_held_at_a_time(spark, monkeypatch):
+    alive, held = weakref.WeakSet(), []
+
+    def tracked(*arguments):
+        alive.add(index := PieceIndex(*arguments))
+        held.append(len(alive))
+        return index
+
+    monkeypatch.setattr("lakemart.llm.decontamination.PieceIndex", tracked)
+    rng = random.Random(3)
+    tests = [prose(rng, 20) for _ in range(12)]
+    block_bytes = sum(map(len, tests)) // 3 + 1
+    found = find_contamination(documents(spark, tests), items(spark, enumerate(tests)), block_bytes=block_bytes)
+    assert rows_of(found, "doc_id", "matches") == [(number, [(number, 0)]) for number in range(12)]
+    assert held == [1, 1, 1]
+    assert found._jdf.queryExecution().analyzed().toString().count("apply(") == 1
+
+
 @pytest.mark.parametrize("error_rate", [0, 0.25])
 def test_any_thirteen_words_in_a_row_give_an_item_away_but_twelve_do_not(spark, error_rate):
     words = [f"w{number}" for number in range(50)]
