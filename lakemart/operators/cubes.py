@@ -6,6 +6,7 @@ groups whose key really is null.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import combinations
@@ -22,6 +23,9 @@ GroupingSets = Sequence[Sequence[str]]
 ALL = -10000
 TOTAL = "TOTAL"
 
+# So many pairs of an entity and a cell take a few tens of megabytes in an aggregation's hash table.
+PAIRS_PER_TASK = 250_000
+
 
 def every_subset(always: Sequence[str], optional: Sequence[str]) -> GroupingSets:
     """The sets of a cube over ``optional`` within each group of ``always``."""
@@ -55,7 +59,8 @@ def distinct_cube(
     the same entity, the rows are instead reduced to one per cell and entity, and those are counted.
 
     The copies per set come from a generator, which unlike ``groupingSets`` keeps the partitioning of its input. If
-    the rows were last joined or grouped by the entity, only the finished cells are shuffled.
+    the rows were last joined or grouped by the entity, only the finished cells are shuffled. Spark then sizes the tasks
+    without seeing the copies, so partition such rows into ``distinct_cube_tasks``.
     """
     sums = sums or {}
     keys, rolled_up = _keys_of(sets)
@@ -72,6 +77,15 @@ def distinct_cube(
     return per_entity.groupBy(*cell).agg(*counted, *summed)
 
 
+def distinct_cube_tasks(facts: DataFrame, sets: GroupingSets) -> int:
+    """The partitions by entity in which a ``distinct_cube`` needs the same memory per task for any number of facts.
+
+    The facts are counted at once, so pass the plain table behind the cube's rows rather than their joins.
+    """
+    needed = math.ceil(facts.count() * len(sets) / PAIRS_PER_TASK)
+    return max(needed, facts.sparkSession.sparkContext.defaultParallelism)
+
+
 def label_totals(cells: DataFrame, keys: Sequence[str], label: int | str = ALL) -> DataFrame:
     """Show the rolled-up ``keys`` of a cube as ``label``. A key that really is null stays null."""
     labelled = cells.withColumns({key: F.when(F.col(f"all_{key}"), label).otherwise(F.col(key)) for key in keys})

@@ -11,7 +11,7 @@ from lakemart.defaults import DAYS_PER_STEP, LOCAL
 from lakemart.functions.columns import holds
 from lakemart.functions.numbers import MONEY_TOTAL, or_zero
 from lakemart.functions.times import date_of_seconds, day_text, if_set, seconds_within
-from lakemart.operators.cubes import ALL, distinct_cube, every_subset, label_totals
+from lakemart.operators.cubes import ALL, distinct_cube, distinct_cube_tasks, every_subset, label_totals
 from lakemart.periods import DAY, UTC, DayRange, epoch_seconds
 from lakemart.plans.rides.first_rides import completed_rides, passenger_first_rides, ride_history
 from lakemart.plans.rides.fraud import ride_fraud_suspects
@@ -43,11 +43,15 @@ def passenger_cube(
     history = completed_rides(orders) if history is None else history
     passengers = _passengers_of_the_day(snapshots, days)
     registrations = passengers.where("registered").groupBy("passenger_id").agg(F.collect_set("day").alias("new_on"))
+    placed = without_test_orders(orders).where(seconds_within("create_time", days) & F.col("country_code").isNotNull())
+    sets = every_subset(["day", "country_code"], DIMENSIONS)
+    tasks = distinct_cube_tasks(placed, sets)
     # Both joins and the cube share one shuffle by passenger, in which a passenger has one row per cell at most.
     activity = (
-        _activity(orders, days, suspects)
-        .join(_first_rides(history, days), "passenger_id", "left")
-        .join(registrations, "passenger_id", "left")
+        _activity(placed, suspects)
+        .repartition(tasks, "passenger_id")
+        .join(_first_rides(history, days).repartition(tasks, "passenger_id"), "passenger_id", "left")
+        .join(registrations.repartition(tasks, "passenger_id"), "passenger_id", "left")
     )
 
     finished = F.col("finished_cnt") > 0
@@ -55,7 +59,7 @@ def passenger_cube(
     is_new = F.array_contains("new_on", F.col("day"))
     cells = distinct_cube(
         activity,
-        every_subset(["day", "country_code"], DIMENSIONS),
+        sets,
         "passenger_id",
         distinct={
             "ord_users": F.lit(True),
@@ -101,9 +105,8 @@ def passenger_cube(
     )
 
 
-def _activity(orders: DataFrame, days: DayRange, suspects: DataFrame | None) -> DataFrame:
+def _activity(placed: DataFrame, suspects: DataFrame | None) -> DataFrame:
     """The days' orders reduced to one row per passenger and finest cell."""
-    placed = without_test_orders(orders).where(seconds_within("create_time", days) & F.col("country_code").isNotNull())
     if suspects is None:
         placed = placed.withColumn("suspect", F.lit(False))
     else:

@@ -1,18 +1,21 @@
 """Properties of the physical plans on which the jobs' cost at scale depends."""
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakemart.jobs import JOBS
 from lakemart.operators.changelog import states_by_day
+from lakemart.operators.cubes import distinct_cube
 from lakemart.periods import DayRange
 from lakemart.plans.dimensions.drivers import driver_daily_increment
 from lakemart.plans.rides.orders import order_detail, order_summary
 from lakemart.plans.rides.passenger_cube import passenger_cube
 from lakemart.sources.raw import read_raw
 from tests.sample_runs import RUN_DAYS
-from tests.support import change, frame, plan_of, rows_of, setting
+from tests.support import change, frame, plan_of, rows_of, seconds, setting
 
 
 def test_a_daily_increment_opens_only_its_24_partitions(spark, tmp_path):
@@ -41,6 +44,28 @@ def test_the_cube_never_shuffles_a_passenger_once_per_grouping_set(spark, source
     assert len(by_cell) == 1 and "passenger_id" not in by_cell[0]
 
 
+def add_one_ride_each(spark, source, passengers):
+    place = {"country_code": "NG", "city_id": 1001, "product_id": 1, "driver_serv_type": 1, "dt": "2020-01-06"}
+    ride = frame(spark, "ride_orders", [{"driver_id": 7, "status": 5, "create_time": seconds("2020-01-06"), **place}])
+    rides = ride.withColumn("order_id", F.explode(F.sequence(F.lit(1), F.lit(passengers).cast("bigint"))))
+    source.add("ride_orders", rides.withColumn("passenger_id", F.col("order_id")).toArrow())
+
+
+def most_cube_pairs_in_a_task(spark, source, name):
+    """How many pairs of a passenger and a cell the fullest task of a cube job holds."""
+    watched = patch("lakemart.plans.rides.passenger_cube.distinct_cube", wraps=distinct_cube)
+    with watched as counting, setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        JOBS[name](spark, source.dir, DayRange.parse("2020-01-06..2020-01-07"))
+        rows, sets, _ = counting.call_args.args
+        tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) * len(sets)
+
+
+def test_more_orders_give_the_cube_more_tasks_and_not_fuller_ones(spark, source):
+    add_one_ride_each(spark, source, passengers=400_000)
+    assert most_cube_pairs_in_a_task(spark, source, "passenger_cube_backfill") < 300_000
+
+
 @pytest.mark.parametrize(
     ("name", "levels"),
     [("client_log_field_extract", 2), ("client_sessions", 2), ("client_event_properties", 3)],
