@@ -66,6 +66,11 @@ def test_more_orders_give_the_cube_more_tasks_and_not_fuller_ones(spark, source)
     assert most_cube_pairs_in_a_task(spark, source, "passenger_cube_backfill") < 300_000
 
 
+def test_the_cube_with_a_fraud_count_keeps_its_tasks_as_small(spark, source):
+    add_one_ride_each(spark, source, passengers=400_000)
+    assert most_cube_pairs_in_a_task(spark, source, "passenger_cube_with_fraud") < 300_000
+
+
 @pytest.mark.parametrize(
     ("name", "levels"),
     [("client_log_field_extract", 2), ("client_sessions", 2), ("client_event_properties", 3)],
