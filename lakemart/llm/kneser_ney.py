@@ -3,8 +3,8 @@
 The smoothing is that of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
 Words and bigrams are told apart by 64-bit hashes. The statistics per word are stored as a table of sorted shards, which
 grows with the corpus. Only the most frequent words and bigrams are broadcast. Occurrences of all other bigrams meet in
-their shard, where they are counted, and travel on to the shards of their rare words to be scored. Being rare by
-definition, they spread evenly.
+the shard of their rarer word, where they are counted and scored. They travel on only if neither word is broadcast.
+Bigrams of two common words are dealt by both, so that all spread evenly.
 
 A word travels as its code: its rank if it is frequent, which takes little room in a packet, and otherwise its hash.
 """
@@ -12,14 +12,15 @@ A word travels as its code: its rank if it is frequent, which takes little room
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.arrays import combine, look_up, records, run_lengths, run_starts
+from lakemart.llm.arrays import combine, look_up, owners, records, run_lengths, run_starts
 from lakemart.llm.batches import chunks
 from lakemart.llm.packets import BYTES_PER_WORD, PACKETS, Packed, Shards, packets_of_texts
 from lakemart.llm.stages import Stage
@@ -33,9 +34,20 @@ MAX_FREQUENT = 1_000_000
 # Bigrams are counted and scored in so many passes over the texts, each of which needs only its share of the disk.
 PASSES = 2
 
+# Words are hashed and looked up in arrays so small that they stay in the processor's cache.
+_CACHED_RANKS = 1 << 17
+_CACHED_WORDS = 1 << 15
+_CACHED_TEXT_BYTES = _CACHED_WORDS * BYTES_PER_WORD
+
 # The code that stands before the first word of a text.
 _START = 0
 
+# The first so many ranks of each shard are common words. Any later one has less than this part of a shard's records.
+_COMMON_PER_SHARD = 16
+
+# Documents whose ids differ in only so many low bits are added up in one shard.
+_NEIGHBOUR_BITS = 6
+
 # Surprisals are added up as whole multiples of this, so that sums do not depend on the order of the tasks.
 _UNIT = 2.0**-12
 
@@ -47,9 +59,12 @@ _RANK = np.dtype([("key", "u8"), ("rank", "u4")])
 _BIGRAM = np.dtype([("key", "u8"), ("context", "u8"), ("word", "u8"), ("count", "i8")])
 _SCORED = np.dtype([("key", "u8"), ("count", "i8"), ("surprisal", "i4")])
 _OCCURRENCE = np.dtype([("key", "u8"), ("context", "u8"), ("word", "u8"), ("doc_id", "i8")])
-_SHARE = np.dtype([("key", "u8"), ("doc_id", "i8"), ("surprisal", "i8")])
+_SHARE = np.dtype([("key", "u8"), ("surprisal", "i8")])
 _SHARES = "doc_id bigint, n_words bigint, surprisal bigint"
 
+# A bigram in a packet: its address, which tells its rarer word, then its other word, and its count or its document.
+_SENT = np.dtype([("key", "u8"), ("partner", "u8"), ("partner_first", "?"), ("value", "i8")])
+
 # Per word: its bigrams as a context, how many kinds of them occur once, twice and more, and how many kinds it ends.
 _KINDS = ("once", "twice", "more")
 _WORD = np.dtype([("key", "u8"), *((name, "i8") for name in ("followers", *_KINDS, "continued"))])
@@ -64,8 +79,8 @@ _SIDE_OF_FIGURE = {"followers": "context", "discounted": "context", "continued":
 # Packets of ``_SHARE`` if they are ``scored``, and otherwise of ``_CASE``.
 _ANSWERS = f"{PACKETS}, scored boolean"
 
-# Per shard of bigrams: what they add to the statistics of ``n_words`` words, the most frequent ones, and a histogram.
-_SUMMARY = "words binary, n_words bigint, frequent binary, histogram array<bigint>"
+# Per shard of bigrams: what they add to the statistics of words, the most frequent ones, and a histogram.
+_SUMMARY = "words binary, frequent binary, histogram array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -102,38 +117,59 @@ class Smoothing:
         return np.rint(-np.log(np.where(others > 0, mass / others.clip(min=1), fallback)) / _UNIT).astype(np.int64)
 
 
+class _Ranks(Packed):
+    """Records of ``_RANK``. Most words of a text are found in a small table of the first ranks, without a search."""
+
+    @cached_property
+    def _slots(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each value of a hash's low bits, the hash and the rank of the most frequent such word, or 0."""
+        hashes, ranks = self.columns.values()
+        slots = np.zeros((2, _CACHED_RANKS), np.uint64)
+        first = np.flatnonzero(ranks <= _CACHED_RANKS)
+        first = first[np.argsort(ranks[first])]
+        taken, best = np.unique(hashes[first] & _CACHED_RANKS - 1, return_index=True)
+        slots[:, taken] = hashes[first[best]], ranks[first[best]].astype(np.uint64)
+        return slots[0], slots[1]
+
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        places = (hashes & _CACHED_RANKS - 1).view(np.int64)
+        held, codes = (column.take(places) for column in self._slots)
+        missed = np.flatnonzero((held != hashes) | (codes == 0))
+        others = hashes[missed]
+        found = _look_up_in_order(*self.columns.values(), others)
+        # A hash so small that it could pass for a rank is inverted.
+        codes[missed] = np.where(found > 0, found, np.where(others >> 32 > 0, others, ~others))
+        return codes
+
+
 @dataclass(frozen=True)
 class BigramModel:
     """The model of a table of ``doc_id`` and ``text``. Its own ``table`` has a row per shard of words."""
 
     texts: DataFrame
     shards: Shards
-    word_shards: Shards
     table: DataFrame
     smoothing: Smoothing
-    ranks: Packed
+    ranks: _Ranks
     frequent_words: Packed
     frequent: Packed
 
     @classmethod
     def count(cls, texts: DataFrame, max_frequent: int = MAX_FREQUENT) -> BigramModel:
         """Count all words and bigrams. ``max_frequent`` bounds the broadcasts and has no effect on any probability."""
-        shards = Shards.holding(_BIGRAM, text_bytes(texts) // BYTES_PER_WORD)
-        ranked = _rank_words(texts, Shards(_TALLY, shards.bits), max_frequent)
-        ranks = Packed(ranked)
-        passes = [
-            Stage(_count_bigrams(texts, ranks, shards, number, max_frequent), F.col("n_words"))
-            for number in range(PASSES)
-        ]
+        shards = Shards.holding(_SENT, text_bytes(texts) // BYTES_PER_WORD)
+        ranked = _rank_words(texts, replace(shards, dtype=_TALLY), max_frequent)
+        ranks = _Ranks(ranked)
+        passes = [Stage(_count_bigrams(texts, ranks, shards, number, max_frequent)) for number in range(PASSES)]
         summaries = stack([stage.rows for stage in passes])
-        word_shards = Shards.holding(_WORD, sum(stage.size for stage in passes))
+        word_shards = replace(shards, dtype=_WORD)
         table = Stage(_count_words(summaries, word_shards)).rows
         smoothing = Smoothing.of(_total_histogram(summaries), _total_histogram(table))
         words = smoothing.figures(_ranked_words(table, word_shards, len(ranked)))
         frequent = _frequent_bigrams(summaries, smoothing, words, max_frequent)
         for stage in passes:
             stage.discard()
-        return cls(texts, shards, word_shards, table, smoothing, ranks, Packed(words), frequent)
+        return cls(texts, shards, table, smoothing, ranks, Packed(words), frequent)
 
     def perplexities(self) -> DataFrame:
         """The ``n_words`` and the leave-one-out ``perplexity`` of each counted document that has a word."""
@@ -150,59 +186,50 @@ class BigramModel:
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches, "text"):
-                words = Words(chunk["text"])
-                keys = combine(*_coded_bigrams(words, ranks))
-                order = np.argsort(keys)
-                surprisals = look_up(frequent.columns["key"], frequent.columns["surprisal"], keys[order])
-                sums = np.bincount(words.rows[order], surprisals, len(chunk))
-                yield _shares(chunk["doc_id"], words.counts, sums.astype(np.int64))
+                hashes, counts = _hashed_words(chunk)
+                keys = combine(*_coded_bigrams(hashes, counts, ranks))
+                surprisals = _look_up_in_order(frequent.columns["key"], frequent.columns["surprisal"], keys)
+                sums = np.bincount(owners(counts), surprisals, len(chunk))
+                yield _shares(chunk["doc_id"], counts, sums.astype(np.int64))
 
         return self.texts.mapInArrow(score, _SHARES)
 
     def _rare_shares(self, pass_number: int) -> DataFrame:
-        by_document = Shards(_SHARE, self.shards.bits)
-        router = _Router(self.smoothing, by_document, Shards(_CASE, self.word_shards.bits))
+        by_document = replace(self.shards, dtype=_SHARE)
+        router = _Router(self.smoothing, by_document, replace(self.shards, dtype=_CASE))
 
         def gather(shard: pa.Table) -> pa.Table:
             shares = by_document.unpack(shard)
-            doc_ids, sums = _sum_by(shares["doc_id"], shares["surprisal"])
-            return pa.table(_shares(doc_ids, np.zeros_like(sums), sums))
+            keys, sums = _sum_by(shares["key"], shares["surprisal"])
+            return pa.table(_shares(_toggle_document_key(keys, by_document).view(np.int64), np.zeros_like(sums), sums))
 
         counted = Stage(self._count_rare_bigrams(pass_number, router))
         # A bigram has two words, so the second look-up leaves none unscored.
-        looked_up = Stage(self._look_up_rare_words(counted.rows, router))
-        answers = stack([counted.rows, looked_up.rows, self._look_up_rare_words(looked_up.rows, router)])
+        answers = stack([counted.rows, self._look_up_partners(counted.rows, router)])
         shares = Stage(by_document.group(answers.where("scored").drop("scored")).applyInArrow(gather, _SHARES))
         counted.discard()
-        looked_up.discard()
         return shares.rows
 
     def _count_rare_bigrams(self, pass_number: int, router: _Router) -> DataFrame:
-        ranks, frequent_words, frequent = self.ranks, self.frequent_words, self.frequent
-        occurrences = Shards(_OCCURRENCE, self.shards.bits)
+        shards, ranks, frequent_words, frequent = self.shards, self.ranks, self.frequent_words, self.frequent
 
         def ask(chunk: pa.RecordBatch) -> pa.RecordBatch:
-            due = _occurrences(chunk, ranks, occurrences, pass_number)
+            due = _occurrences(chunk, ranks, shards, pass_number)
             rare = due[look_up(frequent.columns["key"], frequent.columns["count"], due["key"]) == 0]
-            return _pack_bigrams(rare, occurrences)
-
-        def answer(questions: pa.Table) -> pa.Table:
-            asked = _unpack_bigrams(questions, occurrences)
-            _, kinds, counts = np.unique(asked["key"], return_inverse=True, return_counts=True)
-            return router.answers(_with_figures(_recast(asked, _CASE, count=counts[kinds]), frequent_words.columns))
+            return shards.pack(_to_sent(rare, rare["doc_id"], shards))
 
-        return occurrences.group(packets_of_texts(self.texts, ask)).applyInArrow(answer, _ANSWERS)
+        def answer(questions: pa.Table, words: pa.Table) -> pa.Table:
+            cases = _from_sent(shards.unpack(questions), _CASE, "doc_id", shards)
+            _, kinds, counts = np.unique(cases["key"], return_inverse=True, return_counts=True)
+            cases["count"] = counts[kinds]
+            return router.answers(_with_figures(cases, frequent_words.columns), words)
 
-    def _look_up_rare_words(self, answers: DataFrame, router: _Router) -> DataFrame:
-        smoothing, word_shards = self.smoothing, self.word_shards
+        stored = self.table.where(F.col("shard") % PASSES == pass_number).select("shard", "packet").groupBy("shard")
+        return shards.group(packets_of_texts(self.texts, ask)).cogroup(stored).applyInArrow(answer, _ANSWERS)
 
-        def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-            cases, stored = router.by_word.unpack(questions), smoothing.figures(word_shards.unpack(shard))
-            keys = stored["key"].copy()
-            for figure, side in _SIDE_OF_FIGURE.items():
-                unknown = np.flatnonzero(cases[figure] == 0)
-                cases[figure][unknown] = look_up(keys, stored[figure], _toggle_key(cases[side][unknown]))
-            return router.answers(cases)
+    def _look_up_partners(self, answers: DataFrame, router: _Router) -> DataFrame:
+        def answer(questions: pa.Table, words: pa.Table) -> pa.Table:
+            return router.answers(router.by_word.unpack(questions), words)
 
         asked = router.by_word.group(answers.where("not scored").drop("scored"))
         return asked.cogroup(self.table.select("shard", "packet").groupBy("shard")).applyInArrow(answer, _ANSWERS)
@@ -210,22 +237,31 @@ class BigramModel:
 
 @dataclass(frozen=True)
 class _Router:
-    """Scores the cases that have all their figures, and sends each other one to the shard of a word that it lacks."""
+    """Scores the cases that a shard of words completes, and sends each other one to the shard of the word it lacks."""
 
     smoothing: Smoothing
     by_document: Shards
     by_word: Shards
 
-    def answers(self, cases: np.ndarray) -> pa.Table:
+    def answers(self, cases: np.ndarray, words: pa.Table) -> pa.Table:
+        self._fill_in(cases, words)
         complete = _is_complete(cases)
         ready, waiting = cases[complete], cases[~complete]
         doc_ids, sums = _sum_by(ready["doc_id"], self.smoothing.surprisals(ready))
-        shares = records(_SHARE, key=self.by_document.key_of(doc_ids), doc_id=doc_ids, surprisal=sums)
-        waiting["key"] = _toggle_key(np.where(waiting["followers"] == 0, waiting["context"], waiting["word"]))
+        shares = records(_SHARE, key=_toggle_document_key(doc_ids.view(np.uint64), self.by_document), surprisal=sums)
+        lacking = np.where(waiting["followers"] == 0, waiting["context"], waiting["word"])
+        waiting["key"] = _word_keys(lacking, self.by_word)
         scored = self.by_document.pack(shares)
         packets = pa.Table.from_batches([scored, self.by_word.pack(waiting)]).combine_chunks()
         return packets.append_column("scored", pa.array(np.arange(len(packets)) < len(scored)))
 
+    def _fill_in(self, cases: np.ndarray, words: pa.Table) -> None:
+        stored = self.smoothing.figures(replace(self.by_word, dtype=_WORD).unpack(words))
+        keys = stored["key"].copy()
+        for figure, side in _SIDE_OF_FIGURE.items():
+            unknown = np.flatnonzero(cases[figure] == 0)
+            cases[figure][unknown] = look_up(keys, stored[figure], _word_keys(cases[side][unknown], self.by_word))
+
 
 def modified_discounts(kinds: np.ndarray) -> np.ndarray:
     """The discounts for counts of 0, 1, 2 and more, from how many kinds of n-gram occur one to four times.
@@ -240,42 +276,80 @@ def modified_discounts(kinds: np.ndarray) -> np.ndarray:
     return np.append(0.0, counts / 2)
 
 
-def _coded_bigrams(words: Words, ranks: Packed) -> tuple[np.ndarray, np.ndarray]:
+def _hashed_words(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of some texts, and how many words each text has."""
+    pieces = (Words(piece["text"]) for piece in chunks([chunk], "text", _CACHED_TEXT_BYTES))
+    hashes, counts = zip(*((words.hashes(), words.counts) for words in pieces))
+    return np.concatenate(hashes), np.concatenate(counts)
+
+
+def _coded_bigrams(hashes: np.ndarray, counts: np.ndarray, ranks: _Ranks) -> tuple[np.ndarray, np.ndarray]:
     """For every word, the code of the one before it and its own."""
-    hashes, kinds = np.unique(words.hashes(), return_inverse=True)
-    found = look_up(*ranks.columns.values(), hashes)
-    codes = np.where(found > 0, found, hashes.clip(min=len(ranks.columns["key"]) + 1))[kinds]
+    codes = ranks.codes(hashes)
     contexts = np.roll(codes, 1)
-    contexts[run_starts(words.rows)] = _START
+    contexts[(np.cumsum(counts) - counts)[counts > 0]] = _START
     return contexts, codes
 
 
-def _toggle_key(codes: np.ndarray) -> np.ndarray:
-    """Turn words' codes into keys, or back. With the lowest byte first, ranks spread over the shards as hashes do."""
-    return codes.byteswap()
+def _look_up_in_order(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """``look_up`` for a large table, which is searched several times faster from one end to the other."""
+    order, found = np.argsort(wanted), np.empty(len(wanted), values.dtype)
+    found[order] = look_up(keys, values, wanted[order])
+    return found
+
 
+def _word_keys(codes: np.ndarray, shards: Shards) -> np.ndarray:
+    """The lowest bits of a code name its shard. So ranks spread as hashes do, and leave small gaps in a packet."""
+    return (codes << 64 - shards.bits) | (codes >> shards.bits)
 
-def _occurrences(chunk: pa.RecordBatch, ranks: Packed, shards: Shards, pass_number: int) -> np.ndarray:
+
+def _word_codes(keys: np.ndarray, shards: Shards) -> np.ndarray:
+    return (keys << shards.bits) | (keys >> 64 - shards.bits)
+
+
+def _within_shard(keys: np.ndarray, shards: Shards) -> np.ndarray:
+    return keys & ((1 << 64 - shards.bits) - 1)
+
+
+def _toggle_address(keys: np.ndarray, partners: np.ndarray, shards: Shards) -> np.ndarray:
+    """Turn the keys of bigrams' rarer words into addresses, or back. Only a common word is moved, by its partner."""
+    return np.where(_within_shard(keys, shards) < _COMMON_PER_SHARD, keys ^ shards.key_of(partners), keys)
+
+
+def _toggle_document_key(ids: np.ndarray, shards: Shards) -> np.ndarray:
+    """Turn any ids of documents into evenly spread keys, or back, so that a packet holds only the gaps between ids."""
+    return ids ^ shards.key_of(_within_shard(ids, shards) >> _NEIGHBOUR_BITS)
+
+
+def _addresses(contexts: np.ndarray, words: np.ndarray, shards: Shards) -> np.ndarray:
+    return _toggle_address(_word_keys(np.maximum(contexts, words), shards), np.minimum(contexts, words), shards)
+
+
+def _occurrences(chunk: pa.RecordBatch, ranks: _Ranks, shards: Shards, pass_number: int) -> np.ndarray:
     """The bigrams of some documents that belong to a pass, in order of key."""
-    words = Words(chunk["text"])
-    contexts, codes = _coded_bigrams(words, ranks)
-    keys = combine(contexts, codes)
-    due = np.flatnonzero((keys >> np.uint64(64 - shards.bits)) % np.uint64(PASSES) == pass_number)
-    due = due[np.argsort(keys[due])]
-    doc_ids = chunk["doc_id"].to_numpy()[words.rows[due]]
-    return records(_OCCURRENCE, key=keys[due], context=contexts[due], word=codes[due], doc_id=doc_ids)
+    hashes, counts = _hashed_words(chunk)
+    contexts, codes = _coded_bigrams(hashes, counts, ranks)
+    in_pass, cuts = np.arange(1 << shards.bits) % PASSES == pass_number, range(0, len(codes), _CACHED_WORDS)
+    addresses = (_addresses(*piece, shards) for piece in zip(np.split(contexts, cuts), np.split(codes, cuts)))
+    due = np.flatnonzero(np.concatenate([in_pass[piece >> 64 - shards.bits] for piece in addresses]))
+    keys = combine(contexts[due], codes[due])
+    order = np.argsort(keys)
+    due = due[order]
+    doc_ids = np.repeat(chunk["doc_id"].to_numpy(), counts)[due]
+    return records(_OCCURRENCE, key=keys[order], context=contexts[due], word=codes[due], doc_id=doc_ids)
 
 
-def _pack_bigrams(bigrams: np.ndarray, shards: Shards) -> pa.RecordBatch:
-    """A bigram's key follows from its words, so only the bits that name its shard are packed."""
-    spare = np.uint64(64 - shards.bits)
-    return shards.pack(_recast(bigrams, shards.dtype, key=bigrams["key"] >> spare << spare))
+def _to_sent(bigrams: np.ndarray, values: np.ndarray, shards: Shards) -> np.ndarray:
+    contexts, words = bigrams["context"], bigrams["word"]
+    addresses, partners = _addresses(contexts, words, shards), np.minimum(contexts, words)
+    return records(_SENT, key=addresses, partner=partners, partner_first=contexts < words, value=values)
 
 
-def _unpack_bigrams(packets: pa.Table, shards: Shards) -> np.ndarray:
-    bigrams = shards.unpack(packets)
-    bigrams["key"] = combine(bigrams["context"], bigrams["word"])
-    return bigrams
+def _from_sent(sent: np.ndarray, dtype: np.dtype, value_field: str, shards: Shards) -> np.ndarray:
+    partners, first = sent["partner"], sent["partner_first"]
+    rarer = _word_codes(_toggle_address(sent["key"], partners, shards), shards)
+    contexts, words = np.where(first, partners, rarer), np.where(first, rarer, partners)
+    return records(dtype, key=combine(contexts, words), context=contexts, word=words, **{value_field: sent["value"]})
 
 
 def _with_figures(cases: np.ndarray, by_rank: np.ndarray | dict[str, np.ndarray]) -> np.ndarray:
@@ -337,7 +411,7 @@ def _rank_words(texts: DataFrame, shards: Shards, limit: int) -> np.ndarray:
     """The hashes of the most frequent words with their ranks, from 1."""
 
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, counts = np.unique(Words(chunk["text"]).hashes(), return_counts=True)
+        hashes, counts = np.unique(_hashed_words(chunk)[0], return_counts=True)
         return shards.pack(records(_TALLY, key=hashes, count=counts))
 
     def select(packets: pa.Table) -> pa.Table:
@@ -349,28 +423,28 @@ def _rank_words(texts: DataFrame, shards: Shards, limit: int) -> np.ndarray:
     return _recast(words, _RANK, rank=np.arange(1, len(words) + 1))
 
 
-def _count_bigrams(texts: DataFrame, ranks: Packed, shards: Shards, pass_number: int, limit: int) -> DataFrame:
+def _count_bigrams(texts: DataFrame, ranks: _Ranks, shards: Shards, pass_number: int, limit: int) -> DataFrame:
     """A row of ``_SUMMARY`` for each shard of a pass."""
 
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
         due = _occurrences(chunk, ranks, shards, pass_number)
         starts = run_starts(due["key"])
-        return _pack_bigrams(_recast(due.take(starts), _BIGRAM, count=run_lengths(starts, len(due))), shards)
+        return shards.pack(_to_sent(due.take(starts), run_lengths(starts, len(due)), shards))
 
     def summarize(packets: pa.Table) -> pa.Table:
-        bigrams = _merged(_unpack_bigrams(packets, shards))
-        words, frequent = _word_counts(bigrams), _most_frequent(bigrams, limit, shards.bits)
+        bigrams = _merged(_from_sent(shards.unpack(packets), _BIGRAM, "count", shards))
+        words, frequent = _word_counts(bigrams, shards), _most_frequent(bigrams, limit, shards.bits)
         return pa.table(
             {
                 "words": _one_packet(words),
-                "n_words": [len(words)],
                 "frequent": _one_packet(frequent),
                 "histogram": _histogram(bigrams["count"]),
             }
         )
 
-    def merge(bigrams: np.ndarray) -> np.ndarray:
-        return _merged(_recast(bigrams, _BIGRAM, key=combine(bigrams["context"], bigrams["word"])))
+    def merge(sent: np.ndarray) -> np.ndarray:
+        bigrams = _merged(_from_sent(sent, _BIGRAM, "count", shards))
+        return _to_sent(bigrams, bigrams["count"], shards)
 
     return shards.group(packets_of_texts(texts, count), reduce=merge).applyInArrow(summarize, _SUMMARY)
 
@@ -380,23 +454,22 @@ def _one_packet(rows: np.ndarray) -> pa.Array:
     return Shards(rows.dtype, bits=0).pack(rows)["packet"] if len(rows) else pa.nulls(1, pa.binary())
 
 
-def _word_counts(bigrams: np.ndarray) -> np.ndarray:
+def _word_counts(bigrams: np.ndarray, shards: Shards) -> np.ndarray:
     """What some fully counted bigrams add to the records of ``_WORD``."""
     contexts, owner = np.unique(bigrams["context"], return_inverse=True)
-    begun = records(_WORD, key=_toggle_key(contexts), followers=np.bincount(owner, bigrams["count"]))
+    begun = records(_WORD, key=_word_keys(contexts, shards), followers=np.bincount(owner, bigrams["count"]))
     for count, kind in enumerate(_KINDS, 1):
         begun[kind] = np.bincount(owner[bigrams["count"].clip(max=3) == count], minlength=len(contexts))
     words, continued = np.unique(bigrams["word"], return_counts=True)
-    return _merged(np.concatenate([begun, records(_WORD, key=_toggle_key(words), continued=continued)]))
+    return _merged(np.concatenate([begun, records(_WORD, key=_word_keys(words, shards), continued=continued)]))
 
 
 def _count_words(summaries: DataFrame, shards: Shards) -> DataFrame:
     """The shards of ``_WORD``, each with a histogram of ``continued``."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield shards.pack(Shards(_WORD, bits=0).unpack(batch.slice(row, 1)))
+        for chunk in chunks(batches, "packet"):
+            yield shards.pack(_merged(shards.unpack(chunk)))
 
     def merge(packets: pa.Table) -> pa.Table:
         words = _merged(shards.unpack(packets))
@@ -412,10 +485,10 @@ def _ranked_words(table: DataFrame, shards: Shards, last_rank: int) -> np.ndarra
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "packet"):
             words = shards.unpack(chunk)
-            yield from shards.repack(words[_toggle_key(words["key"]) <= last_rank]).to_batches()
+            yield from shards.repack(words[_word_codes(words["key"], shards) <= last_rank]).to_batches()
 
     ranked = shards.unpack(table.select("packet").mapInArrow(select, PACKETS).toArrow())
-    ranked["key"] = _toggle_key(ranked["key"])
+    ranked["key"] = _word_codes(ranked["key"], shards)
     return ranked.take(np.argsort(ranked["key"]))
 
 

@@ -5,11 +5,13 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakemart.llm.kneser_ney import BigramModel
+from lakemart.llm.packets import Shards
 from lakemart.llm.quality_rules import base_rules, judge_quality
 from lakemart.llm.queries import perplexity_rules
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_rows, with_extra_columns, words_of
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_rows, with_extra_columns, with_ids, words_of
 from tests.support import frame, rows_of
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -89,6 +91,31 @@ def test_no_word_of_a_large_vocabulary_inherits_the_counts_of_another(spark):
     assert found == pytest.approx(perplexities_by_hand(texts), rel=1e-3)
 
 
+def test_perplexities_are_exact_for_any_ids_and_for_shards_reached_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr(Shards, "holding", classmethod(lambda cls, dtype, _: cls(dtype, bits=4, step_bits=2)))
+    rng = random.Random(8)
+    ids = sorted({-(2**63), 2**63 - 1, *range(-20, 20), *(rng.getrandbits(64) - 2**63 for _ in range(80))})
+    texts = [prose(rng, rng.randint(1, 80)) for _ in ids]
+    model = BigramModel.count(with_ids(spark, zip(ids, texts)), max_frequent=400)
+    found = dict(rows_of(model.perplexities(), "doc_id", "perplexity"))
+    assert found == pytest.approx(dict(zip(ids, perplexities_by_hand(texts))), rel=1e-3)
+
+
+def test_words_that_outgrow_the_broadcast_cost_scoring_no_further_shuffle(spark, monkeypatch):
+    rng = random.Random(9)
+    # Made up for the test: every other word is one of 50 frequent ones, and those between them are rare.
+    texts = [" ".join(f"w{rng.randrange(50)} rare{rng.randrange(10_000)}" for _ in range(200)) for _ in range(200)]
+    model, group, sizes = BigramModel.count(documents(spark, texts), max_frequent=200), Shards.group, []
+
+    def measured(shards, packets, reduce=None):
+        sizes.append(packets.agg(F.sum(F.length("packet"))).first()[0] or 0)
+        return group(shards, packets, reduce)
+
+    monkeypatch.setattr(Shards, "group", measured)
+    assert model.perplexities().count() == len(texts)
+    assert sum(sizes) < 1.5 * sum(map(len, texts))
+
+
 def test_each_language_has_its_own_upper_and_lower_band(spark):
     rng = random.Random(5)
 
