@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ MAX_BROADCAST_ROWS = 500_000
 MAX_HOT_KEYS = 10_000
 MIN_SLICE_ROWS = 20_000
 
+# So many rows of a few columns take a few tens of megabytes in the sorts of a join.
+ROWS_PER_JOIN_TASK = 500_000
+
 
 def attach_aggregates(
     parents: DataFrame, children: DataFrame, on: Sequence[str], measures: Mapping[str, Column]
@@ -35,6 +39,16 @@ def within_key_range(children: DataFrame, parents: DataFrame, key: str) -> DataF
     return children.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
 
 
+def join_tasks(*tables: DataFrame) -> int:
+    """The partitions by a unique key in which a chain of joins needs the same memory per task for any number of rows.
+
+    Left to itself, Spark fills tasks by compressed bytes and makes no more than ``spark.sql.shuffle.partitions``.
+    The tables are counted at once, so pass the plain ones behind the sides of the joins.
+    """
+    needed = math.ceil(sum(table.count() for table in tables) / ROWS_PER_JOIN_TASK)
+    return max(needed, tables[0].sparkSession.sparkContext.defaultParallelism)
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

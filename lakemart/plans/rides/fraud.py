@@ -15,7 +15,7 @@ from lakemart.functions.columns import holds
 from lakemart.functions.numbers import MONEY_TOTAL, ratio, total
 from lakemart.functions.times import seconds_within
 from lakemart.operators.changelog import latest_per_key
-from lakemart.operators.joins import lookup
+from lakemart.operators.joins import join_tasks, lookup
 from lakemart.periods import DayRange
 from lakemart.plans.rides.orders import read_for_orders
 from lakemart.plans.rides.rules import (
@@ -71,12 +71,16 @@ def with_signs(orders: DataFrame, payments: DataFrame, events: DataFrame, rules:
     """
     rides = without_test_orders(orders).where(is_completed()).withColumn("order_date", order_date())
     subsidy = F.when(is_reward(), F.col("amount")).when(is_fare(), F.col("coupon_amount"))
-    subsidies = payments.where(subsidy != 0).distinct().groupBy("order_id").agg(total(subsidy).alias("subsidy"))
-    offered = events.where(is_event("push")).select("order_id").distinct().withColumn("offered", F.lit(True))
+    grants, pushes = payments.where(subsidy != 0), events.where(is_event("push"))
+    subsidies = grants.distinct().groupBy("order_id").agg(total(subsidy).alias("subsidy"))
+    offered = pushes.select("order_id").distinct().withColumn("offered", F.lit(True))
+    tasks = join_tasks(orders, grants, pushes)
+    # Each side is reduced before it is dealt out, so that no task holds its hash table beside the sorts of the joins.
     candidates = (
         lookup(rides, _exclusive_pairs(rides, rules.pair_rides_per_day), _PAIR_DAY, spread_by="order_id")
-        .join(subsidies.where(F.col("subsidy") > 0), "order_id")
-        .join(offered, "order_id", "left")
+        .repartition(tasks, "order_id")
+        .join(subsidies.where(F.col("subsidy") > 0).repartition(tasks, "order_id"), "order_id")
+        .join(offered.repartition(tasks, "order_id"), "order_id", "left")
     )
 
     trip_seconds, distance = stage_seconds("pickup_time", "arrive_time"), F.col("distance")

@@ -85,6 +85,14 @@ def test_a_null_key_is_not_a_total(spark):
     assert rows_of(label_totals(cells, ["city"])) == [(None, 1), (ALL, 2), (7, 1)]
 
 
+def test_join_tasks_grow_with_the_rows_of_every_side(spark):
+    cores = spark.sparkContext.defaultParallelism
+    empty, large = spark.range(0), spark.range(2 * cores * joins.ROWS_PER_JOIN_TASK)
+    assert joins.join_tasks(empty, empty) == cores
+    assert joins.join_tasks(empty, large) == 2 * cores
+    assert joins.join_tasks(large, large) == 4 * cores
+
+
 def test_lookup_spreads_hot_and_null_keys_over_all_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 50)
     key = F.when(F.col("id") % 3 == 0, 2).when(F.col("id") % 3 == 1, F.col("id"))

@@ -11,6 +11,7 @@ from lakemart.operators.changelog import states_by_day
 from lakemart.operators.cubes import distinct_cube
 from lakemart.periods import DayRange
 from lakemart.plans.dimensions.drivers import driver_daily_increment
+from lakemart.plans.rides.fraud import FraudRules, ride_fraud_suspects
 from lakemart.plans.rides.orders import order_detail, order_summary
 from lakemart.plans.rides.passenger_cube import passenger_cube
 from lakemart.sources.raw import read_raw
@@ -71,6 +72,20 @@ def test_the_cube_with_a_fraud_count_keeps_its_tasks_as_small(spark, source):
     assert most_cube_pairs_in_a_task(spark, source, "passenger_cube_with_fraud") < 300_000
 
 
+def test_the_joins_for_fraud_signs_keep_their_tasks_small_with_too_few_shuffle_partitions(spark, source):
+    add_one_ride_each(spark, source, passengers=400_000)
+    reward = frame(spark, "ride_payments", [{"kind": "reward", "amount": 100}])
+    rewards = reward.withColumn("order_id", F.explode(F.sequence(F.lit(1), F.lit(400_000).cast("bigint"))))
+    source.add("ride_payments", rewards.toArrow())
+    one_partition = setting(spark, "spark.sql.shuffle.partitions", "1")
+    with one_partition, setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        suspects = ride_fraud_suspects(spark, source.dir, rules=FraudRules(signs_needed=1))
+        tasks = suspects.select(F.spark_partition_id().alias("task")).toArrow()["task"]
+    orders_per_task = tasks.value_counts().field("counts").to_pylist()
+    assert sum(orders_per_task) == 400_000
+    assert max(orders_per_task) < 250_000
+
+
 @pytest.mark.parametrize(
     ("name", "levels"),
     [("client_log_field_extract", 2), ("client_sessions", 2), ("client_event_properties", 3)],
